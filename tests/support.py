@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import Warehouse, retail
+from tillhouse.filesystem import FileSystem
 from tillhouse.schema import TableSpec
 
 Result = DataFrame | pa.Table
@@ -91,6 +94,35 @@ def reopened(warehouse: Warehouse) -> Warehouse:
     return Warehouse(warehouse.spark, f"reopened_{uuid.uuid4().hex}", warehouse.location)
 
 
+class Stop(Exception):
+    """Stands in for the death of the process."""
+
+
+def keep_restarting(warehouse: Warehouse, run: Callable[[Warehouse], object]) -> Warehouse:
+    """Stop `run` right after each change that it stores, and restart it until it gets through.
+
+    The stop comes before the catalog hears of the change, which is the worst moment for it.
+    """
+    rename = FileSystem.rename
+
+    def rename_and_stop(files: FileSystem, source: str, target: str) -> None:
+        rename(files, source, target)
+        stops.append(target)
+        raise Stop
+
+    with mock.patch.object(FileSystem, "rename", rename_and_stop):
+        for _ in range(60):
+            stops: list[str] = []
+            warehouse = Warehouse(warehouse.spark, warehouse.database, warehouse.location)
+            try:
+                run(warehouse)
+                return warehouse
+            except (Stop, StreamingQueryException):
+                if not stops:
+                    raise
+    raise AssertionError("the job does not get any further")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -54,7 +54,7 @@ class ResumableLoad:
 
     def stage(self, lines: DataFrame) -> None:
         """Stage the batches of `lines` that are not in the log."""
-        if self._unfinished():
+        if self.staging.latest_label():
             raise RuntimeError(f"{self.staging.name} holds an instalment that is not finished")
         missing = lines.join(self.log.read(), "batch_id", "left_anti")
         if missing.isEmpty():
@@ -69,7 +69,7 @@ class ResumableLoad:
 
     def store(self) -> None:
         """Copy the staged instalment, if any, to the target and the rejects."""
-        if label := self._unfinished():
+        if label := self.staging.latest_label():
             concurrently(
                 self.target.spark,
                 lambda: self.target.append(self._staged("accepted"), label),
@@ -78,7 +78,7 @@ class ResumableLoad:
 
     def finish(self) -> None:
         """Store and log the staged instalment, if any, and empty staging."""
-        if label := self._unfinished():
+        if label := self.staging.latest_label():
             self.store()
             given_id = F.col("accepted")[self._key]
             entries = (
@@ -113,11 +113,6 @@ class ResumableLoad:
             "batch_id", "outcome", "feed_rows", or_zero("stored_rows"), first, last
         )
 
-    def _unfinished(self) -> str | None:
-        """The label of the last instalment, unless it has reached the log."""
-        labels = self.staging.labels()
-        return labels[-1] if labels and labels[-1] not in self.log.labels() else None
-
     def _staged(self, part: str) -> DataFrame:
         return self.staging.read().where(F.col(part).isNotNull()).select(f"{part}.*")
 

@@ -18,6 +18,7 @@ from tillhouse.reports.revenue import dated_lines, monthly_revenue, of_known_cus
 from tillhouse.reports.sales_view import sales_view
 from tillhouse.retail import CUSTOMERS, DELIVERIES, PRODUCTS, SALES, SALES_FEED
 from tillhouse.schema import Field, MonthlySplit, TableSpec
+from tillhouse.session import materialize
 from tillhouse.sources import Source, Warehouse, read
 
 _TOTAL = "decimal(38,2)"
@@ -95,8 +96,10 @@ def monthly_sales_refresh(
 
     unseen = read(spark, source, SALES_FEED).join(log.read(), "batch_id", "left_anti")
     accepted, _ = split_batches(unseen, SALES_FEED)
-    refresh = f"refresh-{uuid.uuid4().hex}"
-    log.append(revenue(accepted, "batch_id").withColumn("refresh", F.lit(refresh)), refresh)
+    contributions = materialize(revenue(accepted, "batch_id"))
+    if not contributions.isEmpty():
+        refresh = f"refresh-{uuid.uuid4().hex}"
+        log.append(contributions.withColumn("refresh", F.lit(refresh)), refresh)
 
     # Normally only this refresh is outstanding; one that stopped after logging is caught up too.
     logged, folded = log.labels(), totals.labels()

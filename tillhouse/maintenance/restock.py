@@ -127,7 +127,7 @@ class Restock:
 
     def merge_staged(self) -> Row:
         """Merge staging into the catalogue unless that is done or ambiguous; return its effect."""
-        label = self.staging.labels()[-1]
+        label = self.staging.latest_label()
         stored, staged = self.catalogue.before(label), self.staging.read()
         if label.startswith(_BACKLOG):
             staged = materialize(combine_lines(staged, ["batch_no", "line_id"]))
@@ -141,7 +141,7 @@ class Restock:
 
     def finish(self) -> None:
         """Merge and log whatever is staged, and leave staging empty."""
-        if self.staging.read().isEmpty():
+        if not self.staging.latest_label():
             return
         self._log(self.merge_staged())
         self.staging.truncate()
@@ -163,7 +163,7 @@ class Restock:
                 F.lit(size[1]).alias("total_stock"),
             )
         )
-        self.log.append(entries, self.staging.labels()[-1])
+        self.log.append(entries, self.staging.latest_label())
 
 
 def merge_preview(spark: SparkSession, source: Source) -> DataFrame:

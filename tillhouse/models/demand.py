@@ -1,17 +1,16 @@
-"""How many sales each shop can expect, and how demand responds to prices."""
+"""How many sales each shop can expect."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
-from tillhouse.functions.numbers import or_zero, ratio
-from tillhouse.operators.joins import per_key, stack
-from tillhouse.reports.revenue import having, product_categories
-from tillhouse.retail import DELIVERIES, PRODUCTS, SALES
+from tillhouse.functions.numbers import or_zero
+from tillhouse.reports.revenue import having
+from tillhouse.retail import SALES
 from tillhouse.session import materialize
 from tillhouse.sources import Source, read
 
@@ -66,36 +65,6 @@ def shop_demand_forecast(
     )
 
 
-def price_elasticity_model(spark: SparkSession, source: Source, steps: int = 5) -> DataFrame:
-    """Per category, the percentage change in units sold for each percent of change in price.
-
-    A product is compared only with itself, across the spells in which it had different delivered
-    prices. What its category sold during a spell is the spell's exposure, which absorbs season
-    and trend. The elasticity is fitted by Poisson regression with one intercept per product, in
-    `steps` Newton steps; its standard error is clustered by product. Both are null for a category
-    without a price change to learn from.
-    """
-    categories = product_categories(read(spark, source, PRODUCTS))
-    sales = having(read(spark, source, SALES), "sales_date").where(F.col("quantity") > 0)
-    spells = materialize(_price_spells(sales, read(spark, source, DELIVERIES), categories))
-
-    fit = per_key(spells, "product_category").withColumn("elasticity", F.lit(0.0))
-    for _ in range(steps):
-        fit = materialize(_newton_step(spells, fit.select("product_category", "elasticity")))
-    return (
-        categories.groupBy("product_category")
-        .agg(F.count("*").alias("products"))
-        .join(fit, "product_category", "left")
-        .select(
-            "product_category",
-            "products",
-            *map(or_zero, ("repriced_products", "units")),
-            "elasticity",
-            "standard_error",
-        )
-    )
-
-
 def _chain_pace(past: DataFrame, days: int) -> float:
     """The chain's expected sales per day over the next `days` days."""
     offset = F.col("offset")
@@ -118,67 +87,3 @@ def _chain_pace(past: DataFrame, days: int) -> float:
     )
     prior = SEASON_PRIOR_SALES / BASE_DAYS
     return base * (ahead + prior) / (then + prior)
-
-
-def _price_spells(sales: DataFrame, deliveries: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per product and delivery day: the `log_price`, `units` and `exposure` until its next one."""
-    sold = sales.groupBy("product_code", F.to_date("sales_date").alias("day")).agg(
-        F.sum("quantity").alias("units")
-    )
-    prices = deliveries.groupBy("product_code", F.to_date("staged_at").alias("day")).agg(
-        F.max_by("product_price", F.struct("staged_at", "line_id")).alias("price")
-    )
-    timeline = materialize(stack(sold, prices).join(categories, "product_code"))
-
-    # All windows here hold two rows per calendar day at most.
-    from_then_on = Window.partitionBy("product_category").orderBy(F.desc("day"))
-    category_days = timeline.groupBy("product_category", "day").agg(
-        F.sum(F.sum(or_zero("units"))).over(from_then_on).alias("category_to_come")
-    )
-    backwards = Window.partitionBy("product_code").orderBy(F.desc("day"))
-
-    def during_spell(to_come: str) -> Column:
-        return F.col(to_come) - F.lag(to_come, 1, 0).over(backwards)
-
-    return (
-        timeline.withColumn("to_come", F.sum(or_zero("units")).over(backwards))
-        .where(F.col("price").isNotNull())
-        .join(category_days, ["product_category", "day"])
-        .select(
-            "product_category",
-            "product_code",
-            F.log("price").alias("log_price"),
-            during_spell("to_come").alias("units"),
-            during_spell("category_to_come").alias("exposure"),
-        )
-        .where("log_price IS NOT NULL AND exposure > 0")
-    )
-
-
-def _newton_step(spells: DataFrame, fit: DataFrame) -> DataFrame:
-    """Improve each category's `elasticity`, with the products' intercepts profiled out."""
-    x, units = F.col("log_price"), F.col("units")
-    rate = F.col("exposure") * F.exp(F.col("elasticity") * x)
-    mean = F.sum(rate * x) / F.sum(rate)
-    variance = F.sum(rate * x * x) / F.sum(rate) - mean * mean
-    products = (
-        spells.join(fit, "product_category")
-        .groupBy("product_category", "elasticity", "product_code")
-        .agg(
-            (F.sum(units * x) - F.sum(units) * mean).alias("gradient"),
-            (F.sum(units) * variance).alias("information"),
-            F.sum(units).alias("units"),
-            (F.max(x) > F.min(x)).alias("repriced"),
-        )
-        .where("repriced AND units > 0")
-    )
-    step = ratio(F.sum("gradient"), F.sum("information"))
-    # Damping keeps a category with very few sales from overshooting.
-    damped = F.signum(step) * F.least(F.abs(step), F.lit(2.0))
-    spread = F.sqrt(F.greatest(F.sum(F.pow("gradient", 2)), F.sum("information")))
-    return products.groupBy("product_category").agg(
-        (F.first("elasticity") + damped).alias("elasticity"),
-        ratio(spread, F.sum("information")).alias("standard_error"),
-        F.count("*").alias("repriced_products"),
-        F.sum(units).alias("units"),
-    )

@@ -21,6 +21,15 @@ def staged_prices(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def price_timeline(products: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The staged prices and, with a null `staged_at`, each code's (highest) catalogue price."""
+    listed = products.groupBy("product_code").agg(F.max("product_price").alias("product_price"))
+    return stack(
+        listed.withColumn("origin", F.lit("catalogue")),
+        staged_prices(deliveries).withColumn("origin", F.lit("staged")),
+    )
+
+
 def revenue_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """How past monthly revenue would change if the staged prices were merged."""
     last_price = F.max_by("product_price", F.struct("batch_no", "line_id")).alias("staged_price")
@@ -56,13 +65,8 @@ def sales_at_historic_price(spark: SparkSession, source: Source) -> DataFrame:
     That is the latest delivered price at the time, or else the catalogue's (highest) price. Both
     go into one timeline per code, so the fact is shuffled only once.
     """
-    listed = (
-        read(spark, source, PRODUCTS)
-        .groupBy("product_code")
-        .agg(F.max("product_price").alias("product_price"), F.lit("catalogue").alias("origin"))
-    )
-    staged = staged_prices(read(spark, source, DELIVERIES)).withColumn("origin", F.lit("staged"))
-    prices = materialize(stack(listed, staged))
+    products, deliveries = read(spark, source, PRODUCTS), read(spark, source, DELIVERIES)
+    prices = materialize(price_timeline(products, deliveries))
     sales = read(spark, source, SALES).select("sales_id", "sales_date", "product_code", "quantity")
     return asof_join(sales, prices, ["product_code"], "sales_date", "staged_at", "sales_id").select(
         *sales.columns,

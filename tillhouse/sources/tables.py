@@ -68,6 +68,11 @@ class Table:
         """The labels of the changes made so far, oldest first."""
         return [write.label for write in self._writes() if write.label]
 
+    def latest_label(self) -> str | None:
+        """The label of the latest change, if it has one; emptying a table never has."""
+        writes = self._writes()
+        return (writes[-1].label or None) if writes else None
+
     def before(self, label: str) -> DataFrame:
         """The rows that the change `label` started from, whether or not it has been made yet."""
         earlier = list(takewhile(lambda write: write.label != label, self._writes()))

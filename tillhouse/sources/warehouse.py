@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +30,7 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {quoted(self.location)}")
         known_location = spark.catalog.getDatabase(f"`{database}`").locationUri
-        if known_location != self.location:
+        if unquote(known_location) != unquote(self.location):
             raise ValueError(f"Database {database} already exists in {known_location}")
 
     @classmethod

@@ -150,7 +150,7 @@ def customer_visits_writer(warehouse: Warehouse, sales: DataFrame) -> DataStream
             )
         )
         key = [*visitor, "visit_start"]
-        absorbed = nearby.join(visits.where("new_sales = 0"), key, "anti")
+        absorbed = nearby.join(visits.where("new_sales IS NULL"), key, "anti")
         table.upsert(visits.where("new_sales > 0"), key, removed=absorbed, label=label)
 
     needed = having(sales, *visitor, "sales_date").select(*visitor, "sales_date", "quantity")
