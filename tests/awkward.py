@@ -15,7 +15,10 @@ CODES = [f"2/{number:03d}" for number in range(150)]
 ODD_CODES = ["", " 2/001", "2/001 ", "é", "～", "\U0001f6d2", "never listed"]
 SHOP_IDS = ["BRN001", "BRN002", "BRN003", "BRN004", "brn002", "BRN002 ", ""]
 PRICES = [Decimal(text) for text in ("0.00", "0.50", "4.50", "-2.50", "24.99", "24.99", "999.95")]
-BIRTHS = [date(2000, 2, 29), date(1985, 2, 28), date(1900, 1, 1), date(1995, 3, 1), date(2061, 7, 19)]
+BIRTHS = [
+    date.fromisoformat(day)
+    for day in ("2000-02-29", "1985-02-28", "1900-01-01", "1995-03-01", "2061-07-19")
+]
 
 # Month ends, a leap day, a reset clock, and the hours that daylight saving skips and repeats.
 MOMENTS = [
@@ -78,12 +81,14 @@ def _product(draw: random.Random, code: str) -> tuple:
 
 
 def _products(draw: random.Random) -> list[tuple]:
-    rows = [_product(draw, code) for code in [HOT_CODE] * 3 + CODES[:100] + CODES[:4] + ODD_CODES[:6]]
+    codes = [HOT_CODE] * 3 + CODES[:100] + CODES[:4] + ODD_CODES[:6]
+    rows = [_product(draw, code) for code in codes]
     return [*rows, rows[5], rows[5], ("full", "Pin", "", "Home", Decimal("0.01"), "", INT_MAX)]
 
 
 def _customers(draw: random.Random) -> list[tuple]:
-    names = ["Ann Lee", " ANN  lee ", "Anne Lea", "Ánn Lee", "ánn lee", "Bo", "", "\U0001f6d2", "Annie"]
+    names = ["Ann Lee", " ANN  lee ", "Anne Lea", "Ánn Lee", "ánn lee"]
+    names += ["Bo", "", "\U0001f6d2", "Annie"]
     return [
         (
             customer_id,
@@ -146,7 +151,8 @@ def _sales(draw: random.Random) -> list[tuple]:
         for _ in range(draw.randrange(1, 7)):
             code = draw.choice(draw.choice([[HOT_CODE], CODES[:6], CODES[:6], CODES, ODD_CODES]))
             quantity = or_null(draw.choice([1, 1, 1, 2, 3, 0, -2, -6]))
-            sales.append((when, or_null(code), quantity, customer, or_null(draw.randrange(45)), shop))
+            code, seller = or_null(code), or_null(draw.randrange(45))
+            sales.append((when, code, quantity, customer, seller, shop))
     for size in (70, 90, 150):
         bulk_order = [HOT_CODE, *CODES[:4], *draw.sample(CODES, size)]
         sales += [(MOMENTS[3], code, 1, 1000 + size, 1, "BRN001") for code in bulk_order]
@@ -186,7 +192,8 @@ def _edits(draw: random.Random) -> list[tuple]:
 
 def _feeds(draw: random.Random) -> dict[str, list[tuple]]:
     text = (["Some text", "", " padded "], [])
-    whole, amount, day = (WHOLE_NUMBERS, BAD_WHOLE_NUMBERS), (AMOUNTS, BAD_AMOUNTS), (DAYS, BAD_DAYS)
+    whole = (WHOLE_NUMBERS, BAD_WHOLE_NUMBERS)
+    amount, day = (AMOUNTS, BAD_AMOUNTS), (DAYS, BAD_DAYS)
     small_whole = (WHOLE_NUMBERS, [*BAD_WHOLE_NUMBERS, str(INT_MAX + 1)])
     emails = ["", " ", *(f"{n}@Example.com " for n in range(10, 45)), "é3@x", "É3@x"]
 

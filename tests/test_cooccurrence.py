@@ -53,9 +53,9 @@ def test_pagerank_through_hubs_equals_pagerank_over_all_pairs(spark, baskets):
 def test_a_giant_basket_is_never_paired_off(spark):
     """Its pairs would number five billion."""
     size = 100_000
-    giant = spark.range(size).select(F.lit(-1).cast("bigint").alias("basket"), F.col("id").alias("item"))
+    giant = spark.range(size).selectExpr("-1L AS basket", "id AS item")
     packed = Baskets.pack(giant.union(members_of(spark, [[1, 2]] * 4 + [[2, 3]] * 3)))
-    assert_rows(packed.frequent_pairs(5), [(1, 2, 5)])
+    assert_rows(packed.pairs(5).at_least(5), [(1, 2, 5)])
     ranked = basket_pagerank(packed, 1, 0.85)
     assert_rows(ranked.groupBy("neighbours").agg(F.sum("score")), [(size - 1, 1.0)])
 

@@ -52,7 +52,9 @@ def test_a_load_stopped_after_every_step_equals_an_undisturbed_one(spark, wareho
     lines = read(spark, awkward, SALES_FEED)
     seeded(spark, awkward, warehouse, SALES)
     for arrived in (lines.where("batch_id < 30"), lines):
-        warehouse = keep_restarting(warehouse, lambda w, a=arrived: ResumableLoad(w, SALES_FEED).run(a))
+        warehouse = keep_restarting(
+            warehouse, lambda opened, sent=arrived: ResumableLoad(opened, SALES_FEED).run(sent)
+        )
 
     load = ResumableLoad(warehouse, SALES_FEED)
     assert_rows(load.reconciled_log(), query(awkward, sql_statement(load_sales_restart)))

@@ -1,10 +1,11 @@
 """What maintenance jobs leave in a lasting warehouse, and what happens when they run again."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import INPUTS, assert_rows, keep_restarting, query, reopened, rows_of, select
-from tillhouse import Warehouse
 from tillhouse.audits.keys import foreign_key_audit
 from tillhouse.maintenance import corrections, marts, repairs
 from tillhouse.maintenance.sampling import star_sample
@@ -41,7 +42,7 @@ def test_a_null_description_is_refused(spark, awkward):
 
 
 def test_kept_and_removed_products_add_up_despite_stops(spark, warehouse, awkward):
-    repaired = keep_restarting(warehouse, lambda w: repairs.repair_repeated_products(spark, awkward, w))
+    repaired = keep_restarting(warehouse, partial(repairs.repair_repeated_products, spark, awkward))
     removed = rows_of(spark.table(f"{warehouse.database}.products_removed"))
     restored = rows_of(repaired.table(PRODUCTS).read())
     restored += [row[:-1] for row in removed for _ in range(row[-1])]
@@ -49,7 +50,7 @@ def test_kept_and_removed_products_add_up_despite_stops(spark, warehouse, awkwar
 
 
 def test_kept_and_removed_sales_add_up_despite_stops(spark, warehouse, awkward):
-    repaired = keep_restarting(warehouse, lambda w: repairs.remove_repeated_sales(spark, awkward, w))
+    repaired = keep_restarting(warehouse, partial(repairs.remove_repeated_sales, spark, awkward))
     removed = spark.table(f"{warehouse.database}.shop_sales_removed").select(SALES.columns)
     assert_rows(repaired.table(SALES).read().union(removed), read(spark, awkward, SALES))
 
@@ -102,6 +103,6 @@ def test_a_sample_takes_a_tenth_of_whole_histories(spark, warehouse, tables):
 
 def test_a_sample_is_repeatable_and_never_overwrites(spark, warehouse, small):
     shuffled = with_changed(spark, small, "shop_sales", lambda s: s.repartition(7, F.rand(1)))
-    assert_rows(star_sample(spark, shuffled, Warehouse.scratch(spark)), star_sample(spark, small, warehouse))
+    assert_rows(star_sample(spark, shuffled), star_sample(spark, small, warehouse))
     with pytest.raises(ValueError, match="empty warehouse"):
         star_sample(spark, small, warehouse)

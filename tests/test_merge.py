@@ -23,7 +23,8 @@ def restocked(spark, stored, staged):
 
 def test_a_match_overwrites_adds_and_keeps(spark):
     staged = [("A", "Big mug", "ignored", 3), ("C", "Pad", "yellow", 7)]
-    assert_rows(restocked(spark, STORED, staged), [("A", "Big mug", "white", 13), STORED[1], staged[1]])
+    expected = [("A", "Big mug", "white", 13), STORED[1], staged[1]]
+    assert_rows(restocked(spark, STORED, staged), expected)
 
 
 def test_an_incoming_null_is_a_value_but_a_null_key_matches_nothing(spark):

@@ -56,7 +56,8 @@ def test_the_forecast_beats_repeating_last_week(spark, tables):
 
 def test_segments_are_compact(spark, tables):
     segmented = customer_segments(spark, tables).toArrow()
-    assert_rows(segmented.drop(["segment"]), [r[:4] for r in select(tables, sql_statement(customer_rfm))])
+    histories = [row[:4] for row in select(tables, sql_statement(customer_rfm))]
+    assert_rows(segmented.drop(["segment"]), histories)
     rows = rows_of(segmented)
     segments = np.array([row[4] for row in rows])
     assert set(segments) <= set(range(5))
@@ -121,7 +122,8 @@ def test_suggested_categories_mostly_match_the_given_ones(spark, tables):
     rows = sorted(rows_of(product_category_model(spark, tables)))
     assert [row[:2] for row in rows] == [line[:2] for line in lines]
     assert all(row[2] in categories and 0 <= row[3] <= 1 for row in rows)
-    assert len({line[2:] + row[2:] for line, row in zip(lines, rows)}) == len({x[2:] for x in lines})
+    texts = {line[2:] for line in lines}
+    assert len({line[2:] + row[2:] for line, row in zip(lines, rows)}) == len(texts)
     if len(categories) >= 1000:
         assert np.mean([row[1] == row[2] for row in rows if row[1] is not None]) >= 0.7
 
@@ -140,7 +142,7 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, tmp_path):
         for n in range(100)
     ]
     noon = datetime(2025, 5, 5, 12)
-    ordinary = [(n, noon, "A", -1 if n % 101 == 0 else 1, 1, n % 100, "BRN001") for n in range(30_000)]
+    ordinary = [(n, noon, "A", 1 if n % 101 else -1, 1, n % 100, "BRN001") for n in range(30_000)]
     planted = {
         (-1, noon, "A", 400, 1, 1, "BRN001"): "quantity",
         (-2, noon.replace(hour=3), "A", 1, 1, 1, "BRN001"): "time",
@@ -157,7 +159,8 @@ def test_planted_oddities_are_flagged_for_the_right_reason(spark, tmp_path):
 def test_every_category_gets_one_elasticity_row(spark, tables):
     rows = rows_of(price_elasticity_model(spark, tables))
     sql = "SELECT min(product_category) FROM products GROUP BY product_code"
-    assert sorted(row[:2] for row in rows) == sorted(Counter(r[0] for r in select(tables, sql)).items())
+    sizes = Counter(category for (category,) in select(tables, sql))
+    assert sorted(row[:2] for row in rows) == sorted(sizes.items())
     assert all(value is None or math.isfinite(value) for row in rows for value in row[4:])
 
 

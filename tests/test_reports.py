@@ -32,14 +32,21 @@ def traded(folder, *lines):
 
 
 def test_stock_is_valued_at_the_exact_price(spark):
-    products = frame(spark, PRODUCTS, [product("4.50", 3), product("4.50", -3), product("24.99", 100)])
+    rows = [product("4.50", 3), product("4.50", -3), product("24.99", 100)]
+    products = frame(spark, PRODUCTS, rows)
     valued = stock_valuation(spark, {"products": products}).select("price", "revenue")
     assert_rows(valued, [(5.0, 14.0), (5.0, -14.0), (25.0, 2499.0)])
 
 
 @pytest.mark.parametrize(
     ("as_of", "age"),
-    [("2023-02-27", 22), ("2023-02-28", 23), ("2024-02-28", 23), ("2024-02-29", 24), ("2000-02-28", -1)],
+    [
+        ("2023-02-27", 22),
+        ("2023-02-28", 23),
+        ("2024-02-28", 23),
+        ("2024-02-29", 24),
+        ("2000-02-28", -1),
+    ],
 )
 def test_a_leap_day_birthday(spark, as_of, age):
     assert with_age(frame(spark, CUSTOMERS, [ANN]), date.fromisoformat(as_of)).first().age == age
@@ -50,7 +57,8 @@ def test_age_is_taken_today_by_default(spark):
 
 
 def test_growth_rounds_only_the_change(spark, tmp_path):
-    units = {(1, "24.99"): 27, (1, "29.99"): 16, (2, "24.99"): 16, (2, "29.99"): 21, (3, "24.99"): 1}
+    units = {(1, "24.99"): 27, (2, "24.99"): 16, (3, "24.99"): 1}
+    units |= {(1, "29.99"): 16, (2, "29.99"): 21}
     folder = traded(tmp_path, *((2026, *key, sold) for key, sold in units.items()))
     assert_rows(
         monthly_growth(spark, folder),
@@ -60,11 +68,14 @@ def test_growth_rounds_only_the_change(spark, tmp_path):
             (2026, "Mar", 3, 24.99, -1005 / 1029.63),
         ],
     )
+    closing = latest_month_growth(spark, folder, separate_maxima=True)
+    assert_rows(closing, [(2026, "Mar", 24.99, -1005 / 1029.63)])
 
 
 def test_the_latest_month_is_found_across_gaps_and_years(spark, tmp_path):
     folder = traded(tmp_path, (2024, 11, "100", 1), (2024, 12, "150.40", 1), (2025, 2, "75", 1))
     assert_rows(latest_month_growth(spark, folder), [(2025, "Feb", 75.0, -75 / 150.40)])
+    assert latest_month_growth(spark, folder, separate_maxima=True).isEmpty()
     assert_rows(
         latest_month_in_year(spark, folder), [(2024, "Dec", 150.40, 0.5), (2025, "Feb", 75.0, None)]
     )
@@ -73,7 +84,12 @@ def test_the_latest_month_is_found_across_gaps_and_years(spark, tmp_path):
 def test_the_preview_looks_past_a_long_run_of_unmatched_sales(spark, tmp_path):
     sales = [(n, None, "2", 3, 1 if n % 400 == 0 else None, 1, "AWAY") for n in range(6000)]
     folder = write_tables(
-        tmp_path, shop_sales=sales, products=[product("2")], customers=[ANN], staff=[KIT], shops=SHOPS
+        tmp_path,
+        shop_sales=sales,
+        products=[product("2")],
+        customers=[ANN],
+        staff=[KIT],
+        shops=SHOPS,
     )
     details = (None, "Ann Lee", "2", "plain", 3, 6.0, "Kit Orr", "AWAY shop")
     assert rows_of(sales_preview(spark, folder)) == [(n, *details) for n in range(0, 4000, 400)]

@@ -1,6 +1,7 @@
 """Restocks and whole runs against a row-by-row model of the merge."""
 
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,7 +42,9 @@ def restocked_by_hand(folder, products_sql="SELECT * FROM products"):
             inserted = [line for line in lines if line[0] not in stored]
             for code, name, _, _, price, _, added in lines:
                 table = [
-                    (code, name, *row[2:4], price, row[5], row[6] + added) if row[0] == code else row
+                    (code, name, *row[2:4], price, row[5], row[6] + added)
+                    if row[0] == code
+                    else row
                     for row in table
                 ]
             table += inserted
@@ -73,14 +76,14 @@ def test_a_restock_stopped_after_every_step_adds_no_stock_twice(spark, warehouse
 
 
 def test_a_backlog_stopped_after_every_step_is_merged_once(spark, warehouse, awkward):
-    restock = Restock(keep_restarting(warehouse, lambda w: restock_backlog_merge(spark, awkward, w)))
+    restock = Restock(keep_restarting(warehouse, partial(restock_backlog_merge, spark, awkward)))
     restock.run(read(spark, awkward, DELIVERIES))
     assert restock.staging.read().isEmpty()
     assert_rows(restock.catalogue.read(), query(awkward, sql_statement(restock_backlog_merge)))
 
 
 @pytest.mark.parametrize("inputs", ["small", "awkward", "empty"])
-def test_the_whole_run_equals_its_jobs_one_after_another(spark, warehouse, request, tmp_path, inputs):
+def test_the_whole_run_equals_its_jobs_in_sequence(spark, warehouse, request, tmp_path, inputs):
     folder = request.getfixturevalue(inputs)
 
     def statement(job):

@@ -1,6 +1,7 @@
 """The edit-distance join against brute force. All names are made up for the tests."""
 
 import random
+import re
 from itertools import combinations, groupby
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ def edit_distance(a, b):
 def mistyped(draw, text):
     for _ in range(draw.randrange(4)):
         at = draw.randrange(len(text) + 1)
-        text = text[:at] + draw.choice(["", "a", "é", "\U0001f6d2"]) + text[at + draw.randrange(2) :]
+        typed = draw.choice(["", "a", "é", "\U0001f6d2"])
+        text = text[:at] + typed + text[at + draw.randrange(2) :]
     return text
 
 
@@ -48,7 +50,7 @@ def test_similar_customers_equal_brute_force(spark, tables):
         return text.encode().lower().decode()
 
     accounts = sorted(
-        ((born, folded(postal).replace(" ", "")), n, " ".join(filter(None, folded(name).split(" "))))
+        ((born, folded(postal).replace(" ", "")), n, re.sub(" +", " ", folded(name).strip(" ")))
         for n, born, postal, name in select(
             tables, "SELECT customer_id, birth_date, customer_postal, customer_name FROM customers"
         )

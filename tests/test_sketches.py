@@ -3,7 +3,10 @@
 from bisect import bisect_left, bisect_right
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tests.support import rows_of, select
+from tillhouse.operators.joins import stack
 from tillhouse.retail import SALES
 from tillhouse.sketches.distinct import approx_active_customers, approx_key_profile
 from tillhouse.sketches.distribution import approx_amount_quantiles, approx_best_sellers
@@ -58,7 +61,8 @@ def test_amount_quantiles(spark, tables):
     for category, n, *estimates in found:
         assert estimates == sorted(estimates)
         for q, value in zip((0.5, 0.9, 0.99), estimates):
-            below, through = (find(amounts[category], value) for find in (bisect_left, bisect_right))
+            below = bisect_left(amounts[category], value)
+            through = bisect_right(amounts[category], value)
             assert below < through
             assert below <= (q + 0.002) * n + 1 and through >= (q - 0.002) * n - 1
 
@@ -107,8 +111,8 @@ def test_shop_overlap(spark, tables):
 
 def test_shop_overlap_between_sampled_shops_of_unequal_size(spark):
     spans = {"A": (0, 120_000), "B": (60_000, 150_000), "C": (0, 20_000), "D": (15_000, 21_000)}
-    shops = ", ".join(f"if(id BETWEEN {a} AND {b}, '{shop}', NULL)" for shop, (a, b) in spans.items())
-    sales = spark.range(150_000).selectExpr(f"explode(array({shops})) AS shop_id", "id AS customer_id")
+    shops = [spark.range(*span).withColumn("shop", F.lit(shop)) for shop, span in spans.items()]
+    sales = stack(*shops).toDF("customer_id", "shop_id")
     reported = rows_of(approx_shop_overlap(spark, {"shop_sales": sales}))
-    check_overlaps(reported, rows_of(sales))
+    check_overlaps(reported, rows_of(sales.select("shop_id", "customer_id")))
     assert len(reported) == 3

@@ -91,7 +91,7 @@ def test_one_run_can_take_several_micro_batches(spark, warehouse, small, tmp_pat
     inbox = Inbox(small, tmp_path, ["shop_sales"], 3, in_order=True)
     for piece in range(3):
         inbox.receive(piece)
-    sales = read_stream(spark, inbox.folder, SALES, files_per_batch=1)
+    sales = read_stream(spark, inbox.folder, SALES, batch_bytes=1)
     catch_up(customer_visits_writer(warehouse, sales))
 
     visits = warehouse.table(CUSTOMER_VISITS)

@@ -84,7 +84,8 @@ def test_truncate_keeps_the_schema(warehouse, catalogue):
 def test_an_update_rewrites_only_the_months_that_it_touches(warehouse, fact):
     files = set(fact.read().inputFiles())
     fact.update(F.col("sales_id") == 9, {"shop_id": F.lit("BRN003")})
-    assert [name.split("/")[-2] for name in files - {*fact.read().inputFiles()}] == ["segment=2025-02"]
+    rewritten = files - set(fact.read().inputFiles())
+    assert [name.split("/")[-2] for name in rewritten] == ["segment=2025-02"]
     assert [name.split("/")[-1] for name in fact.superseded_folders()] == ["segment=2025-02"]
     for table in (fact, reopened(warehouse).table(SALES)):
         assert_rows(table.read(), [sale(1, 1), sale(9, 2, "BRN003"), sale(3, None)])

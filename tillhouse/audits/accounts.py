@@ -56,7 +56,8 @@ def customer_households(spark: SparkSession, source: Source) -> DataFrame:
     )
     links = accounts
     for contact, end in (("phone", "a"), ("email", "b")):
-        holders = per_key(accounts, contact, F.min("customer_id").alias(end), F.count("*").alias("n"))
+        lowest = F.min("customer_id").alias(end)
+        holders = per_key(accounts, contact, lowest, F.count("*").alias("n"))
         links = links.join(holders.where("n > 1").drop("n"), contact, "left")
     links = materialize(
         links.select("customer_id", *(F.coalesce(end, "customer_id").alias(end) for end in "ab"))

@@ -56,12 +56,14 @@ def away_sales(spark: SparkSession, source: Source) -> DataFrame:
     )
     early = F.to_date("sales_date") < F.col("date_of_joining")
     away = F.col("shop_id") != F.col("home_shop_id")
+    per_shop = per_key(
+        read(spark, source, SALES).join(sellers, "staff_id"),
+        ["staff_id", "home_shop_id", "shop_id"],
+        F.count("*").alias("sales"),
+        F.count_if(early).alias("early"),
+    )
     return (
-        read(spark, source, SALES)
-        .join(sellers, "staff_id")
-        .groupBy("staff_id", "home_shop_id", "shop_id")
-        .agg(F.count("*").alias("sales"), F.count_if(early).alias("early"))
-        .groupBy("staff_id", "home_shop_id")
+        per_shop.groupBy("staff_id", "home_shop_id")
         .agg(
             F.sum("sales").alias("sale_count"),
             F.sum(F.when(away, F.col("sales")).otherwise(0)).alias("away_count"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,7 +13,7 @@ from tillhouse.jobs import JOBS
 from tillhouse.session import build_session
 from tillhouse.sources import Warehouse
 
-_READERS = {int: int, float: float, date: date.fromisoformat}
+_READERS = {int: int, float: float, date: date.fromisoformat, bool: json.loads}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

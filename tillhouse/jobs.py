@@ -1,4 +1,4 @@
-"""Every job by name. A job takes a session and a source of input tables and returns a DataFrame."""
+"""Every job by name. A job takes a session and a source of tables, and returns a DataFrame."""
 
 from __future__ import annotations
 

@@ -132,8 +132,8 @@ class Restock:
         if label.startswith(_BACKLOG):
             staged = materialize(combine_lines(staged, ["batch_no", "line_id"]))
         effect = _effect(stored, staged)
-        if effect.ambiguous_codes:
-            logger.warning("Refused %s: it repeats %d stored codes", label, effect.ambiguous_codes)
+        if effect.outcome == "refused":
+            logger.warning("Refused %s, which has several lines for a stored product", label)
         else:
             rule = overwrite(*REPLACED_COLUMNS) | accumulate("product_quantity")
             self.catalogue.replace(merge(stored, staged, ["product_code"], rule), label)
@@ -149,20 +149,8 @@ class Restock:
             raise RuntimeError(f"{self.staging.name} is not empty after the merge")
 
     def _log(self, effect: Row) -> None:
-        merged = not effect.ambiguous_codes
-        size = self.catalogue.read().agg(F.count("*"), F.sum("product_quantity")).first()
-        entries = (
-            self.staging.read()
-            .groupBy("batch_no")
-            .agg(
-                F.lit("merged" if merged else "refused").alias("outcome"),
-                F.count("*").alias("staged_lines"),
-                F.lit(effect.rows_updated if merged else 0).alias("rows_updated"),
-                F.lit(effect.rows_inserted if merged else 0).alias("rows_inserted"),
-                F.lit(size[0]).alias("table_rows"),
-                F.lit(size[1]).alias("total_stock"),
-            )
-        )
+        sizes = self.staging.read().groupBy("batch_no").agg(F.count("*").alias("staged_lines"))
+        entries = sizes.withColumns({name: F.lit(value) for name, value in effect.asDict().items()})
         self.log.append(entries, self.staging.latest_label())
 
 
@@ -201,7 +189,7 @@ def restock_restart(spark: SparkSession, source: Source) -> DataFrame:
     stopped = Restock(warehouse)
     for batch_no in stopped.waiting(deliveries):
         stopped.stage(deliveries, batch_no)
-        if not stopped.merge_staged().ambiguous_codes:
+        if stopped.merge_staged().outcome == "merged":
             break
         stopped.finish()
 
@@ -212,20 +200,28 @@ def restock_restart(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _effect(stored: DataFrame, staged: DataFrame) -> Row:
-    """What a merge would do: `rows_updated`, `rows_inserted` and `ambiguous_codes`."""
-    sides = stack(
-        stored.select("product_code", F.lit(1).alias("stored")),
-        staged.select("product_code", F.lit(1).alias("staged")),
-    )
-    rows, lines = F.col("rows"), F.col("lines")
-    return (
-        sides.groupBy("product_code")
-        .agg(F.count("stored").alias("rows"), F.count("staged").alias("lines"))
-        .where(lines > 0)
-        .agg(
-            F.sum(rows).alias("rows_updated"),
-            F.sum(F.when(rows == 0, lines).otherwise(0)).alias("rows_inserted"),
-            F.count_if((rows > 0) & (lines > 1)).alias("ambiguous_codes"),
+    """The `outcome` of merging `staged` into `stored`, and the other figures of its log entry."""
+    codes = (
+        stack(
+            stored.selectExpr("product_code", "product_quantity AS stock"),
+            staged.selectExpr("product_code", "product_quantity AS delivered"),
         )
-        .first()
+        .groupBy("product_code")
+        .agg(F.count("stock"), F.count("delivered"), F.sum("stock"), F.sum("delivered"))
+        .toDF("product_code", "stored", "staged", "stock", "delivered")
+    )
+    totals = codes.selectExpr(
+        "any(stored > 0 AND staged > 1) AS refused",
+        "sum(if(staged > 0, stored, 0)) AS matched",
+        "sum(if(stored = 0, staged, 0)) AS new",
+        "sum(stored) AS stored",
+        "coalesce(sum(stock), 0) AS stock",
+        "sum(delivered * greatest(stored, 1)) AS added",
     )
+    return totals.selectExpr(
+        "if(refused, 'refused', 'merged') AS outcome",
+        "if(refused, 0, matched) AS rows_updated",
+        "if(refused, 0, new) AS rows_inserted",
+        "stored + if(refused, 0, new) AS table_rows",
+        "stock + if(refused, 0, added) AS total_stock",
+    ).first()

@@ -6,6 +6,8 @@ occurs, so 10 bits means about one sale in a thousand. The rates are learned fro
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,24 +31,18 @@ def unusual_sales(spark: SparkSession, source: Source, review_from_bits: float =
     - refund: how rare refunds are, plus the evidence that this seller gives too many.
     """
     sales = _described(spark, source)
-    traits = {
-        "quantity": ["product_category", "size"],
-        "time": ["hour"],
-        "seller": ["standing"],
-    }
     tally = materialize(sales.groupBy("product_category", "size", "hour", "standing").count())
-    total = tally.agg(F.sum("count")).scalar()
-
-    in_category = Window.partitionBy("product_category")
-    this_many = F.sum(F.sum("count"))
-    shares = {
-        "quantity": this_many.over(in_category.orderBy(F.desc("size"))) / this_many.over(in_category),
-        "time": F.sum("count") / F.max("total"),
-        "seller": F.sum("count") / F.max("total"),
-    }
-    for name, keys in traits.items():
-        rates = tally.withColumn("total", total).groupBy(keys).agg(shares[name].alias("share"))
-        sales = sales.join(rates.select(*keys, _bits("share").alias(f"{name}_bits")), keys, "left")
+    count, total = F.sum("count"), F.sum(F.sum("count"))
+
+    category = Window.partitionBy("product_category")
+    as_large = total.over(category.orderBy(F.desc("size"))) / total.over(category)
+    sizes = tally.groupBy("product_category", "size").agg(_bits(as_large).alias("quantity_bits"))
+    sales = sales.join(sizes, ["product_category", "size"], "left")
+    for trait, name in (("hour", "time_bits"), ("standing", "seller_bits")):
+        share = count / total.over(Window.partitionBy())
+        rates = tally.groupBy(trait).agg(_bits(share).alias(name))
+        # A day has 24 hours, and a seller one of five standings.
+        sales = sales.join(F.broadcast(rates), trait, "left")
 
     sellers = _refund_surprise(read(spark, source, SALES))
     refunded_by = F.when(F.col("quantity") < 0, F.struct("staff_id"))
@@ -99,19 +95,18 @@ def _refund_surprise(sales: DataFrame) -> DataFrame:
         F.count("*").alias("sales"),
         F.count_if(F.col("quantity") < 0).alias("refunds"),
     )
-    usual = sellers.agg(ratio(F.sum("refunds"), F.sum("sales"))).scalar()
-    refunds, expected = F.col("refunds"), F.col("sales") * F.col("usual")
+    chain_rate = sellers.agg(ratio(F.sum("refunds"), F.sum("sales"))).scalar()
+    refunds, usual = F.col("refunds"), F.col("usual")
+    expected = F.col("sales") * usual
     # The Poisson log likelihood ratio of the seller's own refund rate against the chain's.
-    excess = (refunds * F.log(refunds / expected) - refunds + expected) / F.log(F.lit(2.0))
+    evidence = (refunds * F.log(refunds / expected) - refunds + expected) / math.log(2)
+    bits = _bits(usual) + F.when(refunds > expected, evidence).otherwise(0)
     return (
         sellers.where(refunds > 0)
-        .withColumn("usual", usual)
-        .select(
-            F.struct("staff_id").alias("seller"),
-            (_bits("usual") + F.when(refunds > expected, excess).otherwise(0)).alias("refund_bits"),
-        )
+        .withColumn("usual", chain_rate)
+        .select(F.struct("staff_id").alias("seller"), bits.alias("refund_bits"))
     )
 
 
-def _bits(share: str) -> Column:
-    return F.log2(1 / F.col(share))
+def _bits(share: Column) -> Column:
+    return F.log2(1 / share)

@@ -1,92 +1,50 @@
-"""Suggesting a product's category from its name and description.
-
-The classifier is multinomial naive Bayes, kept as a table of word weights and applied by a join.
-It therefore has no limit on vocabulary or categories, and nothing is collected or broadcast.
-"""
+"""Suggesting a product's category from its name and description."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import per_key
 from tillhouse.retail import PRODUCT_FEED, PRODUCTS
-from tillhouse.session import materialize
 from tillhouse.sources import Source, read
 
-SMOOTHING = 0.1
+# Words are hashed into as many slots as keep the model, which every task receives, within 8 MB.
+MODEL_WEIGHTS = 2**20
+
+SMOOTHING = 0.01
 
 
 def product_category_model(spark: SparkSession, source: Source) -> DataFrame:
     """For each line of the product feed, the category that the catalogue's wording suggests.
 
     A merge never corrects a category, so misfiled products are best caught before they are
-    loaded. A line without any known word gets the most common category.
+    loaded. The model is naive Bayes on the set of words in the whole name and description.
     """
-    products, lines = read(spark, source, PRODUCTS), read(spark, source, PRODUCT_FEED)
-    sizes = per_key(products, "product_category", F.count("*").alias("products"))
-    commonest, total = sizes.agg(
-        F.max(F.struct("products", "product_category")), F.sum("products")
-    ).first()
-    fallback = (commonest.product_category, commonest.products / total) if total else (None, 0.0)
-    return lines.join(_classify(lines, _train(products, sizes)), "line_id", "left").select(
-        "line_id",
-        F.col("product_category").alias("given_category"),
-        F.coalesce("suggested_category", F.lit(fallback[0])).alias("suggested_category"),
-        F.coalesce("confidence", F.lit(fallback[1])).alias("confidence"),
+    text = F.concat_ws(" ", "product_name", "product_description").alias("text")
+    examples = read(spark, source, PRODUCTS).select("product_category", text)
+    lines = read(spark, source, PRODUCT_FEED).select(
+        "line_id", F.col("product_category").alias("given_category"), text
     )
 
-
-def _words(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct words of each row's name and description."""
-    text = F.lower(F.concat_ws(" ", "product_name", "product_description"))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
-    return rows.select(key, F.explode(words).alias("word"))
-
-
-def _train(products: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per word and category that uses it: the category's `prior`, the log chance of a word that
-    it has never used (`unseen`), and what this word adds to that (`evidence`)."""
-    uses = materialize(
-        _words(products, "product_category").groupBy("word", "product_category").count()
-    )
-    vocabulary = uses.agg(F.count_distinct("word")).scalar()
-    lengths = per_key(uses, "product_category", F.sum("count").alias("words"))
-    return (
-        uses.join(lengths, "product_category")
-        .join(sizes, "product_category")
-        .select(
-            "word",
-            F.col("product_category").alias("category"),
-            _exact_log(F.col("products")).alias("prior"),
-            _exact_log(SMOOTHING / (F.col("words") + SMOOTHING * vocabulary)).alias("unseen"),
-            _exact_log(1 + F.col("count") / SMOOTHING).alias("evidence"),
-        )
+    indexer = StringIndexer(inputCol="product_category", outputCol="label").fit(examples)
+    categories = list(indexer.labelsArray[0])
+    if not categories:
+        blank = {"suggested_category": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
+        return lines.drop("text").withColumns(blank)
+
+    slots = max(MODEL_WEIGHTS // len(categories), 1)
+    steps = [
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True),
+        NaiveBayes(smoothing=SMOOTHING),
+        IndexToString(inputCol="prediction", outputCol="suggested_category", labels=categories),
+    ]
+    model = Pipeline(stages=steps).fit(indexer.transform(examples))
+    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    return model.transform(lines).select(
+        "line_id", "given_category", "suggested_category", confidence
     )
-
-
-def _classify(lines: DataFrame, model: DataFrame) -> DataFrame:
-    """Each line's best category among those it shares a word with, and its posterior among them."""
-    words = _words(lines, "line_id")
-    known = per_key(
-        words.join(per_key(model, "word"), "word", "left_semi"), "line_id", F.count("*").alias("n")
-    )
-    scores = (
-        words.join(model, "word")
-        .groupBy("line_id", "category", "prior", "unseen")
-        .agg(F.sum("evidence").alias("evidence"))
-        .join(known, "line_id")
-        .selectExpr("line_id", "category", "prior + n * unseen + evidence AS score")
-    )
-    best = per_key(scores, "line_id", F.max(F.struct("score", "category")).alias("best"))
-    odds = F.exp(F.col("score") - F.col("best.score")).cast("decimal(12,9)")
-    return (
-        scores.join(best, "line_id")
-        .groupBy("line_id", F.col("best.category").alias("suggested_category"))
-        .agg((1 / F.sum(odds).cast("double")).alias("confidence"))
-    )
-
-
-def _exact_log(value: Column) -> Column:
-    """Decimals add up alike in any order, so equal texts always get equal suggestions."""
-    return F.log(value).cast("decimal(8,6)")

@@ -105,7 +105,8 @@ def _snapshots(spark: SparkSession, source: Source, cutoff: date, months: int) -
     )
     recency, tenure, visits = F.col("recency"), F.col("tenure"), F.col("visits")
     missed_visits = recency * visits / (tenure - recency + 90)
-    counts = (recency, tenure, visits, missed_visits, *(f"visits_{n}" for n in ACTIVITY_WINDOWS_DAYS))
+    recent_visits = (f"visits_{n}" for n in ACTIVITY_WINDOWS_DAYS)
+    counts = (recency, tenure, visits, missed_visits, *recent_visits)
     premium = (F.col("membership_type") == "Premium").cast("double")
     return activity.join(read(spark, source, CUSTOMERS), "customer_id").select(
         "customer_id",

@@ -39,10 +39,11 @@ def price_elasticity_model(spark: SparkSession, source: Source) -> DataFrame:
     )
     month = F.col("month")
     change = F.round(_mean_log_price(month) - _mean_log_price(F.add_months(month, -1)), 3)
+    change = F.when(F.size("spells") > 1, change).otherwise(0.0)
     # Rounding the change leaves a few hundred cells a month, however large the category is.
     cells = (
         pairs.groupBy("product_category", month, change.alias("change"))
-        .agg(F.sum("later").alias("later"), F.sum("both").alias("both"), F.count("*").alias("pairs"))
+        .agg(*(F.sum(c).alias(c) for c in ("later", "both")), F.count("*").alias("pairs"))
         .where(F.col("change").isNotNull())
     )
     return (
@@ -106,7 +107,8 @@ def _fit(cells: DataFrame) -> DataFrame:
     chance = 1 / (1 + F.exp(-odds))
     variance = F.greatest(both * chance * (1 - chance), F.lit(1e-9))
     linearised = {"weight": variance, "working": odds + (later - both * chance) / variance}
-    demeaned = {"drift": monthly_mean(working), "centred": F.col("change") - monthly_mean(F.col("change"))}
+    change = F.col("change")
+    demeaned = {"drift": monthly_mean(working), "centred": change - monthly_mean(change)}
     information = F.sum(weight * centred * centred)
     slope = F.when(
         information.over(category) > MIN_INFORMATION,

@@ -36,9 +36,10 @@ def salary_model(spark: SparkSession, source: Source, as_of: date = REPORTING_DA
         F.regr_sxx(salary, service).alias("sxx"),
     )
     slope = titles.agg(F.coalesce(ratio(F.sum("sxy"), F.sum("sxx")), F.lit(0.0))).scalar()
+    fitted = F.col("mean_salary") + slope * (service - F.col("mean_service"))
     expected = F.col("expected_salary")
     return (
         staff.join(titles, "job_title")
-        .withColumn("expected_salary", F.col("mean_salary") + slope * (service - F.col("mean_service")))
-        .select(*staff.columns, expected, F.when(expected >= 1, salary / expected).alias("pay_ratio"))
+        .select(*staff.columns, fitted.alias("expected_salary"))
+        .withColumn("pay_ratio", F.when(expected >= 1, salary / expected))
     )

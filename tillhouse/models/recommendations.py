@@ -27,6 +27,7 @@ from tillhouse.sources import Source, read
 PRIOR_PURCHASES = 5.0
 
 _ALL_PRODUCTS = "all"
+_TOP = 63
 
 
 def product_recommendations(
@@ -38,31 +39,22 @@ def product_recommendations(
     """
     purchases = materialize(_purchases(spark, source, cutoff))
     shelves = materialize(_shelves(purchases))
-    slot = ["customer_id", "shelf", "position"]
-    owned = purchases.join(shelves, "product_code").select(slot)
-    tastes = per_key(
-        purchases.select("customer_id", _each_shelf()), slot[:2], F.count("*").alias("bought")
-    )
-
-    # The first free positions of a shelf follow its start, or a product that the customer owns.
-    near_the_top = F.col("position") < F.col("bought") + places
-    anchors = stack(
-        tastes.withColumn("position", F.lit(0)), owned.join(tastes, slot[:2]).where(near_the_top)
-    )
-    following = F.sequence(F.col("position") + 1, F.col("position") + places)
-    free = anchors.withColumn("position", F.explode(following)).join(owned, slot, "left_anti")
+    owned = purchases.join(shelves, "product_code").select("customer_id", "shelf", "position")
 
     own_taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("bought") / F.col("shelf_buyers"))
     common_taste = PRIOR_PURCHASES / max(purchases.count(), 1)
     weight = F.col("buyers") * (F.coalesce(own_taste, F.lit(0)) + common_taste)
+    # A product can come from two shelves, so twice as many are kept until repeats are removed.
+    best_first = [F.desc("weight"), F.asc("product_code")]
+    offers = _free_positions(owned, places).join(shelves, ["shelf", "position"])
     weighted = (
-        free.join(shelves, ["shelf", "position"])
+        top_n(offers.withColumn("weight", weight), ["customer_id"], best_first, 2 * places)
         .groupBy("customer_id", "product_code")
-        .agg(F.max(weight).alias("weight"))
+        .agg(F.max("weight").alias("weight"))
     )
     totals = per_key(purchases, "customer_id", (F.count("*") + PRIOR_PURCHASES).alias("total"))
     return (
-        top_n(weighted, ["customer_id"], [F.desc("weight"), F.asc("product_code")], places)
+        top_n(weighted, ["customer_id"], best_first, places)
         .join(totals, "customer_id")
         .selectExpr("customer_id", "place", "product_code", "weight / total AS score")
     )
@@ -91,6 +83,36 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     return placed.join(per_key(stocked, "shelf", F.sum("buyers").alias("shelf_buyers")), "shelf")
 
 
+def _free_positions(owned: DataFrame, places: int) -> DataFrame:
+    """At least the first `places` positions that each customer lacks on each of their shelves.
+
+    `bought` is the number of products that the customer has from that shelf.
+    """
+    visit, position = ["customer_id", "shelf"], F.col("position")
+    tastes = materialize(
+        owned.groupBy(visit).agg(
+            F.count("*").alias("bought"),
+            F.expr(f"bit_or(if(position <= {_TOP}, shiftleft(1L, int(position)), 0)) AS top_owned"),
+        )
+    )
+    # Nearly always, a bit mask of the top of the shelf shows enough free positions.
+    reach = F.bit_count("top_owned") + places
+    from_the_top = (
+        tastes.where(reach <= _TOP)
+        .withColumn("position", F.explode(F.sequence(F.lit(1), reach)))
+        .where(F.getbit("top_owned", position) == 0)
+    )
+    # Failing that, they follow the start of the shelf or a product that the customer owns.
+    well_stocked = tastes.where(reach > _TOP)
+    anchors = stack(well_stocked.withColumn("position", F.lit(0)), owned.join(well_stocked, visit))
+    further_down = (
+        anchors.where(position < F.col("bought") + places)
+        .withColumn("position", F.explode(F.sequence(position + 1, position + places)))
+        .join(anchors.select(*visit, position), [*visit, "position"], "left_anti")
+    )
+    return stack(from_the_top, further_down)
+
+
 def _each_shelf() -> Column:
     own_category = F.concat(F.lit("category "), "product_category")
     return F.explode(F.array(own_category, F.lit(_ALL_PRODUCTS))).alias("shelf")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import per_key, stack, tiled_join
@@ -20,11 +20,20 @@ NARROW_BASKET = 64
 
 
 @dataclass(frozen=True, eq=False)
-class Baskets:
-    """Sets of items, each identified by its `basket` column and the `scope` columns.
+class Pairs:
+    """Pairs of items, `a` below `b`: their number of `baskets`, and one row for each of those."""
 
-    Items are counted separately in each scope.
-    """
+    counts: DataFrame
+    occurrences: DataFrame
+
+    def at_least(self, baskets: int) -> DataFrame:
+        """The counts that reach `baskets`."""
+        return self.counts.where(F.col("baskets") >= baskets)
+
+
+@dataclass(frozen=True, eq=False)
+class Baskets:
+    """Numbered sets of items, which are counted separately within each `scope`."""
 
     narrow: DataFrame
     wide: DataFrame | None
@@ -36,14 +45,20 @@ class Baskets:
     ) -> Baskets:
         """Gather rows of (`basket`, `item`), which may repeat, into stored baskets."""
         keys, wide = [*scope, "basket"], None
+        # The digest only speeds things up: baskets that share one are at worst treated as wide.
+        members = members.select(F.xxhash64(*keys).alias("digest"), *keys, "item")
+        serial = F.monotonically_increasing_id()
         if not known_narrow:
-            sizes = members.groupBy(*keys).count()
+            sizes = members.groupBy("digest").count()
             oversized = materialize(sizes.where(F.col("count") > NARROW_BASKET))
             if not oversized.isEmpty():
-                wide = members.join(oversized, keys, "left_semi").select(*keys, "item")
-                wide = materialize(wide.distinct())
-                members = members.join(oversized, keys, "left_anti")
-        narrow = members.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
+                wide = materialize(members.join(oversized, "digest", "left_semi").distinct())
+                numbers = materialize(per_key(wide, keys).withColumn("number", -1 - serial))
+                wide = wide.join(numbers, keys).selectExpr(*scope, "number AS basket", "item")
+                wide = materialize(wide)
+                members = members.join(oversized, "digest", "left_anti")
+        narrow = members.groupBy("digest", *keys).agg(F.collect_set("item").alias("items"))
+        narrow = narrow.select(*scope, serial.alias("basket"), F.sort_array("items").alias("items"))
         return cls(materialize(narrow), wide, scope)
 
     def count(self) -> int:
@@ -63,38 +78,42 @@ class Baskets:
             *self.scope, "basket", "a", F.explode(later_items).alias("b")
         )
 
-    def pairs(self, min_baskets: int | Column) -> DataFrame:
-        """One row per basket and pair (`a`, `b`), at least for every pair in `min_baskets` baskets.
+    def pairs(self, min_baskets: int | DataFrame) -> Pairs:
+        """All pairs that `min_baskets` baskets hold, and some that fewer do, counted exactly.
 
-        A pair that appears at all appears with all of its baskets. `min_baskets` may depend on
-        `item`; a pair then has to satisfy both of its items.
+        Given a table of each `item` with its own `min_baskets`, a pair is sure to appear only if
+        it satisfies both of its items.
         """
-        found = self.narrow_pairs()
+        scope, keys, pair = list(self.scope), [*self.scope, "basket"], [*self.scope, "a", "b"]
+        listed, tally = self.narrow_pairs(), F.count("*").alias("baskets")
         if self.wide is None:
-            return found
-        scope, keys = list(self.scope), [*self.scope, "basket"]
+            return Pairs(listed.groupBy(pair).agg(tally), listed)
 
         # A pair that no narrow basket holds needs both items in that many wide baskets.
-        counts = per_key(self.wide, [*scope, "item"], F.count("*").alias("wide_baskets"))
-        rare_items = counts.where(F.col("wide_baskets") < min_baskets)
-        rare = self.wide.join(rare_items, [*scope, "item"], "left_semi")
-        common = materialize(self.wide.join(rare_items, [*scope, "item"], "left_anti"))
-        among_common = tiled_join(_item_as(common, "a"), _item_as(common, "b"), keys)
-        found = materialize(stack(found, among_common.where("a < b")))
+        items = per_key(self.wide, [*scope, "item"], F.count("*").alias("wide_baskets"))
+        if isinstance(min_baskets, DataFrame):
+            items = items.join(min_baskets, "item")
+        else:
+            items = items.withColumn("min_baskets", F.lit(min_baskets))
+        items = items.selectExpr(*scope, "item", "wide_baskets < min_baskets AS rare")
+        marked = materialize(self.wide.join(items, [*scope, "item"]))
+        rare, common = (marked.where(side).drop("rare") for side in ("rare", "NOT rare"))
+        if not common.isEmpty():
+            among_common = tiled_join(_item_as(common, "a"), _item_as(common, "b"), keys)
+            listed = stack(listed, among_common.where("a < b"))
+        counts = materialize(listed.groupBy(pair).agg(tally))
 
         # A rare item's few wide baskets are looked up for the pairs that it is known to be in.
-        candidates = per_key(found, [*scope, "a", "b"])
-        looked_up = (
-            candidates.join(_item_as(rare, side), [*scope, side]).join(
-                _item_as(partners, other), [*keys, other], "left_semi"
-            )
+        lookups = (
+            counts.drop("baskets")
+            .join(_item_as(rare, side), [*scope, side])
+            .join(_item_as(partners, other), [*keys, other], "left_semi")
             for side, other, partners in (("a", "b", self.wide), ("b", "a", common))
         )
-        return stack(found, *looked_up)
-
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """The pairs (`a`, `b`) that at least `min_baskets` baskets hold, and how many `baskets`."""
-        return _frequent(self.pairs(min_baskets), self.scope, min_baskets)
+        confirmed = materialize(stack(*lookups))
+        counts = counts.join(per_key(confirmed, pair, F.count("*").alias("more")), pair, "left")
+        totals = counts.selectExpr(*pair, "baskets + coalesce(more, 0) AS baskets")
+        return Pairs(totals, stack(listed, confirmed))
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> Iterator[DataFrame]:
@@ -113,17 +132,12 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> Iterat
         baskets = Baskets.pack(members, ("prefix",), known_narrow)
         known_narrow = baskets.wide is None
         pairs = baskets.pairs(min_baskets)
-        frequent = materialize(_frequent(pairs, baskets.scope, min_baskets))
+        frequent = materialize(pairs.at_least(min_baskets))
         yield frequent.select(F.concat("prefix", F.array("a", "b")).alias("items"), "baskets")
-        members = pairs.join(frequent, ["prefix", "a", "b"], "left_semi").select(
+        members = pairs.occurrences.join(frequent, ["prefix", "a", "b"], "left_semi").select(
             F.array_append("prefix", F.col("a")).alias("prefix"), "basket", F.col("b").alias("item")
         )
 
 
-def _frequent(pairs: DataFrame, scope: tuple[str, ...], min_baskets: int) -> DataFrame:
-    counts = pairs.groupBy(*scope, "a", "b").agg(F.count("*").alias("baskets"))
-    return counts.where(F.col("baskets") >= min_baskets)
-
-
 def _item_as(members: DataFrame, name: str) -> DataFrame:
     return members.withColumnRenamed("item", name)

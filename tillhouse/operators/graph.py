@@ -25,12 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(ordered.where("a != b").distinct())
         if edges.isEmpty():
             break
-        own, other = (F.struct(F.xxhash64(F.lit(draw), n), F.col(n).alias("id")) for n in "ab")
-        winner = F.least(own, other)
+        lots = (F.expr(f"struct(xxhash64({draw}, {end}) AS lot, {end} AS id)") for end in "ab")
         move = materialize(
-            _both_ways(edges)
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min_by(winner["id"], winner["col1"]).alias("component"))
+            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lowest"))
+            .groupBy("node")
+            .agg(F.min_by("lowest.id", "lowest.lot").alias("component"))
         )
         moves.append(move)
         for end in "ab":
@@ -53,25 +52,25 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     """
     weighted = baskets.narrow_pairs().groupBy("a", "b").agg(F.count("*").alias("weight"))
     edges = materialize(_both_ways(weighted))
-    nodes = materialize(_degrees(edges, baskets.wide))
+    nodes = _degrees(edges, baskets.wide).withColumn("node", F.monotonically_increasing_id())
+    nodes = materialize(nodes)
     node_count = max(nodes.count(), 1)
-    senders = nodes.select(F.col("item").alias("a"), "strength")
     flows = materialize(
-        edges.join(senders, "a").select(
-            F.col("a").alias("item"), "b", (F.col("weight") / F.col("strength")).alias("part")
-        )
+        edges.join(nodes.withColumnRenamed("item", "a"), "a")
+        .join(nodes.selectExpr("item AS b", "node AS receiver"), "b")
+        .selectExpr("node", "receiver", "weight / strength AS part")
     )
+    spokes = None if baskets.wide is None else materialize(baskets.wide.join(nodes, "item"))
 
-    scores = nodes.select("item", F.lit(1 / node_count).alias("score"))
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
-        received = flows.join(scores, "item").select(
-            F.col("b").alias("item"), (F.col("score") * F.col("part")).alias("amount")
-        )
-        if baskets.wide is not None:
-            received = stack(received, _through_hubs(baskets.wide, scores.join(nodes, "item")))
+        sent = flows.join(scores, "node")
+        received = sent.selectExpr("receiver AS node", "score * part AS amount")
+        if spokes is not None:
+            received = stack(received, _through_hubs(spokes, scores))
         score = (1 - damping) / node_count + damping * F.sum("amount")
-        scores = materialize(received.groupBy("item").agg(score.alias("score")))
-    return nodes.join(scores, "item").select("item", "neighbours", "score")
+        scores = materialize(received.groupBy("node").agg(score.alias("score")))
+    return nodes.join(scores, "node").select("item", "neighbours", "score")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -88,13 +87,10 @@ def _follow(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:
     )
 
 
-def _through_hubs(wide: DataFrame, nodes: DataFrame) -> DataFrame:
-    per_link = (F.col("score") / F.col("strength")).alias("sent")
-    sent = wide.join(nodes.select("item", per_link), "item")
+def _through_hubs(spokes: DataFrame, scores: DataFrame) -> DataFrame:
+    sent = spokes.join(scores, "node").selectExpr("basket", "node", "score / strength AS sent")
     pooled = per_key(sent, "basket", F.sum("sent").alias("pooled"))
-    return sent.join(pooled, "basket").select(
-        "item", (F.col("pooled") - F.col("sent")).alias("amount")
-    )
+    return sent.join(pooled, "basket").selectExpr("node", "pooled - sent AS amount")
 
 
 def _degrees(edges: DataFrame, wide: DataFrame | None) -> DataFrame:

@@ -75,12 +75,12 @@ def convert_or_fail(value: Column, field: Field) -> Column:
     return F.when(kind.isNull(), parsed).otherwise(complaint)
 
 
-def conform(rows: DataFrame, table: TableSpec, *extra: Column) -> DataFrame:
+def conform(rows: DataFrame, table: TableSpec, *extra: str) -> DataFrame:
     """Pick the table's columns by name, in its order and types; a required null fails the job."""
     columns = []
     for field in table.fields:
         value = f"CAST(`{field.name}` AS {field.data_type})"
         if field.required:
             value = f"coalesce({value}, raise_error('Cannot store {field.name}: missing'))"
-        columns.append(F.expr(f"{value} AS `{field.name}`"))
-    return rows.select(*columns, *extra)
+        columns.append(f"{value} AS `{field.name}`")
+    return rows.selectExpr(*columns, *extra)

@@ -17,12 +17,12 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def per_key(rows: DataFrame, keys: str | Sequence[str], *aggregates: Column) -> DataFrame:
-    """`rows.groupBy(keys).agg(...)`, for use as the lookup side of a join on those keys.
+    """`rows.groupBy(keys).agg(...)`, for use right before or after a join on those keys.
 
-    Adaptive execution splits a hot join key only if both sides come straight from a shuffle. A
-    plain aggregate is already partitioned by its keys, so Spark would join it in place and leave
-    the other side's hot key in one task. Grouping by a struct hides that partitioning, at the
-    price of reshuffling the aggregate, and only when it is too large to broadcast.
+    Adaptive execution splits a hot join key only if the join has shuffles of its own. Next to a
+    plain aggregate, Spark would share one partitioning between the two and leave the hot key in a
+    single task. Grouping by a struct prevents that, at the price of one more shuffle of aggregated
+    rows, and only when neither side is small enough to broadcast.
     """
     key = F.struct(*([keys] if isinstance(keys, str) else keys)).alias("_key")
     grouped = rows.groupBy(key).agg(*aggregates) if aggregates else rows.select(key).distinct()

@@ -7,30 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import per_key
-from tillhouse.operators.running import sum_so_far, with_running
+from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.running import sum_after, sum_so_far, with_running
 from tillhouse.session import materialize
 
 
 def value_ranks(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     """One row per group and distinct `value`, with its standing in the group.
 
-    `ties` counts the rows with that value, `below` those with a lower one, and `group_rows` all.
-    Neither keys nor values may be null.
+    `ties` counts the rows with that value, `below` those with a lower one, and `above` the rest.
     """
     tally = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("ties")))
-    return (
-        with_running(tally, [value], keys, below=sum_so_far("ties"))
-        .withColumn("below", F.col("below") - F.col("ties"))
-        .join(per_key(tally, keys, F.sum("ties").alias("group_rows")), list(keys))
-    )
+    ranked = with_running(tally, [value], keys, below=sum_so_far("ties"), above=sum_after("ties"))
+    return ranked.withColumns({"below": F.col("below") - F.col("ties"), "above": or_zero("above")})
 
 
 def medians(rows: DataFrame, value: str, keys: Sequence[str], name: str) -> DataFrame:
     """Each group's exact median. Spark's own would gather a group's values in one task."""
-    twice_below, size = 2 * F.col("below"), F.col("group_rows")
-    in_the_middle = (twice_below <= size) & (twice_below + 2 * F.col("ties") >= size)
-    middle = value_ranks(rows, value, keys).where(in_the_middle)
+    known = rows.where(F.col(value).isNotNull())
+    middle = value_ranks(known, value, keys).where("abs(below - above) <= ties")
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
 

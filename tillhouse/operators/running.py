@@ -8,12 +8,13 @@ in the plan, so a recomputed task sees the same ranges, and the result never dep
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ROWS_PER_RANGE = 2_000_000
@@ -37,7 +38,12 @@ class Running:
 
 def sum_so_far(value: str | Column) -> Running:
     """The sum up to and including each row."""
-    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b))
+    return Running(value, F.sum, _add)
+
+
+def sum_after(value: str | Column) -> Running:
+    """The sum of the rows after each row."""
+    return Running(value, F.sum, _add, inclusive=False, following=True)
 
 
 def max_so_far(value: str | Column) -> Running:
@@ -69,33 +75,32 @@ def with_running(
     """
     keys = list(partition_by)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    position = F.struct(key_hash.alias("key"), *(c.alias(f"by{i}") for i, c in enumerate(order)))
-
-    cuts = _cut_points(rows, position)
-    if not keys:
-        is_hot = F.lit(True)
-    elif hot := {key for key, count in Counter(cut.key for cut in cuts).items() if count > 1}:
-        cuts = [cut for cut in cuts if cut.key in hot]
+    if keys:
+        key_hash = F.xxhash64(*keys)
+        position = _as_one([key_hash, *order])
+        cuts = _cut_points(rows, position)
+        owners = [json.loads(cut)["by0"] for cut in cuts]
+        hot = {key for key, count in Counter(owners).items() if count > 1}
+        if not hot:
+            return rows.withColumns({n: _windowed(m, keys, order) for n, m in measures.items()})
+        cuts = [cut for cut, key in zip(cuts, owners) if key in hot]
         is_hot = key_hash.isin(*hot)
     else:
-        return rows.withColumns({n: _windowed(m, keys, order) for n, m in measures.items()})
+        position, is_hot = _as_one(order), F.lit(True)
+        cuts = _cut_points(rows, position)
 
     def ranged(part: DataFrame) -> DataFrame:
-        return _with_range(part, F.when(is_hot, position), [cut.position for cut in cuts])
+        return _with_range(part, F.when(is_hot, position), cuts)
 
     within = ranged(rows).withColumns(
         {name: _windowed(measure, ["_range", *keys], order) for name, measure in measures.items()}
     )
     # At most two rows per cut point, so MAX_RANGES bounds the broadcast.
     carried = F.broadcast(_carried_over(ranged(rows.where(is_hot)), keys, measures))
-    return (
-        within.withColumn("_part", F.struct("_range", *keys))
-        .join(carried, "_part", "left")
-        .select(
-            *rows.columns,
-            *(m.combine(F.col(n), F.col(f"_carried_{n}")).alias(n) for n, m in measures.items()),
-        )
+    same_part = [F.col(c).eqNullSafe(F.col(f"_carried_{c}")) for c in ("_range", *keys)]
+    return within.join(carried, same_part, "left").select(
+        *rows.columns,
+        *(m.combine(F.col(n), F.col(f"_carried_{n}")).alias(n) for n, m in measures.items()),
     )
 
 
@@ -112,8 +117,19 @@ def with_sequence(
     return counted.withColumn(name, (F.col(name) - 1) * step + start)
 
 
-def _cut_points(rows: DataFrame, position: Column) -> list[Row]:
-    """About MAX_RANGES positions at most, ascending, that cut `rows` into even ranges."""
+def _add(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
+
+
+def _as_one(order: list[Column]) -> Column:
+    """A single value that sorts as the columns do."""
+    if len(order) == 1:
+        return order[0]
+    return F.struct(*(column.alias(f"by{index}") for index, column in enumerate(order)))
+
+
+def _cut_points(rows: DataFrame, position: Column) -> list[str]:
+    """Ascending positions, as JSON, that cut `rows` into about MAX_RANGES even ranges at most."""
     count = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(MAX_RANGES, max(cores * RANGES_PER_CORE, math.ceil(count / ROWS_PER_RANGE)))
@@ -122,11 +138,8 @@ def _cut_points(rows: DataFrame, position: Column) -> list[Row]:
     spaced = F.filter(
         F.sort_array(F.collect_list("position")), lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0
     )
-    return (
-        sample.select(F.explode(spaced).alias("cut"))
-        .select("cut.key", F.to_json("cut", _JSON_OPTIONS).alias("position"))
-        .collect()
-    )
+    listed = sample.select(F.explode(spaced)).select(F.to_json(F.array("col"), _JSON_OPTIONS))
+    return [row[0].removeprefix("[").removesuffix("]") for row in listed.collect()]
 
 
 def _with_range(rows: DataFrame, position: Column, cuts: list[str]) -> DataFrame:
@@ -150,7 +163,7 @@ def _carried_over(ranged: DataFrame, keys: list[str], measures: dict[str, Runnin
         *(m.aggregate(m.value).alias(name) for name, m in measures.items())
     )
     return totals.select(
-        F.struct("_range", *keys).alias("_part"),
+        *(F.col(c).alias(f"_carried_{c}") for c in ("_range", *keys)),
         *(
             m.aggregate(name)
             .over(_frame(keys, [F.col("_range")], False, m.following))

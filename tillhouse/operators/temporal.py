@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import per_key, stack
 from tillhouse.operators.running import (
     max_before,
     max_so_far,
@@ -66,11 +66,8 @@ def range_sums(
         F.struct(start.alias("_at"), F.lit(-1).alias("_sign")),
         F.struct(end.alias("_at"), F.lit(1).alias("_sign")),
     )
-    instants = (
-        points.dropna(subset=[*keys, at])
-        .groupBy(*keys, F.col(at).alias("_at"))
-        .agg(*(F.sum(m).alias(m) for m in measures))
-    )
+    placed = points.dropna(subset=[*keys, at]).withColumnRenamed(at, "_at")
+    instants = per_key(placed, [*keys, "_at"], *(F.sum(m).alias(m) for m in measures))
     timeline = materialize(stack(ranges.select(*keys, range_id, F.inline(edges)), instants))
     edges_first = ["_at", F.col("_sign").isNull(), range_id]
     totals = {f"_total_{m}": sum_so_far(F.coalesce(m, F.lit(0))) for m in measures}

@@ -39,7 +39,8 @@ def products_bought_together(
     popularity = per_key(baskets.members(), "item", F.count("*"))
     confidence = ratio("baskets", "baskets_a")
     return (
-        baskets.frequent_pairs(min_baskets)
+        baskets.pairs(min_baskets)
+        .at_least(min_baskets)
         .join(popularity.toDF("a", "baskets_a"), "a")
         .join(popularity.toDF("b", "baskets_b"), "b")
         .select(

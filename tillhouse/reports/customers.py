@@ -61,9 +61,12 @@ def customer_rfm(spark: SparkSession, source: Source, as_of: date = REPORTING_DA
         "m_score": F.col("spend"),
     }
     values = history.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    level = F.expr(f"{SCORE_LEVELS} * below DIV group_rows + 1").alias("level")
+    level = F.expr(f"{SCORE_LEVELS} * below DIV (below + ties + above) + 1").alias("level")
     thresholds = (
-        value_ranks(values, "merit", ["score"]).groupBy("score", level).agg(F.min("merit")).collect()
+        value_ranks(values, "merit", ["score"])
+        .groupBy("score", level)
+        .agg(F.min("merit"))
+        .collect()
     )
     scores = dict.fromkeys(merits, F.lit(1))
     for score, reached, lowest in thresholds:

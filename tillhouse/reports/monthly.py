@@ -9,6 +9,7 @@ from tillhouse.functions.numbers import as_double
 from tillhouse.operators.ranking import top_n
 from tillhouse.reports.revenue import dated_lines, monthly_revenue, of_known_customers, with_growth
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES
+from tillhouse.session import materialize
 from tillhouse.sources import Source, read
 
 _CLOSING_COLUMNS = ("year", "month", "total_sales", "month_growth")
@@ -28,10 +29,23 @@ def monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     return with_growth(_named_months(spark, source))
 
 
-def latest_month_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """The revenue and growth of the latest month with sales."""
-    dated = monthly_growth(spark, source).where(F.col("year").isNotNull())
-    return dated.orderBy(F.desc("year"), F.desc("month_of_sale")).limit(1).select(*_CLOSING_COLUMNS)
+def latest_month_growth(
+    spark: SparkSession, source: Source, separate_maxima: bool = False
+) -> DataFrame:
+    """The revenue and growth of the latest month with sales.
+
+    With `separate_maxima`, the month reported is the one that has both the highest year and the
+    highest month number. That is the same within a single year, but across years there is no such
+    month until the latest year has come as far as every earlier one.
+    """
+    months = monthly_growth(spark, source).where(F.col("year").isNotNull())
+    if separate_maxima:
+        months = materialize(months)
+        year, month = (F.col(c) == months.agg(F.max(c)).scalar() for c in ("year", "month_of_sale"))
+        closing = months.where(year & month)
+    else:
+        closing = months.orderBy(F.desc("year"), F.desc("month_of_sale")).limit(1)
+    return closing.select(*_CLOSING_COLUMNS)
 
 
 def latest_month_in_year(spark: SparkSession, source: Source) -> DataFrame:

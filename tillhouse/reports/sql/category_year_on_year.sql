@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT product_category, year(sales_date)::INTEGER AS year, month(sales_date)::INTEGER AS month_of_sale,
+    SELECT product_category,
+           year(sales_date)::INTEGER AS year, month(sales_date)::INTEGER AS month_of_sale,
            sum(amount) AS total
     FROM sale_lines
     WHERE sales_date IS NOT NULL

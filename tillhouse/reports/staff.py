@@ -38,9 +38,9 @@ def staff_sales_ranking(spark: SparkSession, source: Source) -> DataFrame:
         .join(sold, "staff_id", "left")
         .select("staff_id", "staff_name", "shop_id", or_zero("sale_count"), or_zero("revenue"))
     )
-    better = F.col("group_rows") - F.col("below") - F.col("ties")
+    standings = materialize(value_ranks(sellers, "revenue", ["shop_id"]))
     return (
-        sellers.join(value_ranks(sellers, "revenue", ["shop_id"]), ["shop_id", "revenue"])
+        sellers.join(standings, ["shop_id", "revenue"])
         .join(per_key(sellers, "shop_id", F.sum("revenue").alias("shop_revenue")), "shop_id")
         .select(
             "staff_id",
@@ -48,7 +48,7 @@ def staff_sales_ranking(spark: SparkSession, source: Source) -> DataFrame:
             "shop_id",
             "sale_count",
             as_double("revenue"),
-            (better + 1).cast("int").alias("shop_rank"),
+            (F.col("above") + 1).cast("int").alias("shop_rank"),
             ratio("revenue", "shop_revenue").alias("shop_share"),
         )
     )

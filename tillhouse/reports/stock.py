@@ -46,7 +46,8 @@ def stock_value_rollup(spark: SparkSession, source: Source) -> DataFrame:
         F.sum(value).cast("double").alias("stock_value"),
     )
     level = F.get(F.lit(["both", "category", "colour"]), F.grouping_id().cast("int"))
-    subtotals = products.groupingSets([(category, colour), (category,), (colour,)], category, colour)
+    groups = [(category, colour), (category,), (colour,)]
+    subtotals = products.groupingSets(groups, category, colour)
     # A grouping set would give no total for an empty catalogue.
     total = products.agg(F.lit("total").alias("level"), *figures)
     return stack(subtotals.agg(level.alias("level"), *figures), total).select(

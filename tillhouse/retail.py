@@ -104,7 +104,7 @@ SALES = TableSpec(
     primary_key="sales_id",
     identity=True,
     parents=(PRODUCTS, CUSTOMERS, STAFF, SHOPS),
-    split=MonthlySplit("segment", "sales_date"),
+    split=MonthlySplit("segment", "sales_date", in_time_order=True),
 )
 
 # The tables as a warehouse stores them, parents before children.

@@ -27,10 +27,15 @@ class Field:
 
 @dataclass(frozen=True)
 class MonthlySplit:
-    """Partition a table into `column`, by the calendar month of `timestamp`."""
+    """Partition a table into `column`, by the calendar month of `timestamp`.
+
+    Rows are shuffled into well-sized files for each month, unless they come `in_time_order`, or
+    nearly so, in which case each task holds few months as it is.
+    """
 
     column: str
     timestamp: str
+    in_time_order: bool = False
 
 
 @dataclass(frozen=True)
@@ -102,7 +107,8 @@ class FeedSpec:
             Field(f.name, f.data_type if f.name in self.typed else "string", required=False)
             for f in self.sent_fields
         )
-        return TableSpec(self.name, (Field("line_id", "bigint"), Field("batch_id", "bigint"), *sent))
+        place = (Field("line_id", "bigint"), Field("batch_id", "bigint"))
+        return TableSpec(self.name, (*place, *sent))
 
     @property
     def schema(self) -> str:

@@ -33,7 +33,9 @@ def approx_active_customers(
     sketches = (
         having(read(spark, source, SALES), "sales_date", "shop_id", "customer_id")
         .groupBy("shop_id", month_start("sales_date").alias("sale_month"))
-        .agg(F.count("*").alias("sales"), F.hll_sketch_agg("customer_id", PRECISION).alias("sketch"))
+        .agg(
+            F.count("*").alias("sales"), F.hll_sketch_agg("customer_id", PRECISION).alias("sketch")
+        )
         .withColumn("sale_month", month_label("sale_month"))
     )
     stored = (warehouse or Warehouse.scratch(spark)).save("active_customer_sketches", sketches)

@@ -50,7 +50,10 @@ def approx_best_sellers(spark: SparkSession, source: Source, share: float = 0.00
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         # Combining fails if there are no sketches, and without rows there is no group.
         .groupBy(F.lit("all"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("rows"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("rows").alias("rows"),
+        )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "rows")
         .toDF("product_code", "sale_estimate", "total_sales_rows")
         .where(F.col("sale_estimate") >= 0.75 * share * F.col("total_sales_rows"))

@@ -33,24 +33,22 @@ def approx_shop_overlap(
     visits = having(read(spark, source, SALES), "shop_id", "customer_id").select(
         F.col("customer_id").alias("basket"), F.col("shop_id").alias("item")
     )
-    halvings = F.floor(F.log2(F.approx_count_distinct("basket") / sample_size))
-    depths = per_key(visits, "item", F.greatest(halvings, F.lit(0)).cast("int").alias("depth"))
-    sample = materialize(
-        visits.join(depths, "item").where(_depth_of("basket") >= F.col("depth")).distinct()
-    )
+    halvings = F.floor(F.log2(F.hll_sketch_estimate(F.hll_sketch_agg("basket")) / sample_size))
+    depths = materialize(visits.groupBy("item").agg(F.greatest(halvings, F.lit(0)).alias("depth")))
+    kept = visits.join(depths, "item").where(_depth_of("basket") >= F.col("depth"))
+    sample = materialize(per_key(kept, kept.columns))
 
-    reach = (
+    shops = materialize(
         sample.groupBy("item", "depth", _depth_of("basket").alias("reached"))
         .agg(F.count("*").alias("customers"))
         .groupBy("item", "depth")
-        .agg(F.collect_list(F.struct("reached", "customers")))
-    )
-    pairs = (
-        Baskets.pack(sample)
-        .frequent_pairs(1)
-        .join(reach.toDF("a", "depth_a", "reach_a"), "a")
-        .join(reach.toDF("b", "depth_b", "reach_b"), "b")
+        .agg(F.collect_list(F.struct("reached", "customers")).alias("reach"))
     )
+    # What a shop must share to be reported. It keeps a walk-in account from pairing all shops.
+    needed = min_overlap * F.least(_size_at("reach", F.lit(0)), F.lit(sample_size / 2))
+    pairs = Baskets.pack(sample).pairs(shops.select("item", needed.alias("min_baskets"))).counts
+    for side in "ab":
+        pairs = pairs.join(shops.toDF(side, f"depth_{side}", f"reach_{side}"), side)
     depth = F.greatest("depth_a", "depth_b")
     either = _size_at("reach_a", depth) + _size_at("reach_b", depth) - F.col("baskets")
     return pairs.select(

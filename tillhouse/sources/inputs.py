@@ -15,6 +15,9 @@ from tillhouse.sources.warehouse import Warehouse
 # folder of files), a warehouse's stored tables, or DataFrames by table name.
 Source = str | Warehouse | Mapping[str, DataFrame]
 
+# A stream works off a backlog in micro-batches of this size, so that a stop loses little.
+BATCH_BYTES = 256 * 2**30
+
 
 def read(spark: SparkSession, source: Source, spec: TableSpec | FeedSpec) -> DataFrame:
     """One input table or feed."""
@@ -31,16 +34,16 @@ def read_stream(
     spark: SparkSession,
     source: Source,
     spec: TableSpec | FeedSpec,
-    files_per_batch: int | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
 ) -> DataFrame:
-    """One input as a stream of arriving files; by default a micro-batch takes all that wait."""
+    """One input as a stream of arriving files; without `batch_bytes`, a backlog is one batch."""
     if isinstance(source, Mapping):
         return source[spec.name]
     if isinstance(source, Warehouse):
         raise ValueError(f"Stream {spec.name} from the folder in which its files arrive")
     reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a folder or a pattern, and as a pattern the name may be a single file.
     return _load(reader, f"{source}/{{{spec.name}.parquet}}", spec)
 

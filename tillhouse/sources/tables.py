@@ -58,7 +58,7 @@ class Table:
         self._point_catalog()
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).select(self.spec.columns)
+        return self.spark.table(self.name)
 
     def revision(self) -> int:
         """The number of changes made so far: 0 for a table that was never written to."""
@@ -137,7 +137,10 @@ class Table:
         yield f"{pending}/{name}" if new_version else pending
         if self._writes() != writes:
             raise RuntimeError(f"{self.name} was changed by another writer")
-        target = f"{self.folder}/v{number:08d}" if new_version else f"{self._version(writes)}/{name}"
+        if new_version:
+            target = f"{self.folder}/v{number:08d}"
+        else:
+            target = f"{self._version(writes)}/{name}"
         self._files.rename(pending, target)
         self._point_catalog()
 
@@ -186,6 +189,9 @@ class PartitionedTable(Table):
     those are written, the catalog is switched to them one by one.
     """
 
+    def read(self) -> DataFrame:
+        return self.read_with_partition().drop(self._column)
+
     def read_with_partition(self) -> DataFrame:
         """The rows together with the name of the partition that holds each."""
         return self.spark.table(self.name)
@@ -279,9 +285,11 @@ class PartitionedTable(Table):
             self.spark.sql(f"{alter} DROP {', '.join(clause[name] for name in gone)}")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        placed = ingest.conform(rows, self.spec, self._partition_of(rows).alias(self._column))
-        # Rebalancing gathers each month into well-sized files and splits a month that is large.
-        placed.hint("rebalance", self._column).write.partitionBy(self._column).parquet(folder)
+        placed = rows.withColumn(self._column, self._partition_of(rows))
+        placed = ingest.conform(placed, self.spec, self._column)
+        if not self.spec.split.in_time_order:
+            placed = placed.hint("rebalance", self._column)
+        placed.write.partitionBy(self._column).parquet(folder)
 
     def _write_appended(self, rows: DataFrame, folder: str) -> None:
         super()._write(rows, f"{folder}/{self._column}=load-{uuid.uuid4().hex[:12]}")

@@ -8,7 +8,8 @@ FROM (
     SELECT
         line_id,
         batch_id,
-        CASE WHEN regexp_full_match(trim(sales_date, ' '), '\d{4}(-\d\d){2} ([01]\d|2[0-3])(:\d\d){2}')
+        CASE WHEN regexp_full_match(trim(sales_date, ' '),
+                                    '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
              THEN try_cast(trim(sales_date) AS TIMESTAMP) END AS sales_date,
         product_code,
         CASE WHEN regexp_full_match(trim(quantity, ' '), '[+-]?\d+')

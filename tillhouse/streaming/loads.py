@@ -52,7 +52,8 @@ def sales_load_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWrite
         lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
         known = seen.before(label).where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
         fresh = materialize(convert(batch.distinct().join(known, "line_id", "anti"), SALES_FEED))
-        sound, faulty = fresh.where("NOT faulty").select("line_id", "typed.*"), fresh.where("faulty")
+        sound = fresh.where("NOT faulty").select("line_id", "typed.*")
+        faulty = fresh.where("faulty")
         start = fact.next_id(label)
         numbered = materialize(with_sequence(sound, "sales_id", ["line_id"], start=start))
         concurrently(
@@ -78,13 +79,14 @@ def restock_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
 
     def fold(batch: DataFrame, label: str) -> None:
         stored, earlier = catalogue.before(label), progress.before(label)
+        known = earlier.select("product_code", F.struct("*").alias("earlier"))
         listed = per_key(stored, "product_code", F.count("*").alias("listings"))
         first = F.least("first_line", "earlier.first_line")
         last = F.greatest("last_line", "earlier.last_line")
         created = F.coalesce("earlier.created", F.col("listings").isNull())
         changes = materialize(
             combine_lines(batch, ["staged_at", "line_id"])
-            .join(earlier.select("product_code", F.struct("*").alias("earlier")), "product_code", "left")
+            .join(known, "product_code", "left")
             .join(listed, "product_code", "left")
             .select(
                 *CATALOGUE.columns,

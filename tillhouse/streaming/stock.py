@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import moment
-from tillhouse.functions.numbers import or_zero, ratio
+from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import per_key, stack
 from tillhouse.operators.running import sum_so_far, with_running
 from tillhouse.operators.temporal import range_sums
@@ -92,7 +92,7 @@ def stock_alerts_writer(
             )
             .join(listed, "product_code")
             .join(counted, "product_code", "left")
-            .where(F.when(F.col("first_id") <= F.col("last_sales_id"), out_of_order).otherwise(True))
+            .where(F.when(F.expr("first_id <= last_sales_id"), out_of_order).otherwise(True))
             .withColumn("opening", F.coalesce("stock", "listed"))
             .withColumns({"stock": opening - F.col("net"), "last_sales_id": F.col("last_id")})
         )
@@ -138,7 +138,8 @@ def sell_through_writer(
             _with_sales(table.before(label), arrived).where("added_sales > 0"),
         )
         share = F.when(F.col("received") > 0, ratio("units_sold", "received"))
-        table.upsert(materialize(changed.withColumn("sell_through", share)), ["line_id"], label=label)
+        lines = materialize(changed.withColumn("sell_through", share))
+        table.upsert(lines, ["line_id"], label=label)
 
     both = stack(
         deliveries.selectExpr(
@@ -156,7 +157,9 @@ def stream_stock_alerts(
 ) -> DataFrame:
     """Count the sales that have arrived and return all out-of-stock alerts."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    catch_up(stock_alerts_writer(warehouse, read_stream(spark, source, SALES), source))
+    # Files that wait together need not be in order of their ids, so they make one micro-batch.
+    sales = read_stream(spark, source, SALES, batch_bytes=None)
+    catch_up(stock_alerts_writer(warehouse, sales, source))
     return warehouse.table(STOCK_ALERTS).read()
 
 

@@ -108,7 +108,7 @@ def shop_takings_writer(
 
         table.rewrite(added, add_to, label)
 
-    needed = dated_lines(sales, "shop_id").select("shop_id", "sales_date", "product_code", "quantity")
+    needed = dated_lines(sales, "shop_id").drop("sales_id", "customer_id", "staff_id")
     return folding_writer(warehouse, "shop_takings", needed, fold)
 
 
@@ -163,7 +163,8 @@ def stream_monthly_growth(
     """Take in the sales that have arrived and return each month's revenue and growth."""
     warehouse = warehouse or Warehouse.scratch(spark)
     catch_up(monthly_growth_writer(warehouse, read_stream(spark, source, SALES), source))
-    return warehouse.table(MONTHLY_GROWTH).read().withColumn("total_sales", as_double("total_sales"))
+    months = warehouse.table(MONTHLY_GROWTH).read()
+    return months.withColumn("total_sales", as_double("total_sales"))
 
 
 def stream_shop_takings(
