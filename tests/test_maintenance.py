@@ -28,6 +28,7 @@ def with_changed(spark, folder, name, change):
         (corrections.apply_product_edits, PRODUCTS),
         (corrections.customer_upsert, CUSTOMERS),
         (repairs.add_missing_products, PRODUCTS),
+        (repairs.repair_sale_keys, SALES),
     ],
 )
 def test_a_second_run_changes_nothing(spark, warehouse, awkward, job, spec):

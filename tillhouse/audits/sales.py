@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.operators.joins import per_key
 from tillhouse.operators.running import max_before, with_running
+from tillhouse.operators.temporal import asof_join
 from tillhouse.reports.revenue import having
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES, SHOPS, STAFF
+from tillhouse.session import materialize
 from tillhouse.sources import Source, read
 
 
@@ -19,13 +21,16 @@ def sales_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     Each sale gets the first reason that applies. `monthly_amount` is what those sales add to the
     monthly report, and `detail_amount` what they add to the view.
     """
-    sales = read(spark, source, SALES)
-    for parent in (SHOPS, CUSTOMERS, STAFF, PRODUCTS):
-        figures = [F.count("*").alias(parent.name)]
-        if parent is PRODUCTS:
-            figures.append(F.sum("product_price").alias("price"))
-        matches = per_key(read(spark, source, parent), parent.primary_key, *figures)
-        sales = sales.join(matches, parent.primary_key, "left")
+    # Each dimension adds a column of its own name: the number of its rows that match, or null.
+    sales, rows = read(spark, source, SALES), F.count("*")
+    shops = per_key(read(spark, source, SHOPS), "shop_id", rows.alias("shops"))
+    sales = sales.join(shops, "shop_id", "left")
+    for parent in (CUSTOMERS, STAFF):
+        known = read(spark, source, parent).selectExpr(parent.primary_key, f"1L AS {parent.name}")
+        sales = sales.join(known, parent.primary_key, "left")
+    price = F.sum("product_price").alias("price")
+    products = per_key(read(spark, source, PRODUCTS), "product_code", rows.alias("products"), price)
+    sales = sales.join(products, "product_code", "left")
 
     reason = (
         F.when(F.col("products").isNull(), "no_product")
@@ -88,3 +93,30 @@ def late_sales(spark: SparkSession, source: Source, tolerance_hours: int = 24) -
         .withColumn("days_late", F.datediff(newest, sold))
         .withColumn("reopens_month", month_start(newest) != month_start(sold))
     )
+
+
+def refund_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Each refund with the customer's latest purchase of that product up to then, if any.
+
+    `finding` is 'untraceable' without a customer, product or time, 'no_purchase' if there was
+    none, 'exceeds_purchase' if more units came back than went out at that time, or else 'matched'.
+    """
+    sales, buyer = read(spark, source, SALES), ["customer_id", "product_code"]
+    refunds = materialize(sales.where(F.col("quantity") < 0))
+    bought = having(sales, "sales_date").where(F.col("quantity") > 0)
+    purchases = per_key(
+        bought.join(per_key(refunds, buyer), buyer, "left_semi"),
+        [*buyer, "sales_date"],
+        F.max("sales_date").alias("purchased_at"),
+        F.sum("quantity").alias("units_purchased"),
+    )
+    purchases = materialize(purchases)
+    traced = asof_join(refunds, purchases, buyer, "sales_date", "sales_date", "sales_id")
+    incomplete = F.expr("customer_id IS NULL OR product_code IS NULL OR sales_date IS NULL")
+    return traced.withColumn(
+        "finding",
+        F.when(incomplete, "untraceable")
+        .when(F.col("purchased_at").isNull(), "no_purchase")
+        .when(F.col("units_purchased") + F.col("quantity") < 0, "exceeds_purchase")
+        .otherwise("matched"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tillhouse.audits.accounts import customer_households, similar_customers
 from tillhouse.audits.feeds import feed_fault_report, not_null_audit, varchar_audit
 from tillhouse.audits.keys import foreign_key_audit, identity_gaps, primary_key_audit, shop_contacts
-from tillhouse.audits.sales import away_sales, late_sales, sales_reconciliation
+from tillhouse.audits.sales import away_sales, late_sales, refund_audit, sales_reconciliation
 from tillhouse.loading.feeds import (
     load_customers,
     load_products,
@@ -14,7 +14,7 @@ from tillhouse.loading.feeds import (
     load_staff,
     typed_ingest,
 )
-from tillhouse.loading.resumable import load_sales_restart
+from tillhouse.loading.resumable import load_new_sales, load_sales_restart
 from tillhouse.maintenance.corrections import (
     apply_product_edits,
     customer_upsert,
@@ -27,6 +27,7 @@ from tillhouse.maintenance.repairs import (
     identity_keys,
     remove_repeated_sales,
     repair_repeated_products,
+    repair_sale_keys,
 )
 from tillhouse.maintenance.restock import (
     merge_preview,
@@ -97,6 +98,7 @@ _ALL = (
     load_staff,
     load_sales,
     typed_ingest,
+    load_new_sales,
     load_sales_restart,
     update_description,
     update_sales_where,
@@ -108,6 +110,7 @@ _ALL = (
     repair_repeated_products,
     remove_repeated_sales,
     add_missing_products,
+    repair_sale_keys,
     identity_keys,
     merge_preview,
     restock_cycle,
@@ -155,6 +158,7 @@ _ALL = (
     sales_reconciliation,
     away_sales,
     late_sales,
+    refund_audit,
     approx_active_customers,
     approx_key_profile,
     approx_amount_quantiles,

@@ -13,7 +13,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.operators.temporal import range_sums
 from tillhouse.retail import SALES, SALES_FEED
 from tillhouse.schema import FeedSpec, Field, TableSpec
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources import Source, Warehouse, read, seeded
 
 
@@ -56,7 +56,7 @@ class ResumableLoad:
         """Stage the batches of `lines` that are not in the log."""
         if self.staging.latest_label():
             raise RuntimeError(f"{self.staging.name} holds an instalment that is not finished")
-        missing = lines.join(self.log.read(), "batch_id", "left_anti")
+        missing = materialize(lines.join(self.log.read(), "batch_id", "left_anti"))
         if missing.isEmpty():
             return
         accepted, refused = split_batches(missing, self.feed)
@@ -117,6 +117,18 @@ class ResumableLoad:
         return self.staging.read().where(F.col(part).isNotNull()).select(f"{part}.*")
 
 
+def load_new_sales(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load the till batches that no earlier run has finished, and return the batch log.
+
+    This is the sales load to schedule, since it is safe to retry and to run on a growing feed.
+    """
+    load = ResumableLoad(seeded(spark, source, warehouse, SALES), SALES_FEED)
+    load.run(read(spark, source, SALES_FEED))
+    return load.log.read()
+
+
 def load_sales_restart(spark: SparkSession, source: Source) -> DataFrame:
     """Rehearse the recovery of a stopped sales load on a copy of the fact; return the batch log.
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import ascii_lower
 from tillhouse.operators.constraints import orphans
 from tillhouse.operators.ingest import conform
+from tillhouse.operators.joins import per_key
 from tillhouse.operators.running import with_sequence
-from tillhouse.retail import PRODUCTS, SALES
+from tillhouse.retail import PRODUCTS, SALES, SHOPS
+from tillhouse.schema import TableSpec
 from tillhouse.session import materialize
 from tillhouse.sources import Source, Table, Warehouse, read, seeded
 
@@ -96,6 +99,35 @@ def add_missing_products(
     return conform(catalogue.read(), PRODUCTS)
 
 
+def repair_sale_keys(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Correct the product codes and shop ids that were keyed with the wrong case or stray spaces.
+
+    An unknown key is replaced if exactly one known key differs from it in no other way, which
+    brings its sales back into the reports. Returns the fact.
+    """
+    fact = seeded(spark, source, warehouse, SALES).table(SALES)
+    corrections = {
+        parent.primary_key: _key_corrections(fact.read(), read(spark, source, parent), parent)
+        for parent in (PRODUCTS, SHOPS)
+    }
+
+    def corrected(sales: DataFrame) -> DataFrame:
+        sales = sales.withColumn("changed", F.lit(False))
+        for key, known in corrections.items():
+            sales = (
+                sales.join(known, key, "left")
+                .withColumn("changed", F.expr("changed OR meant IS NOT NULL"))
+                .withColumn(key, F.coalesce("meant", key))
+                .drop("meant")
+            )
+        return sales
+
+    fact.rewrite(corrected(fact.read_with_partition()).where("changed"), corrected)
+    return fact.read()
+
+
 def identity_keys(spark: SparkSession, source: Source, start: int = 1, step: int = 1) -> DataFrame:
     """Map each sales id to the gap-free key it would get in a fact rebuilt in time order.
 
@@ -106,6 +138,18 @@ def identity_keys(spark: SparkSession, source: Source, start: int = 1, step: int
     return with_sequence(sales, "new_sales_id", in_time_order, start=start, step=step)
 
 
+def _key_corrections(sales: DataFrame, parents: DataFrame, parent: TableSpec) -> DataFrame:
+    """Each unknown key of `parent` in `sales` with the one known key that was `meant`."""
+    key = parent.primary_key
+    folded = {"folded": ascii_lower(F.trim(key))}
+    spellings = per_key(
+        parents.withColumns(folded), "folded", F.min(key).alias("meant"), F.max(key).alias("rival")
+    )
+    unknown = orphans(sales.select(key).distinct(), parents, parent).withColumns(folded)
+    unambiguous = unknown.join(spellings, "folded").where("meant = rival")
+    return materialize(unambiguous.select(key, "meant"))
+
+
 def _set_aside(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Keep `rows` once, even if the repair of this revision of `table` has to be repeated."""
     removed = warehouse.table_for(f"{table.spec.name}_removed", rows)

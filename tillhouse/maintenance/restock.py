@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import per_key, stack
 from tillhouse.operators.merge import accumulate, merge, overwrite
 from tillhouse.retail import CATALOGUE, DELIVERIES, PRODUCTS
 from tillhouse.schema import Field, TableSpec
@@ -201,14 +201,17 @@ def restock_restart(spark: SparkSession, source: Source) -> DataFrame:
 
 def _effect(stored: DataFrame, staged: DataFrame) -> Row:
     """The `outcome` of merging `staged` into `stored`, and the other figures of its log entry."""
+    # Rows that the merge leaves alone are summed under a null code, before any shuffle.
+    staged_codes = per_key(staged, "product_code", F.count("*").alias("n"))
+    held = stored.join(staged_codes, "product_code", "left")
     codes = (
         stack(
-            stored.selectExpr("product_code", "product_quantity AS stock"),
-            staged.selectExpr("product_code", "product_quantity AS delivered"),
+            held.selectExpr("if(n > 0, product_code, NULL) AS code", "product_quantity AS stock"),
+            staged.selectExpr("product_code AS code", "product_quantity AS delivered"),
         )
-        .groupBy("product_code")
+        .groupBy("code")
         .agg(F.count("stock"), F.count("delivered"), F.sum("stock"), F.sum("delivered"))
-        .toDF("product_code", "stored", "staged", "stock", "delivered")
+        .toDF("code", "stored", "staged", "stock", "delivered")
     )
     totals = codes.selectExpr(
         "any(stored > 0 AND staged > 1) AS refused",

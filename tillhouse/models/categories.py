@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.retail import PRODUCT_FEED, PRODUCTS
@@ -17,29 +17,32 @@ MODEL_WEIGHTS = 2**20
 
 SMOOTHING = 0.01
 
+# A name says what a product is, whereas descriptions share most of their words.
+NAME_WEIGHT = 3
+
 
 def product_category_model(spark: SparkSession, source: Source) -> DataFrame:
     """For each line of the product feed, the category that the catalogue's wording suggests.
 
     A merge never corrects a category, so misfiled products are best caught before they are
-    loaded. The model is naive Bayes on the set of words in the whole name and description.
+    loaded. The model is naive Bayes on the distinct words of the whole name and description.
     """
-    text = F.concat_ws(" ", "product_name", "product_description").alias("text")
-    examples = read(spark, source, PRODUCTS).select("product_category", text)
+    parts = [_words("product_name")] * NAME_WEIGHT + [_words("product_description")]
+    words = F.concat(*parts).alias("words")
+    examples = read(spark, source, PRODUCTS).select("product_category", words)
     lines = read(spark, source, PRODUCT_FEED).select(
-        "line_id", F.col("product_category").alias("given_category"), text
+        "line_id", F.col("product_category").alias("given_category"), words
     )
 
     indexer = StringIndexer(inputCol="product_category", outputCol="label").fit(examples)
     categories = list(indexer.labelsArray[0])
     if not categories:
         blank = {"suggested_category": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        return lines.drop("text").withColumns(blank)
+        return lines.drop("words").withColumns(blank)
 
     slots = max(MODEL_WEIGHTS // len(categories), 1)
     steps = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=slots),
         NaiveBayes(smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="suggested_category", labels=categories),
     ]
@@ -48,3 +51,8 @@ def product_category_model(spark: SparkSession, source: Source) -> DataFrame:
     return model.transform(lines).select(
         "line_id", "given_category", "suggested_category", confidence
     )
+
+
+def _words(text: str) -> Column:
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0))

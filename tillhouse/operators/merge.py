@@ -53,9 +53,13 @@ def update_matched(
     return update(joined, F.col("_matches").isNotNull(), assignments).select(target.columns)
 
 
-def unmatched(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys `other` lacks, repeats included."""
-    return rows.join(per_key(other, keys), list(keys), "left_anti")
+def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows whose keys the target lacks, repeats included.
+
+    The target is first cut down to the source's keys, so a small source never shuffles it.
+    """
+    matched = target.join(per_key(source, keys), list(keys), "left_semi")
+    return source.join(per_key(matched, keys), list(keys), "left_anti")
 
 
 def merge(

@@ -14,25 +14,35 @@ from tillhouse.sources import Source, read
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# A KLL sketch of this size holds about 100 KB and is off by under 0.1% in rank.
+QUANTILE_SKETCH_SIZE = 4096
 
-def approx_amount_quantiles(
-    spark: SparkSession, source: Source, rank_error: float = 0.0005
-) -> DataFrame:
-    """The median, 90th and 99th percentile of sale amounts in each category.
 
-    Each is an amount that occurs, and at most `rank_error` of the category's lines out of place.
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
+    """The median, 90th and 99th percentile of sale amounts in each category, as real amounts.
+
+    Sketches are merged in two steps, so that no task receives all those of a large category.
     """
-    amount = (F.col("quantity") * F.col("product_price")).cast("double")
-    estimates = F.percentile_approx(amount, list(QUANTILES.values()), math.ceil(1 / rank_error))
-    return (
+    amount = (F.col("quantity") * F.col("product_price")).cast("double").alias("amount")
+    sketches = (
         having(read(spark, source, SALES), "quantity")
         .join(read(spark, source, PRODUCTS), "product_code")
+        .select("product_category", amount, merge_group())
+        .groupBy("product_category", "merge_group")
+        .agg(
+            F.count("*").alias("lines"),
+            F.kll_sketch_agg_double("amount", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .groupBy("product_category")
         .agg(
-            F.count("*").alias("line_count"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+            F.sum("lines").alias("line_count"),
+            F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
     )
+    estimates = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in QUANTILES.items()
+    }
+    return sketches.withColumns(estimates).drop("sketch")
 
 
 def approx_best_sellers(spark: SparkSession, source: Source, share: float = 0.002) -> DataFrame:

@@ -33,7 +33,7 @@ def approx_shop_overlap(
     visits = having(read(spark, source, SALES), "shop_id", "customer_id").select(
         F.col("customer_id").alias("basket"), F.col("shop_id").alias("item")
     )
-    halvings = F.floor(F.log2(F.hll_sketch_estimate(F.hll_sketch_agg("basket")) / sample_size))
+    halvings = F.floor(F.log2(F.hll_sketch_estimate(F.hll_sketch_agg("basket", 10)) / sample_size))
     depths = materialize(visits.groupBy("item").agg(F.greatest(halvings, F.lit(0)).alias("depth")))
     kept = visits.join(depths, "item").where(_depth_of("basket") >= F.col("depth"))
     sample = materialize(per_key(kept, kept.columns))
