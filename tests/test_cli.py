@@ -27,6 +27,7 @@ def test_a_report_sees_what_an_earlier_command_stored(spark, small, tmp_path):
     "arguments",
     [
         ["customer_age"],
+        ["customer_age", "--input", "inputs", "--warehouse", "stored"],
         ["no_such_job", "--input", "inputs"],
         ["customer_age", "--input", "inputs", "--set", "colour=red"],
         ["customer_age", "--input", "inputs", "--set", "as_of=soon"],

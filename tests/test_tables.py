@@ -91,6 +91,15 @@ def test_an_update_rewrites_only_the_months_that_it_touches(warehouse, fact):
         assert_rows(table.read(), [sale(1, 1), sale(9, 2, "BRN003"), sale(3, None)])
 
 
+def test_a_table_catches_up_with_another_application(spark, warehouse, catalogue, fact):
+    other = reopened(warehouse)
+    other.table(PRODUCTS).replace(frame(spark, PRODUCTS, [PEN]))
+    for sales_id in (1, 9):
+        other.table(SALES).update(F.col("sales_id") == sales_id, {"shop_id": F.lit("BRN003")})
+    assert_rows(catalogue.read(), [PEN])
+    assert_rows(fact.read(), [sale(1, 1, "BRN003"), sale(9, 2, "BRN003"), sale(3, None)])
+
+
 def test_an_update_may_move_a_sale_to_another_month(fact):
     fact.update(F.col("sales_id") == 9, {"sales_date": F.lit("2025-07-09 00:00:00")})
     assert_rows(fact.read(), [sale(1, 1), sale(9, 7), sale(3, None)])

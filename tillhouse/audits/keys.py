@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.operators.constraints import id_gaps, orphans, repeated_keys
 from tillhouse.operators.joins import stack
 from tillhouse.retail import DELIVERIES, EMAIL_SUFFIX, FEEDS, PRODUCTS, SHOPS, STAR, shop_email
-from tillhouse.sources import Source, read
+from tillhouse.sources import Source, Warehouse, read
 
 
 def primary_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The null and repeated primary keys in the star, in each delivery and in the keyed feeds."""
+    feeds = () if isinstance(source, Warehouse) else FEEDS
     checks = [
         (DELIVERIES, PRODUCTS.primary_key, ["batch_no"]),
         *((spec, spec.primary_key, []) for spec in STAR),
-        *((feed, feed.target.primary_key, []) for feed in FEEDS if not feed.target.identity),
+        *((feed, feed.target.primary_key, []) for feed in feeds if not feed.target.identity),
     ]
     findings = (
         repeated_keys(read(spark, source, spec), key, within).select(

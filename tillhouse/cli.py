@@ -27,7 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     job = JOBS[asked.job]
     if not (asked.input or asked.warehouse):
-        parser.error("give --input, --warehouse or both")
+        parser.error("give --input or --warehouse")
+    writes = "warehouse" in inspect.signature(job).parameters
+    if asked.input and asked.warehouse and not writes:
+        parser.error(f"{asked.job} changes no warehouse, so give it only one thing to read")
     try:
         options = dict(_option(job, text) for text in asked.set)
     except ValueError as problem:
@@ -36,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session()
     warehouse = Warehouse(spark, asked.database, asked.warehouse) if asked.warehouse else None
-    if "warehouse" in inspect.signature(job).parameters:
+    if writes:
         options["warehouse"] = warehouse
     result = job(spark, asked.input or warehouse, **options)
     if asked.output:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import UNDATED, moment
 from tillhouse.functions.numbers import as_double, or_zero
 from tillhouse.loading.feeds import split_batches
-from tillhouse.operators.merge import accumulate, incoming, merge
+from tillhouse.operators.merge import accumulate, incoming, merge, overwrite
 from tillhouse.operators.temporal import validity_periods
 from tillhouse.reports.pricing import staged_prices
 from tillhouse.reports.revenue import dated_lines, monthly_revenue, of_known_customers
@@ -24,6 +23,7 @@ from tillhouse.sources import Source, Warehouse, read
 _TOTAL = "decimal(38,2)"
 _MONTH = (Field("year", "int"), Field("month_of_sale", "int"))
 
+# Each month's revenue from the fact, from feeds and in all, and the last refresh that changed it.
 MONTHLY_REVENUE = TableSpec(
     "monthly_revenue",
     (
@@ -31,13 +31,14 @@ MONTHLY_REVENUE = TableSpec(
         Field("total_before", _TOTAL, required=False),
         Field("total_added", _TOTAL, required=False),
         Field("total_after", _TOTAL),
+        Field("last_refresh", "bigint"),
     ),
 )
 
 # What each fed batch adds to each month, and the refresh that took it in.
 MONTHLY_REVENUE_LOG = TableSpec(
     "monthly_revenue_log",
-    (Field("refresh"), Field("batch_id", "bigint"), *_MONTH, Field("revenue", _TOTAL)),
+    (Field("refresh", "bigint"), Field("batch_id", "bigint"), *_MONTH, Field("revenue", _TOTAL)),
 )
 
 
@@ -87,28 +88,31 @@ def monthly_sales_refresh(
     def revenue(sales: DataFrame, *keys: str) -> DataFrame:
         return monthly_revenue(of_known_customers(dated_lines(sales), customers), products, *keys)
 
-    def as_totals(rows: DataFrame, side: str) -> DataFrame:
-        blank = dict.fromkeys(["total_before", "total_added"], F.lit(None).cast(_TOTAL))
-        return rows.withColumns(blank | {side: F.col("revenue"), "total_after": F.col("revenue")})
-
+    nothing = F.lit(None).cast(_TOTAL)
     if totals.revision() == 0:
-        totals.replace(as_totals(revenue(read(spark, source, SALES)), "total_before"))
+        opening = dict.fromkeys(["total_before", "total_after"], F.col("revenue"))
+        opening |= {"total_added": nothing, "last_refresh": F.lit(0)}
+        totals.replace(revenue(read(spark, source, SALES)).withColumns(opening))
 
     unseen = read(spark, source, SALES_FEED).join(log.read(), "batch_id", "left_anti")
     accepted, _ = split_batches(unseen, SALES_FEED)
     contributions = materialize(revenue(accepted, "batch_id"))
     if not contributions.isEmpty():
-        refresh = f"refresh-{uuid.uuid4().hex}"
-        log.append(contributions.withColumn("refresh", F.lit(refresh)), refresh)
+        log.append(contributions.withColumn("refresh", F.lit(log.revision() + 1)))
 
     # Normally only this refresh is outstanding; one that stopped after logging is caught up too.
-    logged, folded = log.labels(), totals.labels()
-    rule = accumulate("total_after")
-    rule["total_added"] = or_zero("total_added") + incoming("total_added")
-    for label in logged[logged.index(folded[-1]) + 1 :] if folded else logged:
-        entries = log.read().where(F.col("refresh") == label)
-        added = entries.groupBy(months).agg(F.sum("revenue").alias("revenue"))
-        totals.replace(merge(totals.read(), as_totals(added, "total_added"), months, rule), label)
+    folded = totals.read().agg(F.max("last_refresh")).first()[0] or 0
+    if folded < log.revision():
+        added = (
+            log.read()
+            .where(F.col("refresh") > folded)
+            .groupBy(months)
+            .agg(F.sum("revenue").alias("total_added"), F.max("refresh").alias("last_refresh"))
+            .withColumns({"total_before": nothing, "total_after": F.col("total_added")})
+        )
+        rule = accumulate("total_after") | overwrite("last_refresh")
+        rule["total_added"] = or_zero("total_added") + incoming("total_added")
+        totals.replace(merge(totals.read(), added, months, rule))
 
     figures = map(as_double, ("total_before", "total_added", "total_after"))
     return totals.read().select(*months, *figures)

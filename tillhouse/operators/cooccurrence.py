@@ -124,7 +124,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> Iterat
     Unlike Spark's FP-growth, this stops at `max_size` rather than list every subset of a large
     basket that recurs.
     """
-    plausible = per_key(members, "item", F.count("*").alias("n")).where(F.col("n") >= min_baskets)
+    plausible = materialize(members.groupBy("item").count().where(F.col("count") >= min_baskets))
     empty_prefix = F.slice(F.array("item"), 1, 0)
     members = members.join(plausible, "item", "left_semi").withColumn("prefix", empty_prefix)
     known_narrow = False

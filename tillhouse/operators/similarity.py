@@ -35,7 +35,7 @@ def near_texts(texts: DataFrame, block_by: Sequence[str], text: str, max_edits:
         F.col(text).alias("rest"),
     )
     keys = [*blocks, "group"]
-    candidates = []
+    sparse, exhausted = [], []
     while True:
         sizes = per_key(
             entries,
@@ -44,21 +44,22 @@ def near_texts(texts: DataFrame, block_by: Sequence[str], text: str, max_edits:
             F.max(F.when(F.col("is_shorter"), F.length("rest"))).alias("longest"),
         )
         sized = materialize(entries.join(sizes.where("fewer > 0"), keys))
-        shorter, longer = _sides(sized.where(F.col("fewer") <= CROWD), keys)
-        candidates.append(shorter.join(longer, keys))
+        sparse.append(sized.where(F.col("fewer") <= CROWD))
         crowded = sized.where(F.col("fewer") > CROWD)
         if crowded.isEmpty():
             break
         # Too little is left of these to cut, so nearly every pair of them is a match.
         allowed = F.when(F.col("is_shorter"), max_edits).otherwise(2 * max_edits)
-        exhausted = crowded.where(F.length("rest") <= allowed)
-        candidates.append(materialize(tiled_join(*_sides(exhausted, keys), keys)))
+        exhausted.append(crowded.where(F.length("rest") <= allowed))
         cuttable = crowded.where(F.least("longest", F.length("rest")) > max_edits)
         entries = materialize(_regroup_by_piece(cuttable, blocks, max_edits))
 
+    shorter, longer = _sides(stack(*sparse), keys)
+    candidates = shorter.join(longer, keys)
+    if exhausted:
+        candidates = stack(candidates, tiled_join(*_sides(stack(*exhausted), keys), keys))
     return (
-        stack(*candidates)
-        .where("shorter != longer")
+        candidates.where("shorter != longer")
         .select(
             *blocks,
             F.least("shorter", "longer").alias("text_a"),

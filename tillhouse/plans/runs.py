@@ -66,8 +66,8 @@ def warehouse_run(
 ) -> DataFrame:
     """Run the warehouse from top to bottom and return a control total for everything it holds.
 
-    The dimensions are loaded, restocked and reported on in three independent lanes. The sales
-    follow, then the sales view, the growth report and the closing correction. Each report is
+    Each feed is loaded after its parents' and reported on, while the catalogue is restocked
+    alongside. The sales view, the growth report and the closing correction follow. Each report is
     stored as `report_<name>`, as it stood at its turn.
     """
     warehouse = seeded(spark, source, warehouse, *STAR)
@@ -80,8 +80,7 @@ def warehouse_run(
     def deliver(name: str, report: DataFrame) -> None:
         delivered[name] = warehouse.save(f"report_{name}", report)
 
-    def products() -> None:
-        load(PRODUCT_FEED)
+    def stock() -> None:
         deliver("stock_valuation", stock_valuation(spark, warehouse))
         Restock(warehouse).run(read(spark, source, DELIVERIES))
 
@@ -94,8 +93,12 @@ def warehouse_run(
         load(STAFF_FEED)
         deliver("staff_per_shop", staff_per_shop(spark, warehouse))
 
-    concurrently(spark, products, customers, shops_and_staff)
-    load(SALES_FEED)
+    def trade() -> None:
+        concurrently(spark, customers, shops_and_staff)
+        load(SALES_FEED)
+
+    load(PRODUCT_FEED)
+    concurrently(spark, stock, trade)
     concurrently(
         spark,
         lambda: deliver("sales_detail", publish_sales_view(warehouse)),

@@ -53,11 +53,14 @@ class Table:
         self.name = f"`{database}`.`{spec.name}`"
         self.folder = f"{location}/{spec.name}"
         self._files = FileSystem(spark, location)
+        self._pointed_at = 0
         self._files.make_folder(self._version(self._writes()))
         self._create(", ".join(field.definition for field in spec.fields))
-        self._point_catalog()
+        self._update_catalog()
 
     def read(self) -> DataFrame:
+        """The current rows, including changes that other applications have made."""
+        self._update_catalog()
         return self.spark.table(self.name)
 
     def revision(self) -> int:
@@ -75,8 +78,7 @@ class Table:
 
     def before(self, label: str) -> DataFrame:
         """The rows that the change `label` started from, whether or not it has been made yet."""
-        earlier = list(takewhile(lambda write: write.label != label, self._writes()))
-        return self._scan(self._live_folders(earlier))
+        return self._scan(self._live_folders(self._writes_before(label)))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the change `label` wrote."""
@@ -84,7 +86,7 @@ class Table:
 
     def next_id(self, label: str | None = None) -> int:
         """One above the largest stored key, or 1; with `label`, as it was before that change."""
-        writes = list(takewhile(lambda write: write.label != label, self._writes()))
+        writes = self._writes_before(label)
         if not writes:
             return 1
         key = F.col(self.spec.primary_key)
@@ -142,7 +144,13 @@ class Table:
         else:
             target = f"{self._version(writes)}/{name}"
         self._files.rename(pending, target)
-        self._point_catalog()
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        writes = self._writes()
+        if writes and writes[-1].number != self._pointed_at:
+            self._point_catalog(writes)
+            self._pointed_at = writes[-1].number
 
     def _writes(self) -> list[_Write]:
         writes = []
@@ -152,6 +160,9 @@ class Table:
             writes.append(_Write(folder, version, int(number), label))
         return writes
 
+    def _writes_before(self, label: str | None) -> list[_Write]:
+        return list(takewhile(lambda write: write.label != label, self._writes()))
+
     def _version(self, writes: list[_Write]) -> str:
         return writes[-1].version if writes else f"{self.folder}/v{0:08d}"
 
@@ -168,9 +179,8 @@ class Table:
             f"OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(self._version(self._writes()))}"
         )
 
-    def _point_catalog(self) -> None:
-        if writes := self._writes():
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(self._version(writes))}")
+    def _point_catalog(self, writes: list[_Write]) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(self._version(writes))}")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         ingest.conform(rows, self.spec).write.parquet(folder)
@@ -190,11 +200,12 @@ class PartitionedTable(Table):
     """
 
     def read(self) -> DataFrame:
+        """The current rows, in the declared columns only."""
         return self.read_with_partition().drop(self._column)
 
     def read_with_partition(self) -> DataFrame:
         """The rows together with the name of the partition that holds each."""
-        return self.spark.table(self.name)
+        return super().read()
 
     def replace_partitions(
         self, partitions: Sequence[str], rows: DataFrame, label: str | None = None
@@ -264,14 +275,14 @@ class PartitionedTable(Table):
     def _create(self, columns: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {self._column} string) "
-            f"USING parquet PARTITIONED BY ({self._column}) LOCATION {quoted(self.folder)}"
+            f"USING parquet PARTITIONED BY ({self._column}) LOCATION {quoted(self.folder)} "
+            "TBLPROPERTIES (revision = 0)"
         )
 
-    def _point_catalog(self) -> None:
-        writes = self._writes()
-        if not writes:
-            return
+    def _point_catalog(self, writes: list[_Write]) -> None:
+        known = int(self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('revision')").collect()[0][1])
         live = self._live_partitions(writes)
+        changed = self._live_partitions([write for write in writes if write.number > known])
         shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         listed = {row[0].rpartition("=")[2] for row in shown}
         clause = {name: f"PARTITION ({self._column} = {quoted(name)})" for name in {*live, *listed}}
@@ -279,10 +290,11 @@ class PartitionedTable(Table):
         if added := live.keys() - listed:
             places = (f"{clause[name]} LOCATION {quoted(live[name])}" for name in added)
             self.spark.sql(f"{alter} ADD {' '.join(places)}")
-        for name in listed & self._partitions_in(writes[-1].folder).keys():
+        for name in listed & changed.keys():
             self.spark.sql(f"{alter} {clause[name]} SET LOCATION {quoted(live[name])}")
         if gone := listed - live.keys():
             self.spark.sql(f"{alter} DROP {', '.join(clause[name] for name in gone)}")
+        self.spark.sql(f"{alter} SET TBLPROPERTIES (revision = {writes[-1].number})")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         placed = rows.withColumn(self._column, self._partition_of(rows))
