@@ -114,6 +114,29 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, tables):
         assert hits > sum((c, code) in later for c in baseline for code in baseline[c])
 
 
+def test_recommendations_are_the_best_of_all_products_under_the_model(spark, medium):
+    every_candidate_scored = """
+        WITH bought AS (
+            SELECT customer_id, product_code, min(product_category) AS category
+            FROM shop_sales JOIN customers USING (customer_id) JOIN products USING (product_code)
+            WHERE quantity > 0 AND sales_date < '2025-12-01' GROUP BY ALL
+        ),
+        items AS (SELECT product_code, category, count(*) AS buyers FROM bought GROUP BY ALL),
+        shelves AS (SELECT category, count(*) AS sold FROM bought GROUP BY ALL),
+        people AS (SELECT customer_id, count(*) AS total FROM bought GROUP BY ALL),
+        tastes AS (SELECT customer_id, category, count(*) AS own FROM bought GROUP BY ALL),
+        scored AS (
+            SELECT customer_id, (coalesce(own, 0) + 5 * sold / (SELECT count(*) FROM bought))
+                                / (total + 5) * buyers / sold AS score
+            FROM (FROM people, items) ANTI JOIN bought USING (customer_id, product_code)
+            JOIN shelves USING (category) LEFT JOIN tastes USING (customer_id, category)
+        )
+        SELECT customer_id, unnest(max(score, 5)) FROM scored GROUP BY customer_id
+    """
+    recommended = product_recommendations(spark, medium).select("customer_id", "score")
+    assert_rows(recommended, select(medium, every_candidate_scored))
+
+
 def test_suggested_categories_mostly_match_the_given_ones(spark, tables):
     categories = [row[0] for row in select(tables, "SELECT product_category FROM products")]
     sql = """SELECT line_id, product_category, coalesce(product_name, ''),

@@ -27,6 +27,8 @@ from tillhouse.sources import Source, read
 PRIOR_PURCHASES = 5.0
 
 _ALL_PRODUCTS = "all"
+
+# The positions of a shelf that fit into a bit mask.
 _TOP = 63
 
 

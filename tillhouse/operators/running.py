@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# There are enough ranges to keep each small and every core busy. Beyond MAX_RANGES they grow
+# instead, so that the sample never exceeds about a million positions.
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 50_000
 RANGES_PER_CORE = 4

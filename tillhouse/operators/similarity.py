@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import per_key, stack, tiled_join
 from tillhouse.session import materialize
 
+# In a group with at most this many texts on one side, comparing directly is the cheaper way.
 CROWD = 48
 
 

@@ -7,10 +7,12 @@ both sides into one sequence per key instead, so their cost is linear even for a
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_start
 from tillhouse.operators.joins import per_key, stack
 from tillhouse.operators.running import (
     max_before,
@@ -128,3 +130,21 @@ def merge_spans(
         .agg(*folded)
         .drop("_span")
     )
+
+
+def around(
+    rows: DataFrame, at: str, span: tuple[str, str], before: timedelta, after: timedelta
+) -> Column:
+    """A filter that keeps every `span` (start and end column) with a time of `rows` nearby.
+
+    It tests one range of literals for each month in `rows`, widened by `before` and `after`. A
+    scan can therefore skip the files between a batch's own time and that of a few late rows.
+    """
+    start, end = span
+    months = rows.groupBy(month_start(at)).agg(F.min(at), F.max(at)).dropna().collect()
+    ranges = (
+        f"{end} >= TIMESTAMP_NTZ '{first}' - INTERVAL {before.total_seconds()} SECONDS AND "
+        f"{start} <= TIMESTAMP_NTZ '{last}' + INTERVAL {after.total_seconds()} SECONDS"
+        for _, first, last in months
+    )
+    return F.expr(" OR ".join(ranges) or "false")

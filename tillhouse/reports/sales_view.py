@@ -30,6 +30,7 @@ _COLUMNS = (
 # long descriptions never travel with the fact in a shuffle.
 _JOIN_ORDER = (CUSTOMERS, SHOPS, STAFF, PRODUCTS)
 
+# How many of the earliest sales the preview tries first, for each row that it is to show.
 PROBED_SALES_PER_ROW = 100
 
 

@@ -10,7 +10,7 @@ from tillhouse.loading.feeds import rejects_table, with_reason
 from tillhouse.maintenance.restock import KEPT_COLUMNS, REPLACED_COLUMNS, combine_lines
 from tillhouse.operators.ingest import convert
 from tillhouse.operators.joins import per_key, stack
-from tillhouse.operators.merge import accumulate, incoming, merge
+from tillhouse.operators.merge import accumulate, incoming, merge, unmatched
 from tillhouse.operators.running import with_sequence
 from tillhouse.retail import CATALOGUE, DELIVERIES, SALES, SALES_FEED
 from tillhouse.schema import Field, TableSpec
@@ -51,7 +51,7 @@ def sales_load_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWrite
     def fold(batch: DataFrame, label: str) -> None:
         lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
         known = seen.before(label).where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
-        fresh = materialize(convert(batch.distinct().join(known, "line_id", "anti"), SALES_FEED))
+        fresh = materialize(convert(unmatched(batch.distinct(), known, ["line_id"]), SALES_FEED))
         sound = fresh.where("NOT faulty").select("line_id", "typed.*")
         faulty = fresh.where("faulty")
         start = fact.next_id(label)
@@ -73,35 +73,15 @@ def restock_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     that created its product, it supplies the description, category and colour.
     """
     catalogue, progress = warehouse.table(CATALOGUE), warehouse.table(RESTOCK_PROGRESS)
-
-    def taken_if(flag: str, columns: tuple[str, ...]) -> dict[str, Column]:
-        return {c: F.when(incoming(flag), incoming(c)).otherwise(F.col(c)) for c in columns}
+    rule = (
+        _taken_if("is_newest", REPLACED_COLUMNS)
+        | _taken_if("describes", KEPT_COLUMNS)
+        | accumulate("product_quantity")
+    )
 
     def fold(batch: DataFrame, label: str) -> None:
         stored, earlier = catalogue.before(label), progress.before(label)
-        known = earlier.select("product_code", F.struct("*").alias("earlier"))
-        listed = per_key(stored, "product_code", F.count("*").alias("listings"))
-        first = F.least("first_line", "earlier.first_line")
-        last = F.greatest("last_line", "earlier.last_line")
-        created = F.coalesce("earlier.created", F.col("listings").isNull())
-        changes = materialize(
-            combine_lines(batch, ["staged_at", "line_id"])
-            .join(known, "product_code", "left")
-            .join(listed, "product_code", "left")
-            .select(
-                *CATALOGUE.columns,
-                (created & (first == F.col("first_line"))).alias("describes"),
-                (last == F.col("last_line")).alias("is_newest"),
-                first.alias("first_line"),
-                last.alias("last_line"),
-                created.alias("created"),
-            )
-        )
-        rule = (
-            taken_if("is_newest", REPLACED_COLUMNS)
-            | taken_if("describes", KEPT_COLUMNS)
-            | accumulate("product_quantity")
-        )
+        changes = materialize(_restock_changes(batch, stored, earlier))
         catalogue.replace(merge(stored, changes, ["product_code"], rule), label)
         progress.replace(stack(earlier.join(changes, "product_code", "anti"), changes), label)
 
@@ -127,3 +107,33 @@ def stream_restock(
     warehouse = seeded(spark, source, warehouse, CATALOGUE)
     catch_up(restock_writer(warehouse, read_stream(spark, source, DELIVERIES)))
     return warehouse.table(CATALOGUE).read()
+
+
+def _restock_changes(lines: DataFrame, catalogue: DataFrame, progress: DataFrame) -> DataFrame:
+    """One combined line per code, with its new progress and what it may overwrite.
+
+    It `is_newest` if no line seen before is later, and `describes` the product if the stream
+    created that and no line seen before is earlier.
+    """
+    earlier = progress.select("product_code", F.struct("*").alias("earlier"))
+    listed = per_key(catalogue, "product_code", F.count("*").alias("listings"))
+    first = F.least("first_line", "earlier.first_line")
+    last = F.greatest("last_line", "earlier.last_line")
+    created = F.coalesce("earlier.created", F.col("listings").isNull())
+    return (
+        combine_lines(lines, ["staged_at", "line_id"])
+        .join(earlier, "product_code", "left")
+        .join(listed, "product_code", "left")
+        .select(
+            *CATALOGUE.columns,
+            (created & (first == F.col("first_line"))).alias("describes"),
+            (last == F.col("last_line")).alias("is_newest"),
+            first.alias("first_line"),
+            last.alias("last_line"),
+            created.alias("created"),
+        )
+    )
+
+
+def _taken_if(flag: str, columns: tuple[str, ...]) -> dict[str, Column]:
+    return {c: F.when(incoming(flag), incoming(c)).otherwise(F.col(c)) for c in columns}

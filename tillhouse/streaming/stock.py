@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.dates import moment
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators.joins import per_key, stack
 from tillhouse.operators.running import sum_so_far, with_running
-from tillhouse.operators.temporal import range_sums
+from tillhouse.operators.temporal import around, range_sums
 from tillhouse.reports.revenue import dated_lines, having
 from tillhouse.retail import DELIVERIES, PRODUCTS, SALES
 from tillhouse.schema import Field, MonthlySplit, TableSpec
@@ -76,36 +75,11 @@ def stock_alerts_writer(
     for the same product; the stream fails rather than raise false alerts.
     """
     alerts, levels = warehouse.table(STOCK_ALERTS), warehouse.table(STOCK_LEVELS)
-    quantity, opening = F.col("quantity"), F.col("opening")
 
     def fold(batch: DataFrame, label: str) -> None:
-        products, counted = read(warehouse.spark, dimensions, PRODUCTS), levels.before(label)
-        listed = products.groupBy("product_code").agg(F.sum("product_quantity").alias("listed"))
-        out_of_order = F.raise_error(F.concat(F.lit("Sale arrived out of order: "), "first_id"))
-        moved = materialize(
-            batch.groupBy("product_code")
-            .agg(
-                F.sum(quantity).alias("net"),
-                F.sum(F.greatest(quantity, F.lit(0))).alias("gross"),
-                F.min("sales_id").alias("first_id"),
-                F.max("sales_id").alias("last_id"),
-            )
-            .join(listed, "product_code")
-            .join(counted, "product_code", "left")
-            .where(F.when(F.expr("first_id <= last_sales_id"), out_of_order).otherwise(True))
-            .withColumn("opening", F.coalesce("stock", "listed"))
-            .withColumns({"stock": opening - F.col("net"), "last_sales_id": F.col("last_id")})
-        )
-        # Only where stock can be both above 0 and not are the sales worth putting in order.
-        at_risk = moved.where("opening <= gross AND stock + gross > 0")
-        watched = materialize(batch.join(at_risk.select("product_code", "opening"), "product_code"))
-        left = F.col("stock_after")
-        run_out = (
-            with_running(watched, ["sales_id"], ["product_code"], sold=sum_so_far(quantity))
-            .withColumn("stock_after", opening - F.col("sold"))
-            .where((left <= 0) & (left + quantity > 0))
-        )
-        alerts.append(run_out, label)
+        counted, products = levels.before(label), read(warehouse.spark, dimensions, PRODUCTS)
+        moved = materialize(_count_down(batch, counted, products))
+        alerts.append(_sales_that_run_out(batch, moved), label)
         levels.replace(stack(counted.join(moved, "product_code", "anti"), moved), label)
 
     needed = having(sales, "product_code", "quantity").drop("customer_id", "staff_id", "shop_id")
@@ -133,9 +107,15 @@ def sell_through_writer(
             "0L AS sale_count",
             "0L AS units_sold",
         )
+        new_sales = arrived.where("line_id IS NULL")
+        week, none = SELL_THROUGH_PERIOD, timedelta()
+        in_first_week = around(new_lines, "staged_at", ("moved_at", "moved_at"), none, week)
+        still_counting = around(new_sales, "moved_at", ("staged_at", "staged_at"), week, none)
+        sales_so_far = movements.read().where("line_id IS NULL").where(in_first_week)
+        stored_lines = table.before(label).where(still_counting)
         changed = stack(
-            _with_sales(new_lines, movements.read()),
-            _with_sales(table.before(label), arrived).where("added_sales > 0"),
+            _with_sales(new_lines, sales_so_far),
+            _with_sales(stored_lines, new_sales).where("added_sales > 0"),
         )
         share = F.when(F.col("received") > 0, ratio("units_sold", "received"))
         lines = materialize(changed.withColumn("sell_through", share))
@@ -173,16 +153,48 @@ def stream_sell_through(
     return warehouse.table(SELL_THROUGH).read()
 
 
+def _count_down(sales: DataFrame, levels: DataFrame, products: DataFrame) -> DataFrame:
+    """Per known product in `sales`: its `opening` and new `stock`, and its `gross` units sold."""
+    listed = products.groupBy("product_code").agg(F.sum("product_quantity").alias("listed"))
+    out_of_order = F.raise_error(F.concat(F.lit("Sale arrived out of order: "), "first_id"))
+    return (
+        sales.groupBy("product_code")
+        .agg(
+            F.sum("quantity").alias("net"),
+            F.sum(F.greatest("quantity", F.lit(0))).alias("gross"),
+            F.min("sales_id").alias("first_id"),
+            F.max("sales_id").alias("last_id"),
+        )
+        .join(listed, "product_code")
+        .join(levels, "product_code", "left")
+        .where(F.when(F.expr("first_id <= last_sales_id"), out_of_order).otherwise(True))
+        .selectExpr(
+            "product_code",
+            "gross",
+            "coalesce(stock, listed) AS opening",
+            "coalesce(stock, listed) - net AS stock",
+            "last_id AS last_sales_id",
+        )
+    )
+
+
+def _sales_that_run_out(sales: DataFrame, moved: DataFrame) -> DataFrame:
+    # Only where stock can be both above 0 and not are the sales worth putting in order.
+    at_risk = moved.where("opening <= gross AND stock + gross > 0")
+    watched = materialize(sales.join(at_risk.select("product_code", "opening"), "product_code"))
+    return (
+        with_running(watched, ["sales_id"], ["product_code"], sold=sum_so_far("quantity"))
+        .withColumn("stock_after", F.col("opening") - F.col("sold"))
+        .where("stock_after <= 0 AND stock_after + quantity > 0")
+    )
+
+
 def _with_sales(lines: DataFrame, movements: DataFrame) -> DataFrame:
-    """Add the sales among `movements` to the lines' totals, and their number as `added_sales`."""
-    earliest, latest = lines.agg(F.min("staged_at"), F.max("staged_at")).first()
-    if earliest is None:
+    """Add the sales in `movements` to the lines' totals, and their number as `added_sales`."""
+    if lines.isEmpty():
         return lines.withColumn("added_sales", F.lit(0))
-    sales = (
-        movements.where("line_id IS NULL")
-        .where(F.col("moved_at").between(moment(earliest), moment(latest) + SELL_THROUGH_PERIOD))
-        .join(per_key(lines, "product_code"), "product_code", "semi")
-        .selectExpr("product_code", "moved_at", "1 AS added_sales", "quantity AS added_units")
+    sales = movements.join(per_key(lines, "product_code"), "product_code", "semi").selectExpr(
+        "product_code", "moved_at", "1 AS added_sales", "quantity AS added_units"
     )
     start = F.col("staged_at")
     added = range_sums(

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.dates import moment
 from tillhouse.functions.numbers import as_double, or_zero
-from tillhouse.operators.joins import stack
-from tillhouse.operators.temporal import merge_spans
+from tillhouse.operators.joins import per_key, stack
+from tillhouse.operators.temporal import around, merge_spans
 from tillhouse.reports.revenue import (
     dated_lines,
     having,
@@ -28,6 +27,9 @@ from tillhouse.streaming.batches import catch_up, folding_writer
 
 VISIT_GAP_MINUTES = 30
 
+_VISITOR = ["customer_id", "shop_id"]
+_VISIT_SPAN = ("visit_start", "visit_end")
+
 MONTHLY_GROWTH = TableSpec(
     "monthly_growth",
     (
@@ -118,42 +120,20 @@ def customer_visits_writer(warehouse: Warehouse, sales: DataFrame) -> DataStream
     New sales are merged with the stored visits that lie near them, so a late one can join two.
     """
     table = warehouse.table(CUSTOMER_VISITS)
-    visitor = ["customer_id", "shop_id"]
+    key = [*_VISITOR, "visit_start"]
     gap = timedelta(minutes=VISIT_GAP_MINUTES)
 
     def fold(batch: DataFrame, label: str) -> None:
-        earliest, latest = batch.agg(F.min("sales_date"), F.max("sales_date")).first()
-        if earliest is None:
-            return
         nearby = (
             table.before(label)
-            .where(F.col("visit_end") >= moment(earliest) - gap)
-            .where(F.col("visit_start") <= moment(latest) + gap)
-            .join(batch.select(visitor).distinct(), visitor, "semi")
-        )
-        arrived = batch.select(
-            *visitor,
-            F.col("sales_date").alias("visit_start"),
-            F.col("sales_date").alias("visit_end"),
-            F.lit(1).alias("sale_count"),
-            or_zero("quantity").alias("units"),
-            F.lit(1).alias("new_sales"),
-        )
-        visits = materialize(
-            merge_spans(
-                stack(nearby, arrived),
-                visitor,
-                "visit_start",
-                "visit_end",
-                VISIT_GAP_MINUTES,
-                ["sale_count", "units", "new_sales"],
-            )
+            .where(around(batch, "sales_date", _VISIT_SPAN, before=gap, after=gap))
+            .join(per_key(batch, _VISITOR), _VISITOR, "semi")
         )
-        key = [*visitor, "visit_start"]
+        visits = materialize(_join_into_visits(nearby, batch))
         absorbed = nearby.join(visits.where("new_sales IS NULL"), key, "anti")
         table.upsert(visits.where("new_sales > 0"), key, removed=absorbed, label=label)
 
-    needed = having(sales, *visitor, "sales_date").select(*visitor, "sales_date", "quantity")
+    needed = having(sales, *_VISITOR, "sales_date").select(*_VISITOR, "sales_date", "quantity")
     return folding_writer(warehouse, "customer_visits", needed, fold)
 
 
@@ -183,3 +163,17 @@ def stream_customer_visits(
     warehouse = warehouse or Warehouse.scratch(spark)
     catch_up(customer_visits_writer(warehouse, read_stream(spark, source, SALES)))
     return warehouse.table(CUSTOMER_VISITS).read()
+
+
+def _join_into_visits(visits: DataFrame, sales: DataFrame) -> DataFrame:
+    """Merge `sales` into `visits`; `new_sales` is null for a visit that none of them joined."""
+    single_sales = sales.select(
+        *_VISITOR,
+        *(F.col("sales_date").alias(bound) for bound in _VISIT_SPAN),
+        F.lit(1).alias("sale_count"),
+        or_zero("quantity").alias("units"),
+        F.lit(1).alias("new_sales"),
+    )
+    totals = ["sale_count", "units", "new_sales"]
+    spans = stack(visits, single_sales)
+    return merge_spans(spans, _VISITOR, *_VISIT_SPAN, VISIT_GAP_MINUTES, totals)
