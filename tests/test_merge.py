@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.support import assert_rows, frame
 from tillhouse.operators.merge import accumulate, merge, overwrite, update
 from tillhouse.schema import Field, TableSpec
@@ -16,6 +17,13 @@ ITEMS = TableSpec("items", (Field("code"), Field("name"), Field("colour"), Field
 STORED = [("A", "Mug", "white", 10), ("B", "Pen", "blue", 5)]
 
 
+@pytest.fixture(autouse=True, scope="module", params=["10MB", "-1"])
+def broadcast_limit(spark, request):
+    """A merge is planned differently once its sides are too large to broadcast."""
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 def restocked(spark, stored, staged):
     rule = overwrite("name") | accumulate("stock")
     return merge(frame(spark, ITEMS, stored), frame(spark, ITEMS, staged), ["code"], rule)

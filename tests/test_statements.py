@@ -4,20 +4,25 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_rows, query
+from tests.support import assert_rows, query, settings
 from tillhouse.jobs import JOBS
 from tillhouse.statements import sql_statement
 
 
 @pytest.fixture(scope="module", params=["medium", "awkward", "empty"])
 def outcomes(request, spark):
-    """The selected jobs' results on one folder. Small jobs leave cores idle, so they overlap."""
+    """The selected jobs' results on one folder. Small jobs leave cores idle, so they overlap.
+
+    The hostile inputs run without broadcasts, and so take the paths meant for large tables.
+    """
     folder = request.getfixturevalue(request.param)
     selected = (i.callspec.params for i in request.session.items if i.module is request.module)
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
-    pool = ThreadPoolExecutor(6)
-    yield folder, {n: pool.submit(lambda n=n: JOBS[n](spark, folder).toArrow()) for n in names}
-    pool.shutdown(cancel_futures=True)
+    limit = "-1" if request.param == "awkward" else "10MB"
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        pool = ThreadPoolExecutor(6)
+        yield folder, {n: pool.submit(lambda n=n: JOBS[n](spark, folder).toArrow()) for n in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_statement(job)])

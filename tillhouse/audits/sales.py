@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_start
-from tillhouse.operators.joins import per_key
+from tillhouse.operators.joins import key_set, per_key
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.operators.temporal import asof_join
 from tillhouse.reports.revenue import having
@@ -105,7 +105,7 @@ def refund_audit(spark: SparkSession, source: Source) -> DataFrame:
     refunds = materialize(sales.where(F.col("quantity") < 0))
     bought = having(sales, "sales_date").where(F.col("quantity") > 0)
     purchases = per_key(
-        bought.join(per_key(refunds, buyer), buyer, "left_semi"),
+        bought.join(key_set(refunds, buyer), buyer, "left_semi"),
         [*buyer, "sales_date"],
         F.max("sales_date").alias("purchased_at"),
         F.sum("quantity").alias("units_purchased"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import per_key, stack
+from tillhouse.operators.joins import key_set, stack
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES, SHOPS, STAFF, STAR
 from tillhouse.schema import TableSpec
 from tillhouse.session import concurrently
@@ -39,7 +39,7 @@ def star_sample(
 
     def copy_parents(spec: TableSpec, *children: DataFrame) -> DataFrame:
         key, table = spec.primary_key, warehouse.table(spec)
-        wanted = per_key(stack(*(child.select(key) for child in children)), key)
+        wanted = key_set(stack(*(child.select(key) for child in children)), key)
         table.replace(read(spark, source, spec).join(wanted, key, "left_semi"))
         return table.read()
 

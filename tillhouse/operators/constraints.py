@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import per_key
+from tillhouse.operators.joins import key_set
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.schema import TableSpec
 from tillhouse.session import materialize
@@ -22,7 +22,7 @@ def repeated_keys(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Data
 def orphans(children: DataFrame, parents: DataFrame, parent: TableSpec) -> DataFrame:
     """The rows whose foreign key to `parent` is not null and matches none of `parents`."""
     key = parent.primary_key
-    known = parents if parent.identity else per_key(parents, key)
+    known = parents if parent.identity else key_set(parents, key)
     return children.where(F.col(key).isNotNull()).join(known, key, "left_anti")
 
 

@@ -29,6 +29,21 @@ def per_key(rows: DataFrame, keys: str | Sequence[str], *aggregates: Column) ->
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark, going by its own size estimate, broadcasts `rows` in a join. Runs no job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def key_set(rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The keys of `rows` for the right side of a semi or anti join, which Spark cannot split.
+
+    Repeats are removed, unless the keys are few enough to broadcast as they are.
+    """
+    listed = rows.select(keys if isinstance(keys, str) else list(keys))
+    return listed if is_broadcastable(listed) else per_key(listed, keys)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys with many rows on both sides, where every match is wanted.
 

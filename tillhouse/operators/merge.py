@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import per_key
+from tillhouse.operators.joins import is_broadcastable, key_set, per_key
 
 
 def incoming(column: str) -> Column:
@@ -56,10 +56,12 @@ def update_matched(
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose keys the target lacks, repeats included.
 
-    The target is first cut down to the source's keys, so a small source never shuffles it.
+    A large target is first cut down to the source's keys, so a small source never shuffles it.
     """
-    matched = target.join(per_key(source, keys), list(keys), "left_semi")
-    return source.join(per_key(matched, keys), list(keys), "left_anti")
+    present = target.select(*keys)
+    if not is_broadcastable(present):
+        present = per_key(present.join(key_set(source, keys), list(keys), "left_semi"), keys)
+    return source.join(present, list(keys), "left_anti")
 
 
 def merge(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, year_and_month
 from tillhouse.functions.numbers import as_double, growth
-from tillhouse.operators.joins import per_key
+from tillhouse.operators.joins import is_broadcastable, per_key
 
 
 def of_known_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
@@ -40,7 +40,8 @@ def priced(sales: DataFrame, products: DataFrame, product_columns: Sequence[str]
     prices = per_key(
         products,
         ["product_code", *product_columns],
-        F.sum("product_price").alias("summed_price"),
+        # Spark holds a decimal of up to 18 digits in a plain long.
+        F.sum("product_price").cast("decimal(18,2)").alias("summed_price"),
         F.count("*").alias("lines"),
     )
     amount = F.col("quantity") * F.col("summed_price")
@@ -60,8 +61,13 @@ def units_sold(sales: DataFrame, *keys: str | Column) -> DataFrame:
 def monthly_revenue(
     sales: DataFrame, products: DataFrame, *keys: str, product_columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact `revenue` per `year`, `month_of_sale`, `keys` of the sale and `product_columns`."""
-    sold = units_sold(sales, *keys, month_start("sales_date").alias("month"))
+    """Exact `revenue` per `year`, `month_of_sale`, `keys` of the sale and `product_columns`.
+
+    If the catalogue is too large to broadcast, sales are summed per product before they meet it.
+    """
+    sold = sales.withColumn("month", month_start("sales_date"))
+    if not is_broadcastable(products.select("product_code", "product_price", *product_columns)):
+        sold = units_sold(sold, *keys, "month")
     return (
         priced(sold, products, product_columns)
         .groupBy(*keys, *product_columns, *year_and_month("month"))

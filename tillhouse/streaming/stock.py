@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.numbers import ratio
-from tillhouse.operators.joins import per_key, stack
+from tillhouse.operators.joins import key_set, stack
 from tillhouse.operators.running import sum_so_far, with_running
 from tillhouse.operators.temporal import around, range_sums
 from tillhouse.reports.revenue import dated_lines, having
@@ -193,7 +193,7 @@ def _with_sales(lines: DataFrame, movements: DataFrame) -> DataFrame:
     """Add the sales in `movements` to the lines' totals, and their number as `added_sales`."""
     if lines.isEmpty():
         return lines.withColumn("added_sales", F.lit(0))
-    sales = movements.join(per_key(lines, "product_code"), "product_code", "semi").selectExpr(
+    sales = movements.join(key_set(lines, "product_code"), "product_code", "semi").selectExpr(
         "product_code", "moved_at", "1 AS added_sales", "quantity AS added_units"
     )
     start = F.col("staged_at")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.numbers import as_double, or_zero
-from tillhouse.operators.joins import per_key, stack
+from tillhouse.operators.joins import key_set, stack
 from tillhouse.operators.temporal import around, merge_spans
 from tillhouse.reports.revenue import (
     dated_lines,
@@ -127,7 +127,7 @@ def customer_visits_writer(warehouse: Warehouse, sales: DataFrame) -> DataStream
         nearby = (
             table.before(label)
             .where(around(batch, "sales_date", _VISIT_SPAN, before=gap, after=gap))
-            .join(per_key(batch, _VISITOR), _VISITOR, "semi")
+            .join(key_set(batch, _VISITOR), _VISITOR, "semi")
         )
         visits = materialize(_join_into_visits(nearby, batch))
         absorbed = nearby.join(visits.where("new_sales IS NULL"), key, "anti")
