@@ -17,6 +17,7 @@ from tests.support import (
     write_tables,
 )
 from tillhouse.jobs import JOBS
+from tillhouse.loading.values import insert_values
 from tillhouse.maintenance.restock import (
     Restock,
     restock_backlog_merge,
@@ -61,6 +62,19 @@ def test_the_cycle_merges_each_delivery_in_turn(spark, warehouse, tables):
     assert warehouse.table(DELIVERIES).read().isEmpty()
 
 
+def test_lines_staged_by_hand_are_merged_once(warehouse):
+    stored = ("A", "Mug", "plain", "Home", "4.50", "white", 100)
+    staged = (1, 1, "2026-01-05 06:00:00", "A", "Big mug", "ignored", "ignored", "5", "ignored", 50)
+    insert_values(warehouse.table(CATALOGUE), CATALOGUE.columns, [stored])
+    insert_values(warehouse.table(DELIVERIES), DELIVERIES.columns, [staged])
+    with pytest.raises(RuntimeError, match="not finished"):
+        Restock(warehouse).stage(warehouse.table(DELIVERIES).read(), 1)
+
+    restock = Restock(keep_restarting(warehouse, lambda opened: Restock(opened).finish()))
+    assert_rows(restock.catalogue.read(), [("A", "Big mug", "plain", "Home", 5, "white", 150)])
+    assert restock.staging.read().isEmpty()
+
+
 def test_the_rehearsed_restart_equals_an_undisturbed_run(spark, awkward):
     _, log = restocked_by_hand(awkward)
     assert {entry[1] for entry in log} == {"merged", "refused"}

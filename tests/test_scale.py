@@ -1,6 +1,7 @@
 """Plans keep their shape when no dimension is small enough to broadcast and some keys are hot."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import INPUTS, assert_rows, settings
 from tillhouse.jobs import JOBS
 from tillhouse.operators.running import with_sequence
-from tillhouse.session import SHARED_FOLDER_SETTING, materialize
+from tillhouse.session import SHARED_FOLDER_SETTING, materialize, scratch_path
 from tillhouse.sources import read
 
 # Thresholds scaled down to the test data. Skew handling is not forced, as in a plain session.
@@ -82,3 +83,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(shared.removeprefix("file:") in name for name in files)
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        scratch_path(cluster, "rows")

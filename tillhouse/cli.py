@@ -17,6 +17,7 @@ _READERS = {int: int, float: float, date: date.fromisoformat, bool: json.loads}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out a command; `arguments` default to those of the process."""
     parser = _parser()
     asked = parser.parse_args(arguments)
     if asked.command == "list":
@@ -37,6 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(problem))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session()
     warehouse = Warehouse(spark, asked.database, asked.warehouse) if asked.warehouse else None
     if writes:

@@ -62,15 +62,17 @@ def remove_repeated_sales(
     fact = warehouse.table(SALES)
     # Within a struct, null equals null.
     content = F.struct(*(field.name for field in SALES.supplied_fields))
+    # Counting 8-byte digests first leaves only the few sales that may be repeats to compare.
+    sales = fact.read_with_partition().withColumn("digest", F.xxhash64(content))
+    recurring = materialize(sales.groupBy("digest").count().where("count > 1"))
+    suspects = materialize(sales.join(recurring, "digest", "left_semi"))
     repeated = materialize(
-        fact.read()
-        .groupBy(content.alias("content"))
+        suspects.groupBy(content.alias("content"))
         .agg(F.min("sales_id").alias("kept_sales_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    removed = materialize(
-        fact.read_with_partition()
-        .join(repeated, content == F.col("content"))
+    removed = (
+        suspects.join(repeated, content == F.col("content"))
         .where("sales_id != kept_sales_id")
         .drop("content", "copies")
     )

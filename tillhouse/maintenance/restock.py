@@ -122,12 +122,14 @@ class Restock:
         return sorted(row[0] for row in numbers.join(self.log.read(), "batch_no", "anti").collect())
 
     def stage(self, deliveries: DataFrame, batch_no: int) -> None:
-        """Fill the staging table with one delivery."""
+        """Fill the empty staging table with one delivery."""
+        if self._staged_label():
+            raise RuntimeError(f"{self.staging.name} holds lines that are not finished")
         self.staging.append(deliveries.where(F.col("batch_no") == batch_no), f"delivery-{batch_no}")
 
     def merge_staged(self) -> Row:
         """Merge staging into the catalogue unless that is done or ambiguous; return its effect."""
-        label = self.staging.latest_label()
+        label = self._staged_label()
         stored, staged = self.catalogue.before(label), self.staging.read()
         if label.startswith(_BACKLOG):
             staged = materialize(combine_lines(staged, ["batch_no", "line_id"]))
@@ -140,18 +142,23 @@ class Restock:
         return effect
 
     def finish(self) -> None:
-        """Merge and log whatever is staged, and leave staging empty."""
-        if not self.staging.latest_label():
-            return
-        self._log(self.merge_staged())
-        self.staging.truncate()
-        if not self.staging.read().isEmpty():
-            raise RuntimeError(f"{self.staging.name} is not empty after the merge")
+        """Merge and log whatever is staged, also by hand, and leave staging empty."""
+        if self._staged_label():
+            self._log(self.merge_staged())
+            self.staging.truncate()
+            if self._staged_label():
+                raise RuntimeError(f"{self.staging.name} is not empty after the merge")
+
+    def _staged_label(self) -> str | None:
+        """A lasting name for what staging holds, or None if it is empty."""
+        if label := self.staging.latest_label():
+            return label
+        return None if self.staging.read().isEmpty() else f"by-hand-{self.staging.revision()}"
 
     def _log(self, effect: Row) -> None:
         sizes = self.staging.read().groupBy("batch_no").agg(F.count("*").alias("staged_lines"))
         entries = sizes.withColumns({name: F.lit(value) for name, value in effect.asDict().items()})
-        self.log.append(entries, self.staging.latest_label())
+        self.log.append(entries, self._staged_label())
 
 
 def merge_preview(spark: SparkSession, source: Source) -> DataFrame:

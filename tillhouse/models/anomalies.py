@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero, ratio
-from tillhouse.operators.joins import per_key
 from tillhouse.reports.revenue import having, product_categories
 from tillhouse.retail import PRODUCTS, SALES, STAFF
 from tillhouse.session import materialize
@@ -89,11 +88,10 @@ def _described(spark: SparkSession, source: Source) -> DataFrame:
 
 def _refund_surprise(sales: DataFrame) -> DataFrame:
     """Per `seller`, the `refund_bits` of any one of their refunds."""
-    sellers = per_key(
-        having(sales, "quantity"),
-        "staff_id",
-        F.count("*").alias("sales"),
-        F.count_if(F.col("quantity") < 0).alias("refunds"),
+    sellers = materialize(
+        having(sales, "quantity")
+        .groupBy("staff_id")
+        .agg(F.count("*").alias("sales"), F.count_if(F.col("quantity") < 0).alias("refunds"))
     )
     chain_rate = sellers.agg(ratio(F.sum("refunds"), F.sum("sales"))).scalar()
     refunds, usual = F.col("refunds"), F.col("usual")

@@ -63,6 +63,7 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """The column names in order."""
         return [f.name for f in self.fields]
 
     @property

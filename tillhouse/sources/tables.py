@@ -15,6 +15,7 @@ Each table has one writer at a time. No data is ever deleted here.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -31,6 +32,8 @@ from tillhouse.operators import ingest, merge
 from tillhouse.operators.joins import stack
 from tillhouse.schema import TableSpec
 
+logger = logging.getLogger(__name__)
+
 
 def quoted(text: str) -> str:
     """`text` as a Spark SQL string literal."""
@@ -86,13 +89,13 @@ class Table:
 
     def next_id(self, label: str | None = None) -> int:
         """One above the largest stored key, or 1; with `label`, as it was before that change."""
-        writes = self._writes_before(label)
-        if not writes:
+        folders = sorted(self._live_folders(self._writes_before(label)))
+        if not folders:
             return 1
         key = F.col(self.spec.primary_key)
-        # The newest write is read first, so that Parquet statistics skip most of the older rows.
-        largest = self._scan([writes[-1].folder]).agg(F.max(key)).first()[0]
-        if older := [f for f in self._live_folders(writes) if not f.startswith(writes[-1].folder)]:
+        # The newest folder is read first, so that Parquet statistics skip most of the older rows.
+        largest = self._scan(folders[-1:]).agg(F.max(key)).first()[0]
+        if older := folders[:-1]:
             rest = self._scan(older) if largest is None else self._scan(older).where(key > largest)
             largest = rest.agg(F.coalesce(F.max(key), F.lit(largest))).first()[0]
         return 1 if largest is None else largest + 1
@@ -144,6 +147,7 @@ class Table:
         else:
             target = f"{self._version(writes)}/{name}"
         self._files.rename(pending, target)
+        logger.info("Stored revision %d of %s in %s", number, self.name, target)
         self._update_catalog()
 
     def _update_catalog(self) -> None:
