@@ -63,6 +63,14 @@ def test_a_load_stopped_after_every_step_equals_an_undisturbed_one(spark, wareho
     assert load.staging.read().isEmpty()
 
 
+def test_staged_ids_are_given_again_if_another_job_took_them(spark, warehouse):
+    lines = frame(spark, SALES_FEED.lines, [TILL_LINE])
+    ResumableLoad(warehouse, SALES_FEED).stage(lines)
+    insert_values(warehouse.table(SALES), ["quantity"], [[9]])
+    ResumableLoad(warehouse, SALES_FEED).run(lines)
+    assert_rows(warehouse.table(SALES).read().select("sales_id", "quantity"), [(1, 9), (2, 2)])
+
+
 def test_literal_rows_are_converted_and_numbered(warehouse):
     # The customer is made up for the test.
     person = {

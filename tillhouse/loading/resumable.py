@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,33 +63,27 @@ class ResumableLoad:
             numbered.select("batch_id", F.struct(*self.target.spec.columns).alias("accepted")),
             refused.select("batch_id", F.struct(*self.rejects.spec.columns).alias("refused")),
         )
-        self.staging.replace(instalment, label=f"instalment-{uuid.uuid4().hex}")
+        self.staging.replace(instalment, self._next_label())
 
     def store(self) -> None:
-        """Copy the staged instalment, if any, to the target and the rejects."""
-        if label := self.staging.latest_label():
-            concurrently(
-                self.target.spark,
-                lambda: self.target.append(self._staged("accepted"), label),
-                lambda: self.rejects.append(self._staged("refused"), label),
-            )
+        """Append the staged instalment, if any, to the target."""
+        if (label := self.staging.latest_label()) == self._next_label():
+            self.target.append(self._staged("accepted"), label)
 
     def finish(self) -> None:
-        """Store and log the staged instalment, if any, and empty staging."""
+        """Store and log the staged instalment, if any, and empty staging.
+
+        If another job changed the target before the instalment was stored, its ids may be taken.
+        It is then left out of the log, so that its batches are staged afresh.
+        """
         if label := self.staging.latest_label():
             self.store()
-            given_id = F.col("accepted")[self._key]
-            entries = (
-                self.staging.read()
-                .groupBy("batch_id")
-                .agg(
-                    F.when(F.count(given_id) > 0, "loaded").otherwise("refused").alias("outcome"),
-                    F.count("*").alias("feed_rows"),
-                    F.min(given_id).alias(self._first),
-                    F.max(given_id).alias(self._last),
+            if label in self.target.labels():
+                concurrently(
+                    self.target.spark,
+                    lambda: self.rejects.append(self._staged("refused"), label),
+                    lambda: self.log.append(self._log_entries(), label),
                 )
-            )
-            self.log.append(entries, label)
             self.staging.truncate()
 
     def reconciled_log(self) -> DataFrame:
@@ -113,6 +105,20 @@ class ResumableLoad:
             "batch_id", "outcome", "feed_rows", or_zero("stored_rows"), first, last
         )
 
+    def _next_label(self) -> str:
+        """The label of an instalment that is numbered for the target as it stands."""
+        return f"{self.feed.name}-after-{self.target.revision()}"
+
+    def _log_entries(self) -> DataFrame:
+        given_id = F.col("accepted")[self._key]
+        batches = self.staging.read().groupBy("batch_id")
+        return batches.agg(
+            F.when(F.count(given_id) > 0, "loaded").otherwise("refused").alias("outcome"),
+            F.count("*").alias("feed_rows"),
+            F.min(given_id).alias(self._first),
+            F.max(given_id).alias(self._last),
+        )
+
     def _staged(self, part: str) -> DataFrame:
         return self.staging.read().where(F.col(part).isNotNull()).select(f"{part}.*")
 

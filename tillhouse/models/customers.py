@@ -20,6 +20,9 @@ from tillhouse.sources import Source, read
 
 ACTIVITY_WINDOWS_DAYS = (30, 90, 180, 365)
 
+# Added to the span of a customer's visits, so that a single visit does not imply a frantic pace.
+PACE_PRIOR_DAYS = 90
+
 
 def customer_segments(
     spark: SparkSession,
@@ -104,7 +107,7 @@ def _snapshots(spark: SparkSession, source: Source, cutoff: date, months: int) -
         .where("visits > 0")
     )
     recency, tenure, visits = F.col("recency"), F.col("tenure"), F.col("visits")
-    missed_visits = recency * visits / (tenure - recency + 90)
+    missed_visits = recency * visits / (tenure - recency + PACE_PRIOR_DAYS)
     recent_visits = (f"visits_{n}" for n in ACTIVITY_WINDOWS_DAYS)
     counts = (recency, tenure, visits, missed_visits, *recent_visits)
     premium = (F.col("membership_type") == "Premium").cast("double")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.schema import FeedSpec, TableSpec
 from tillhouse.session import concurrently
@@ -62,7 +63,9 @@ def seeded(
     return warehouse
 
 
-def _load(reader, path: str, spec: TableSpec | FeedSpec) -> DataFrame:
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, spec: TableSpec | FeedSpec
+) -> DataFrame:
     if not (isinstance(spec, FeedSpec) and spec.target.identity):
         return reader.schema(spec.schema).parquet(path)
     # The declared schema alone would silently drop ids that a sender put into the files.

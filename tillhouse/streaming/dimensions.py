@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.constraints import orphans
 from tillhouse.operators.joins import stack
+from tillhouse.operators.merge import accumulate, incoming, merge
 from tillhouse.reports.sales_view import for_output, sales_view
 from tillhouse.retail import SALES
 from tillhouse.schema import Field, TableSpec
+from tillhouse.session import materialize
 from tillhouse.sources import Source, Warehouse, read, read_stream
 from tillhouse.streaming.batches import catch_up, folding_writer
 
@@ -61,28 +63,16 @@ def orphan_monitor_writer(
 ) -> DataStreamWriter:
     """Keep a work list of the keys that arriving sales name and no dimension knows."""
     work_list = warehouse.table(MISSING_KEYS)
-
-    def missing_from(parent: TableSpec, batch: DataFrame) -> DataFrame:
-        named = batch.groupBy(parent.primary_key).agg(
-            F.count("*").alias("sale_count"),
-            F.min("sales_id").alias("first_sales_id"),
-            F.max("sales_date").alias("last_seen"),
-        )
-        return orphans(named, read(warehouse.spark, dimensions, parent), parent).withColumns(
-            {
-                "parent_table": F.lit(parent.name),
-                "missing_key": F.col(parent.primary_key).cast("string"),
-            }
-        )
+    rule = accumulate("sale_count") | {
+        "first_sales_id": F.least("first_sales_id", incoming("first_sales_id")),
+        "last_seen": F.greatest("last_seen", incoming("last_seen")),
+    }
 
     def fold(batch: DataFrame, label: str) -> None:
-        entries = stack(work_list.read(), *(missing_from(p, batch) for p in SALES.parents))
-        updated = entries.groupBy("parent_table", "missing_key").agg(
-            F.sum("sale_count").alias("sale_count"),
-            F.min("first_sales_id").alias("first_sales_id"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        work_list.replace(updated, label)
+        found = (_missing(batch, read(warehouse.spark, dimensions, p), p) for p in SALES.parents)
+        entries = materialize(stack(*found))
+        keys = ["parent_table", "missing_key"]
+        work_list.replace(merge(work_list.read(), entries, keys, rule), label)
 
     return folding_writer(warehouse, "orphan_monitor", sales.drop("quantity"), fold)
 
@@ -103,3 +93,15 @@ def stream_orphan_monitor(
     warehouse = warehouse or Warehouse.scratch(spark)
     catch_up(orphan_monitor_writer(warehouse, read_stream(spark, source, SALES), source))
     return warehouse.table(MISSING_KEYS).read()
+
+
+def _missing(sales: DataFrame, parents: DataFrame, parent: TableSpec) -> DataFrame:
+    """One work list entry for each key of `parent` that `sales` name and `parents` lack."""
+    named = sales.groupBy(parent.primary_key).agg(
+        F.lit(parent.name).alias("parent_table"),
+        F.col(parent.primary_key).cast("string").alias("missing_key"),
+        F.count("*").alias("sale_count"),
+        F.min("sales_id").alias("first_sales_id"),
+        F.max("sales_date").alias("last_seen"),
+    )
+    return orphans(named, parents, parent).drop(parent.primary_key)

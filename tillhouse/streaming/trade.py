@@ -69,7 +69,10 @@ CUSTOMER_VISITS = TableSpec(
 def monthly_growth_writer(
     warehouse: Warehouse, sales: DataFrame, dimensions: Source
 ) -> DataStreamWriter:
-    """Add arriving sales to their months' totals, and correct the growth figures that follow."""
+    """Upsert the months in which sales arrive, and correct the growth of the months that follow.
+
+    The stored totals are the state, one row per month, so no earlier sale is ever read again.
+    """
     spark, table = warehouse.spark, warehouse.table(MONTHLY_GROWTH)
 
     def fold(batch: DataFrame, label: str) -> None:
