@@ -11,7 +11,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import as_double, ratio
 from tillhouse.operators.cooccurrence import Baskets, frequent_sets
 from tillhouse.operators.graph import basket_pagerank
 from tillhouse.operators.joins import per_key, stack
@@ -37,7 +37,8 @@ def products_bought_together(
     """The pairs of products found in `min_baskets` baskets or more, with confidence and lift."""
     baskets = Baskets.pack(basket_members(read(spark, source, SALES)))
     popularity = per_key(baskets.members(), "item", F.count("*"))
-    confidence = ratio("baskets", "baskets_a")
+    observed = as_double("baskets") * baskets.count()
+    by_chance = as_double("baskets_a") * F.col("baskets_b")
     return (
         baskets.pairs(min_baskets)
         .at_least(min_baskets)
@@ -49,8 +50,8 @@ def products_bought_together(
             "baskets",
             "baskets_a",
             "baskets_b",
-            confidence.alias("confidence"),
-            ratio(confidence * baskets.count(), "baskets_b").alias("lift"),
+            ratio("baskets", "baskets_a").alias("confidence"),
+            (observed / by_chance).alias("lift"),
         )
     )
 

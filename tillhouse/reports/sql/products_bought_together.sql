@@ -3,7 +3,7 @@ WITH counted AS (
 )
 SELECT a.code AS product_a, b.code AS product_b, count(*) AS baskets,
        a.baskets AS baskets_a, b.baskets AS baskets_b, count(*) / a.baskets AS confidence,
-       count(*) / a.baskets / b.baskets * (SELECT max(basket) FROM basket_items) AS lift
+       count(*) * (SELECT max(basket) FROM basket_items) / (a.baskets * b.baskets) AS lift
 FROM counted AS a JOIN counted AS b ON a.basket = b.basket AND a.code < b.code
 GROUP BY a.code, b.code, a.baskets, b.baskets
 HAVING count(*) >= 5
