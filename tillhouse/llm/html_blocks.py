@@ -32,13 +32,15 @@ _FURNITURE_NAMES = frozenset(
 # Words that make a name describe the layout or the subject, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_NUMBER = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
     """Text between two block-level tags. `container` and `article` number the elements around it.
 
-    An `article` of 0 means none, and `furniture` that the markup names it a menu, advert or such.
+    Outside any article, `article` is negative within the page's main part and else 0. `furniture`
+    means that the markup names it a menu, advert or such.
     """
 
     text: str
@@ -52,8 +54,8 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The visible, non-blank blocks of a page, in order."""
     splitter = _Splitter()
-    # A browser reads "<![" as the start of a comment, whereas the standard parser may give up.
-    splitter.feed(html.replace("<![", "<!-["))
+    # The standard parser may give up on these two, which a browser takes in its stride.
+    splitter.feed(_OVERLONG_NUMBER.sub("&#65533", html).replace("<![", "<!-["))
     splitter.close()
     splitter.end_block()
     return splitter.blocks
@@ -151,7 +153,7 @@ class _Splitter(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             scope = self._scopes[-1]
-            place = (scope.tag, scope.container, scope.article or scope.main)
+            place = (scope.tag, scope.container, scope.article or -scope.main)
             furniture = scope.furniture or scope.form
             self.blocks.append(Block(text, self._link_chars / len(text), *place, furniture))
         self._texts, self._link_chars, self._after_break = [], 0, False

@@ -85,13 +85,17 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 def _main_articles(
     blocks: Sequence[Block], labels: Sequence[bool | None], rules: BlockRules
 ) -> set[int]:
-    """The marked articles that hold the headline or much of the text, and so are no teasers."""
+    """The marked articles that hold the headline or much of the text, and so are no teasers.
+
+    Failing such an article, the part that the page marks as its main one may qualify.
+    """
     candidates = [block for block, label in zip(blocks, labels) if label is not False]
     chars = Counter()
     for block in candidates:
         chars[block.article] += len(block.text)
     enough = rules.min_article_share * chars.total()
-    return {b.article for b in candidates if b.tag == "h1" or chars[b.article] >= enough} - {0}
+    main = {b.article for b in candidates if b.tag == "h1" or chars[b.article] >= enough} - {0}
+    return {article for article in main if article > 0} or main
 
 
 def _inherit(

@@ -7,7 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.batches import hash_words, mix, offsets_of, slices, slide, split_words, text_bytes
+from tillhouse.llm.batches import (
+    hash_words,
+    mix,
+    offsets_of,
+    slices,
+    slide,
+    split_words,
+    text_bytes,
+)
 
 SIGNATURE_TOKENS = 128
 
