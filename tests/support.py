@@ -6,6 +6,8 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import Warehouse, retail
 from tillhouse.filesystem import FileSystem
+from tillhouse.jobs import JOBS
 from tillhouse.schema import TableSpec
 
 Result = DataFrame | pa.Table
@@ -32,6 +35,18 @@ INPUTS = {
     )
 }
 
+# The options under which the SQL statements describe their jobs.
+OPTIONS = {
+    "archive_old_sales": {"cutoff": date(2024, 1, 1)},
+    "customer_age": {"as_of": date(2026, 2, 28)},
+    "erase_customers": {"where": "status = 'Closed'"},
+    "update_description": {
+        "product_code": "10001/01/001",
+        "description": "Woven bag with long handles",
+    },
+    "update_sales_where": {"from_shop": "BRN002", "to_shop": "BRN003", "since": date(2025, 1, 1)},
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -42,6 +57,10 @@ _ARROW_TYPES = {
 }
 
 
+def job(name: str) -> Callable[..., DataFrame]:
+    return partial(JOBS[name], **OPTIONS.get(name, {}))
+
+
 def arrow_table(spec: TableSpec, rows: Iterable[Sequence]) -> pa.Table:
     schema = pa.schema([(field.name, _ARROW_TYPES[field.data_type]) for field in spec.fields])
     return pa.Table.from_pylist([dict(zip(spec.columns, row, strict=True)) for row in rows], schema)
@@ -62,8 +81,8 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
 def query(folder: str, sql: str) -> pa.Table:
     """Run `sql` in DuckDB over the input tables in `folder`."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

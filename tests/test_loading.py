@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, keep_restarting, query, rows_of, select
-from tillhouse.loading.feeds import load_feed, load_sales, rejects_table
-from tillhouse.loading.resumable import ResumableLoad, load_sales_restart
+from tillhouse.loading.batches import rejects_table
+from tillhouse.loading.feeds import load_feed, load_sales
+from tillhouse.loading.resumable import ResumableLoad
 from tillhouse.loading.values import insert_values
 from tillhouse.retail import CUSTOMERS, PRODUCT_FEED, PRODUCTS, SALES, SALES_FEED
 from tillhouse.sources import read, seeded
-from tillhouse.statements import sql_statement
+from tillhouse.statements import self_contained
 
 TILL_LINE = (1, 1, "2026-03-16 08:00:00", "A", "2", 1, 1, "BRN001")
 
@@ -57,7 +58,7 @@ def test_a_load_stopped_after_every_step_equals_an_undisturbed_one(spark, wareho
         )
 
     load = ResumableLoad(warehouse, SALES_FEED)
-    assert_rows(load.reconciled_log(), query(awkward, sql_statement(load_sales_restart)))
+    assert_rows(load.reconciled_log(), query(awkward, self_contained("FROM sales_batch_log")))
     [(stored,)] = select(awkward, "SELECT count(*) FROM shop_sales")
     assert load.target.read().count() + load.rejects.read().count() == stored + lines.count()
     assert load.staging.read().isEmpty()

@@ -5,7 +5,16 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import INPUTS, assert_rows, keep_restarting, query, reopened, rows_of, select
+from tests.support import (
+    INPUTS,
+    assert_rows,
+    job,
+    keep_restarting,
+    query,
+    reopened,
+    rows_of,
+    select,
+)
 from tillhouse.audits.keys import foreign_key_audit
 from tillhouse.maintenance import corrections, marts, repairs
 from tillhouse.maintenance.sampling import star_sample
@@ -21,25 +30,25 @@ def with_changed(spark, folder, name, change):
 
 
 @pytest.mark.parametrize(
-    ("job", "spec"),
+    ("name", "spec"),
     [
-        (corrections.update_description, PRODUCTS),
-        (corrections.update_sales_where, SALES),
-        (corrections.apply_product_edits, PRODUCTS),
-        (corrections.customer_upsert, CUSTOMERS),
-        (repairs.add_missing_products, PRODUCTS),
-        (repairs.repair_sale_keys, SALES),
+        ("update_description", PRODUCTS),
+        ("update_sales_where", SALES),
+        ("apply_product_edits", PRODUCTS),
+        ("customer_upsert", CUSTOMERS),
+        ("add_missing_products", PRODUCTS),
+        ("repair_sale_keys", SALES),
     ],
 )
-def test_a_second_run_changes_nothing(spark, warehouse, awkward, job, spec):
-    once = rows_of(job(spark, awkward, warehouse))
-    job(spark, awkward, warehouse)
+def test_a_second_run_changes_nothing(spark, warehouse, awkward, name, spec):
+    once = rows_of(job(name)(spark, awkward, warehouse))
+    job(name)(spark, awkward, warehouse)
     assert_rows(reopened(warehouse).table(spec).read(), once)
 
 
 def test_a_null_description_is_refused(spark, awkward):
     with pytest.raises(ValueError, match="description"):
-        corrections.update_description(spark, awkward, description=None)
+        corrections.update_description(spark, awkward, product_code="A", description=None)
 
 
 def test_kept_and_removed_products_add_up_despite_stops(spark, warehouse, awkward):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    OPTIONS,
     arrow_table,
     assert_rows,
     keep_restarting,
@@ -18,12 +19,7 @@ from tests.support import (
 )
 from tillhouse.jobs import JOBS
 from tillhouse.loading.values import insert_values
-from tillhouse.maintenance.restock import (
-    Restock,
-    restock_backlog_merge,
-    restock_cycle,
-    restock_restart,
-)
+from tillhouse.maintenance.restock import Restock, restock_backlog_merge, restock_cycle
 from tillhouse.plans.runs import warehouse_run
 from tillhouse.retail import CATALOGUE, DELIVERIES
 from tillhouse.sources import read, seeded
@@ -58,7 +54,7 @@ def test_the_cycle_merges_each_delivery_in_turn(spark, warehouse, tables):
     catalogue, log = restocked_by_hand(tables)
     assert_rows(restock_cycle(spark, tables, warehouse), catalogue)
     assert_rows(restock_cycle(spark, tables, reopened(warehouse)), catalogue)
-    assert_rows(Restock(warehouse).log.read(), log)
+    assert_rows(Restock(warehouse).log.read().drop("digest"), log)
     assert warehouse.table(DELIVERIES).read().isEmpty()
 
 
@@ -75,18 +71,12 @@ def test_lines_staged_by_hand_are_merged_once(warehouse):
     assert restock.staging.read().isEmpty()
 
 
-def test_the_rehearsed_restart_equals_an_undisturbed_run(spark, awkward):
-    _, log = restocked_by_hand(awkward)
-    assert {entry[1] for entry in log} == {"merged", "refused"}
-    assert_rows(restock_restart(spark, awkward), log)
-
-
 def test_a_restock_stopped_after_every_step_adds_no_stock_twice(spark, warehouse, awkward):
     seeded(spark, awkward, warehouse, CATALOGUE)
     deliveries = read(spark, awkward, DELIVERIES).where("batch_no <= 2")
     restock = Restock(keep_restarting(warehouse, lambda w: Restock(w).run(deliveries)))
     assert restock.staging.read().isEmpty()
-    assert_rows(restock.log.read(), restocked_by_hand(awkward)[1][:2])
+    assert_rows(restock.log.read().drop("digest"), restocked_by_hand(awkward)[1][:2])
 
 
 def test_a_backlog_stopped_after_every_step_is_merged_once(spark, warehouse, awkward):
@@ -124,7 +114,10 @@ def test_the_whole_run_equals_its_jobs_in_sequence(spark, warehouse, request, tm
         figures("latest_month_growth", statement("latest_month_growth"), "total_sales"),
     ]
 
-    assert_rows(warehouse_run(spark, folder, warehouse), expected)
+    descriptions = dict([OPTIONS["update_description"].values()])
+    as_of = OPTIONS["customer_age"]["as_of"]
+    assert_rows(warehouse_run(spark, folder, warehouse, as_of, descriptions), expected)
+    assert not warehouse.has("report_sales_detail")
     corrected = query(str(tmp_path), statement("update_description"))
     assert_rows(warehouse.table(CATALOGUE).read(), rows_of(corrected))
     assert spark.catalog.getTable(f"{warehouse.database}.vw_sales").tableType == "VIEW"

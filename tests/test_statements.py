@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_rows, query, settings
+from tests.support import assert_rows, job, query, settings
 from tillhouse.jobs import JOBS
 from tillhouse.statements import sql_statement
 
@@ -21,11 +21,11 @@ def outcomes(request, spark):
     limit = "-1" if request.param == "awkward" else "10MB"
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         pool = ThreadPoolExecutor(6)
-        yield folder, {n: pool.submit(lambda n=n: JOBS[n](spark, folder).toArrow()) for n in names}
+        yield folder, {n: pool.submit(lambda n=n: job(n)(spark, folder).toArrow()) for n in names}
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_statement(job)])
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_statement(JOBS[name])])
 def test_job_agrees_with_its_statement(outcomes, name):
     folder, results = outcomes
     assert_rows(results[name].result(), query(folder, sql_statement(JOBS[name])))

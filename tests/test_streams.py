@@ -2,17 +2,20 @@
 
 import random
 import shutil
+from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
-from tests.support import INPUTS, assert_rows, keep_restarting, query, rows_of
+from tests.rows import NOON, delivery, sale
+from tests.support import INPUTS, arrow_table, assert_rows, keep_restarting, query, rows_of
 from tillhouse.jobs import JOBS
-from tillhouse.retail import SALES
+from tillhouse.retail import DELIVERIES, SALES
+from tillhouse.session import concurrently, materialize
 from tillhouse.sources import read_stream
 from tillhouse.statements import sql_statement
-from tillhouse.streaming.batches import catch_up
+from tillhouse.streaming.batches import catch_up, folding_writer
 from tillhouse.streaming.trade import CUSTOMER_VISITS, customer_visits_writer
 
 
@@ -62,7 +65,7 @@ def streamed_with_stops(spark, warehouse, inbox, job):
     ],
 )
 def test_cuts_and_stops_do_not_matter(spark, warehouse, awkward, tmp_path, name, streamed):
-    inbox = Inbox(awkward, tmp_path, streamed, 3, in_order=name == "stream_stock_alerts")
+    inbox = Inbox(awkward, tmp_path, streamed, 3)
     result = streamed_with_stops(spark, warehouse, inbox, JOBS[name])
     assert_rows(result, query(awkward, sql_statement(JOBS[name])))
 
@@ -99,10 +102,51 @@ def test_one_run_can_take_several_micro_batches(spark, warehouse, small, tmp_pat
     assert_rows(visits.read(), rows_of(query(small, sql_statement(JOBS["stream_customer_visits"]))))
 
 
-def test_stock_is_not_counted_out_of_order(spark, warehouse, awkward, tmp_path):
-    inbox = Inbox(awkward, tmp_path, ["shop_sales"], 2, in_order=True)
-    inbox.receive(1)
-    JOBS["stream_stock_alerts"](spark, inbox.folder, warehouse)
-    inbox.receive(0)
-    with pytest.raises(StreamingQueryException, match="out of order"):
-        JOBS["stream_stock_alerts"](spark, inbox.folder, warehouse)
+def test_a_fold_leaves_no_scratch_data(spark, warehouse, small):
+    folders = []
+
+    def fold(rows, _):
+        [files] = concurrently(spark, lambda: materialize(rows).inputFiles())
+        folders.append(Path(files[0].removeprefix("file:")).parent)
+
+    catch_up(folding_writer(warehouse, "trial", read_stream(spark, small, SALES), fold))
+    assert folders and not any(folder.exists() for folder in folders)
+
+
+@pytest.mark.parametrize(
+    ("name", "spec", "table", "earlier", "later"),
+    [
+        (
+            "stream_customer_visits",
+            SALES,
+            "customer_visits",
+            [sale(n, NOON + timedelta(days=n)) for n in range(20)],
+            sale(20, NOON + timedelta(days=3, minutes=5)),
+        ),
+        (
+            "stream_restock",
+            DELIVERIES,
+            "products",
+            [delivery(n, code=str(n)) for n in range(100)],
+            delivery(100, code="7"),
+        ),
+    ],
+)
+def test_a_small_batch_rewrites_one_partition(
+    spark, warehouse, empty, tmp_path, name, spec, table, earlier, later
+):
+    inbox, files = Inbox(empty, tmp_path, [spec.name], 1), []
+    for number, rows in enumerate([earlier, [later]]):
+        pq.write_table(arrow_table(spec, rows), tmp_path / f"{spec.name}.parquet/{number}.parquet")
+        JOBS[name](spark, inbox.folder, warehouse)
+        files.append(set(spark.table(f"{warehouse.database}.{table}").inputFiles()))
+    assert len(files[0]) >= 20 and len(files[0] - files[1]) == 1
+
+
+def test_a_visit_may_last_for_days(spark, warehouse, empty, tmp_path):
+    inbox = Inbox(empty, tmp_path, [SALES.name], 1)
+    sales = [sale(n, NOON + timedelta(minutes=30 * n)) for n in range(300)]
+    for number, rows in enumerate([sales[:40] + sales[41:299], [sales[299]], [sales[40]]]):
+        pq.write_table(arrow_table(SALES, rows), tmp_path / f"shop_sales.parquet/{number}.parquet")
+        visits = JOBS["stream_customer_visits"](spark, inbox.folder, warehouse)
+    assert_rows(visits, [(1, "BRN001", NOON, sales[-1][1], 300, 300)])

@@ -1,13 +1,17 @@
 """Stored tables change whole or not at all, and rewrite no more than they must."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, keep_restarting, reopened
 from tillhouse import Warehouse
+from tillhouse.filesystem import FileSystem
+from tillhouse.functions.dates import Period
 from tillhouse.retail import PRODUCTS, SALES
 
 MUG = ("A", "Mug", "plain", "Home", Decimal("4.50"), "white", 10)
@@ -123,7 +127,7 @@ def test_a_failed_update_leaves_the_table_intact(fact, column, value, complaint)
 def test_an_emptied_partition_stays_empty_after_a_restart(warehouse, fact):
     def delete_february(restarted):
         table = restarted.table(SALES)
-        table.delete(table.read_with_partition().where("sales_id = 9"))
+        table.delete(table.read().where("sales_id = 9"))
 
     for opened in (keep_restarting(warehouse, delete_february), reopened(warehouse)):
         assert_rows(opened.table(SALES).read(), [sale(1, 1), sale(3, None)])
@@ -140,3 +144,31 @@ def test_the_next_id_follows_the_largest_in_any_write(spark, fact):
         assert fact.next_id() == next_id
     fact.truncate()
     assert fact.next_id() == 1
+
+
+def test_a_moved_sale_is_found_in_its_new_month_beside_those_there(spark, warehouse, fact):
+    fact.append(frame(spark, SALES, [sale(4, 1), sale(5, 2)]))
+    fact.update(F.col("sales_id") == 5, {"sales_date": F.lit("2025-01-09 00:00:00")})
+    for table in (fact, reopened(warehouse).table(SALES)):
+        january = table.read(Period(date(2025, 1, 1), date(2025, 2, 1)))
+        assert_rows(january, [sale(1, 1), sale(4, 1), sale(5, 1)])
+        assert_rows(table.read(Period(date(2025, 2, 1))), [sale(9, 2)])
+
+
+def test_an_append_lists_no_more_after_a_long_history(spark):
+    def listed_by_an_append(history):
+        warehouse = Warehouse.scratch(spark)
+        version = Path(warehouse.location.removeprefix("file:"), SALES.name, "v00000000")
+        for number in range(1, history + 1):
+            (version / f"{number:08d}" / "change-").mkdir(parents=True)
+        table, glob, listed = warehouse.table(SALES), FileSystem.glob, []
+
+        def counting(files, pattern):
+            listed.append(len(found := glob(files, pattern)))
+            return found
+
+        with mock.patch.object(FileSystem, "glob", counting):
+            table.append(frame(spark, SALES, [sale(1, 1)]))
+        return listed
+
+    assert listed_by_an_append(10) == listed_by_an_append(1_000)

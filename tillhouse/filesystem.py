@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +14,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._placed: list[str] = []
 
     def qualify(self, path: str) -> str:
         """`path` as an absolute URI."""
@@ -27,11 +31,23 @@ class FileSystem:
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a folder that must not exist yet, to be removed when the application ends."""
-        folder = self._path(path)
-        if self._system.exists(folder):
-            raise FileExistsError(path)
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
+        self._system.deleteOnExit(self._make_new(path))
+
+    @contextmanager
+    def new_folder(self, path: str) -> Iterator[str]:
+        """Create a folder that must not exist yet, and remove it when the block ends."""
+        made = self._make_new(path)
+        try:
+            yield path
+        finally:
+            self._system.delete(made, True)
+
+    def empty_folder(self, path: str) -> None:
+        """Remove the contents of a folder within one that this object has renamed into place."""
+        if not any(path.startswith(f"{own}/") for own in self._placed):
+            raise PermissionError(f"{path} was not written by this process")
+        self._system.delete(self._path(path), True)
+        self.make_folder(path)
 
     def rename(self, source: str, target: str) -> None:
         """Give a folder a name that is not taken yet."""
@@ -39,3 +55,11 @@ class FileSystem:
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
+        self._placed.append(target)
+
+    def _make_new(self, path: str) -> object:
+        folder = self._path(path)
+        if self._system.exists(folder):
+            raise FileExistsError(path)
+        self._system.mkdirs(folder)
+        return folder

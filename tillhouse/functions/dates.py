@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -15,9 +16,38 @@ def moment(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def through_day(timestamp: str, day: date) -> Column:
-    """Whether `timestamp` falls on or before `day`, in a form that reaches the Parquet scan."""
-    return F.col(timestamp) < moment(day + timedelta(days=1))
+@dataclass(frozen=True)
+class Period:
+    """The time from `since` up to, but not including, `before`. Either end may be open."""
+
+    since: date | datetime | None = None
+    before: date | datetime | None = None
+
+    @classmethod
+    def through(cls, day: date) -> Period:
+        """All time up to the end of `day`."""
+        return cls(before=day + timedelta(days=1))
+
+    def holds(self, timestamp: str) -> Column:
+        """Whether `timestamp` lies in the period, in a form that reaches the Parquet scan."""
+        inside = F.col(timestamp).isNotNull()
+        if self.since:
+            inside &= F.col(timestamp) >= moment(self.since)
+        if self.before:
+            inside &= F.col(timestamp) < moment(self.before)
+        return inside
+
+    def may_hold_month(self, partition: str) -> Column:
+        """Whether a partition whose name starts with a `month_label` may overlap the period."""
+        name = F.col(partition)
+        inside = name < UNDATED
+        if self.since:
+            inside &= name >= self.since.isoformat()[:7]
+        if self.before:
+            last = datetime.fromisoformat(self.before.isoformat()) - timedelta(microseconds=1)
+            inside &= name < f"{last.isoformat()[:7]}~"
+        # A year of other than four digits starts with a sign, and does not sort by time.
+        return inside | (name < "0")
 
 
 def month_start(timestamp: str | Column) -> Column:

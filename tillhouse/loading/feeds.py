@@ -6,67 +6,25 @@ reasons. Nothing is de-duplicated and unknown foreign keys are accepted; the aud
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ingest import conform, convert
-from tillhouse.operators.running import with_sequence
+from tillhouse.loading.batches import rejects_table, split_batches, with_identity
+from tillhouse.loading.resumable import ResumableLoad
+from tillhouse.operators.ingest import convert
 from tillhouse.retail import CUSTOMER_FEED, PRODUCT_FEED, SALES_FEED, SHOP_FEED, STAFF_FEED
-from tillhouse.schema import FeedSpec, Field, TableSpec
-from tillhouse.session import concurrently, materialize
-from tillhouse.sources import Source, Table, Warehouse, read, seeded
-
-_FAULTS = "array<struct<column_name:string,fault:string,raw_value:string>>"
-
-
-def rejects_table(warehouse: Warehouse, feed: FeedSpec) -> Table:
-    """The table in which a feed's refused lines are set aside, as they were sent."""
-    fields = (*feed.lines.fields, Field("reason"), Field("faults", _FAULTS, required=False))
-    return warehouse.table(TableSpec(f"{feed.name}_rejects", fields))
-
-
-def with_reason(refused: DataFrame) -> DataFrame:
-    """Say of each converted line whether it is at fault itself or went down with its batch."""
-    reason = F.when(F.col("faulty"), "faulty value").otherwise("fault elsewhere in batch")
-    return refused.withColumn("reason", reason)
-
-
-def split_batches(lines: DataFrame, feed: FeedSpec) -> tuple[DataFrame, DataFrame]:
-    """The typed rows of sound batches, and the raw lines of the others with their reasons."""
-    converted = convert(lines, feed)
-    spoiled = materialize(converted.where("faulty").select("batch_id").distinct())
-    accepted = converted.join(spoiled, "batch_id", "left_anti")
-    refused = converted.join(spoiled, "batch_id", "left_semi")
-    return accepted.select("line_id", "batch_id", "typed.*"), with_reason(refused)
-
-
-def with_identity(rows: DataFrame, table: Table, order_by: Sequence[str]) -> DataFrame:
-    """Give `rows` consecutive ids in the given order, continuing from those in `table`."""
-    # Copies of a line tie in every column; numbering them lets even a huge run of them be split.
-    distinct, start = concurrently(
-        table.spark,
-        lambda: materialize(rows.withColumn("_copy", F.monotonically_increasing_id())),
-        table.next_id,
-    )
-    key = table.spec.primary_key
-    return with_sequence(distinct, key, [*order_by, "_copy"], start=start).drop("_copy")
+from tillhouse.schema import FeedSpec
+from tillhouse.session import concurrently
+from tillhouse.sources import Source, Warehouse, read, read_back, seeded
 
 
 def load_feed(warehouse: Warehouse, feed: FeedSpec, lines: DataFrame) -> None:
     """Append the sound batches of `lines` to the feed's target and set the others aside.
 
-    Like any insert, this adds the rows again when it is repeated; `ResumableLoad` does not.
+    Like any insert, this adds the rows again when it is repeated. Till lines are logged, though,
+    so that `load_new_sales` and the sales stream pass over them.
     """
-    table, rejects = warehouse.table(feed.target), rejects_table(warehouse, feed)
-    accepted, refused = split_batches(lines, feed)
-
-    def insert() -> None:
-        keyed = with_identity(accepted, table, ["line_id"]) if table.spec.identity else accepted
-        table.append(keyed)
-
-    concurrently(warehouse.spark, insert, lambda: rejects.append(refused))
+    _insert(warehouse, feed, *split_batches(lines, feed))
 
 
 def load_products(
@@ -114,9 +72,29 @@ def typed_ingest(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _insert(warehouse: Warehouse, feed: FeedSpec, accepted: DataFrame, refused: DataFrame) -> None:
+    if feed is SALES_FEED:
+        ResumableLoad(warehouse, feed).insert(accepted, refused)
+        return
+    table, rejects = warehouse.table(feed.target), rejects_table(warehouse, feed)
+
+    def append() -> None:
+        generated = table.spec.identity
+        table.append(with_identity(accepted, table, ["line_id", "copy"]) if generated else accepted)
+
+    concurrently(warehouse.spark, append, lambda: rejects.append(refused))
+
+
 def _load_and_read(
     spark: SparkSession, source: Source, warehouse: Warehouse | None, feed: FeedSpec
 ) -> DataFrame:
-    warehouse = seeded(spark, source, warehouse, feed.target)
-    load_feed(warehouse, feed, read(spark, source, feed))
-    return conform(warehouse.table(feed.target).read(), feed.target)
+    def prepare() -> Warehouse:
+        prepared = seeded(spark, source, warehouse, feed.target)
+        if feed.target.identity:
+            prepared.table(feed.target).next_id()
+        return prepared
+
+    lines = read(spark, source, feed)
+    loaded, batches = concurrently(spark, prepare, lambda: split_batches(lines, feed))
+    _insert(loaded, feed, *batches)
+    return read_back(loaded, feed.target, trial=warehouse is None)

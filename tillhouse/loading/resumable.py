@@ -1,36 +1,49 @@
-"""A feed load that can stop at any point and never loses a batch or inserts one twice."""
+"""A feed load that can stop at any point and never loses a line or inserts one twice."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.loading.feeds import rejects_table, split_batches, with_identity
+from tillhouse.loading.batches import rejects_table, split_batches, with_identity
 from tillhouse.operators.joins import stack
+from tillhouse.operators.merge import unmatched
 from tillhouse.operators.temporal import range_sums
 from tillhouse.retail import SALES, SALES_FEED
-from tillhouse.schema import FeedSpec, Field, TableSpec
-from tillhouse.session import concurrently, materialize
-from tillhouse.sources import Source, Warehouse, read, seeded
+from tillhouse.schema import FeedSpec, Field, Split, TableSpec
+from tillhouse.session import concurrently
+from tillhouse.sources import Source, Table, Warehouse, read, seeded
+
+
+def seen_lines_table(warehouse: Warehouse, feed: FeedSpec) -> Table:
+    """Every line that any load or stream has taken from the feed, with its id unless refused."""
+    given_id = Field(feed.target.primary_key, "bigint", required=False)
+    fields, split = (Field("line_id", "bigint"), given_id), Split.by_range("lines", "line_id")
+    return warehouse.table(TableSpec(f"{feed.name}_seen", fields, split=split))
 
 
 class ResumableLoad:
     """Loads a feed into a table with generated ids, keeping a log of finished batches.
 
-    All batches that the log lacks are judged, numbered in (`batch_id`, `line_id`) order and staged
-    as one instalment. From there they are copied to the target, the rejects and the log under the
-    instalment's label, so a restart repeats these steps and skips those that were done.
+    New lines are judged, numbered and staged as one instalment. From there they are copied to the
+    target, the rejects and the logs under the instalment's label, so a restart repeats these steps
+    and skips those that were done. If a batch arrives in parts, each part is loaded whole or not at
+    all, and none is loaded after one has been refused.
     """
 
     def __init__(self, warehouse: Warehouse, feed: FeedSpec):
         self.feed = feed
         self.target = warehouse.table(feed.target)
         self.rejects = rejects_table(warehouse, feed)
+        self.seen = seen_lines_table(warehouse, feed)
         self._key = feed.target.primary_key
         self._first, self._last = f"first_{self._key}", f"last_{self._key}"
         staged = (
             Field("batch_id", "bigint"),
+            Field("line_id", "bigint"),
             Field("accepted", f"struct<{_members(self.target.spec)}>", required=False),
             Field("refused", f"struct<{_members(self.rejects.spec)}>", required=False),
         )
@@ -45,25 +58,23 @@ class ResumableLoad:
         self.log = warehouse.table(TableSpec(f"{feed.name}_log", logged))
 
     def run(self, lines: DataFrame) -> None:
-        """Finish what an earlier run left staged, then load every batch that is still missing."""
+        """Finish what an earlier run left staged, then load every line that is still missing."""
         self.finish()
         self.stage(lines)
         self.finish()
 
+    def insert(self, accepted: DataFrame, refused: DataFrame) -> None:
+        """Load and log the result of `split_batches` in feed order, whether it is new or not."""
+        self.finish()
+        self._stage(accepted, refused, ["line_id"])
+        self.finish()
+
     def stage(self, lines: DataFrame) -> None:
-        """Stage the batches of `lines` that are not in the log."""
-        if self.staging.latest_label():
-            raise RuntimeError(f"{self.staging.name} holds an instalment that is not finished")
-        missing = materialize(lines.join(self.log.read(), "batch_id", "left_anti"))
-        if missing.isEmpty():
-            return
-        accepted, refused = split_batches(missing, self.feed)
-        numbered = with_identity(accepted, self.target, ["batch_id", "line_id"])
-        instalment = stack(
-            numbered.select("batch_id", F.struct(*self.target.spec.columns).alias("accepted")),
-            refused.select("batch_id", F.struct(*self.rejects.spec.columns).alias("refused")),
-        )
-        self.staging.replace(instalment, self._next_label())
+        """Stage the lines with an unseen `line_id`, numbered batch by batch."""
+        missing = unmatched(lines, self.seen.before(None, near=lines), ["line_id"])
+        if not missing.isEmpty():
+            refused = self.log.read().where("outcome = 'refused'")
+            self._stage(*split_batches(missing, self.feed, refused), ["batch_id", "line_id"])
 
     def store(self) -> None:
         """Append the staged instalment, if any, to the target."""
@@ -74,20 +85,22 @@ class ResumableLoad:
         """Store and log the staged instalment, if any, and empty staging.
 
         If another job changed the target before the instalment was stored, its ids may be taken.
-        It is then left out of the log, so that its batches are staged afresh.
+        It is then left out of the logs, so that its lines are staged afresh.
         """
         if label := self.staging.latest_label():
             self.store()
             if label in self.target.labels():
+                lines = self.staging.read().select("line_id", f"accepted.{self._key}")
                 concurrently(
                     self.target.spark,
                     lambda: self.rejects.append(self._staged("refused"), label),
                     lambda: self.log.append(self._log_entries(), label),
+                    lambda: self.seen.append(lines, label),
                 )
             self.staging.truncate()
 
     def reconciled_log(self) -> DataFrame:
-        """The log, with the number of each batch's rows that the target really holds."""
+        """The log, with the number of rows that the target really holds in each range of ids."""
         log, first, last = self.log.read(), F.col(self._first), F.col(self._last)
         lowest = log.agg(F.min(first)).first()[0]
         held = self.target.read().where(F.col(self._key) >= F.lit(lowest))
@@ -95,16 +108,27 @@ class ResumableLoad:
             log.where(first.isNotNull()),
             held.withColumn("stored_rows", F.lit(1)),
             keys=[],
-            range_id="batch_id",
+            range_id=self._first,
             start=first,
             end=last + 1,
             at=self._key,
             measures=["stored_rows"],
         )
-        return log.join(found, "batch_id", "left").select(
+        return log.join(found, self._first, "left").select(
             "batch_id", "outcome", "feed_rows", or_zero("stored_rows"), first, last
         )
 
+    def _stage(self, accepted: DataFrame, refused: DataFrame, order: Sequence[str]) -> None:
+        if self.staging.latest_label():
+            raise RuntimeError(f"{self.staging.name} holds an instalment that is not finished")
+        numbered = with_identity(accepted, self.target, [*order, "copy"])
+        place = ("batch_id", "line_id")
+        instalment = stack(
+            numbered.select(*place, F.struct(*self.target.spec.columns).alias("accepted")),
+            refused.select(*place, F.struct(*self.rejects.spec.columns).alias("refused")),
+        )
+        self.staging.replace(instalment, self._next_label())
+
     def _next_label(self) -> str:
         """The label of an instalment that is numbered for the target as it stands."""
         return f"{self.feed.name}-after-{self.target.revision()}"
@@ -126,34 +150,15 @@ class ResumableLoad:
 def load_new_sales(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the till batches that no earlier run has finished, and return the batch log.
+    """Load the till lines that no earlier load or stream has taken, and return the batch log.
 
-    This is the sales load to schedule, since it is safe to retry and to run on a growing feed.
+    This is the sales load to schedule, since it is safe to retry and to run on a growing feed. A
+    batch that arrived in parts has one entry for each.
     """
     load = ResumableLoad(seeded(spark, source, warehouse, SALES), SALES_FEED)
     load.run(read(spark, source, SALES_FEED))
     return load.log.read()
 
 
-def load_sales_restart(spark: SparkSession, source: Source) -> DataFrame:
-    """Rehearse the recovery of a stopped sales load on a copy of the fact; return the batch log.
-
-    The first attempt stores the earlier batches and stops at the worst moment, before it logs
-    them. The restart has to finish the load, and a further run has to add nothing.
-    """
-    warehouse = seeded(spark, source, None, SALES)
-    lines = read(spark, source, SALES_FEED)
-    midpoint = lines.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-
-    stopped = ResumableLoad(warehouse, SALES_FEED)
-    stopped.stage(lines.where(F.col("batch_id") <= F.lit(midpoint)))
-    stopped.store()
-
-    restarted = ResumableLoad(Warehouse(spark, warehouse.database, warehouse.location), SALES_FEED)
-    restarted.run(lines)
-    restarted.run(lines)
-    return restarted.reconciled_log()
-
-
 def _members(spec: TableSpec) -> str:
     return ",".join(f"{field.name}:{field.data_type}" for field in spec.fields)

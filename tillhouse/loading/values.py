@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import ingest
@@ -23,14 +24,17 @@ def insert_values(table: Table, columns: Sequence[str], rows: Sequence[Sequence[
         return
     names = [column.lower() for column in columns]
     records = [dict(zip(names, row, strict=True)) for row in rows]
-    literals = (
-        F.struct(*(F.lit(r.get(f.name)).cast("string").alias(f.name) for f in spec.supplied_fields))
-        for r in records
-    )
-    listed = table.spark.range(1).select(F.posexplode(F.array(*literals)).alias("index", "row"))
-    values = [
-        ingest.convert_or_fail(F.col("row")[f.name], f).alias(f.name) for f in spec.supplied_fields
-    ]
+    listed = literal_rows(table.spark, [f.name for f in spec.supplied_fields], records)
+    values = [ingest.convert_or_fail(F.col(f.name), f).alias(f.name) for f in spec.supplied_fields]
     if spec.identity:
         values.append((F.col("index").cast("bigint") + table.next_id()).alias(spec.primary_key))
     table.append(listed.select(values))
+
+
+def literal_rows(
+    spark: SparkSession, columns: Sequence[str], records: Sequence[Mapping[str, object]]
+) -> DataFrame:
+    """The records as rows of text, with their `index`; a column that one lacks is null."""
+    rows = (F.struct(*(F.lit(r.get(c)).cast("string").alias(c) for c in columns)) for r in records)
+    listed = F.posexplode(F.array(*rows)).alias("index", "row")
+    return spark.range(0, 1, numPartitions=1).select(listed).select("index", "row.*")

@@ -7,15 +7,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import Period
 from tillhouse.functions.text import email_key
-from tillhouse.loading.feeds import rejects_table, with_identity, with_reason
-from tillhouse.operators.ingest import conform, convert
+from tillhouse.loading.batches import rejects_table, with_identity, with_reason
+from tillhouse.operators.ingest import convert
 from tillhouse.operators.joins import stack
 from tillhouse.operators.merge import overwrite, unmatched, update_matched
 from tillhouse.retail import CUSTOMER_FEED, CUSTOMERS, PRODUCT_EDITS, PRODUCTS, SALES
 from tillhouse.session import concurrently, materialize
-from tillhouse.sources import Source, Warehouse, read, seeded
+from tillhouse.sources import Source, Warehouse, read, read_back, seeded
 
 CHANGEABLE_DETAILS = ("customer_postal", "customer_phone", "membership_type", "status")
 
@@ -24,35 +24,36 @@ def update_description(
     spark: SparkSession,
     source: Source,
     warehouse: Warehouse | None = None,
-    product_code: str = "10001/01/001",
-    description: str = "Woven bag with long handles",
+    *,
+    product_code: str,
+    description: str,
 ) -> DataFrame:
     """Change one product's description and return the catalogue."""
     if description is None:
         raise ValueError("A product must have a description")
-    catalogue = seeded(spark, source, warehouse, PRODUCTS).table(PRODUCTS)
-    catalogue.update(
+    changed = seeded(spark, source, warehouse, PRODUCTS)
+    changed.table(PRODUCTS).update(
         F.col("product_code") == product_code, {"product_description": F.lit(description)}
     )
-    return conform(catalogue.read(), PRODUCTS)
+    return read_back(changed, PRODUCTS, trial=warehouse is None)
 
 
 def update_sales_where(
     spark: SparkSession,
     source: Source,
     warehouse: Warehouse | None = None,
-    from_shop: str = "BRN002",
-    to_shop: str = "BRN003",
-    since: date | datetime = date(2025, 1, 1),
+    *,
+    from_shop: str,
+    to_shop: str,
+    since: date | datetime,
 ) -> DataFrame:
     """Book one shop's sales from a given time on to another shop and return the fact.
 
-    Only the months that hold such sales are rewritten. `Table.update` takes any other condition
-    and assignments.
+    Earlier months are not opened, and only those that hold such sales are rewritten.
+    `run_change_script` takes any other condition and assignments.
     """
     fact = seeded(spark, source, warehouse, SALES).table(SALES)
-    moved = (F.col("shop_id") == from_shop) & (F.col("sales_date") >= moment(since))
-    fact.update(moved, {"shop_id": F.lit(to_shop)})
+    fact.update(F.col("shop_id") == from_shop, {"shop_id": F.lit(to_shop)}, Period(since))
     return fact.read()
 
 
@@ -63,7 +64,8 @@ def apply_product_edits(
 
     Edits without a code or a text are ignored, and those of unknown codes insert nothing.
     """
-    catalogue = seeded(spark, source, warehouse, PRODUCTS).table(PRODUCTS)
+    changed = seeded(spark, source, warehouse, PRODUCTS)
+    catalogue = changed.table(PRODUCTS)
     latest = F.max_by("product_description", F.struct("edited_at", "edit_id"))
     winners = (
         read(spark, source, PRODUCT_EDITS)
@@ -73,7 +75,7 @@ def apply_product_edits(
     )
     rule = overwrite("product_description")
     catalogue.replace(update_matched(catalogue.read(), winners, ["product_code"], rule))
-    return conform(catalogue.read(), PRODUCTS)
+    return read_back(changed, PRODUCTS, trial=warehouse is None)
 
 
 def customer_upsert(

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import UNDATED, moment
+from tillhouse.functions.dates import UNDATED, Period
 from tillhouse.functions.numbers import as_double, or_zero
-from tillhouse.loading.feeds import split_batches
-from tillhouse.operators.merge import accumulate, incoming, merge, overwrite
+from tillhouse.loading.batches import split_batches
+from tillhouse.operators.joins import stack
+from tillhouse.operators.merge import accumulate, incoming, merge, overwrite, unmatched
 from tillhouse.operators.temporal import validity_periods
 from tillhouse.reports.pricing import staged_prices
 from tillhouse.reports.revenue import dated_lines, monthly_revenue, of_known_customers
 from tillhouse.reports.sales_view import sales_view
 from tillhouse.retail import CUSTOMERS, DELIVERIES, PRODUCTS, SALES, SALES_FEED
-from tillhouse.schema import Field, MonthlySplit, TableSpec
-from tillhouse.session import materialize
-from tillhouse.sources import Source, Warehouse, read
+from tillhouse.schema import Field, Split, TableSpec
+from tillhouse.sources import Source, Warehouse, read, read_sales
 
 _TOTAL = "decimal(38,2)"
 _MONTH = (Field("year", "int"), Field("month_of_sale", "int"))
@@ -35,10 +35,16 @@ MONTHLY_REVENUE = TableSpec(
     ),
 )
 
-# What each fed batch adds to each month, and the refresh that took it in.
+# The lines that each refresh took in, and what it added to each month (the rows without a line).
 MONTHLY_REVENUE_LOG = TableSpec(
     "monthly_revenue_log",
-    (Field("refresh", "bigint"), Field("batch_id", "bigint"), *_MONTH, Field("revenue", _TOTAL)),
+    (
+        Field("refresh", "bigint"),
+        Field("line_id", "bigint", required=False),
+        Field("refused_batch", "bigint", required=False),
+        *(Field(field.name, field.data_type, required=False) for field in _MONTH),
+        Field("revenue", _TOTAL, required=False),
+    ),
 )
 
 
@@ -54,12 +60,13 @@ def sales_mart_export(
     'undated'), only that month is computed and replaced.
     """
     view = sales_view(spark, source)
-    split = MonthlySplit("sale_month", "sales_date")
+    split = Split.by_month("sale_month", "sales_date")
     mart = (warehouse or Warehouse.scratch(spark)).table_for("sales_mart", view, split)
     if month is None:
         mart.replace(view)
     else:
-        mart.replace_partitions([month], view.where(_sold_in(month)))
+        sales = _sold_in(spark, source, month)
+        mart.replace_partitions([month], sales_view(spark, source, sales))
     return (
         mart.read_with_partition()
         .groupBy("sale_month")
@@ -78,15 +85,16 @@ def monthly_sales_refresh(
     """Fold newly fed sales into the stored `monthly_revenue` table and return it.
 
     The fact is read only to build the table the first time. After that, a refresh costs as much
-    as the sound batches that it has not seen before, and changes only their months.
+    as the lines that it has not seen before, and changes only their months. If a batch arrives in
+    parts, each counts unless it, or an earlier one, has a fault.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     totals, log = warehouse.table(MONTHLY_REVENUE), warehouse.table(MONTHLY_REVENUE_LOG)
     products, customers = read(spark, source, PRODUCTS), read(spark, source, CUSTOMERS)
     months = [field.name for field in _MONTH]
 
-    def revenue(sales: DataFrame, *keys: str) -> DataFrame:
-        return monthly_revenue(of_known_customers(dated_lines(sales), customers), products, *keys)
+    def revenue(sales: DataFrame) -> DataFrame:
+        return monthly_revenue(of_known_customers(dated_lines(sales), customers), products)
 
     nothing = F.lit(None).cast(_TOTAL)
     if totals.revision() == 0:
@@ -94,18 +102,23 @@ def monthly_sales_refresh(
         opening |= {"total_added": nothing, "last_refresh": F.lit(0)}
         totals.replace(revenue(read(spark, source, SALES)).withColumns(opening))
 
-    unseen = read(spark, source, SALES_FEED).join(log.read(), "batch_id", "left_anti")
-    accepted, _ = split_batches(unseen, SALES_FEED)
-    contributions = materialize(revenue(accepted, "batch_id"))
-    if not contributions.isEmpty():
-        log.append(contributions.withColumn("refresh", F.lit(log.revision() + 1)))
+    unseen = unmatched(read(spark, source, SALES_FEED), log.read(), ["line_id"])
+    if not unseen.isEmpty():
+        spoiled = log.read().selectExpr("refused_batch AS batch_id").where("batch_id IS NOT NULL")
+        accepted, refused = split_batches(unseen, SALES_FEED, spoiled)
+        entries = stack(
+            accepted.select("line_id"),
+            refused.selectExpr("line_id", "batch_id AS refused_batch"),
+            revenue(accepted),
+        )
+        log.append(entries.withColumn("refresh", F.lit(log.revision() + 1)))
 
     # Normally only this refresh is outstanding; one that stopped after logging is caught up too.
     folded = totals.read().agg(F.max("last_refresh")).first()[0] or 0
     if folded < log.revision():
         added = (
             log.read()
-            .where(F.col("refresh") > folded)
+            .where((F.col("refresh") > folded) & F.col("line_id").isNull())
             .groupBy(months)
             .agg(F.sum("revenue").alias("total_added"), F.max("refresh").alias("last_refresh"))
             .withColumns({"total_before": nothing, "total_after": F.col("total_added")})
@@ -127,11 +140,9 @@ def price_history(
     return (warehouse or Warehouse.scratch(spark)).save("price_history", periods)
 
 
-def _sold_in(month: str) -> Column:
-    """The month as a range of times, which Parquet statistics can skip files by."""
-    sold = F.col("sales_date")
+def _sold_in(spark: SparkSession, source: Source, month: str) -> DataFrame:
     if month == UNDATED:
-        return sold.isNull()
+        return read(spark, source, SALES).where(F.col("sales_date").isNull())
     first = date.fromisoformat(f"{month}-01")
     following = date(first.year + first.month // 12, first.month % 12 + 1, 1)
-    return (sold >= moment(first)) & (sold < moment(following))
+    return read_sales(spark, source, Period(first, following))

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ascii_lower
 from tillhouse.operators.constraints import orphans
-from tillhouse.operators.ingest import conform
 from tillhouse.operators.joins import per_key
 from tillhouse.operators.running import with_sequence
 from tillhouse.retail import PRODUCTS, SALES, SHOPS
 from tillhouse.schema import TableSpec
 from tillhouse.session import materialize
-from tillhouse.sources import Source, Table, Warehouse, read, seeded
+from tillhouse.sources import Source, Table, Warehouse, read, read_back, read_current, seeded
 
 PLACEHOLDER_TEXT = "Unknown"
 
@@ -26,7 +25,7 @@ def repair_repeated_products(
     The variant entered most often stays, and among equals the greatest in column order. Returns
     the catalogue with the number of `input_rows` and `variants` that each code had.
     """
-    warehouse = seeded(spark, source, warehouse, PRODUCTS)
+    trial, warehouse = warehouse is None, seeded(spark, source, warehouse, PRODUCTS)
     catalogue = warehouse.table(PRODUCTS)
     variants = catalogue.read().groupBy(PRODUCTS.columns).agg(F.count("*").alias("copies"))
     variant = F.struct("copies", *PRODUCTS.columns)
@@ -42,11 +41,11 @@ def repair_repeated_products(
     if not repeated.isEmpty():
         surplus = F.col("copies") - (variant == F.col("kept")).cast("int")
         removed = variants.join(repeated, "product_code").where(surplus > 0)
-        _set_aside(warehouse, catalogue, removed.select(*PRODUCTS.columns, surplus.alias("copies")))
+        set_aside(warehouse, catalogue, removed.select(*PRODUCTS.columns, surplus.alias("copies")))
         sound = catalogue.read().join(repeated, "product_code", "left_anti")
         catalogue.replace(sound.unionByName(repeated.select("kept.*").drop("copies")))
 
-    counted = conform(catalogue.read(), PRODUCTS).join(repeated, "product_code", "left")
+    counted = read_back(warehouse, PRODUCTS, trial).join(repeated, "product_code", "left")
     return counted.drop("kept").fillna(1, ["input_rows", "variants"])
 
 
@@ -63,7 +62,7 @@ def remove_repeated_sales(
     # Within a struct, null equals null.
     content = F.struct(*(field.name for field in SALES.supplied_fields))
     # Counting 8-byte digests first leaves only the few sales that may be repeats to compare.
-    sales = fact.read_with_partition().withColumn("digest", F.xxhash64(content))
+    sales = fact.read().withColumn("digest", F.xxhash64(content))
     recurring = materialize(sales.groupBy("digest").count().where("count > 1"))
     suspects = materialize(sales.join(recurring, "digest", "left_semi"))
     repeated = materialize(
@@ -76,8 +75,9 @@ def remove_repeated_sales(
         .where("sales_id != kept_sales_id")
         .drop("content", "copies")
     )
-    _set_aside(warehouse, fact, removed.select(*SALES.columns, "kept_sales_id"))
-    fact.delete(removed)
+    if not repeated.isEmpty():
+        set_aside(warehouse, fact, removed.select(*SALES.columns, "kept_sales_id"))
+        fact.delete(removed)
 
     copies = repeated.select(F.col("kept_sales_id").alias("sales_id"), "copies")
     return fact.read().join(copies, "sales_id", "left").fillna(1, ["copies"])
@@ -90,15 +90,16 @@ def add_missing_products(
 
     Reports drop the sales of unknown products; with a placeholder they are kept, at a price of 0.
     """
-    catalogue = seeded(spark, source, warehouse, PRODUCTS).table(PRODUCTS)
-    sold = read(spark, source, SALES).select("product_code").distinct()
+    repaired = seeded(spark, source, warehouse, PRODUCTS)
+    catalogue = repaired.table(PRODUCTS)
+    sold = read_current(source, repaired, SALES).select("product_code").distinct()
     blanks = {
         field.name: F.lit(PLACEHOLDER_TEXT if field.data_type == "string" else 0)
         for field in PRODUCTS.fields
         if field.name != PRODUCTS.primary_key
     }
     catalogue.append(orphans(sold, catalogue.read(), PRODUCTS).withColumns(blanks))
-    return conform(catalogue.read(), PRODUCTS)
+    return read_back(repaired, PRODUCTS, trial=warehouse is None)
 
 
 def repair_sale_keys(
@@ -107,16 +108,18 @@ def repair_sale_keys(
     """Correct the product codes and shop ids that were keyed with the wrong case or stray spaces.
 
     An unknown key is replaced if exactly one known key differs from it in no other way, which
-    brings its sales back into the reports. Returns the fact.
+    brings its sales back into the reports. The known keys are the warehouse's own, and the sales
+    are set aside as they were in `shop_sales_mistyped`. Returns the fact.
     """
-    fact = seeded(spark, source, warehouse, SALES).table(SALES)
+    warehouse = seeded(spark, source, warehouse, SALES)
+    fact = warehouse.table(SALES)
     corrections = {
-        parent.primary_key: _key_corrections(fact.read(), read(spark, source, parent), parent)
-        for parent in (PRODUCTS, SHOPS)
+        spec.primary_key: _key_corrections(fact.read(), read_current(source, warehouse, spec), spec)
+        for spec in (PRODUCTS, SHOPS)
     }
 
     def corrected(sales: DataFrame) -> DataFrame:
-        sales = sales.withColumn("changed", F.lit(False))
+        sales = sales.withColumns({"changed": F.lit(False), "was": F.struct(*SALES.columns)})
         for key, known in corrections.items():
             sales = (
                 sales.join(known, key, "left")
@@ -126,7 +129,10 @@ def repair_sale_keys(
             )
         return sales
 
-    fact.rewrite(corrected(fact.read_with_partition()).where("changed"), corrected)
+    mistyped = materialize(corrected(fact.read()).where("changed").select("was.*"))
+    if not mistyped.isEmpty():
+        set_aside(warehouse, fact, mistyped, "mistyped")
+        fact.rewrite(mistyped, corrected)
     return fact.read()
 
 
@@ -152,7 +158,7 @@ def _key_corrections(sales: DataFrame, parents: DataFrame, parent: TableSpec) ->
     return materialize(unambiguous.select(key, "meant"))
 
 
-def _set_aside(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Keep `rows` once, even if the repair of this revision of `table` has to be repeated."""
-    removed = warehouse.table_for(f"{table.spec.name}_removed", rows)
-    removed.append(rows, label=f"revision-{table.revision()}")
+def set_aside(warehouse: Warehouse, table: Table, rows: DataFrame, why: str = "removed") -> None:
+    """Keep `rows` in `<table>_<why>` once, even if the repair of this revision is repeated."""
+    kept = warehouse.table_for(f"{table.spec.name}_{why}", rows)
+    kept.append(rows, label=f"revision-{table.revision()}")

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import per_key, stack
-from tillhouse.operators.merge import accumulate, merge, overwrite
+from tillhouse.loading.values import literal_rows
+from tillhouse.operators.joins import stack
+from tillhouse.operators.merge import accumulate, merge_with_matches, overwrite
 from tillhouse.retail import CATALOGUE, DELIVERIES, PRODUCTS
 from tillhouse.schema import Field, TableSpec
-from tillhouse.session import materialize
 from tillhouse.sources import Source, Warehouse, read, seeded
 
 logger = logging.getLogger(__name__)
@@ -26,24 +27,38 @@ logger = logging.getLogger(__name__)
 REPLACED_COLUMNS = ("product_name", "product_price")
 KEPT_COLUMNS = ("product_description", "product_category", "product_colour")
 
-# One row per delivery. Deliveries merged as one backlog all show the figures of that merge.
+_FIGURES = ("rows_updated", "rows_inserted", "table_rows", "total_stock")
+
+# One row for each attempt at a delivery, whose lines the `digest` stands for. Its outcome is
+# 'merged', 'refused', or 'changed' if it was merged before with other lines. Deliveries merged as
+# one backlog all show the figures of that merge.
 RESTOCK_LOG = TableSpec(
     "restock_log",
     (
         Field("batch_no", "int"),
         Field("outcome"),
         Field("staged_lines", "bigint"),
-        Field("rows_updated", "bigint"),
-        Field("rows_inserted", "bigint"),
-        Field("table_rows", "bigint"),
-        Field("total_stock", "bigint"),
+        *(Field(name, "bigint", required=False) for name in _FIGURES),
+        Field("digest", "bigint"),
     ),
-    primary_key="batch_no",
+)
+
+# The lines of the attempts that were not merged, with the revision of the log that reports them.
+RESTOCK_REJECTS = TableSpec(
+    "new_products_rejects", (*DELIVERIES.fields, Field("outcome"), Field("attempt", "bigint"))
 )
 
 _BACKLOG = "backlog"
 
 
+class Delivery(NamedTuple):
+    """A delivery as it was sent."""
+
+    batch_no: int
+    staged_lines: int
+    digest: int
+
+
 def combine_lines(lines: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """One line per code that has the same effect as merging all of its lines in order.
 
@@ -96,69 +111,120 @@ class Restock:
         self.catalogue = warehouse.table(CATALOGUE)
         self.staging = warehouse.table(DELIVERIES)
         self.log = warehouse.table(RESTOCK_LOG)
+        self.rejects = warehouse.table(RESTOCK_REJECTS)
 
     def run(self, deliveries: DataFrame) -> None:
-        """Merge the deliveries that are not in the log, one at a time in ascending order.
+        """Merge the waiting deliveries, one at a time in ascending order.
 
         A delivery that has several lines for a code already in the catalogue is ambiguous. It is
-        logged as refused and changes nothing.
+        refused and set aside, until it is sent again with other lines or a catch-up combines them.
         """
         self.finish()
-        for batch_no in self.waiting(deliveries):
-            self.stage(deliveries, batch_no)
-            self.finish()
+        for delivery in self.waiting(deliveries):
+            self.stage(deliveries, delivery.batch_no)
+            self.finish([delivery])
 
     def catch_up(self, deliveries: DataFrame) -> None:
-        """Merge all deliveries that are not in the log at once, combining each code's lines."""
+        """Merge all deliveries that are waiting or were refused, combining each code's lines."""
         self.finish()
-        if waiting := self.waiting(deliveries):
-            backlog = deliveries.where(F.col("batch_no").isin(waiting))
-            self.staging.append(backlog, label=f"{_BACKLOG}-{waiting[0]}")
-            self.finish()
-
-    def waiting(self, deliveries: DataFrame) -> list[int]:
-        """The numbers of the deliveries that are not in the log, ascending."""
-        numbers = deliveries.select("batch_no").distinct()
-        return sorted(row[0] for row in numbers.join(self.log.read(), "batch_no", "anti").collect())
+        if self.rejects.revision():
+            refused = self.rejects.read().where("outcome = 'refused'")
+            latest = refused.groupBy("batch_no").agg(F.max("attempt").alias("attempt"))
+            not_resent = latest.join(deliveries.select("batch_no").distinct(), "batch_no", "anti")
+            deliveries = stack(deliveries, refused.join(not_resent, not_resent.columns))
+        if waiting := self.waiting(deliveries, with_refused=True):
+            numbers = [delivery.batch_no for delivery in waiting]
+            self._fill_staging(deliveries.where(F.col("batch_no").isin(numbers)), _BACKLOG)
+            self.finish(waiting)
+
+    def waiting(self, deliveries: DataFrame, with_refused: bool = False) -> list[Delivery]:
+        """The deliveries to merge, ascending. One that has changed since its merge is set aside."""
+        log = self.log.read().collect() if self.log.revision() else []
+        merged = {entry.batch_no for entry in log if entry.outcome == "merged"}
+        tried = {Delivery(entry.batch_no, entry.staged_lines, entry.digest) for entry in log}
+        sent = _summaries(deliveries)
+        if changed := [one for one in sent if one.batch_no in merged and one not in tried]:
+            label = f"changed-{self.log.revision()}"
+            self._record(deliveries, changed, {"outcome": "changed"}, label)
+        return [d for d in sent if d.batch_no not in merged and (with_refused or d not in tried)]
 
     def stage(self, deliveries: DataFrame, batch_no: int) -> None:
         """Fill the empty staging table with one delivery."""
-        if self._staged_label():
-            raise RuntimeError(f"{self.staging.name} holds lines that are not finished")
-        self.staging.append(deliveries.where(F.col("batch_no") == batch_no), f"delivery-{batch_no}")
+        self._fill_staging(deliveries.where(F.col("batch_no") == batch_no), f"delivery-{batch_no}")
 
-    def merge_staged(self) -> Row:
+    def merge_staged(self) -> dict[str, object]:
         """Merge staging into the catalogue unless that is done or ambiguous; return its effect."""
         label = self._staged_label()
-        stored, staged = self.catalogue.before(label), self.staging.read()
+        staged = self.staging.read()
         if label.startswith(_BACKLOG):
-            staged = materialize(combine_lines(staged, ["batch_no", "line_id"]))
-        effect = _effect(stored, staged)
-        if effect.outcome == "refused":
-            logger.warning("Refused %s, which has several lines for a stored product", label)
+            staged = combine_lines(staged, ["batch_no", "line_id"])
+        rule = overwrite(*REPLACED_COLUMNS) | accumulate("product_quantity")
+        merged = merge_with_matches(
+            self.catalogue.before(label).withColumn("held", F.col("product_quantity")),
+            staged.withColumn("held", F.lit(0)),
+            ["product_code"],
+            rule,
+        )
+        totals = self._replace_unless_ambiguous(merged, label)
+        if totals["ambiguous"]:
+            outcome, figures = "refused", (0, 0, totals["stored"], totals["held"])
         else:
-            rule = overwrite(*REPLACED_COLUMNS) | accumulate("product_quantity")
-            self.catalogue.replace(merge(stored, staged, ["product_code"], rule), label)
-        return effect
+            rows = totals["stored"] + totals["new"]
+            outcome, figures = "merged", (totals["matched"], totals["new"], rows, totals["stock"])
+        return {"outcome": outcome, **dict(zip(_FIGURES, figures))}
 
-    def finish(self) -> None:
+    def finish(self, staged: Sequence[Delivery] | None = None) -> None:
         """Merge and log whatever is staged, also by hand, and leave staging empty."""
-        if self._staged_label():
-            self._log(self.merge_staged())
+        if label := self._staged_label():
+            lines = self.staging.read()
+            self._record(lines, staged or _summaries(lines), self.merge_staged(), label)
             self.staging.truncate()
-            if self._staged_label():
+            if not self.staging.is_empty():
                 raise RuntimeError(f"{self.staging.name} is not empty after the merge")
 
+    def _fill_staging(self, lines: DataFrame, name: str) -> None:
+        if self._staged_label():
+            raise RuntimeError(f"{self.staging.name} holds lines that are not finished")
+        self.staging.append(lines, f"{name}-{self.staging.revision()}")
+
     def _staged_label(self) -> str | None:
         """A lasting name for what staging holds, or None if it is empty."""
         if label := self.staging.latest_label():
             return label
-        return None if self.staging.read().isEmpty() else f"by-hand-{self.staging.revision()}"
-
-    def _log(self, effect: Row) -> None:
-        sizes = self.staging.read().groupBy("batch_no").agg(F.count("*").alias("staged_lines"))
-        entries = sizes.withColumns({name: F.lit(value) for name, value in effect.asDict().items()})
-        self.log.append(entries, self._staged_label())
+        return None if self.staging.is_empty() else f"by-hand-{self.staging.revision()}"
+
+    def _replace_unless_ambiguous(self, merged: DataFrame, label: str) -> dict[str, int]:
+        """Store a merge and return its totals, if possible from the one pass that writes it."""
+        totals = [
+            F.expr("any(_matches > 1) AS ambiguous"),
+            F.expr("count_if(_matches > 0) AS matched"),
+            F.expr("count_if(_matches IS NULL) AS new"),
+            F.expr("count(_matches) AS stored"),
+            F.expr("sum(held) AS held"),
+            F.expr("sum(product_quantity) AS stock"),
+        ]
+        # Buckets are written after a shuffle, and tasks before one count again when they are rerun.
+        if self.catalogue.spec.split or label in self.catalogue.labels():
+            found = merged.agg(*totals).first().asDict()
+            if not found["ambiguous"]:
+                self.catalogue.replace(merged, label)
+            return found
+        seen = Observation()
+        self.catalogue.replace(merged.observe(seen, *totals), label, lambda: seen.get["ambiguous"])
+        return seen.get
+
+    def _record(
+        self, lines: DataFrame, deliveries: Sequence[Delivery], effect: dict, label: str
+    ) -> None:
+        """Log an attempt, after setting its lines aside unless they were merged."""
+        if (outcome := effect["outcome"]) != "merged":
+            numbers = [delivery.batch_no for delivery in deliveries]
+            logger.warning("Set aside %s deliveries %s in %s", outcome, numbers, self.rejects.name)
+            marks = {"outcome": F.lit(outcome), "attempt": F.lit(self.log.revision() + 1)}
+            own = lines.where(F.col("batch_no").isin(numbers))
+            self.rejects.append(own.withColumns(marks), label)
+        entries = [delivery._asdict() | effect for delivery in deliveries]
+        self.log.append(literal_rows(lines.sparkSession, RESTOCK_LOG.columns, entries), label)
 
 
 def merge_preview(spark: SparkSession, source: Source) -> DataFrame:
@@ -184,54 +250,7 @@ def restock_backlog_merge(
     return restock.catalogue.read()
 
 
-def restock_restart(spark: SparkSession, source: Source) -> DataFrame:
-    """Rehearse the recovery of a stopped restock on a copy of the catalogue; return its log.
-
-    The first attempt stops after its first merge is stored, with the delivery still staged. The
-    restart must not add that stock again, and a further run has to change nothing.
-    """
-    warehouse = seeded(spark, source, None, CATALOGUE)
-    deliveries = read(spark, source, DELIVERIES)
-
-    stopped = Restock(warehouse)
-    for batch_no in stopped.waiting(deliveries):
-        stopped.stage(deliveries, batch_no)
-        if stopped.merge_staged().outcome == "merged":
-            break
-        stopped.finish()
-
-    restarted = Restock(Warehouse(spark, warehouse.database, warehouse.location))
-    restarted.run(deliveries)
-    restarted.run(deliveries)
-    return restarted.log.read()
-
-
-def _effect(stored: DataFrame, staged: DataFrame) -> Row:
-    """The `outcome` of merging `staged` into `stored`, and the other figures of its log entry."""
-    # Rows that the merge leaves alone are summed under a null code, before any shuffle.
-    staged_codes = per_key(staged, "product_code", F.count("*").alias("n"))
-    held = stored.join(staged_codes, "product_code", "left")
-    codes = (
-        stack(
-            held.selectExpr("if(n > 0, product_code, NULL) AS code", "product_quantity AS stock"),
-            staged.selectExpr("product_code AS code", "product_quantity AS delivered"),
-        )
-        .groupBy("code")
-        .agg(F.count("stock"), F.count("delivered"), F.sum("stock"), F.sum("delivered"))
-        .toDF("code", "stored", "staged", "stock", "delivered")
-    )
-    totals = codes.selectExpr(
-        "any(stored > 0 AND staged > 1) AS refused",
-        "sum(if(staged > 0, stored, 0)) AS matched",
-        "sum(if(stored = 0, staged, 0)) AS new",
-        "sum(stored) AS stored",
-        "coalesce(sum(stock), 0) AS stock",
-        "sum(delivered * greatest(stored, 1)) AS added",
-    )
-    return totals.selectExpr(
-        "if(refused, 'refused', 'merged') AS outcome",
-        "if(refused, 0, matched) AS rows_updated",
-        "if(refused, 0, new) AS rows_inserted",
-        "stored + if(refused, 0, new) AS table_rows",
-        "stock + if(refused, 0, added) AS total_stock",
-    ).first()
+def _summaries(lines: DataFrame) -> list[Delivery]:
+    digest = F.bit_xor(F.xxhash64(*DELIVERIES.columns))
+    deliveries = lines.groupBy("batch_no").agg(F.count("*"), digest)
+    return sorted(map(Delivery._make, deliveries.collect()))

@@ -7,12 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import Period
 from tillhouse.functions.numbers import or_zero
 from tillhouse.reports.revenue import having
-from tillhouse.retail import SALES
 from tillhouse.session import materialize
-from tillhouse.sources import Source, read
+from tillhouse.sources import Source, read_sales
 
 BASE_DAYS = 28
 TRADING_YEAR_DAYS = 364
@@ -34,8 +33,7 @@ def shop_demand_forecast(
     """
     offset = F.col("offset")
     daily = materialize(
-        having(read(spark, source, SALES), "shop_id")
-        .where(F.col("sales_date") < moment(start + timedelta(days=days)))
+        having(read_sales(spark, source, Period(before=start + timedelta(days=days))), "shop_id")
         .groupBy("shop_id", F.datediff("sales_date", F.lit(start)).alias("offset"))
         .agg(F.count("*").alias("actual"))
     )

@@ -14,14 +14,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import Period
 from tillhouse.operators.joins import per_key, stack
 from tillhouse.operators.ranking import top_n
 from tillhouse.operators.running import with_sequence
 from tillhouse.reports.revenue import of_known_customers, product_categories
-from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES
+from tillhouse.retail import CUSTOMERS, PRODUCTS
 from tillhouse.session import materialize
-from tillhouse.sources import Source, read
+from tillhouse.sources import Source, read, read_sales
 
 # How many of a customer's own purchases weigh as much as everyone else's taste.
 PRIOR_PURCHASES = 5.0
@@ -65,8 +65,8 @@ def product_recommendations(
 def _purchases(spark: SparkSession, source: Source, cutoff: date) -> DataFrame:
     """Each known customer's distinct known products before `cutoff`, with their category."""
     bought = (
-        read(spark, source, SALES)
-        .where((F.col("quantity") > 0) & (F.col("sales_date") < moment(cutoff)))
+        read_sales(spark, source, Period(before=cutoff))
+        .where(F.col("quantity") > 0)
         .select("customer_id", "product_code")
         .distinct()
     )

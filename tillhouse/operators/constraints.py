@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import key_set
+from tillhouse.operators.joins import key_set, per_key
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.schema import TableSpec
 from tillhouse.session import materialize
@@ -26,6 +26,16 @@ def orphans(children: DataFrame, parents: DataFrame, parent: TableSpec) -> DataF
     return children.where(F.col(key).isNotNull()).join(known, key, "left_anti")
 
 
+def with_missing_parents(children: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """Add `lacks_<parent>` for each parent: whether the row is one of its `orphans`."""
+    for parent, rows in parents.items():
+        key, lacks = parent.primary_key, f"lacks_{parent.name}"
+        known = rows.select(key) if parent.identity else per_key(rows, key)
+        children = children.join(known.withColumn(lacks, F.lit(False)), key, "left")
+        children = children.withColumn(lacks, F.coalesce(lacks, F.col(key).isNotNull()))
+    return children
+
+
 def id_gaps(rows: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataFrame:
     """The runs of absent numbers between the lowest and highest id, as `gap_start` and `gap_end`.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +75,15 @@ def convert_or_fail(value: Column, field: Field) -> Column:
     return F.when(kind.isNull(), parsed).otherwise(complaint)
 
 
-def conform(rows: DataFrame, table: TableSpec, *extra: str) -> DataFrame:
+def checked_assignments(assignments: Mapping[str, Column], table: TableSpec) -> dict[str, Column]:
+    """The assignments of an update, each made to fail on a value that its column cannot store."""
+    refuse_unknown_columns(assignments, table)
+    refuse_generated_key(assignments, table)
+    fields = {field.name: field for field in table.fields}
+    return {c: convert_or_fail(value, fields[c.lower()]) for c, value in assignments.items()}
+
+
+def conform(rows: DataFrame, table: TableSpec) -> DataFrame:
     """Pick the table's columns by name, in its order and types; a required null fails the job."""
     columns = []
     for field in table.fields:
@@ -83,4 +91,4 @@ def conform(rows: DataFrame, table: TableSpec, *extra: str) -> DataFrame:
         if field.required:
             value = f"coalesce({value}, raise_error('Cannot store {field.name}: missing'))"
         columns.append(f"{value} AS `{field.name}`")
-    return rows.selectExpr(*columns, *extra)
+    return rows.selectExpr(*columns)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import is_broadcastable, key_set, per_key
+from tillhouse.operators.joins import is_broadcastable, key_set, per_key, stack
 
 
 def incoming(column: str) -> Column:
@@ -39,18 +39,10 @@ def update_matched(
 
     As in SQL, the job fails if several source rows match one target row.
     """
-    changes = per_key(
-        source,
-        keys,
-        F.first(F.struct(*source.columns)).alias("_incoming"),
-        F.count("*").alias("_matches"),
-    )
     ambiguity = F.concat(F.lit("Several source rows match "), F.to_json(F.struct(*keys)))
     # The check is a filter so that no choice of output columns can prune it away.
-    joined = target.join(changes, list(keys), "left").where(
-        F.when(F.col("_matches") > 1, F.raise_error(ambiguity)).otherwise(True)
-    )
-    return update(joined, F.col("_matches").isNotNull(), assignments).select(target.columns)
+    unambiguous = F.when(F.col("_matches") > 1, F.raise_error(ambiguity)).otherwise(True)
+    return _matched(target, source, keys, assignments).where(unambiguous).drop("_matches")
 
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -74,3 +66,27 @@ def merge(
     """
     inserted = unmatched(source, target, keys).select(target.columns)
     return update_matched(target, source, keys, assignments).unionByName(inserted)
+
+
+def merge_with_matches(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], assignments: Mapping[str, Column]
+) -> DataFrame:
+    """`merge` for a caller who judges the result, by the number of source rows in `_matches`.
+
+    That is null for an inserted row. Where it is above 1, the merge is ambiguous.
+    """
+    inserted = unmatched(source, target, keys).select(target.columns)
+    return stack(_matched(target, source, keys, assignments), inserted)
+
+
+def _matched(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], assignments: Mapping[str, Column]
+) -> DataFrame:
+    changes = per_key(
+        source,
+        keys,
+        F.first(F.struct(*source.columns)).alias("_incoming"),
+        F.count("*").alias("_matches"),
+    )
+    joined = target.join(changes, list(keys), "left").fillna(0, ["_matches"])
+    return update(joined, F.col("_matches") > 0, assignments).select(*target.columns, "_matches")

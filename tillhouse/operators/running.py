@@ -24,6 +24,7 @@ MAX_RANGES = 50_000
 RANGES_PER_CORE = 4
 SAMPLES_PER_RANGE = 20
 
+_STORED_BYTES_PER_ROW = 12
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -132,18 +133,26 @@ def _as_one(order: list[Column]) -> Column:
 
 def _cut_points(rows: DataFrame, position: Column) -> list[str]:
     """Ascending positions, as JSON, that cut `rows` into about MAX_RANGES even ranges at most."""
-    count = rows.count()
+    count = _rough_count(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = min(MAX_RANGES, max(cores * RANGES_PER_CORE, math.ceil(count / ROWS_PER_RANGE)))
     fraction = min(1.0, ranges * SAMPLES_PER_RANGE / max(count, 1))
     sample = rows.select(position.alias("position")).sample(fraction, seed=0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0
-    )
-    listed = sample.select(F.explode(spaced)).select(F.to_json(F.array("col"), _JSON_OPTIONS))
+    step = F.greatest(F.lit(SAMPLES_PER_RANGE), F.ceil(F.count("position") / MAX_RANGES))
+    ordered = sample.agg(F.sort_array(F.collect_list("position")).alias("all"), step.alias("step"))
+    spaced = F.filter("all", lambda _, i: (i + 1) % F.col("step") == 0)
+    listed = ordered.select(F.explode(spaced)).select(F.to_json(F.array("col"), _JSON_OPTIONS))
     return [row[0].removeprefix("[").removesuffix("]") for row in listed.collect()]
 
 
+def _rough_count(rows: DataFrame) -> int:
+    """The rows that the inputs of `rows` hold, going by their size if Spark knows that."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return size // _STORED_BYTES_PER_ROW if size < unknown else rows.count()
+
+
 def _with_range(rows: DataFrame, position: Column, cuts: list[str]) -> DataFrame:
     """Add `_range`, the number of cuts at or below `position` (0 if it is null).
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.loading.feeds import load_feed, rejects_table
+from tillhouse.loading.batches import rejects_table
+from tillhouse.loading.feeds import load_feed
 from tillhouse.maintenance.corrections import update_description
 from tillhouse.maintenance.restock import Restock
 from tillhouse.operators.joins import stack
@@ -62,13 +65,18 @@ def star_load(spark: SparkSession, source: Source, warehouse: Warehouse | None =
 
 
 def warehouse_run(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    as_of: date | None = None,
+    descriptions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the warehouse from top to bottom and return a control total for everything it holds.
 
     Each feed is loaded after its parents' and reported on, while the catalogue is restocked
-    alongside. The sales view, the growth report and the closing correction follow. Each report is
-    stored as `report_<name>`, as it stood at its turn.
+    alongside. The growth report follows, and then any new `descriptions` by product code. Ages are
+    those on `as_of`, by default today. The sales detail is delivered as the view `vw_sales`, and
+    each other report is stored as `report_<name>`, as it stood at its turn.
     """
     warehouse = seeded(spark, source, warehouse, *STAR)
     warehouse.create_star()
@@ -86,7 +94,7 @@ def warehouse_run(
 
     def customers() -> None:
         load(CUSTOMER_FEED)
-        deliver("customer_age", customer_age(spark, warehouse))
+        deliver("customer_age", customer_age(spark, warehouse, as_of))
 
     def shops_and_staff() -> None:
         load(SHOP_FEED)
@@ -99,12 +107,10 @@ def warehouse_run(
 
     load(PRODUCT_FEED)
     concurrently(spark, stock, trade)
-    concurrently(
-        spark,
-        lambda: deliver("sales_detail", publish_sales_view(warehouse)),
-        lambda: deliver("latest_month_growth", latest_month_growth(spark, warehouse)),
-    )
-    update_description(spark, source, warehouse)
+    deliver("latest_month_growth", latest_month_growth(spark, warehouse))
+    for code, text in (descriptions or {}).items():
+        update_description(spark, source, warehouse, product_code=code, description=text)
+    delivered["sales_detail"] = publish_sales_view(warehouse)
 
     stored = {spec.name: warehouse.table(spec).read() for spec in (*STAR, DELIVERIES)}
     return stack(*(_control_figures(name, rows) for name, rows in (stored | delivered).items()))

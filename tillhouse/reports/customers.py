@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import completed_years, month_label, month_start, through_day
+from tillhouse.functions.dates import Period, completed_years, month_label, month_start
 from tillhouse.functions.numbers import as_double, ratio
 from tillhouse.operators.ranking import value_ranks
 from tillhouse.reports.revenue import dated_lines, having, of_known_customers, priced
 from tillhouse.retail import CUSTOMERS, PRODUCTS, REPORTING_DAY, SALES
 from tillhouse.session import materialize
-from tillhouse.sources import Source, read
+from tillhouse.sources import Source, read, read_sales
 
 SCORE_LEVELS = 5
 
@@ -26,18 +26,16 @@ def with_age(customers: DataFrame, as_of: date | None = None) -> DataFrame:
     return customers.select(columns)
 
 
-def customer_age(
-    spark: SparkSession, source: Source, as_of: date | None = REPORTING_DAY
-) -> DataFrame:
-    """All customer profiles with their age on the reporting day; `as_of=None` means today."""
+def customer_age(spark: SparkSession, source: Source, as_of: date | None = None) -> DataFrame:
+    """All customer profiles with their age on `as_of`, by default today."""
     return with_age(read(spark, source, CUSTOMERS), as_of)
 
 
 def buying_history(spark: SparkSession, source: Source, as_of: date) -> DataFrame:
     """Per known customer with priced sales: `recency_days`, `purchase_days` and exact `spend`."""
-    sales = dated_lines(read(spark, source, SALES), "customer_id")
+    sales = dated_lines(read_sales(spark, source, Period.through(as_of)), "customer_id")
     history = (
-        priced(sales.where(through_day("sales_date", as_of)), read(spark, source, PRODUCTS))
+        priced(sales, read(spark, source, PRODUCTS))
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("sales_date")).alias("recency_days"),

@@ -62,13 +62,31 @@ def revenue_restatement(spark: SparkSession, source: Source) -> DataFrame:
 def sales_at_historic_price(spark: SparkSession, source: Source) -> DataFrame:
     """Every sale at the price in force when it was made.
 
-    That is the latest delivered price at the time, or else the catalogue's (highest) price. Both
-    go into one timeline per code, so the fact is shuffled only once.
+    That is the latest delivered price at the time, or else the catalogue's (highest) price. Most
+    sales lie before a code's first delivery or after its last, and need only a lookup. Just those
+    in between are sorted into the code's timeline.
     """
     products, deliveries = read(spark, source, PRODUCTS), read(spark, source, DELIVERIES)
     prices = materialize(price_timeline(products, deliveries))
+    price = F.struct("staged_at", "product_price", "origin")
+    outermost = per_key(
+        prices,
+        "product_code",
+        F.max(F.when(F.col("staged_at").isNull(), price)).alias("listed"),
+        F.min("staged_at").alias("first_staged"),
+        F.max(price).alias("latest"),
+    )
     sales = read(spark, source, SALES).select("sales_id", "sales_date", "product_code", "quantity")
-    return asof_join(sales, prices, ["product_code"], "sales_date", "staged_at", "sales_id").select(
+    placed = sales.join(materialize(outermost), "product_code", "left")
+    between = F.expr("sales_date >= first_staged AND sales_date < latest.staged_at")
+    looked_up = placed.where(~between.eqNullSafe(True)).withColumn(
+        "price", F.expr("if(sales_date >= first_staged, latest, listed)")
+    )
+    inner = materialize(placed.where(between).select(sales.columns))
+    return stack(
+        looked_up.select(*sales.columns, "price.*"),
+        asof_join(inner, prices, ["product_code"], "sales_date", "staged_at", "sales_id"),
+    ).select(
         *sales.columns,
         F.col("product_price").alias("unit_price"),
         F.coalesce("origin", F.lit("none")).alias("price_source"),

@@ -7,6 +7,7 @@ The shop is where the sale was made, not the seller's own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES, SHOPS, STAFF
 from tillhouse.session import materialize
@@ -36,10 +37,15 @@ PROBED_SALES_PER_ROW = 100
 
 def sales_view(spark: SparkSession, source: Source, sales: DataFrame | None = None) -> DataFrame:
     """The view's rows, with exact decimal amounts, for the source's fact or for other `sales`."""
-    view = read(spark, source, SALES) if sales is None else sales
-    for dimension in _JOIN_ORDER:
-        view = view.join(read(spark, source, dimension), dimension.primary_key)
-    return view.selectExpr(*_COLUMNS)
+    sales = read(spark, source, SALES) if sales is None else sales
+    return _joined(spark, source, sales, "inner").selectExpr(*_COLUMNS)
+
+
+def look_up_sales(spark: SparkSession, source: Source, sales: DataFrame) -> DataFrame:
+    """The view's rows for `sales`, and rows that hold each sale without any as `unmatched`."""
+    joined = _joined(spark, source, sales.withColumn("sale", F.struct(*SALES.columns)), "left")
+    found = "concat(customer_name, shop_name, staff_name, product_name) IS NOT NULL"
+    return joined.selectExpr(*_COLUMNS, f"if({found}, NULL, sale) AS unmatched")
 
 
 def publish_sales_view(warehouse: Warehouse) -> DataFrame:
@@ -53,6 +59,17 @@ def publish_sales_view(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.table(name)
 
 
+def publish_view(spark: SparkSession, source: Source) -> DataFrame:
+    """Publish `vw_sales` in the warehouse `source`, loading nothing, and return its rows.
+
+    The database keeps the definition, so other sessions read the view by name, and it always shows
+    the tables as they then stand.
+    """
+    if not isinstance(source, Warehouse):
+        raise ValueError("A lasting view needs a warehouse to live in")
+    return for_output(publish_sales_view(source))
+
+
 def for_output(view: DataFrame) -> DataFrame:
     """View rows with the amount as a double."""
     return view.withColumn("total_amount", view["total_amount"].cast("double"))
@@ -75,3 +92,9 @@ def sales_preview(spark: SparkSession, source: Source, rows: int = 10) -> DataFr
     found = materialize(sales_view(spark, source, earliest).orderBy(order).limit(rows))
     view = found if found.count() == rows else sales_view(spark, source)
     return for_output(view.orderBy(order).limit(rows))
+
+
+def _joined(spark: SparkSession, source: Source, sales: DataFrame, how: str) -> DataFrame:
+    for dimension in _JOIN_ORDER:
+        sales = sales.join(read(spark, source, dimension), dimension.primary_key, how)
+    return sales

@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
+from tillhouse.functions.dates import Period
 from tillhouse.functions.numbers import as_double, or_zero, ratio
 from tillhouse.operators.joins import per_key
 from tillhouse.operators.ranking import medians
 from tillhouse.reports.revenue import dated_lines, having, priced, units_sold
 from tillhouse.retail import PRODUCTS, SALES, SHOPS, STAFF
-from tillhouse.sources import Source, read
+from tillhouse.sources import Source, read, read_sales
 
 # From the widest place to the narrowest.
 _PLACES = {"country": "shop_country", "state": "shop_state", "city": "shop_city", "shop": "shop_id"}
@@ -109,10 +109,7 @@ def shop_payroll(spark: SparkSession, source: Source, year: int = 2025) -> DataF
     pay = active.groupBy("shop_id").agg(
         F.count("*").alias("headcount"), F.sum("salary").alias("payroll")
     )
-    sold_at = F.col("sales_date")
-    sales = read(spark, source, SALES).where(
-        (sold_at >= moment(date(year, 1, 1))) & (sold_at < moment(date(year + 1, 1, 1)))
-    )
+    sales = read_sales(spark, source, Period(date(year, 1, 1), date(year + 1, 1, 1)))
     takings = (
         priced(units_sold(sales, "shop_id"), read(spark, source, PRODUCTS))
         .groupBy("shop_id")

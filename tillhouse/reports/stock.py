@@ -7,12 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import through_day
+from tillhouse.functions.dates import Period
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.operators.joins import stack
+from tillhouse.operators.running import sum_after, with_running
 from tillhouse.reports.revenue import dated_lines
 from tillhouse.retail import DELIVERIES, PRODUCTS, REPORTING_DAY, SALES
-from tillhouse.sources import Source, read
+from tillhouse.session import materialize
+from tillhouse.sources import Source, read, read_sales
 
 COVER_PERIOD_DAYS = 90
 
@@ -65,10 +67,9 @@ def stock_cover(
         .agg(F.sum("product_quantity").alias("stock"))
     )
     quantity = F.col("quantity")
-    recent = ~through_day("sales_date", as_of - timedelta(days=COVER_PERIOD_DAYS))
+    recent = ~Period.through(as_of - timedelta(days=COVER_PERIOD_DAYS)).holds("sales_date")
     demand = (
-        read(spark, source, SALES)
-        .where(through_day("sales_date", as_of))
+        read_sales(spark, source, Period.through(as_of))
         .groupBy("product_code")
         .agg(
             F.to_date(F.max(F.when(quantity > 0, F.col("sales_date")))).alias("last_sold"),
@@ -115,3 +116,41 @@ def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("movement_date").isNotNull())
         .drop("opening")
     )
+
+
+def stock_ageing(spark: SparkSession, source: Source, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Which deliveries the unsold stock came from and how long it has lain, to plan markdowns.
+
+    The oldest goods sell first, so what is left belongs to the latest deliveries. Stock that no
+    delivery accounts for makes one more row, without a line or an age.
+    """
+    so_far = Period.through(as_of)
+    lines = read(spark, source, DELIVERIES).where(so_far.holds("staged_at"))
+    sales = dated_lines(read_sales(spark, source, so_far), "product_code")
+    movements = stack(
+        read(spark, source, PRODUCTS).selectExpr("product_code", "product_quantity AS units"),
+        lines.selectExpr("product_code", "product_quantity AS units", "units > 0 AS delivered"),
+        sales.selectExpr("product_code", "-bigint(quantity) AS units"),
+    )
+    stock = materialize(
+        movements.groupBy("product_code")
+        .agg(F.expr("sum(units) AS stock"), F.expr("sum(if(delivered, 0, units)) AS older"))
+        .where("stock > 0")
+    )
+    receipts = lines.where("product_quantity > 0").select(
+        "product_code", "line_id", "staged_at", "product_quantity"
+    )
+    newer = sum_after("product_quantity")
+    layers = (
+        with_running(receipts, ["staged_at", "line_id"], ["product_code"], newer=newer)
+        .join(stock, "product_code")
+        .select(
+            "product_code",
+            "line_id",
+            "staged_at",
+            F.least("product_quantity", F.col("stock") - or_zero("newer")).alias("units_left"),
+            F.datediff(F.lit(as_of), "staged_at").alias("age_days"),
+        )
+    )
+    remainders = stock.selectExpr("product_code", "older AS units_left")
+    return stack(layers, remainders).where("units_left > 0")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.schema import FeedSpec, Field, MonthlySplit, TableSpec
+from tillhouse.schema import FeedSpec, Field, Split, TableSpec
 
 MONEY = "decimal(12,2)"
 EMAIL_SUFFIX = "@example.com"
@@ -104,7 +104,7 @@ SALES = TableSpec(
     primary_key="sales_id",
     identity=True,
     parents=(PRODUCTS, CUSTOMERS, STAFF, SHOPS),
-    split=MonthlySplit("segment", "sales_date", in_time_order=True),
+    split=Split.by_month("segment", "sales_date", in_order=True),
 )
 
 # The tables as a warehouse stores them, parents before children.

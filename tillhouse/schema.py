@@ -6,8 +6,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import month_label
+
 
 @dataclass(frozen=True)
 class Field:
@@ -26,16 +29,37 @@ class Field:
 
 
 @dataclass(frozen=True)
-class MonthlySplit:
-    """Partition a table into `column`, by the calendar month of `timestamp`.
+class Split:
+    """Partition a table into `column`, by the expression that `name` builds for each row.
 
-    Rows are shuffled into well-sized files for each month, unless they come `in_time_order`, or
-    nearly so, in which case each task holds few months as it is.
+    Rows are shuffled into well-sized files for each partition, unless they come `in_order`, or
+    nearly so, in which case each task holds few partitions as it is. A table that is split by the
+    month of a `timestamp` can skip the months outside a period.
     """
 
     column: str
-    timestamp: str
-    in_time_order: bool = False
+    name: Callable[[], Column]
+    in_order: bool = False
+    timestamp: str | None = None
+
+    @classmethod
+    def by_month(cls, column: str, timestamp: str, in_order: bool = False) -> Split:
+        """One partition per calendar month, and one for undated rows."""
+        return cls(column, lambda: month_label(timestamp), in_order, timestamp)
+
+    @classmethod
+    def by_bucket(cls, column: str, key: str, buckets: int) -> Split:
+        """A fixed number of partitions, by a hash of `key`."""
+        return cls(column, lambda: F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
+
+    @classmethod
+    def by_range(cls, column: str, serial: str) -> Split:
+        """Ranges of an ascending number, each about one percent of the numbers below it.
+
+        New rows fall into the last few ranges, and even scattered numbers make only a few thousand.
+        """
+        level = f"floor(100 * ln(greatest({serial}, 1000000)))"
+        return cls(column, lambda: F.expr(level).cast("string"), in_order=True)
 
 
 @dataclass(frozen=True)
@@ -51,12 +75,10 @@ class TableSpec:
     primary_key: str | None = None
     identity: bool = False
     parents: tuple[TableSpec, ...] = ()
-    split: MonthlySplit | None = None
+    split: Split | None = None
 
     @classmethod
-    def from_schema(
-        cls, name: str, schema: StructType, split: MonthlySplit | None = None
-    ) -> TableSpec:
+    def from_schema(cls, name: str, schema: StructType, split: Split | None = None) -> TableSpec:
         """A table without constraints, for storing rows of the given shape."""
         fields = tuple(Field(f.name, f.dataType.simpleString(), required=False) for f in schema)
         return cls(name, fields, split=split)

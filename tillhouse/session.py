@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_SCRATCH_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,12 +44,26 @@ def build_session(
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path inside a new folder that every executor can reach, gone when the application ends."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+    """A new path that every executor can reach, gone when its scope or the application ends."""
+    if scope := _SCRATCH_SCOPE.get():
+        return f"{scope}/{uuid.uuid4().hex}-{purpose}"
+    folder = _new_scratch_name(spark)
     FileSystem(spark, folder).make_temporary_folder(folder)
     return f"{folder}/{purpose}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data of the block when it ends, as an application that never does must."""
+    folder = _new_scratch_name(spark)
+    with FileSystem(spark, folder).new_folder(folder):
+        outer = _SCRATCH_SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH_SCOPE.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
@@ -61,10 +79,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 
+def _new_scratch_name(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillhouse.functions.dates import Period
+from tillhouse.operators.ingest import conform
+from tillhouse.retail import SALES
 from tillhouse.schema import FeedSpec, TableSpec
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Warehouse
@@ -31,20 +34,27 @@ def read(spark: SparkSession, source: Source, spec: TableSpec | FeedSpec) -> Dat
     return _load(spark.read, f"{source}/{spec.name}.parquet", spec)
 
 
+def read_sales(spark: SparkSession, source: Source, during: Period) -> DataFrame:
+    """The sales of a period. A warehouse opens only the months in question."""
+    if isinstance(source, Warehouse):
+        return source.table(SALES).read(during)
+    return read(spark, source, SALES).where(during.holds("sales_date"))
+
+
+def read_current(source: Source, warehouse: Warehouse, spec: TableSpec) -> DataFrame:
+    """A table for a job on `warehouse` to consult: the stored one, or else the input."""
+    return read(warehouse.spark, warehouse if warehouse.has(spec.name) else source, spec)
+
+
 def read_stream(
-    spark: SparkSession,
-    source: Source,
-    spec: TableSpec | FeedSpec,
-    batch_bytes: int | None = BATCH_BYTES,
+    spark: SparkSession, source: Source, spec: TableSpec | FeedSpec, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """One input as a stream of arriving files; without `batch_bytes`, a backlog is one batch."""
+    """One input as a stream of arriving files, in micro-batches of about `batch_bytes`."""
     if isinstance(source, Mapping):
         return source[spec.name]
     if isinstance(source, Warehouse):
         raise ValueError(f"Stream {spec.name} from the folder in which its files arrive")
-    reader = spark.readStream
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a folder or a pattern, and as a pattern the name may be a single file.
     return _load(reader, f"{source}/{{{spec.name}.parquet}}", spec)
 
@@ -63,6 +73,15 @@ def seeded(
     return warehouse
 
 
+def read_back(warehouse: Warehouse, spec: TableSpec, trial: bool) -> DataFrame:
+    """A stored table as a job's result. A `trial` run answers in the types of its input.
+
+    A lasting warehouse answers in its own, since its stock may have outgrown those.
+    """
+    rows = warehouse.table(spec).read()
+    return conform(rows, spec) if trial else rows
+
+
 def _load(
     reader: DataFrameReader | DataStreamReader, path: str, spec: TableSpec | FeedSpec
 ) -> DataFrame:

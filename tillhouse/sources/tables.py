@@ -4,36 +4,38 @@ Spark cannot overwrite a Parquet table that it is reading, and an overwrite that
 table empty. So every change is written to a new folder, which is renamed into place once it is
 complete, and the catalog is then pointed at it:
 
-    products/_pending/...             unfinished writes, which nobody reads
-    products/v00000001/00000001-/     a version: the table's full contents ...
-    products/v00000001/00000002-/     ... and an append to them
-    products/v00000003/00000003-d7/   the next version, from the change labelled 'd7'
-
-A change with a label is made at most once, which lets a restarted job simply repeat its steps.
-Each table has one writer at a time. No data is ever deleted here.
+    products/_pending/...                    unfinished writes, which nobody reads
+    products/v00000001/00000001/change-/     a version: the table's full contents ...
+    products/v00000001/00000002/change-/     ... and an append to them
+    products/v00000003/00000003/change-d7/   the next version, from the change labelled 'd7'
+
+A change with a label is made at most once, which lets a restarted job simply repeat its steps. The
+history is listed once, on opening; after that, only the two places of the next number are looked
+at. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from itertools import takewhile
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.filesystem import FileSystem
-from tillhouse.functions.dates import month_label
+from tillhouse.functions.dates import Period
 from tillhouse.operators import ingest, merge
 from tillhouse.operators.joins import stack
 from tillhouse.schema import TableSpec
 
 logger = logging.getLogger(__name__)
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 def quoted(text: str) -> str:
     """`text` as a Spark SQL string literal."""
@@ -46,6 +48,11 @@ class _Write(NamedTuple):
     number: int
     label: str
 
+    @classmethod
+    def at(cls, folder: str) -> _Write:
+        version, number, name = folder.rsplit("/", 2)
+        return cls(folder, version, int(number), name.removeprefix("change-"))
+
 
 class Table:
     """A typed table whose changes appear whole or not at all. Opening it creates it if absent."""
@@ -56,8 +63,12 @@ class Table:
         self.name = f"`{database}`.`{spec.name}`"
         self.folder = f"{location}/{spec.name}"
         self._files = FileSystem(spark, location)
+        self._lock = threading.RLock()
+        self._history = [_Write.at(f) for f in self._files.glob(f"{self.folder}/v*/*/change-*")]
+        self._own_revisions: set[int] = set()
         self._pointed_at = 0
-        self._files.make_folder(self._version(self._writes()))
+        self._largest_key: tuple[set[str], int | None] = set(), None
+        self._files.make_folder(self._version(self._history))
         self._create(", ".join(field.definition for field in spec.fields))
         self._update_catalog()
 
@@ -66,9 +77,15 @@ class Table:
         self._update_catalog()
         return self.spark.table(self.name)
 
+    def is_empty(self) -> bool:
+        """Whether the table has no rows. One without files needs no job to tell."""
+        rows = self.read()
+        return not rows.inputFiles() or rows.isEmpty()
+
     def revision(self) -> int:
         """The number of changes made so far: 0 for a table that was never written to."""
-        return max((write.number for write in self._writes()), default=0)
+        writes = self._writes()
+        return writes[-1].number if writes else 0
 
     def labels(self) -> list[str]:
         """The labels of the changes made so far, oldest first."""
@@ -79,8 +96,12 @@ class Table:
         writes = self._writes()
         return (writes[-1].label or None) if writes else None
 
-    def before(self, label: str) -> DataFrame:
-        """The rows that the change `label` started from, whether or not it has been made yet."""
+    def before(self, label: str | None, near: DataFrame | None = None) -> DataFrame:
+        """The rows that the change `label` started from, whether or not it has been made yet.
+
+        Unlike `read`, the result stays the same when the table changes. Given rows to be `near`, a
+        partitioned table returns only the partitions that those belong in.
+        """
         return self._scan(self._live_folders(self._writes_before(label)))
 
     def written(self, label: str) -> DataFrame:
@@ -88,90 +109,149 @@ class Table:
         return self._scan([write.folder for write in self._writes() if write.label == label])
 
     def next_id(self, label: str | None = None) -> int:
-        """One above the largest stored key, or 1; with `label`, as it was before that change."""
-        folders = sorted(self._live_folders(self._writes_before(label)))
-        if not folders:
-            return 1
-        key = F.col(self.spec.primary_key)
+        """One above the largest stored key, or 1; with `label`, as it was before that change.
+
+        The answer is remembered, so that after an append only the new folders are read.
+        """
+        folders = set(self._live_folders(self._writes_before(label)))
+        seen, largest = self._largest_key
+        if not seen <= folders:
+            seen, largest = set(), None
+        key, unseen = F.col(self.spec.primary_key), sorted(folders - seen)
         # The newest folder is read first, so that Parquet statistics skip most of the older rows.
-        largest = self._scan(folders[-1:]).agg(F.max(key)).first()[0]
-        if older := folders[:-1]:
-            rest = self._scan(older) if largest is None else self._scan(older).where(key > largest)
-            largest = rest.agg(F.coalesce(F.max(key), F.lit(largest))).first()[0]
+        for part in filter(None, (unseen[-1:], unseen[:-1])):
+            rows = self._scan(part) if largest is None else self._scan(part).where(key > largest)
+            top = rows.select(key).orderBy(key.desc()).first()
+            largest = top[0] if top else largest
+        self._largest_key = folders, largest
         return 1 if largest is None else largest + 1
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`, matching columns by name."""
-        if label not in self.labels():
-            with self._publishing(label, new_version=False) as folder:
-                self._write_appended(rows, folder)
+        self._publish(lambda folder: self._write(rows, folder, replacing=[]), label)
+
+    def replace(
+        self, rows: DataFrame, label: str | None = None, unless: Callable[[], bool] | None = None
+    ) -> None:
+        """Make `rows`, which may be derived from this table, its whole contents.
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows`, which may be derived from this table, its whole contents."""
-        if label not in self.labels():
-            with self._publishing(label, new_version=True) as folder:
-                self._write(rows, folder)
+        `unless` is asked once they are written, and can still call the change off.
+        """
+        self._publish(lambda folder: self._write(rows, folder), label, True, unless)
+
+    def rewrite(self, affected: DataFrame, change: Change, label: str | None = None) -> None:
+        """Apply `change` to a part of the table that includes the place of all `affected` rows."""
+        self.replace(change(self.read()), label)
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
-        with self._publishing(None, new_version=True) as folder:
-            self._files.make_folder(folder)
+        self._publish(self._files.make_folder, None, new_version=True)
+
+    def update(
+        self, condition: Column, assignments: Mapping[str, Column], during: Period | None = None
+    ) -> None:
+        """Assign new values where `condition` is true; one that cannot be stored refuses all.
 
-    def update(self, condition: Column, assignments: Mapping[str, Column]) -> None:
-        """Assign new values where `condition` is true; one that cannot be stored refuses all."""
-        ingest.refuse_unknown_columns(assignments, self.spec)
-        ingest.refuse_generated_key(assignments, self.spec)
-        fields = {field.name: field for field in self.spec.fields}
-        checked = {c: ingest.convert_or_fail(v, fields[c.lower()]) for c, v in assignments.items()}
-        self._rewrite_where(condition, lambda rows: merge.update(rows, condition, checked))
+        In a table that is split by time, `during` confines the update and its search to a period.
+        """
+        checked = ingest.checked_assignments(assignments, self.spec)
+        if during:
+            condition &= during.holds(self.spec.split.timestamp)
+        affected = (self.read(during) if during else self.read()).where(condition)
+        self.rewrite(affected, lambda rows: merge.update(rows, condition, checked))
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        removed: DataFrame | None = None,
+        label: str | None = None,
+    ) -> None:
+        """Store `rows` in place of those with the same partition and keys, and drop `removed`."""
+        outgoing = rows if removed is None else stack(rows, removed)
+        self.rewrite(
+            outgoing, lambda stored: stack(stored.join(outgoing, list(keys), "anti"), rows), label
+        )
+
+    def delete(self, rows: DataFrame, label: str | None = None) -> None:
+        """Drop the stored `rows`, by their primary key."""
+        self.rewrite(rows, lambda stored: stored.join(rows, self.spec.primary_key, "anti"), label)
 
     def superseded_folders(self) -> list[str]:
-        """Earlier versions of the table, for a retention policy to expire."""
+        """The folders with rows that a later change has replaced, for a retention policy to empty.
+
+        The folders themselves have to stay, because they are the record of the changes.
+        """
         writes = self._writes()
-        return sorted({write.version for write in writes} - {self._version(writes)})
+        superseded = {*self._folders_of(writes)} - {*self._live_folders(writes)}
+        return sorted(folder for folder in superseded if self._files.glob(f"{folder}/*.parquet"))
+
+    def discard_own_superseded(self, after: int) -> None:
+        """Empty the superseded folders that this very object wrote after the given revision."""
+        own = [write for write in self._writes() if write.number in self._own_revisions]
+        written = self._folders_of([write for write in own if write.number > after])
+        for folder in {*written} & {*self.superseded_folders()}:
+            self._files.empty_folder(folder)
 
-    @contextmanager
-    def _publishing(self, label: str | None, new_version: bool) -> Iterator[str]:
-        """Yield a folder to write to, and put it in place if the block ends without an error."""
+    def _publish(
+        self,
+        write: Callable[[str], None],
+        label: str | None,
+        new_version: bool = False,
+        unless: Callable[[], bool] | None = None,
+    ) -> None:
+        """Have `write` fill a folder, and put that in place if all goes well."""
         if label is not None and not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"A label has only letters, digits, '_' and '-', unlike {label!r}")
-        writes = self._writes()
-        number = writes[-1].number + 1 if writes else 1
-        name = f"{number:08d}-{label or ''}"
-        pending = f"{self.folder}/_pending/{uuid.uuid4().hex}"
-        yield f"{pending}/{name}" if new_version else pending
-        if self._writes() != writes:
-            raise RuntimeError(f"{self.name} was changed by another writer")
+        if label is not None and label in self.labels():
+            return
+        number = self.revision() + 1
         if new_version:
-            target = f"{self.folder}/v{number:08d}"
+            target, inside = f"{self.folder}/v{number:08d}", f"{number:08d}/change-{label or ''}"
         else:
-            target = f"{self._version(writes)}/{name}"
-        self._files.rename(pending, target)
+            target, inside = f"{self._version(self._history)}/{number:08d}", f"change-{label or ''}"
+        with self._files.new_folder(f"{self.folder}/_pending/{uuid.uuid4().hex}") as pending:
+            write(f"{pending}/{inside}")
+            if unless and unless():
+                return
+            if self.revision() != number - 1:
+                raise RuntimeError(f"{self.name} was changed by another writer")
+            self._files.rename(pending, target)
+        self._own_revisions.add(number)
         logger.info("Stored revision %d of %s in %s", number, self.name, target)
         self._update_catalog()
 
     def _update_catalog(self) -> None:
-        writes = self._writes()
-        if writes and writes[-1].number != self._pointed_at:
-            self._point_catalog(writes)
-            self._pointed_at = writes[-1].number
+        with self._lock:
+            if (revision := self.revision()) != self._pointed_at:
+                self._point_catalog(self._history)
+                self._pointed_at = revision
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for folder in self._files.glob(f"{self.folder}/v*/*-*"):
-            version, _, name = folder.rpartition("/")
-            number, _, label = name.partition("-")
-            writes.append(_Write(folder, version, int(number), label))
-        return writes
+        with self._lock:
+            while True:
+                number = f"{self._history[-1].number + 1 if self._history else 1:08d}"
+                versions = (self._version(self._history), f"{self.folder}/v{number}")
+                found = [f for v in versions for f in self._files.glob(f"{v}/{number}/change-*")]
+                if not found:
+                    return self._history
+                self._history.append(_Write.at(found[0]))
 
     def _writes_before(self, label: str | None) -> list[_Write]:
-        return list(takewhile(lambda write: write.label != label, self._writes()))
+        writes = self._writes()
+        return writes[: next((i for i, write in enumerate(writes) if write.label == label), None)]
 
     def _version(self, writes: list[_Write]) -> str:
         return writes[-1].version if writes else f"{self.folder}/v{0:08d}"
 
+    def _in_last_version(self, writes: list[_Write]) -> list[_Write]:
+        return [write for write in writes if write.version == writes[-1].version]
+
+    def _folders_of(self, writes: list[_Write]) -> list[str]:
+        return [write.folder for write in writes]
+
     def _live_folders(self, writes: list[_Write]) -> list[str]:
-        return [write.folder for write in writes if write.version == self._version(writes)]
+        return self._folders_of(self._in_last_version(writes))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", "true")
@@ -180,101 +260,92 @@ class Table:
     def _create(self, columns: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(self._version(self._writes()))}"
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION {quoted(self._version(self._history))}"
         )
 
     def _point_catalog(self, writes: list[_Write]) -> None:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {quoted(self._version(writes))}")
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, replacing: Sequence[str] | None = None) -> None:
         ingest.conform(rows, self.spec).write.parquet(folder)
 
-    def _write_appended(self, rows: DataFrame, folder: str) -> None:
-        self._write(rows, folder)
-
-    def _rewrite_where(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
-        self.replace(change(self.read()))
-
 
 class PartitionedTable(Table):
-    """A large table kept in one partition per month, plus one for each append.
+    """A large table whose changes rewrite only the partitions that hold affected rows.
 
-    Updates, deletes and upserts rewrite only the partitions that hold affected rows. Once all of
-    those are written, the catalog is switched to them one by one.
+    Rows that are added to a partition such as `2025-02` lie beside it in a piece, `2025-02.17` for
+    revision 17, until the partition is next rewritten. Once all of a change is written, the catalog
+    is switched to its partitions one by one.
     """
 
-    def read(self) -> DataFrame:
-        """The current rows, in the declared columns only."""
-        return self.read_with_partition().drop(self._column)
+    def __init__(self, spark: SparkSession, database: str, location: str, spec: TableSpec):
+        self._column = spec.split.column
+        self._listings: dict[str, dict[str, str]] = {}
+        super().__init__(spark, database, location, spec)
+
+    def read(self, during: Period | None = None) -> DataFrame:
+        """The current rows, or those of a period, for which no other months are opened."""
+        rows = self.read_with_partition()
+        if during:
+            in_period = during.holds(self.spec.split.timestamp)
+            rows = rows.where(during.may_hold_month(self._column) & in_period)
+        return rows.drop(self._column)
 
     def read_with_partition(self) -> DataFrame:
-        """The rows together with the name of the partition that holds each."""
+        """The rows together with the name of the partition, or piece, that holds each."""
         return super().read()
 
+    def before(self, label: str | None, near: DataFrame | None = None) -> DataFrame:
+        """See `Table.before`."""
+        live = self._live_pieces(self._writes_before(label))
+        if near is not None and live:
+            wanted = set(self._partitions_of(near))
+            live = {piece: folder for piece, folder in live.items() if _partition(piece) in wanted}
+        return self._scan(list(live.values()))
+
+    def rewrite(self, affected: DataFrame, change: Change, label: str | None = None) -> None:
+        """Replace the partitions that `affected` rows belong in by `change` of their rows."""
+        if label is None or label not in self.labels():
+            wanted, live = set(self._partitions_of(affected)), self._live_pieces(self._writes())
+            stored = self._scan([f for piece, f in live.items() if _partition(piece) in wanted])
+            self.replace_partitions(sorted(wanted), change(stored), label)
+
     def replace_partitions(
         self, partitions: Sequence[str], rows: DataFrame, label: str | None = None
     ) -> None:
-        """Give the named partitions their share of `rows` and leave all others untouched."""
-        if partitions and label not in self.labels():
-            with self._publishing(label, new_version=False) as folder:
-                self._write(rows.where(self._partition_of(rows).isin(*partitions)), folder)
-                for emptied in set(partitions) - set(self._partitions_in(folder)):
-                    self._files.make_folder(f"{folder}/{self._column}={emptied}")
-
-    def rewrite(
-        self,
-        affected: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        label: str | None = None,
-    ) -> None:
-        """Replace the partitions that `affected` rows belong to by `change` of their rows."""
-        names = affected.select(self._partition_of(affected)).distinct()
-        partitions = [row[0] for row in names.collect()]
-        stored = self.read_with_partition().where(F.col(self._column).isin(partitions))
-        self.replace_partitions(partitions, change(stored), label)
+        """Replace the named partitions by `rows`. Rows that belong in others are added to those."""
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        removed: DataFrame | None = None,
-        label: str | None = None,
-    ) -> None:
-        """Store `rows` in place of those with the same month and keys, and drop `removed`."""
-        outgoing = rows if removed is None else stack(rows, removed)
-        self.rewrite(
-            outgoing, lambda stored: stack(stored.join(outgoing, list(keys), "anti"), rows), label
-        )
+        def write(folder: str) -> None:
+            self._write(rows, folder, partitions)
+            for emptied in set(partitions) - set(self._list_pieces(folder)):
+                self._files.make_folder(f"{folder}/{self._column}={emptied}")
 
-    def delete(self, rows: DataFrame, label: str | None = None) -> None:
-        """Drop `rows`, which come from `read_with_partition`, by their primary key."""
-        self.rewrite(rows, lambda stored: stored.join(rows, self.spec.primary_key, "anti"), label)
-
-    def superseded_folders(self) -> list[str]:
-        """Earlier versions of the table and of its partitions, for a retention policy to expire."""
-        writes = self._writes()
-        written = self._files.glob(f"{self._version(writes)}/*/{self._column}=*")
-        return super().superseded_folders() + sorted({*written} - {*self._live_folders(writes)})
+        if partitions:
+            self._publish(write, label)
 
-    @property
-    def _column(self) -> str:
-        return self.spec.split.column
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [row[0] for row in rows.select(self.spec.split.name()).distinct().collect()]
 
-    def _partition_of(self, rows: DataFrame) -> Column:
-        month = month_label(self.spec.split.timestamp)
-        return F.coalesce(self._column, month) if self._column in rows.columns else month
-
-    def _partitions_in(self, folder: str) -> dict[str, str]:
+    def _list_pieces(self, folder: str) -> dict[str, str]:
         return {p.rpartition("=")[2]: p for p in self._files.glob(f"{folder}/{self._column}=*")}
 
-    def _live_partitions(self, writes: list[_Write]) -> dict[str, str]:
+    def _pieces_of(self, write: _Write) -> dict[str, str]:
+        if write.folder not in self._listings:
+            self._listings[write.folder] = self._list_pieces(write.folder)
+        return self._listings[write.folder]
+
+    def _live_pieces(self, writes: list[_Write]) -> dict[str, str]:
         live: dict[str, str] = {}
-        for folder in super()._live_folders(writes):
-            live |= self._partitions_in(folder)
+        for write in reversed(self._in_last_version(writes)):
+            pieces = self._pieces_of(write).items()
+            live |= {piece: folder for piece, folder in pieces if _partition(piece) not in live}
         return live
 
+    def _folders_of(self, writes: list[_Write]) -> list[str]:
+        return [folder for write in writes for folder in self._pieces_of(write).values()]
+
     def _live_folders(self, writes: list[_Write]) -> list[str]:
-        return list(self._live_partitions(writes).values())
+        return list(self._live_pieces(writes).values())
 
     def _create(self, columns: str) -> None:
         self.spark.sql(
@@ -284,31 +355,36 @@ class PartitionedTable(Table):
         )
 
     def _point_catalog(self, writes: list[_Write]) -> None:
+        """Tell the catalog what has changed since the revision it knows; repeating does no harm."""
         known = int(self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('revision')").collect()[0][1])
-        live = self._live_partitions(writes)
-        changed = self._live_partitions([write for write in writes if write.number > known])
-        shown = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        listed = {row[0].rpartition("=")[2] for row in shown}
-        clause = {name: f"PARTITION ({self._column} = {quoted(name)})" for name in {*live, *listed}}
-        alter = f"ALTER TABLE {self.name}"
-        if added := live.keys() - listed:
-            places = (f"{clause[name]} LOCATION {quoted(live[name])}" for name in added)
-            self.spark.sql(f"{alter} ADD {' '.join(places)}")
-        for name in listed & changed.keys():
-            self.spark.sql(f"{alter} {clause[name]} SET LOCATION {quoted(live[name])}")
-        if gone := listed - live.keys():
-            self.spark.sql(f"{alter} DROP {', '.join(clause[name] for name in gone)}")
-        self.spark.sql(f"{alter} SET TBLPROPERTIES (revision = {writes[-1].number})")
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        placed = rows.withColumn(self._column, self._partition_of(rows))
-        placed = ingest.conform(placed, self.spec, self._column)
-        if not self.spec.split.in_time_order:
+        listed = self._live_pieces([write for write in writes if write.number <= known])
+        live = self._live_pieces(writes)
+
+        def alter(action: str, clauses: Iterable[str], separator: str = " ") -> None:
+            if listing := separator.join(clauses):
+                self.spark.sql(f"ALTER TABLE {self.name} {action} {listing}")
+
+        def named(piece: str) -> str:
+            return f"PARTITION ({self._column} = {quoted(piece)})"
+
+        places = {p: f"LOCATION {quoted(live[p])}" for p in live if live[p] != listed.get(p)}
+        alter("ADD IF NOT EXISTS", (f"{named(p)} {places[p]}" for p in places if p not in listed))
+        for piece in places.keys() & listed.keys():
+            alter(f"{named(piece)} SET", [places[piece]])
+        alter("DROP IF EXISTS", map(named, listed.keys() - live.keys()), ", ")
+        alter("SET TBLPROPERTIES", [f"(revision = {writes[-1].number})"])
+
+    def _write(self, rows: DataFrame, folder: str, replacing: Sequence[str] | None = None) -> None:
+        """Write whole partitions for those in `replacing`, by default all, and else pieces."""
+        placed = ingest.conform(rows, self.spec).withColumn(self._column, self.spec.split.name())
+        if replacing is not None:
+            is_whole = F.expr(f"{self._column} IN ({', '.join(map(quoted, replacing)) or 'NULL'})")
+            suffix = F.when(is_whole, "").otherwise(f".{self.revision() + 1}")
+            placed = placed.withColumn(self._column, F.concat(self._column, suffix))
+        if not self.spec.split.in_order:
             placed = placed.hint("rebalance", self._column)
         placed.write.partitionBy(self._column).parquet(folder)
 
-    def _write_appended(self, rows: DataFrame, folder: str) -> None:
-        super()._write(rows, f"{folder}/{self._column}=load-{uuid.uuid4().hex[:12]}")
 
-    def _rewrite_where(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
-        self.rewrite(self.read_with_partition().where(condition), change)
+def _partition(piece: str) -> str:
+    return piece.partition(".")[0]

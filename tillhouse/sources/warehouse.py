@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.filesystem import FileSystem
-from tillhouse.retail import DELIVERIES, STAR
-from tillhouse.schema import MonthlySplit, TableSpec
+from tillhouse.retail import CATALOGUE, DELIVERIES, STAR
+from tillhouse.schema import Split, TableSpec
 from tillhouse.session import scratch_path
 from tillhouse.sources.tables import PartitionedTable, Table, quoted
 
@@ -26,7 +27,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str):
         self.spark = spark
         self.database = database
-        self.location = FileSystem(spark, location).qualify(location)
+        self._files = FileSystem(spark, location)
+        self.location = self._files.qualify(location)
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {quoted(self.location)}")
         known_location = spark.catalog.getDatabase(f"`{database}`").locationUri
@@ -42,11 +44,42 @@ class Warehouse:
         """Open the table, creating it if absent."""
         spec = _STORED_SPECS.get(spec.name, spec)
         if spec.name not in self._tables:
+            if spec is CATALOGUE:
+                spec = replace(spec, split=self.code_buckets())
             kind = PartitionedTable if spec.split else Table
             self._tables[spec.name] = kind(self.spark, self.database, self.location, spec)
         return self._tables[spec.name]
 
-    def table_for(self, name: str, rows: DataFrame, split: MonthlySplit | None = None) -> Table:
+    def has(self, name: str) -> bool:
+        """Whether the table `name` was ever written to. Asking does not create it."""
+        return bool(self._files.glob(f"{self.location}/{name}/v*/*"))
+
+    def existing(self, *wanted: TableSpec | str) -> list[Table]:
+        """Open those tables that were ever written to. An unpartitioned one needs only its name."""
+        found = []
+        for spec in wanted:
+            name = spec if isinstance(spec, str) else spec.name
+            if writes := self._files.glob(f"{self.location}/{name}/v*/*/change-*"):
+                if isinstance(spec, str):
+                    spec = TableSpec.from_schema(name, self.spark.read.parquet(writes[-1]).schema)
+                found.append(self.table(spec))
+        return found
+
+    def bucket_catalogue(self, buckets: int) -> None:
+        """Keep the catalogue in buckets of codes, so that a small change rewrites only its own.
+
+        The choice lasts, and has no effect once the catalogue has been created.
+        """
+        if not self._files.glob(f"{self.location}/{CATALOGUE.name}"):
+            self._files.make_folder(f"{self.location}/{CATALOGUE.name}/_buckets/{buckets}")
+
+    def code_buckets(self) -> Split | None:
+        """How the catalogue is split, if `bucket_catalogue` has split it."""
+        for marker in self._files.glob(f"{self.location}/{CATALOGUE.name}/_buckets/*"):
+            return Split.by_bucket("bucket", "product_code", int(marker.rpartition("/")[2]))
+        return None
+
+    def table_for(self, name: str, rows: DataFrame, split: Split | None = None) -> Table:
         """Open a table shaped like `rows`, creating it empty if absent."""
         return self.table(TableSpec.from_schema(name, rows.schema, split))
 

@@ -18,13 +18,13 @@ _SHARED_RELATIONS = Path(__file__).parent / "sql"
 def sql_statement(job: Callable) -> str | None:
     """A self-contained query that states `job`'s result over the input tables, if there is one."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return _self_contained(path) if path.exists() else None
+    return self_contained(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
-def _self_contained(path: Path) -> str:
-    query = path.read_text(encoding="utf-8")
+def self_contained(query: str) -> str:
+    """`query` together with the definitions of the shared relations that it names."""
     definitions = [
-        f"{shared.stem} AS (\n{_self_contained(shared)})"
+        f"{shared.stem} AS (\n{self_contained(shared.read_text(encoding='utf-8'))})"
         for shared in sorted(_SHARED_RELATIONS.glob("*.sql"))
         if re.search(rf"\b{shared.stem}\b", query)
     ]

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.session import scratch_scope
 from tillhouse.sources import Warehouse
 
 
@@ -15,11 +16,16 @@ def folding_writer(
 ) -> DataStreamWriter:
     """A writer that calls `fold(rows, label)` per micro-batch; a replay gets the same label.
 
-    The checkpoint lives in the warehouse, because it is valid only together with its tables.
+    The checkpoint lives in the warehouse, because it is valid only together with its tables. The
+    scratch data of a fold is removed as soon as it is done.
     """
-    return stream.writeStream.option(
-        "checkpointLocation", f"{warehouse.location}/stream_checkpoints/{name}"
-    ).foreachBatch(lambda rows, number: fold(rows, f"{name}-{number}"))
+
+    def fold_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            fold(rows, f"{name}-{number}")
+
+    checkpoint = f"{warehouse.location}/stream_checkpoints/{name}"
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fold_batch)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

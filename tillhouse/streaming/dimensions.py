@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.constraints import orphans
 from tillhouse.operators.joins import stack
 from tillhouse.operators.merge import accumulate, incoming, merge
-from tillhouse.reports.sales_view import for_output, sales_view
+from tillhouse.reports.sales_view import for_output, look_up_sales
 from tillhouse.retail import SALES
 from tillhouse.schema import Field, TableSpec
 from tillhouse.session import materialize
@@ -52,8 +52,10 @@ def sales_detail_writer(
     enriched, unmatched = warehouse.table(ENRICHED_SALES), warehouse.table(UNMATCHED_SALES)
 
     def fold(batch: DataFrame, label: str) -> None:
-        enriched.append(sales_view(warehouse.spark, dimensions, batch), label)
-        unmatched.append(batch.join(enriched.written(label), "sales_id", "anti"), label)
+        rows = materialize(look_up_sales(warehouse.spark, dimensions, batch))
+        enriched.append(rows.where("unmatched IS NULL"), label)
+        strays = rows.select("unmatched.*").where("sales_id IS NOT NULL")
+        unmatched.append(strays.distinct(), label)
 
     return folding_writer(warehouse, "sales_detail", sales, fold)
 

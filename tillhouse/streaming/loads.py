@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.loading.feeds import rejects_table, with_reason
+from tillhouse.loading.batches import rejects_table, with_reason
+from tillhouse.loading.resumable import seen_lines_table
 from tillhouse.maintenance.restock import KEPT_COLUMNS, REPLACED_COLUMNS, combine_lines
 from tillhouse.operators.ingest import convert
 from tillhouse.operators.joins import per_key, stack
@@ -18,13 +21,6 @@ from tillhouse.session import concurrently, materialize
 from tillhouse.sources import Source, Warehouse, read_stream, seeded
 from tillhouse.streaming.batches import catch_up, folding_writer
 
-# Every till line seen so far, with the id that it was given unless it was faulty.
-SEEN_LINES = TableSpec(
-    "sales_feed_seen",
-    (Field("line_id", "bigint"), Field("sales_id", "bigint", required=False)),
-    primary_key="line_id",
-)
-
 _LINE_PLACE = "struct<staged_at:timestamp_ntz,line_id:bigint>"
 
 # Per restocked code: its outermost lines so far, and whether the stream created the product.
@@ -41,16 +37,15 @@ RESTOCK_PROGRESS = TableSpec(
 
 
 def sales_load_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Append each sound till line to the fact once, however often it is sent.
+    """Append each sound till line to the fact once, even if a batch load has had it.
 
     Lines are judged one by one, and faulty ones are set aside with their reasons.
     """
-    fact, seen = warehouse.table(SALES), warehouse.table(SEEN_LINES)
+    fact, seen = warehouse.table(SALES), seen_lines_table(warehouse, SALES_FEED)
     rejects = rejects_table(warehouse, SALES_FEED)
 
     def fold(batch: DataFrame, label: str) -> None:
-        lowest, highest = batch.agg(F.min("line_id"), F.max("line_id")).first()
-        known = seen.before(label).where(F.col("line_id").between(F.lit(lowest), F.lit(highest)))
+        known = seen.before(label, near=batch)
         fresh = materialize(convert(unmatched(batch.distinct(), known, ["line_id"]), SALES_FEED))
         sound = fresh.where("NOT faulty").select("line_id", "typed.*")
         faulty = fresh.where("faulty")
@@ -70,9 +65,11 @@ def restock_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     """Merge restock lines into the catalogue as if they had come in order of `staged_at`.
 
     A late line adds its stock but does not undo a newer name or price. If it precedes the line
-    that created its product, it supplies the description, category and colour.
+    that created its product, it supplies the description, category and colour. If the catalogue is
+    in buckets, a micro-batch reads and rewrites only those of its own codes.
     """
-    catalogue, progress = warehouse.table(CATALOGUE), warehouse.table(RESTOCK_PROGRESS)
+    catalogue = warehouse.table(CATALOGUE)
+    progress = warehouse.table(replace(RESTOCK_PROGRESS, split=catalogue.spec.split))
     rule = (
         _taken_if("is_newest", REPLACED_COLUMNS)
         | _taken_if("describes", KEPT_COLUMNS)
@@ -80,10 +77,10 @@ def restock_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
     )
 
     def fold(batch: DataFrame, label: str) -> None:
-        stored, earlier = catalogue.before(label), progress.before(label)
+        stored, earlier = catalogue.before(label, near=batch), progress.before(label, near=batch)
         changes = materialize(_restock_changes(batch, stored, earlier))
-        catalogue.replace(merge(stored, changes, ["product_code"], rule), label)
-        progress.replace(stack(earlier.join(changes, "product_code", "anti"), changes), label)
+        catalogue.rewrite(changes, lambda rows: merge(rows, changes, ["product_code"], rule), label)
+        progress.upsert(changes, ["product_code"], label=label)
 
     return folding_writer(warehouse, "restock", lines, fold)
 
@@ -91,20 +88,25 @@ def restock_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
 def stream_sales_load(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the till lines that have arrived; return the streamed sales with their `line_id`."""
+    """Load the till lines that have arrived; return the fed sales with their `line_id`."""
     warehouse = seeded(spark, source, warehouse, SALES)
     catch_up(sales_load_writer(warehouse, read_stream(spark, source, SALES_FEED)))
-    seen = warehouse.table(SEEN_LINES).read()
+    seen = seen_lines_table(warehouse, SALES_FEED).read()
     first_id = seen.agg(F.min("sales_id")).first()[0]
     streamed = warehouse.table(SALES).read().where(F.col("sales_id") >= F.lit(first_id))
     return seen.join(streamed, "sales_id").select("line_id", *SALES.columns)
 
 
 def stream_restock(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, buckets: int = 32
 ) -> DataFrame:
-    """Merge the restock lines that have arrived and return the catalogue."""
-    warehouse = seeded(spark, source, warehouse, CATALOGUE)
+    """Merge the restock lines that have arrived and return the catalogue.
+
+    A catalogue that the warehouse does not have yet is created in that many `buckets`.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse.bucket_catalogue(buckets)
+    seeded(spark, source, warehouse, CATALOGUE)
     catch_up(restock_writer(warehouse, read_stream(spark, source, DELIVERIES)))
     return warehouse.table(CATALOGUE).read()
 

@@ -14,9 +14,9 @@ from tillhouse.operators.running import sum_so_far, with_running
 from tillhouse.operators.temporal import around, range_sums
 from tillhouse.reports.revenue import dated_lines, having
 from tillhouse.retail import DELIVERIES, PRODUCTS, SALES
-from tillhouse.schema import Field, MonthlySplit, TableSpec
+from tillhouse.schema import Field, Split, TableSpec
 from tillhouse.session import materialize
-from tillhouse.sources import Source, Warehouse, read, read_stream
+from tillhouse.sources import Source, Table, Warehouse, read, read_stream
 from tillhouse.streaming.batches import catch_up, folding_writer
 
 SELL_THROUGH_PERIOD = timedelta(hours=168)
@@ -39,6 +39,14 @@ STOCK_LEVELS = TableSpec(
     primary_key="product_code",
 )
 
+# The sales counted so far, from which a product is recounted when an earlier sale turns up.
+COUNTED_SALES = TableSpec(
+    "stock_counted_sales",
+    (*STOCK_ALERTS.fields[:3], Field("quantity", "int")),
+    primary_key="sales_id",
+    split=Split.by_range("ids", "sales_id"),
+)
+
 SELL_THROUGH = TableSpec(
     "sell_through",
     (
@@ -51,7 +59,7 @@ SELL_THROUGH = TableSpec(
         Field("sell_through", "double", required=False),
     ),
     primary_key="line_id",
-    split=MonthlySplit("month", "staged_at"),
+    split=Split.by_month("month", "staged_at"),
 )
 
 # Restock lines (with a `line_id`) and sales (without), so that a late line can find its sales.
@@ -63,6 +71,7 @@ STOCK_MOVEMENTS = TableSpec(
         Field("quantity", "int"),
         Field("line_id", "bigint", required=False),
     ),
+    split=Split.by_month("month", "moved_at", in_order=True),
 )
 
 
@@ -71,16 +80,26 @@ def stock_alerts_writer(
 ) -> DataStreamWriter:
     """Count each product's stock down and record every sale that takes it from above 0 to none.
 
-    A micro-batch may be in any order, but must not hold a sale that precedes one already counted
-    for the same product; the stream fails rather than raise false alerts.
+    Sales may arrive in any order. If one precedes others of its product that were counted already,
+    that product is counted again from there, and its alerts are put right.
     """
     alerts, levels = warehouse.table(STOCK_ALERTS), warehouse.table(STOCK_LEVELS)
+    history = warehouse.table(COUNTED_SALES)
 
     def fold(batch: DataFrame, label: str) -> None:
+        history.append(batch, label)
         counted, products = levels.before(label), read(warehouse.spark, dimensions, PRODUCTS)
-        moved = materialize(_count_down(batch, counted, products))
-        alerts.append(_sales_that_run_out(batch, moved), label)
-        levels.replace(stack(counted.join(moved, "product_code", "anti"), moved), label)
+        to_count = history.written(label).withColumn("undone", F.lit(0))
+        overtaking = _overtaking(to_count, counted, history, label)
+        if overtaking is not None:
+            to_count = stack(to_count, overtaking.withColumn("undone", F.col("quantity")))
+        moved = materialize(_count_down(to_count, counted, products))
+        raised = _sales_that_run_out(to_count, moved)
+        if overtaking is None:
+            alerts.append(raised, label)
+        else:
+            alerts.upsert(raised, ["sales_id"], removed=overtaking, label=label)
+        levels.upsert(moved, ["product_code"], label=label)
 
     needed = having(sales, "product_code", "quantity").drop("customer_id", "staff_id", "shop_id")
     return folding_writer(warehouse, "stock_alerts", needed, fold)
@@ -111,10 +130,12 @@ def sell_through_writer(
         week, none = SELL_THROUGH_PERIOD, timedelta()
         in_first_week = around(new_lines, "staged_at", ("moved_at", "moved_at"), none, week)
         still_counting = around(new_sales, "moved_at", ("staged_at", "staged_at"), week, none)
-        sales_so_far = movements.read().where("line_id IS NULL").where(in_first_week)
-        stored_lines = table.before(label).where(still_counting)
+        weeks_after = _ends(new_lines, "staged_at", week, "moved_at")
+        weeks_before = _ends(new_sales, "moved_at", -week, "staged_at")
+        sales_so_far = movements.before(None, near=weeks_after).where(in_first_week)
+        stored_lines = table.before(label, near=weeks_before).where(still_counting)
         changed = stack(
-            _with_sales(new_lines, sales_so_far),
+            _with_sales(new_lines, sales_so_far.where("line_id IS NULL")),
             _with_sales(stored_lines, new_sales).where("added_sales > 0"),
         )
         share = F.when(F.col("received") > 0, ratio("units_sold", "received"))
@@ -137,9 +158,7 @@ def stream_stock_alerts(
 ) -> DataFrame:
     """Count the sales that have arrived and return all out-of-stock alerts."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    # Files that wait together need not be in order of their ids, so they make one micro-batch.
-    sales = read_stream(spark, source, SALES, batch_bytes=None)
-    catch_up(stock_alerts_writer(warehouse, sales, source))
+    catch_up(stock_alerts_writer(warehouse, read_stream(spark, source, SALES), source))
     return warehouse.table(STOCK_ALERTS).read()
 
 
@@ -153,31 +172,47 @@ def stream_sell_through(
     return warehouse.table(SELL_THROUGH).read()
 
 
+def _overtaking(
+    arrived: DataFrame, levels: DataFrame, history: Table, label: str
+) -> DataFrame | None:
+    """The sales that were counted ahead of an `arrived` one of their product, if there are any."""
+    firsts = arrived.groupBy("product_code").agg(F.min("sales_id").alias("first_id"))
+    late = materialize(firsts.join(levels, "product_code").where("first_id < last_sales_id"))
+    if late.isEmpty():
+        return None
+    since = history.before(label).where(F.col("sales_id") > late.agg(F.min("first_id")).first()[0])
+    ahead = since.join(late, "product_code").where("sales_id > first_id")
+    return materialize(ahead.select(COUNTED_SALES.columns))
+
+
 def _count_down(sales: DataFrame, levels: DataFrame, products: DataFrame) -> DataFrame:
-    """Per known product in `sales`: its `opening` and new `stock`, and its `gross` units sold."""
+    """Per known product in `sales`: its `opening` and new `stock`, and its `gross` units sold.
+
+    The units that a sale has `undone` were subtracted before, and are first given back.
+    """
     listed = products.groupBy("product_code").agg(F.sum("product_quantity").alias("listed"))
-    out_of_order = F.raise_error(F.concat(F.lit("Sale arrived out of order: "), "first_id"))
     return (
         sales.groupBy("product_code")
         .agg(
             F.sum("quantity").alias("net"),
             F.sum(F.greatest("quantity", F.lit(0))).alias("gross"),
-            F.min("sales_id").alias("first_id"),
+            F.sum("undone").alias("undone"),
             F.max("sales_id").alias("last_id"),
         )
         .join(listed, "product_code")
         .join(levels, "product_code", "left")
-        .where(F.when(F.expr("first_id <= last_sales_id"), out_of_order).otherwise(True))
+        .withColumn("opening", F.coalesce("stock", "listed") + F.col("undone"))
         .selectExpr(
-            "product_code",
-            "gross",
-            "coalesce(stock, listed) AS opening",
-            "coalesce(stock, listed) - net AS stock",
-            "last_id AS last_sales_id",
+            "product_code", "gross", "opening", "opening - net AS stock", "last_id AS last_sales_id"
         )
     )
 
 
+def _ends(rows: DataFrame, start: str, length: timedelta, name: str) -> DataFrame:
+    """Both ends of the period of `length` from each row's `start`."""
+    return rows.select(F.explode(F.array(F.col(start), F.col(start) + length)).alias(name))
+
+
 def _sales_that_run_out(sales: DataFrame, moved: DataFrame) -> DataFrame:
     # Only where stock can be both above 0 and not are the sales worth putting in order.
     at_risk = moved.where("opening <= gross AND stock + gross > 0")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.numbers import as_double, or_zero
 from tillhouse.operators.joins import key_set, stack
-from tillhouse.operators.temporal import around, merge_spans
+from tillhouse.operators.temporal import merge_spans
 from tillhouse.reports.revenue import (
     dated_lines,
     having,
@@ -20,7 +18,7 @@ from tillhouse.reports.revenue import (
     with_growth,
 )
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES
-from tillhouse.schema import Field, MonthlySplit, TableSpec
+from tillhouse.schema import Field, Split, TableSpec
 from tillhouse.session import materialize
 from tillhouse.sources import Source, Warehouse, read, read_stream
 from tillhouse.streaming.batches import catch_up, folding_writer
@@ -30,6 +28,9 @@ VISIT_GAP_MINUTES = 30
 _VISITOR = ["customer_id", "shop_id"]
 _VISIT_SPAN = ("visit_start", "visit_end")
 
+# Such visits are kept apart, so that all others near a sale start within a day of it.
+_IS_LONG = "visit_end > visit_start + INTERVAL 23 HOURS"
+
 MONTHLY_GROWTH = TableSpec(
     "monthly_growth",
     (
@@ -49,7 +50,7 @@ SHOP_TAKINGS = TableSpec(
         Field("units", "bigint"),
         Field("revenue", "decimal(38,2)"),
     ),
-    split=MonthlySplit("month", "window_start"),
+    split=Split.by_month("month", "window_start"),
 )
 
 CUSTOMER_VISITS = TableSpec(
@@ -62,7 +63,7 @@ CUSTOMER_VISITS = TableSpec(
         Field("sale_count", "bigint"),
         Field("units", "bigint"),
     ),
-    split=MonthlySplit("month", "visit_start"),
+    split=Split("day", lambda: F.expr(f"if({_IS_LONG}, 'long', string(to_date(visit_start)))")),
 )
 
 
@@ -121,17 +122,14 @@ def customer_visits_writer(warehouse: Warehouse, sales: DataFrame) -> DataStream
     """Join arriving sales into visits: a customer's sales in one shop, 30 minutes apart at most.
 
     New sales are merged with the stored visits that lie near them, so a late one can join two.
+    Only the days on which a visit changes are rewritten.
     """
     table = warehouse.table(CUSTOMER_VISITS)
     key = [*_VISITOR, "visit_start"]
-    gap = timedelta(minutes=VISIT_GAP_MINUTES)
 
     def fold(batch: DataFrame, label: str) -> None:
-        nearby = (
-            table.before(label)
-            .where(around(batch, "sales_date", _VISIT_SPAN, before=gap, after=gap))
-            .join(key_set(batch, _VISITOR), _VISITOR, "semi")
-        )
+        stored = table.before(label, near=_possible_visits(batch))
+        nearby = stored.join(key_set(batch, _VISITOR), _VISITOR, "semi")
         visits = materialize(_join_into_visits(nearby, batch))
         absorbed = nearby.join(visits.where("new_sales IS NULL"), key, "anti")
         table.upsert(visits.where("new_sales > 0"), key, removed=absorbed, label=label)
@@ -168,6 +166,14 @@ def stream_customer_visits(
     return warehouse.table(CUSTOMER_VISITS).read()
 
 
+def _possible_visits(sales: DataFrame) -> DataFrame:
+    """A short and a long visit for each day on which one that `sales` join may have started."""
+    days = sales.selectExpr("to_date(sales_date) AS day", "explode(array(-1, 0, 1)) AS shift")
+    starts = days.selectExpr("CAST(day + shift AS timestamp_ntz) AS visit_start").distinct()
+    ends = "explode(array(visit_start, visit_start + INTERVAL 24 HOURS)) AS visit_end"
+    return starts.selectExpr("visit_start", ends)
+
+
 def _join_into_visits(visits: DataFrame, sales: DataFrame) -> DataFrame:
     """Merge `sales` into `visits`; `new_sales` is null for a visit that none of them joined."""
     single_sales = sales.select(
