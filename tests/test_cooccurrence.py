@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
-from tillhouse.operators import cooccurrence, joins
+from tillhouse.operators import cooccurrence, graph, joins
 from tillhouse.operators.cooccurrence import Baskets, frequent_sets
 from tillhouse.operators.graph import basket_pagerank, connected_components
 
@@ -19,6 +19,7 @@ def baskets(monkeypatch):
     """Random baskets, with the limits lowered so that many count as wide and span several tiles."""
     monkeypatch.setattr(cooccurrence, "NARROW_BASKET", 5)
     monkeypatch.setattr(joins, "TILE_ROWS", 4)
+    monkeypatch.setattr(graph, "GIANT_BASKET", 20)
     draw = random.Random(2)
     weights = [1 / (1 + item) for item in range(60)]
     sizes = [1] * 10 + [4] * 150 + [12] * 12 + [90] * 2
@@ -60,6 +61,22 @@ def test_a_giant_basket_is_never_paired_off(spark):
     assert_rows(ranked.groupBy("neighbours").agg(F.sum("score")), [(size - 1, 1.0)])
 
 
+def test_a_giant_basket_is_spared_even_if_its_items_lie_in_other_wide_ones(spark, monkeypatch):
+    """Four more baskets hold each item, cut so that no two items share more than one of them."""
+    monkeypatch.setattr(cooccurrence, "NARROW_BASKET", 4)
+    lines, width = 10_007, 5
+    members = spark.range(lines * width).selectExpr(
+        "id AS item",
+        "explode(sequence(0, 4)) AS cut",
+        f"if(cut = 4, -1, cut * {lines} + (id + cut * (id DIV {lines})) % {lines}) AS basket",
+    )
+    packed = Baskets.pack(members)
+    counts = packed.pairs(5).counts
+    assert_rows(counts.groupBy("baskets").count(), [(2, lines * width * (width - 1) // 2)])
+    ranked = basket_pagerank(packed, 0, 0.85)
+    assert_rows(ranked.groupBy("neighbours").count(), [(lines * width - 1, lines * width)])
+
+
 def test_a_tiled_join_equals_a_plain_one(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 7)
     left = spark.range(90).selectExpr("least(id % 9, 3) AS key", "id % 50 AS x")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import inputs, product, seller
 from tests.support import INPUTS, assert_rows, rows_of, select, write_tables
 from tillhouse.models.anomalies import unusual_sales
 from tillhouse.models.categories import product_category_model
@@ -209,3 +210,40 @@ def test_planted_elasticities_are_recovered_despite_the_season(spark, tmp_path):
     assert fits.pop("Stamps") == (None, None)
     for category, (elasticity, error) in fits.items():
         assert error < 0.1 and abs(elasticity - truth[category]) < 3 * error
+
+
+def test_thousands_of_categories_are_told_apart(spark):
+    def listed(n):
+        return product(str(n), name=f"kind{n % 2_000} item{n}", category=f"shelf {n % 2_000}")
+
+    lines = [(n, 1, *map(str, listed(n))) for n in range(20_000, 22_000, 10)]
+    source = inputs(spark, products=map(listed, range(20_000)), product_feed=lines)
+    suggested = product_category_model(spark, source)
+    assert suggested.where("given_category = suggested_category").count() == len(lines)
+
+
+def test_six_months_of_history_give_a_ranking(spark, medium):
+    source = {name: read(spark, medium, spec) for name, spec in INPUTS.items()}
+    source["shop_sales"] = source["shop_sales"].where("sales_date >= '2025-03-01'")
+    predicted = customer_lapse_model(spark, source).toArrow()
+    lapsed, chance = (predicted[name].to_numpy() for name in ("lapsed", "lapse_probability"))
+    assert np.mean(np.sign(chance[lapsed][:, None] - chance[~lapsed]) + 1) / 2 >= 0.7
+    assert abs(chance.mean() - lapsed.mean()) <= 0.15
+
+
+@pytest.mark.parametrize("rows", [20_000, 1_000_000])
+def test_flags_do_not_depend_on_volume(spark, rows):
+    """One seller refunds 2.2% of their sales and the other 2%, and a few sales have no units."""
+    sales = spark.range(rows).selectExpr(
+        "id AS sales_id",
+        "TIMESTAMP_NTZ '2025-05-05 12:00:00' AS sales_date",
+        "'A' AS product_code",
+        "if(id % 1000 < 40 OR id % 1000 = 41, -1, if(id % 1000 = 999, 0, 1)) AS quantity",
+        "1L AS customer_id",
+        "id % 2 AS staff_id",
+        "'BRN001' AS shop_id",
+    )
+    source = inputs(spark, staff=[seller(0), seller(1)], products=[product()])
+    scored = unusual_sales(spark, source | {"shop_sales": sales})
+    highest = dict(rows_of(scored.groupBy("quantity").agg(F.max("score"))))
+    assert highest[1] + 5 < highest[0] and highest[-1] < 7

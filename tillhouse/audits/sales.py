@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.operators.joins import key_set, per_key
-from tillhouse.operators.running import max_before, with_running
+from tillhouse.operators.running import max_before, sum_so_far, with_running
 from tillhouse.operators.temporal import asof_join
 from tillhouse.reports.revenue import having
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES, SHOPS, STAFF
@@ -98,8 +98,9 @@ def late_sales(spark: SparkSession, source: Source, tolerance_hours: int = 24) -
 def refund_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Each refund with the customer's latest purchase of that product up to then, if any.
 
-    `finding` is 'untraceable' without a customer, product or time, 'no_purchase' if there was
-    none, 'exceeds_purchase' if more units came back than went out at that time, or else 'matched'.
+    `finding` is 'untraceable' without a customer, product or time, and 'no_purchase' if there was
+    none. It is 'exceeds_purchase' if with this refund more units have come back than went out in
+    that purchase, and else 'matched'.
     """
     sales, buyer = read(spark, source, SALES), ["customer_id", "product_code"]
     refunds = materialize(sales.where(F.col("quantity") < 0))
@@ -112,11 +113,17 @@ def refund_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
     purchases = materialize(purchases)
     traced = asof_join(refunds, purchases, buyer, "sales_date", "sales_date", "sales_id")
+    totalled = with_running(
+        materialize(traced),
+        ["sales_date", "sales_id"],
+        [*buyer, "purchased_at"],
+        units_refunded=sum_so_far(-F.col("quantity").cast("bigint")),
+    )
     incomplete = F.expr("customer_id IS NULL OR product_code IS NULL OR sales_date IS NULL")
-    return traced.withColumn(
+    return totalled.withColumn(
         "finding",
         F.when(incomplete, "untraceable")
         .when(F.col("purchased_at").isNull(), "no_purchase")
-        .when(F.col("units_purchased") + F.col("quantity") < 0, "exceeds_purchase")
+        .when(F.col("units_refunded") > F.col("units_purchased"), "exceeds_purchase")
         .otherwise("matched"),
-    )
+    ).drop("units_refunded")

@@ -6,8 +6,6 @@ occurs, so 10 bits means about one sale in a thousand. The rates are learned fro
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,23 +17,32 @@ from tillhouse.sources import Source, read
 
 _COUNTS = ("quantity", "time", "seller", "refund")
 
+# A seller's refund rate is taken as if this many more refunds had come at the chain's rate, so
+# that a few refunds prove little. Each doubling of the rate then adds this many bits.
+PRIOR_REFUNDS = 5
+BITS_PER_DOUBLED_RATE = 4
+
+_NO_UNITS, _UNKNOWN_UNITS = -1, -2
+
 
 def unusual_sales(spark: SparkSession, source: Source, review_from_bits: float = 14.0) -> DataFrame:
     """Every sale with its surprise on each count, their sum as `score`, and the `main_reason`.
 
-    - quantity: how rarely its category sells, or takes back, that many units or more;
+    - quantity: how rarely its category sells, or takes back, that many units or more, and for
+      a quantity of 0 or none, how rarely it records just that;
     - time: how rarely the chain sells in that hour of the day;
     - seller: how rarely a seller stands as this one does: missing, unknown, not yet joined, away
       from the home shop, or at home;
-    - refund: how rare refunds are, plus the evidence that this seller gives too many.
+    - refund: how rare refunds are, plus how far this seller's rate lies above the chain's.
     """
     sales = _described(spark, source)
     tally = materialize(sales.groupBy("product_category", "size", "hour", "standing").count())
     count, total = F.sum("count"), F.sum(F.sum("count"))
 
     category = Window.partitionBy("product_category")
-    as_large = total.over(category.orderBy(F.desc("size"))) / total.over(category)
-    sizes = tally.groupBy("product_category", "size").agg(_bits(as_large).alias("quantity_bits"))
+    as_large = total.over(category.orderBy(F.desc("size")))
+    alike = F.when(F.col("size") < 0, count).otherwise(as_large) / total.over(category)
+    sizes = tally.groupBy("product_category", "size").agg(_bits(alike).alias("quantity_bits"))
     sales = sales.join(sizes, ["product_category", "size"], "left")
     for trait, name in (("hour", "time_bits"), ("standing", "seller_bits")):
         share = count / total.over(Window.partitionBy())
@@ -72,6 +79,7 @@ def _described(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("at_home")
     )
     doublings = F.ceil(F.log2(F.abs(F.col("quantity").cast("bigint"))))
+    size = F.when(F.col("quantity") == 0, _NO_UNITS).otherwise(doublings)
     return (
         read(spark, source, SALES)
         .join(sellers, "staff_id", "left")
@@ -79,7 +87,7 @@ def _described(spark: SparkSession, source: Source) -> DataFrame:
         .select(
             *SALES.columns,
             F.coalesce("product_category", F.lit("")).alias("product_category"),
-            F.coalesce(doublings, F.lit(0)).alias("size"),
+            F.coalesce(size, F.lit(_UNKNOWN_UNITS)).alias("size"),
             F.coalesce(F.hour("sales_date"), F.lit(-1)).alias("hour"),
             standing.alias("standing"),
         )
@@ -95,10 +103,8 @@ def _refund_surprise(sales: DataFrame) -> DataFrame:
     )
     chain_rate = sellers.agg(ratio(F.sum("refunds"), F.sum("sales"))).scalar()
     refunds, usual = F.col("refunds"), F.col("usual")
-    expected = F.col("sales") * usual
-    # The Poisson log likelihood ratio of the seller's own refund rate against the chain's.
-    evidence = (refunds * F.log(refunds / expected) - refunds + expected) / math.log(2)
-    bits = _bits(usual) + F.when(refunds > expected, evidence).otherwise(0)
+    rate_ratio = (refunds + PRIOR_REFUNDS) / (F.col("sales") * usual + PRIOR_REFUNDS)
+    bits = _bits(usual) + BITS_PER_DOUBLED_RATE * F.greatest(F.log2(rate_ratio), F.lit(0.0))
     return (
         sellers.where(refunds > 0)
         .withColumn("usual", chain_rate)

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import per_key, tiled_join
 from tillhouse.retail import PRODUCT_FEED, PRODUCTS
+from tillhouse.session import materialize
 from tillhouse.sources import Source, read
 
-# Words are hashed into as many slots as keep the model, which every task receives, within 8 MB.
-MODEL_WEIGHTS = 2**20
-
 SMOOTHING = 0.01
 
 # A name says what a product is, whereas descriptions share most of their words.
@@ -25,7 +20,9 @@ def product_category_model(spark: SparkSession, source: Source) -> DataFrame:
     """For each line of the product feed, the category that the catalogue's wording suggests.
 
     A merge never corrects a category, so misfiled products are best caught before they are
-    loaded. The model is naive Bayes on the distinct words of the whole name and description.
+    loaded. The model is naive Bayes on the distinct words of the whole name and description, among
+    the categories that share a word with the line. It is a table of counts by word and category,
+    so neither is limited in number. A line without a known word gets the largest category.
     """
     parts = [_words("product_name")] * NAME_WEIGHT + [_words("product_description")]
     words = F.concat(*parts).alias("words")
@@ -33,23 +30,54 @@ def product_category_model(spark: SparkSession, source: Source) -> DataFrame:
     lines = read(spark, source, PRODUCT_FEED).select(
         "line_id", F.col("product_category").alias("given_category"), words
     )
+    wordings = lines.select("words").distinct().withColumn("text", F.monotonically_increasing_id())
+    wordings = materialize(wordings)
+    categories = materialize(
+        examples.groupBy("product_category").agg(
+            F.count("*").alias("products"), F.sum(F.size("words")).alias("all_words")
+        )
+    )
+    largest = F.max(F.struct("products", "product_category"))
+    fallback = categories.agg(largest["product_category"], largest["products"] / F.sum("products"))
+    category, share = fallback.first()
+
+    suggestions = wordings.join(_most_likely(wordings, examples, categories), "text")
+    return lines.join(suggestions, "words", "left").select(
+        "line_id",
+        "given_category",
+        F.coalesce("product_category", F.lit(category)).alias("suggested_category"),
+        F.coalesce("confidence", F.lit(share or 0.0)).alias("confidence"),
+    )
+
+
+def _most_likely(wordings: DataFrame, examples: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per `text` with a known word: its `product_category`, and that one's share of the odds."""
+
+    def tally(rows: DataFrame, owner: str, name: str) -> DataFrame:
+        listed = rows.select(owner, F.explode("words").alias("word"))
+        return per_key(listed, [owner, "word"], F.count("*").alias(name))
+
+    model = materialize(tally(examples, "product_category", "seen"))
+    vocabulary = materialize(model.select("word").distinct())
+    asked = tally(wordings, "text", "weight").join(vocabulary, "word", "left_semi")
+    text = Window.partitionBy("text")
+    asked = materialize(asked.withColumn("length", F.sum("weight").over(text)))
 
-    indexer = StringIndexer(inputCol="product_category", outputCol="label").fit(examples)
-    categories = list(indexer.labelsArray[0])
-    if not categories:
-        blank = {"suggested_category": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
-        return lines.drop("words").withColumns(blank)
-
-    slots = max(MODEL_WEIGHTS // len(categories), 1)
-    steps = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=slots),
-        NaiveBayes(smoothing=SMOOTHING),
-        IndexToString(inputCol="prediction", outputCol="suggested_category", labels=categories),
-    ]
-    model = Pipeline(stages=steps).fit(indexer.transform(examples))
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(lines).select(
-        "line_id", "given_category", "suggested_category", confidence
+    # Every word costs what an unseen one does, and those that the category has seen earn some back.
+    unseen = F.log(F.col("all_words") / SMOOTHING + vocabulary.count())
+    earned = F.sum(F.col("weight") * F.log1p(F.col("seen") / SMOOTHING)).alias("earned")
+    log_odds = F.log("products") + F.col("earned") - F.col("length") * unseen
+    return (
+        per_key(tiled_join(asked, model, ["word"]), ["text", "length", "product_category"], earned)
+        .join(categories, "product_category")
+        .withColumn("score", F.round(log_odds, 9))
+        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(text)))
+        .groupBy("text")
+        .agg(
+            F.max(F.struct("score", "product_category")).alias("best"),
+            F.round(1 / F.sum("odds"), 9).alias("confidence"),
+        )
+        .select("text", "best.product_category", "confidence")
     )
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import as_double
@@ -18,6 +20,9 @@ from tillhouse.retail import CUSTOMERS, REPORTING_DAY, SALES
 from tillhouse.session import materialize
 from tillhouse.sources import Source, read
 
+logger = logging.getLogger(__name__)
+
+DAYS_PER_MONTH = 30.4
 ACTIVITY_WINDOWS_DAYS = (30, 90, 180, 365)
 
 # Added to the span of a customer's visits, so that a single visit does not imply a frantic pace.
@@ -56,26 +61,36 @@ def customer_lapse_model(
     """Each customer's chance of buying nothing for `months` from `cutoff`, and whether they did.
 
     A logistic regression is trained on the same question asked one and two such periods earlier,
-    so it sees no sale from `cutoff` on.
+    so it sees no sale from `cutoff` on. That takes nearly two periods of history, with both
+    outcomes. With less, a warning is logged and the chance comes from the customer's own pace.
     """
     snapshots = materialize(_snapshots(spark, source, cutoff, months))
     features = array_to_vector(F.col("features"))
     training = snapshots.where("periods_back > 0").select(
-        features.alias("features"), F.col("lapsed").cast("double").alias("label")
+        features.alias("features"), F.col("lapsed").cast("double").alias("label"), "tenure"
     )
     current = snapshots.where("periods_back = 0").withColumn("features", features)
 
-    examples, lapses = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < lapses < examples:
+    period = months * DAYS_PER_MONTH
+    lapsed_share, history = training.agg(F.avg("label"), F.max("tenure")).first()
+    if history and history >= 0.75 * period and 0 < lapsed_share < 1:
         model = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=30).fit(training)
         current = model.transform(current)
         probability = vector_to_array(F.col("probability"))[1]
     else:
-        probability = F.lit((lapses + 1) / (examples + 2))
+        logger.warning("Too little history to train on; using each customer's own pace of visits")
+        probability = _chance_of_no_visit(current.agg(F.max("tenure")).first()[0] or 1, period)
     rounded = F.round(probability, 6).alias("lapse_probability")
     return current.select("customer_id", "lapsed", rounded)
 
 
+def _chance_of_no_visit(history_days: int, period_days: float) -> Column:
+    """The negative binomial chance of no visit in the period, from visits weighted by recency."""
+    memory = period_days / 2
+    observed_days = memory * -math.expm1(-history_days / memory)
+    return F.pow(observed_days / (observed_days + period_days), F.col("weighted_visits"))
+
+
 def _snapshots(spark: SparkSession, source: Source, cutoff: date, months: int) -> DataFrame:
     """Customers' `features` at the cutoff and at earlier ones, and whether they then `lapsed`."""
     active_days = (
@@ -102,6 +117,7 @@ def _snapshots(spark: SparkSession, source: Source, cutoff: date, months: int) -
             F.min(days_ago).alias("recency"),
             F.max(days_ago).alias("tenure"),
             F.count(days_ago).alias("visits"),
+            F.sum(F.exp(-2 * days_ago / (months * DAYS_PER_MONTH))).alias("weighted_visits"),
             *(F.count_if(days_ago <= n).alias(f"visits_{n}") for n in ACTIVITY_WINDOWS_DAYS),
         )
         .where("visits > 0")
@@ -115,5 +131,7 @@ def _snapshots(spark: SparkSession, source: Source, cutoff: date, months: int) -
         "customer_id",
         "periods_back",
         "lapsed",
+        "tenure",
+        "weighted_visits",
         F.array(*map(F.log1p, counts), premium).alias("features"),
     )

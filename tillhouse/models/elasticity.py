@@ -15,20 +15,28 @@ from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.reports.pricing import price_timeline
 from tillhouse.reports.revenue import having, product_categories, units_sold
 from tillhouse.retail import DELIVERIES, PRODUCTS, SALES
+from tillhouse.session import materialize
 from tillhouse.sources import Source, read
 
-NEWTON_STEPS = 5
+# Newton's method settles within a few steps. A fit that has not after this many has no maximum.
+MAX_NEWTON_STEPS = 48
+STEPS_PER_CHECK = 4
 
 # Below this, the price changes say nothing: the standard error would exceed 1,000.
 MIN_INFORMATION = 1e-6
 
 
-def price_elasticity_model(spark: SparkSession, source: Source) -> DataFrame:
+def price_elasticity_model(
+    spark: SparkSession, source: Source, tolerance: float = 1e-4, change_decimals: int = 4
+) -> DataFrame:
     """Per category, the percentage change in units sold for each percent of change in price.
 
     `price_changes` counts the product months whose price differs from the month before, and
     `units_compared` what those pairs of months sold. The elasticity and its standard error are
-    null for a category with nothing to learn from.
+    null for a category with nothing to learn from, or whose fit does not settle.
+
+    The fit goes on until no elasticity moves by more than `tolerance`. Changes in log price are
+    rounded to `change_decimals` places, which bounds the cells of a category however large it is.
     """
     products = read(spark, source, PRODUCTS)
     categories = product_categories(products)
@@ -38,9 +46,8 @@ def price_elasticity_model(spark: SparkSession, source: Source) -> DataFrame:
         .join(_price_spells(products, read(spark, source, DELIVERIES)), "product_code")
     )
     month = F.col("month")
-    change = F.round(_mean_log_price(month) - _mean_log_price(F.add_months(month, -1)), 3)
-    change = F.when(F.size("spells") > 1, change).otherwise(0.0)
-    # Rounding the change leaves a few hundred cells a month, however large the category is.
+    change = _mean_log_price(month) - _mean_log_price(F.add_months(month, -1))
+    change = F.when(F.size("spells") > 1, F.round(change, change_decimals)).otherwise(0.0)
     cells = (
         pairs.groupBy("product_category", month, change.alias("change"))
         .agg(*(F.sum(c).alias(c) for c in ("later", "both")), F.count("*").alias("pairs"))
@@ -49,7 +56,7 @@ def price_elasticity_model(spark: SparkSession, source: Source) -> DataFrame:
     return (
         categories.groupBy("product_category")
         .agg(F.count("*").alias("products"))
-        .join(_fit(cells), "product_category", "left")
+        .join(_fit(cells, tolerance), "product_category", "left")
         .withColumns({name: or_zero(name) for name in ("price_changes", "units_compared")})
     )
 
@@ -94,7 +101,7 @@ def _mean_log_price(month: Column) -> Column:
     return F.aggregate("spells", F.lit(0.0), add_spell) / F.datediff(end, month)
 
 
-def _fit(cells: DataFrame) -> DataFrame:
+def _fit(cells: DataFrame, tolerance: float) -> DataFrame:
     """Fit every category's logistic regression at once, by iteratively reweighted least squares."""
     category = Window.partitionBy("product_category")
     month = Window.partitionBy("product_category", "month")
@@ -115,22 +122,27 @@ def _fit(cells: DataFrame) -> DataFrame:
         F.sum(weight * centred * working).over(category) / information.over(category),
     )
 
-    cells = cells.repartition("product_category").withColumn(
-        "log_odds", F.log((later + 0.5) / (both - later + 0.5))
-    )
-    for _ in range(NEWTON_STEPS):
-        cells = cells.withColumns(linearised).withColumns(demeaned).withColumn("slope", slope)
-        cells = cells.withColumn("log_odds", F.col("drift") + or_zero("slope") * centred)
+    observed_odds = F.log((later + 0.5) / (both - later + 0.5))
+    cells = cells.withColumns({"log_odds": observed_odds, "slope": F.lit(0.0)})
+    settled = F.abs(or_zero("slope") - or_zero("previous")) <= tolerance
+    for _ in range(MAX_NEWTON_STEPS // STEPS_PER_CHECK):
+        cells = cells.repartition("product_category")
+        for _ in range(STEPS_PER_CHECK):
+            cells = cells.withColumns(linearised).withColumns(demeaned)
+            cells = cells.withColumn("previous", F.col("slope")).withColumn("slope", slope)
+            cells = cells.withColumn("log_odds", F.col("drift") + or_zero("slope") * centred)
+        cells = materialize(cells)
+        if cells.where(~settled).isEmpty():
+            break
 
     # Units come several to a sale, so they scatter more than the binomial model expects.
     freedom = F.count("*") - F.size(F.collect_set("month")) - 1
     dispersion = F.greatest(ratio(F.sum(weight * (working - odds) ** 2), freedom), F.lit(1.0))
+    elasticity = F.first(F.when(settled, F.col("slope")))
     repriced = (F.col("change") != 0).cast("int")
     return cells.groupBy("product_category").agg(
         F.sum(repriced * F.col("pairs")).alias("price_changes"),
         F.sum(repriced * both).alias("units_compared"),
-        F.first("slope").alias("elasticity"),
-        F.when(information > MIN_INFORMATION, F.sqrt(dispersion / information)).alias(
-            "standard_error"
-        ),
+        elasticity.alias("elasticity"),
+        F.when(elasticity.isNotNull(), F.sqrt(dispersion / information)).alias("standard_error"),
     )

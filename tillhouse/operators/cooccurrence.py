@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import per_key, stack, tiled_join
+from tillhouse.operators.running import with_sequence
 from tillhouse.session import materialize
 
 NARROW_BASKET = 64
@@ -89,26 +90,28 @@ class Baskets:
         if self.wide is None:
             return Pairs(listed.groupBy(pair).agg(tally), listed)
 
-        # A pair that no narrow basket holds needs both items in that many wide baskets.
-        items = per_key(self.wide, [*scope, "item"], F.count("*").alias("wide_baskets"))
+        # Of the wide baskets that hold a frequent pair, the smallest is for neither item among its
+        # `min_baskets - 1` largest. So an item is paired off only in its others.
+        sizes = per_key(self.wide, keys, F.count("*").alias("size"))
+        sized = materialize(self.wide.join(sizes, keys))
+        ranked = with_sequence(sized, "rank", [-F.col("size"), "basket"], [*scope, "item"])
         if isinstance(min_baskets, DataFrame):
-            items = items.join(min_baskets, "item")
+            ranked = ranked.join(min_baskets, "item")
         else:
-            items = items.withColumn("min_baskets", F.lit(min_baskets))
-        items = items.selectExpr(*scope, "item", "wide_baskets < min_baskets AS rare")
-        marked = materialize(self.wide.join(items, [*scope, "item"]))
-        rare, common = (marked.where(side).drop("rare") for side in ("rare", "NOT rare"))
-        if not common.isEmpty():
-            among_common = tiled_join(_item_as(common, "a"), _item_as(common, "b"), keys)
-            listed = stack(listed, among_common.where("a < b"))
+            ranked = ranked.withColumn("min_baskets", F.lit(min_baskets))
+        marked = materialize(ranked.selectExpr(*keys, "item", "rank < min_baskets AS spared"))
+        spared, paired = (marked.where(side).drop("spared") for side in ("spared", "NOT spared"))
+        if not paired.isEmpty():
+            among_paired = tiled_join(_item_as(paired, "a"), _item_as(paired, "b"), keys)
+            listed = stack(listed, among_paired.where("a < b"))
         counts = materialize(listed.groupBy(pair).agg(tally))
 
-        # A rare item's few wide baskets are looked up for the pairs that it is known to be in.
+        # The few baskets in which an item was spared are looked up for its known pairs.
         lookups = (
             counts.drop("baskets")
-            .join(_item_as(rare, side), [*scope, side])
+            .join(_item_as(spared, side), [*scope, side])
             .join(_item_as(partners, other), [*keys, other], "left_semi")
-            for side, other, partners in (("a", "b", self.wide), ("b", "a", common))
+            for side, other, partners in (("a", "b", self.wide), ("b", "a", paired))
         )
         confirmed = materialize(stack(*lookups))
         counts = counts.join(per_key(confirmed, pair, F.count("*").alias("more")), pair, "left")

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cooccurrence import Baskets
 from tillhouse.operators.joins import per_key, stack, tiled_join
+from tillhouse.operators.running import with_sequence
 from tillhouse.session import materialize
 
+GIANT_BASKET = 1024
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that an edge (`a`, `b`) links to another, a `component` shared by its kin.
@@ -104,41 +107,46 @@ def _degrees(edges: DataFrame, wide: DataFrame | None) -> DataFrame:
 def _hub_degrees(links: DataFrame, wide: DataFrame) -> DataFrame:
     """Contributions to `_degrees` when some baskets are wide.
 
-    An item's neighbours are the rest of its largest wide basket (known from the size alone),
-    those that only its other wide baskets add, and those that only narrow baskets add. The second
-    kind is worked out once for each circle of items that lie in the very same wide baskets.
+    An item's neighbours are the union of its baskets, taken as bitmaps in chunks of 64 items. The
+    union of its giant baskets is formed once for the whole circle of items that lie in the very
+    same ones. Its other baskets and its links then count only for the bits that they add.
     """
-    sized = wide.join(per_key(wide, "basket", F.count("*").alias("size")), "basket")
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-    profiles = materialize(
-        sized.groupBy("item").agg(
-            fingerprint.alias("circle"),
-            F.max(F.struct("size", "basket"))["basket"].alias("largest"),
-            (F.max("size") - 1).alias("neighbours"),
-            F.sum(F.col("size") - 1).alias("strength"),
-        )
+    sized = materialize(wide.join(per_key(wide, "basket", F.count("*").alias("size")), "basket"))
+    giant = F.col("size") > GIANT_BASKET
+    fingerprints = (F.bit_xor(F.when(giant, F.xxhash64(F.lit(seed), "basket"))) for seed in (1, 2))
+    ties = stack(sized.withColumn("strength", F.col("size") - 1), links)
+    profiles = ties.groupBy("item").agg(
+        F.array(*fingerprints).alias("circle"),
+        F.max_by("basket", "size").alias("largest"),
+        F.sum("strength").alias("strength"),
+    )
+    # Numbering the items by their largest basket packs it into few chunks.
+    numbered = with_sequence(materialize(profiles), "n", ["largest", "item"])
+    items = materialize(
+        numbered.selectExpr("*", "n >> 6 AS chunk", "shiftleft(1L, int(n & 63)) AS bits")
+    )
+    bits, union = items.select("item", "chunk", "bits"), F.bit_or("bits").alias("bits")
+    bitmaps = materialize(per_key(wide.join(bits, "item"), ["basket", "chunk"], union))
+
+    delegates = per_key(items, "circle", F.min("item").alias("item"))
+    in_giants = materialize(sized.where(giant).join(delegates, "item").select("circle", "basket"))
+    shared = materialize(
+        tiled_join(in_giants, bitmaps, ["basket"]).groupBy("circle", "chunk").agg(union)
     )
-    placed = profiles.select("item", "circle", "largest")
-    fellows = wide.select("basket", F.col("item").alias("b"))
-    in_largest = fellows.withColumnRenamed("basket", "largest")
-
-    delegates = placed.groupBy("circle", "largest").agg(F.min("item").alias("item"))
-    other_baskets = wide.join(delegates, "item").where("basket != largest")
-    added = materialize(
-        tiled_join(other_baskets, fellows, ["basket"])
-        .select("circle", "largest", "b")
-        .distinct()
-        .join(in_largest, ["largest", "b"], "left_anti")
+    own = stack(
+        bits,
+        links.join(bits.withColumnRenamed("item", "b"), "b"),
+        tiled_join(sized.where(~giant).select("item", "basket"), bitmaps, ["basket"]),
     )
-    narrow_only = (
-        links.join(placed, "item", "left")
-        .join(in_largest, ["largest", "b"], "left_anti")
-        .join(added, ["circle", "b"], "left_anti")
+    added = (
+        per_key(own, ["item", "chunk"], union)
+        .join(items.select("item", "circle"), "item")
+        .join(shared.withColumnRenamed("bits", "known"), ["circle", "chunk"], "left")
+        .selectExpr("item", "bit_count(bits & ~coalesce(known, 0)) AS neighbours")
     )
-    added_counts = per_key(added, "circle", F.count("*").alias("neighbours"))
-    return stack(
-        links.select("item", "strength"),
-        profiles.select("item", "neighbours", "strength"),
-        placed.join(added_counts, "circle").select("item", "neighbours"),
-        narrow_only.select("item", F.lit(1).alias("neighbours")),
+    circles = per_key(shared, "circle", F.sum(F.bit_count("bits")).alias("members"))
+    # Every item is in its own union, but is not its own neighbour.
+    from_circle = items.join(circles, "circle", "left").selectExpr(
+        "item", "strength", "coalesce(members, 0) - 1 AS neighbours"
     )
+    return stack(from_circle, added)
