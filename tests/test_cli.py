@@ -17,6 +17,7 @@ def test_all_jobs_are_listed_with_a_purpose(capsys):
 def test_a_report_sees_what_an_earlier_command_stored(spark, small, tmp_path):
     warehouse, output = ["--warehouse", str(tmp_path / "warehouse")], str(tmp_path / "result")
     change = ["--input", small, "--set", "description=Paper bag", "--database", "first_command"]
+    change += ["--set", "product_code=10001/01/001"]
     main(["run", "update_description", *warehouse, *change])
     main(["run", "stock_valuation", *warehouse, "--database", "second_command", "--output", output])
     bag = spark.read.parquet(output).where("product_code = '10001/01/001'")
@@ -28,6 +29,7 @@ def test_a_report_sees_what_an_earlier_command_stored(spark, small, tmp_path):
     [
         ["customer_age"],
         ["customer_age", "--input", "inputs", "--warehouse", "stored"],
+        ["update_description", "--input", "inputs", "--set", "product_code=A"],
         ["no_such_job", "--input", "inputs"],
         ["customer_age", "--input", "inputs", "--set", "colour=red"],
         ["customer_age", "--input", "inputs", "--set", "as_of=soon"],

@@ -1,30 +1,24 @@
-"""Customer accounts that belong together, since nothing stops a person from registering twice."""
+"""Customers and staff that belong together, since nothing stops a person being entered twice."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import email_key, name_key, postcode_key
+from tillhouse.functions.text import ascii_lower, email_key, name_key, postcode_key
 from tillhouse.operators.graph import connected_components
 from tillhouse.operators.joins import per_key, stack, tiled_join
 from tillhouse.operators.similarity import near_texts
-from tillhouse.retail import CUSTOMERS
+from tillhouse.retail import CUSTOMERS, MONEY, STAFF
 from tillhouse.session import materialize
 from tillhouse.sources import Source, read
 
+_BLOCK = ["birth_date", "postcode"]
+
 
 def similar_customers(spark: SparkSession, source: Source, max_edits: int = 2) -> DataFrame:
     """Pairs of accounts with one birth date and postcode whose names differ by a typo or two."""
-    block = ["birth_date", "postcode"]
-    everyone = read(spark, source, CUSTOMERS).select(
-        "customer_id",
-        "birth_date",
-        postcode_key("customer_postal").alias("postcode"),
-        name_key("customer_name").alias("name"),
-    )
-    shared = per_key(everyone, block, F.count("*").alias("accounts")).where("accounts > 1")
-    accounts = materialize(everyone.join(shared, block, "left_semi"))
+    accounts, block = _comparable(read(spark, source, CUSTOMERS)), _BLOCK
 
     # Names are compared once, however many accounts bear them.
     names = accounts.drop("customer_id").distinct()
@@ -43,6 +37,27 @@ def similar_customers(spark: SparkSession, source: Source, max_edits: int = 2) -
     )
 
 
+def duplicate_sets(customers: DataFrame, max_edits: int) -> DataFrame:
+    """Each account that chains of similar ones join, with their lowest id and their `set_size`.
+
+    A name stands for all accounts that bear it, so identical accounts are never paired.
+    """
+    accounts, named = _comparable(customers), [*_BLOCK, "name"]
+    names = materialize(per_key(accounts, named, F.min("customer_id").alias("node")))
+    edges = near_texts(names.drop("node"), _BLOCK, "name", max_edits)
+    for end in "ab":
+        edges = edges.join(names.toDF(*_BLOCK, f"text_{end}", end), [*_BLOCK, f"text_{end}"])
+    components = names.join(connected_components(edges.select("a", "b")), "node", "left")
+    members = materialize(
+        accounts.join(components, named).select(
+            "customer_id", F.coalesce("component", "node").alias("component")
+        )
+    )
+    survivor, size = F.min("customer_id").alias("survivor_id"), F.count("*").alias("set_size")
+    sets = per_key(members, "component", survivor, size)
+    return members.join(sets.where("set_size > 1"), "component").drop("component")
+
+
 def customer_households(spark: SparkSession, source: Source) -> DataFrame:
     """Each account's household: everyone it reaches through shared phone numbers and emails.
 
@@ -76,3 +91,45 @@ def customer_households(spark: SparkSession, source: Source) -> DataFrame:
         F.count("*").alias("household_size"),
     )
     return members.join(households, "component").drop("component")
+
+
+def repeated_staff(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of staff who were entered more than once, and the pay that is counted again.
+
+    Rows are one person's if birth date, name and email agree, apart from case and outer spaces. All
+    but the first are `surplus`, and so is the salary of every active row but the first.
+    """
+    folded = (ascii_lower(F.trim(text)).alias(text) for text in ("staff_name", "email_address"))
+    staff = read(spark, source, STAFF).withColumn("person", F.struct("date_of_birth", *folded))
+    own_id, active = F.col("staff_id"), F.col("status") == "Active"
+    people = per_key(
+        staff,
+        "person",
+        F.min(own_id).alias("first_staff_id"),
+        F.count("*").alias("entries"),
+        F.min(F.when(active, own_id)).alias("first_active_id"),
+    )
+    paid_again = F.when(active & (own_id > F.col("first_active_id")), F.col("salary")).otherwise(0)
+    return staff.join(people.where("entries > 1"), "person").select(
+        "staff_id",
+        "first_staff_id",
+        "entries",
+        "staff_name",
+        "shop_id",
+        "status",
+        "salary",
+        (own_id > F.col("first_staff_id")).alias("surplus"),
+        paid_again.cast(MONEY).alias("surplus_salary"),
+    )
+
+
+def _comparable(customers: DataFrame) -> DataFrame:
+    """The accounts that share their birth date and `postcode` with another, and their `name`."""
+    everyone = customers.select(
+        "customer_id",
+        "birth_date",
+        postcode_key("customer_postal").alias("postcode"),
+        name_key("customer_name").alias("name"),
+    )
+    shared = per_key(everyone, _BLOCK, F.count("*").alias("accounts")).where("accounts > 1")
+    return materialize(everyone.join(shared, _BLOCK, "left_semi"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import id_gaps, orphans, repeated_keys
+from tillhouse.operators.constraints import id_gaps, repeated_keys, with_missing_parents
 from tillhouse.operators.joins import stack
 from tillhouse.retail import DELIVERIES, EMAIL_SUFFIX, FEEDS, PRODUCTS, SHOPS, STAR, shop_email
+from tillhouse.schema import TableSpec
 from tillhouse.sources import Source, Warehouse, read
 
 
@@ -33,16 +34,23 @@ def primary_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Every staff row and sale that names a shop, product, customer or seller that is unknown."""
-    findings = (
-        orphans(read(spark, source, child), read(spark, source, parent), parent).select(
-            F.lit(f"{child.name}_{parent.name}_fk").alias("constraint_name"),
-            F.col(child.primary_key).alias("child_id"),
-            F.col(parent.primary_key).cast("string").alias("missing_key"),
+
+    def findings(child: TableSpec) -> DataFrame:
+        parents = {parent: read(spark, source, parent) for parent in child.parents}
+        references = (
+            F.struct(
+                F.lit(f"{child.name}_{parent.name}_fk").alias("constraint_name"),
+                F.col(child.primary_key).alias("child_id"),
+                F.col(parent.primary_key).cast("string").alias("missing_key"),
+                F.col(f"lacks_{parent.name}").alias("broken"),
+            )
+            for parent in parents
         )
-        for child in STAR
-        for parent in child.parents
-    )
-    return stack(*findings)
+        checked = with_missing_parents(read(spark, source, child), parents)
+        offenders = checked.where(" OR ".join(f"lacks_{parent.name}" for parent in parents))
+        return offenders.select(F.inline(F.array(*references))).where("broken").drop("broken")
+
+    return stack(*(findings(child) for child in STAR if child.parents))
 
 
 def identity_gaps(spark: SparkSession, source: Source) -> DataFrame:

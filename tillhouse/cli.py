@@ -7,13 +7,22 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from tillhouse.jobs import JOBS
 from tillhouse.session import build_session
 from tillhouse.sources import Warehouse
 
-_READERS = {int: int, float: float, date: date.fromisoformat, bool: json.loads}
+# How to read an option's value, by the first of these types that its annotation names.
+_READERS = {
+    "Mapping": json.loads,
+    "Sequence": json.loads,
+    "bool": json.loads,
+    "datetime": datetime.fromisoformat,
+    "date": date.fromisoformat,
+    "float": float,
+    "int": int,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -22,8 +31,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     asked = parser.parse_args(arguments)
     if asked.command == "list":
         for name, job in JOBS.items():
-            defaults = "".join(f" {option}={value}" for option, value in _defaults(job).items())
-            print(f"{name}{defaults}\n    {inspect.getdoc(job).splitlines()[0]}")
+            options = "".join(
+                f" {option}={'(required)' if given.default is given.empty else given.default}"
+                for option, given in _options(job).items()
+            )
+            print(f"{name}{options}\n    {inspect.getdoc(job).splitlines()[0]}")
         return
 
     job = JOBS[asked.job]
@@ -34,13 +46,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{asked.job} changes no warehouse, so give it only one thing to read")
     try:
         options = dict(_option(job, text) for text in asked.set)
-    except ValueError as problem:
+        inspect.signature(job).bind(None, None, **options)
+    except (TypeError, ValueError) as problem:
         parser.error(str(problem))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session()
     warehouse = Warehouse(spark, asked.database, asked.warehouse) if asked.warehouse else None
+    if warehouse and asked.catalogue_buckets:
+        warehouse.bucket_catalogue(asked.catalogue_buckets)
     if writes:
         options["warehouse"] = warehouse
     result = job(spark, asked.input or warehouse, **options)
@@ -59,20 +74,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", help="folder of <table>.parquet inputs (default: the warehouse)")
     run.add_argument("--warehouse", help="folder of the warehouse (default: a scratch copy)")
     run.add_argument("--database", default="retail", help="the warehouse's name in the catalog")
+    run.add_argument("--catalogue-buckets", type=int, help="split a new catalogue, for streams")
     run.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     run.add_argument("--output", help="new folder for the result (default: show its first rows)")
     return parser
 
 
-def _defaults(job: Callable) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if p.name not in ("spark", "source", "warehouse")}
+def _options(job: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.items()
+    return {name: p for name, p in parameters if name not in ("spark", "source", "warehouse")}
 
 
 def _option(job: Callable, text: str) -> tuple[str, object]:
-    """Read OPTION=VALUE, giving the value the type of the option's default."""
+    """Read OPTION=VALUE, giving the value the option's type; lists and mappings are JSON."""
     name, _, value = text.partition("=")
-    defaults = _defaults(job)
-    if name not in defaults:
+    if name not in (options := _options(job)):
         raise ValueError(f"{job.__name__} has no option {name}")
-    return name, _READERS.get(type(defaults[name]), str)(value)
+    readers = (reader for kind, reader in _READERS.items() if kind in options[name].annotation)
+    return name, next(readers, str)(value)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tillhouse.audits.accounts import customer_households, similar_customers
+from tillhouse.audits.accounts import customer_households, repeated_staff, similar_customers
+from tillhouse.audits.domains import value_domain_audit
 from tillhouse.audits.feeds import feed_fault_report, not_null_audit, varchar_audit
 from tillhouse.audits.keys import foreign_key_audit, identity_gaps, primary_key_audit, shop_contacts
 from tillhouse.audits.sales import away_sales, late_sales, refund_audit, sales_reconciliation
@@ -14,13 +15,16 @@ from tillhouse.loading.feeds import (
     load_staff,
     typed_ingest,
 )
-from tillhouse.loading.resumable import load_new_sales, load_sales_restart
+from tillhouse.loading.resumable import load_new_sales
+from tillhouse.maintenance.accounts import erase_customers, merge_duplicate_customers
+from tillhouse.maintenance.archive import archive_old_sales
 from tillhouse.maintenance.corrections import (
     apply_product_edits,
     customer_upsert,
     update_description,
     update_sales_where,
 )
+from tillhouse.maintenance.enforcement import enforce_star_keys
 from tillhouse.maintenance.marts import monthly_sales_refresh, price_history, sales_mart_export
 from tillhouse.maintenance.repairs import (
     add_missing_products,
@@ -29,13 +33,9 @@ from tillhouse.maintenance.repairs import (
     repair_repeated_products,
     repair_sale_keys,
 )
-from tillhouse.maintenance.restock import (
-    merge_preview,
-    restock_backlog_merge,
-    restock_cycle,
-    restock_restart,
-)
+from tillhouse.maintenance.restock import merge_preview, restock_backlog_merge, restock_cycle
 from tillhouse.maintenance.sampling import star_sample
+from tillhouse.maintenance.scripts import run_change_script
 from tillhouse.models.anomalies import unusual_sales
 from tillhouse.models.categories import product_category_model
 from tillhouse.models.customers import customer_lapse_model, customer_segments
@@ -68,7 +68,7 @@ from tillhouse.reports.products import (
     product_abc_classes,
     top_products_per_category,
 )
-from tillhouse.reports.sales_view import sales_detail, sales_preview
+from tillhouse.reports.sales_view import publish_view, sales_detail, sales_preview
 from tillhouse.reports.shops import (
     revenue_by_location,
     shop_daily_trend,
@@ -76,7 +76,13 @@ from tillhouse.reports.shops import (
     trading_hours,
 )
 from tillhouse.reports.staff import staff_per_shop, staff_sales_ranking
-from tillhouse.reports.stock import stock_cover, stock_ledger, stock_valuation, stock_value_rollup
+from tillhouse.reports.stock import (
+    stock_ageing,
+    stock_cover,
+    stock_ledger,
+    stock_valuation,
+    stock_value_rollup,
+)
 from tillhouse.sketches.distinct import approx_active_customers, approx_key_profile
 from tillhouse.sketches.distribution import approx_amount_quantiles, approx_best_sellers
 from tillhouse.sketches.overlap import approx_shop_overlap
@@ -99,7 +105,7 @@ _ALL = (
     load_sales,
     typed_ingest,
     load_new_sales,
-    load_sales_restart,
+    run_change_script,
     update_description,
     update_sales_where,
     apply_product_edits,
@@ -115,7 +121,10 @@ _ALL = (
     merge_preview,
     restock_cycle,
     restock_backlog_merge,
-    restock_restart,
+    merge_duplicate_customers,
+    erase_customers,
+    archive_old_sales,
+    enforce_star_keys,
     star_sample,
     products_bought_together,
     frequent_product_sets,
@@ -136,6 +145,7 @@ _ALL = (
     category_year_on_year,
     sales_detail,
     sales_preview,
+    publish_view,
     revenue_by_location,
     shop_daily_trend,
     trading_hours,
@@ -146,10 +156,13 @@ _ALL = (
     stock_value_rollup,
     stock_cover,
     stock_ledger,
+    stock_ageing,
     similar_customers,
+    repeated_staff,
     customer_households,
     not_null_audit,
     varchar_audit,
+    value_domain_audit,
     feed_fault_report,
     primary_key_audit,
     foreign_key_audit,
