@@ -40,8 +40,11 @@ def signed(spark, texts):
     return spark.createDataFrame(pa.table({"node": range(len(texts)), "signature": signatures}))
 
 
-@pytest.mark.parametrize(("small_bucket", "block_sets"), [(256, 512), (6, 16)])
-def test_classes_and_links_equal_brute_force(spark, small_bucket, block_sets):
+@pytest.mark.parametrize(
+    ("small_bucket", "block_sets", "count_links"),
+    [(256, 512, True), (6, 16, True), (256, 16, False)],
+)
+def test_classes_and_links_equal_brute_force(spark, small_bucket, block_sets, count_links):
     popular, chain = prose(1, 200), [prose(2, 200)]
     for step in range(30):
         chain.append(edited(chain[-1], step, 3))
@@ -59,8 +62,11 @@ def test_classes_and_links_equal_brute_force(spark, small_bucket, block_sets):
     rows = odd_rows() + list(enumerate(texts))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         search = PathSearch(small_bucket=small_bucket)
-        joined = jaccard_join(corpus(spark, rows), 5, search, block_sets)
-        assert_rows(joined.drop("kept", "key"), joined_by_brute_force(rows))
+        joined = jaccard_join(corpus(spark, rows), 5, search, block_sets, count_links)
+        assert_rows(
+            joined.drop("kept", "key"),
+            (row if count_links else (*row[:2], row[3]) for row in joined_by_brute_force(rows)),
+        )
 
 
 @pytest.mark.parametrize("recall", [0.9, 0.99])

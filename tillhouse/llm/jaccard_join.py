@@ -3,40 +3,33 @@
 Documents with the same set of n-grams are first folded into one. The chosen-path search then
 connects the sets that may be similar into neighbourhoods, and the exact similarities are worked out
 only within those. So no link is false, and one is missed only if the search missed it.
-
-A large neighbourhood is spread over tasks in tiles, each of which returns counts and a forest
-instead of pairs. Its core, the sets so close to its centre that they must all be linked to each
-other, is counted without any comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, owners_of, run_offsets, whole_groups
 from tillhouse.llm.chosen_paths import PathSearch, candidate_edges
-from tillhouse.llm.components import find_roots, local_roots
+from tillhouse.llm.components import find_roots
 from tillhouse.llm.corpus import by_batch, keep_rows, row_key, store, whole_text
+from tillhouse.llm.neighbourhoods import Comparison, Connection, exact_links
 from tillhouse.llm.shingles import shingle_sets, signature
-from tillhouse.operators.joins import per_key, stack
+from tillhouse.operators.joins import per_key
 
 _PROFILE = "content binary, size int, signature binary"
-_SHINGLES_PER_BLOCK = 500_000
-_COLUMNS_AT_ONCE = 2_048
-_CENTRE_SAMPLES = 7
-_ROUNDING = 1e-9
 
 
 def jaccard_join(
-    docs: DataFrame, words: int = 5, search: PathSearch = PathSearch(), block_sets: int = 512
+    docs: DataFrame,
+    words: int = 5,
+    search: PathSearch = PathSearch(),
+    block_sets: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `class_id`, `n_links`, `class_size`, `kept` and its `key`.
 
@@ -47,7 +40,9 @@ def jaccard_join(
 
     A text with fewer words is compared as one run, and a text without words is linked to nothing.
     Texts of any length are compared whole. Other columns are ignored, and no rows give no rows.
-    A task compares two blocks of about `block_sets` sets, which affects only the cost.
+
+    A task compares two blocks of about `block_sets` sets, which affects only the cost. Without
+    `count_links`, `n_links` is left out and large groups of near copies need far fewer comparisons.
     """
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     profile = by_batch(partial(_profile, words), _PROFILE, "text")
@@ -61,9 +56,29 @@ def jaccard_join(
     )
 
     members = _neighbourhoods(find_roots(candidate_edges(sets, search)), sets, texts)
-    members = _with_core(members, words, search.threshold, block_sets)
-    found = store(_links(members, words, search.threshold, block_sets))
+    comparison = (Comparison if count_links else Connection)(words, search.threshold)
+    found = store(exact_links(members, comparison, block_sets))
+    verdicts = profiles.select("key", "content").join(_classes(sets, found), "content", "left")
+    return verdicts.selectExpr(
+        "key.doc_id",
+        "coalesce(keeper, key).doc_id AS class_id",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
+        "coalesce(class_size, 1) AS class_size",
+        "coalesce(keeper, key) = key AS kept",
+        "key",
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, words: int = 5, search: PathSearch = PathSearch()
+) -> DataFrame:
+    """One row of each class that `jaccard_join` finds in `docs`, unchanged."""
+    classed = jaccard_join(docs, words, search, count_links=False)
+    return keep_rows(docs, store(classed.where("kept").select("key")))
+
 
+def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """Per `content`: the `n_links` of each of its rows, and its class's `keeper` and size."""
     classed = (
         sets.join(find_roots(found), "node", "left")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -78,26 +93,7 @@ def jaccard_join(
     classes = per_key(
         classed, "root", F.min("first")["key"].alias("keeper"), F.sum("copies").alias("class_size")
     )
-    verdicts = classed.join(classes, "root").select("content", "n_links", "keeper", "class_size")
-    return (
-        profiles.select("key", "content")
-        .join(verdicts, "content", "left")
-        .selectExpr(
-            "key.doc_id",
-            "coalesce(keeper, key).doc_id AS class_id",
-            "coalesce(n_links, 0) AS n_links",
-            "coalesce(class_size, 1) AS class_size",
-            "coalesce(keeper, key) = key AS kept",
-            "key",
-        )
-    )
-
-
-def drop_near_duplicates(
-    docs: DataFrame, words: int = 5, search: PathSearch = PathSearch()
-) -> DataFrame:
-    """One row of each class that `jaccard_join` finds in `docs`, unchanged."""
-    return keep_rows(docs, store(jaccard_join(docs, words, search).where("kept").select("key")))
+    return classed.join(classes, "root").select("content", "n_links", "keeper", "class_size")
 
 
 def _profile(words: int, texts: pa.Array) -> pa.Array:
@@ -114,109 +110,3 @@ def _neighbourhoods(roots: DataFrame, sets: DataFrame, texts: DataFrame) -> Data
     nodes = roots.selectExpr("root AS hood", "explode(array(node, root)) AS node")
     wanted = nodes.distinct().join(sets.select("node", "copies", "size", "first.key"), "node")
     return store(texts.join(wanted, "key").dropDuplicates(["key"]).drop("key"))
-
-
-def _with_core(members: DataFrame, words: int, threshold: float, block_sets: int) -> DataFrame:
-    """Add `core`, for members of large neighbourhoods that are close to a majority of its sets."""
-    sizes = per_key(members, "hood", F.count("*").alias("sets"))
-    crowd = members.join(sizes.where(F.col("sets") > block_sets), "hood", "left_semi")
-    lots = (F.xxhash64("node", F.lit(draw)) for draw in range(_CENTRE_SAMPLES))
-    drawn = F.array(*(F.min_by("text", lot) for lot in lots)).alias("samples")
-    centres = per_key(crowd, "hood", drawn).select(
-        "hood", by_batch(partial(_centre, words), "binary", "samples").alias("centre")
-    )
-    is_core = by_batch(partial(_is_core, words, threshold), "boolean", "text", "centre")
-    cores = store(crowd.join(centres, "hood").select("node", is_core.alias("core")))
-    return members.join(cores, "node", "left").fillna({"core": False})
-
-
-def _centre(words: int, samples: pa.Array) -> pa.Array:
-    centres = []
-    for texts in samples:
-        sampled = np.concatenate(list(shingle_sets(texts.values, words)))
-        shingles, counts = np.unique(sampled, return_counts=True)
-        centres.append(shingles[2 * counts > len(texts)].tobytes())
-    return pa.array(centres, pa.binary())
-
-
-def _is_core(words: int, threshold: float, texts: pa.Array, centres: pa.Array) -> pa.Array:
-    """Whether a set uses at most half of the leeway that a pair has around the centre.
-
-    Two sets share all of the centre but what either misses, and together they hold at most the
-    centre and what either adds. So any two of the core reach the threshold.
-    """
-    verdicts = []
-    for shingles, packed in zip(shingle_sets(texts, words), centres):
-        centre = np.frombuffer(packed.as_py(), np.uint64)
-        shared = len(np.intersect1d(shingles, centre, assume_unique=True))
-        used = len(centre) - shared + threshold * (len(shingles) - shared)
-        verdicts.append(2 * used < (1 - threshold) * len(centre))
-    return pa.array(verdicts, pa.bool_())
-
-
-def _links(members: DataFrame, words: int, threshold: float, block_sets: int) -> DataFrame:
-    """Rows of a `node`, some of its `links`, and a `parent` that it is connected to."""
-
-    def blocks(part: Column) -> Column:
-        load = F.greatest(F.lit(1 / block_sets), F.col("size") / _SHINGLES_PER_BLOCK)
-        return F.ceil(F.sum(F.when(part, F.least(load, F.lit(1.0))).otherwise(0))).cast("int")
-
-    core = F.col("core")
-    grids = per_key(
-        members,
-        "hood",
-        blocks(~core).alias("outer_blocks"),
-        blocks(core).alias("core_blocks"),
-        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(core, F.col("node"))).alias("parent"),
-    )
-    placed = members.join(store(grids), "hood")
-    within_core = placed.where(core).selectExpr("node", "core_copies - copies AS links", "parent")
-    tiled = (
-        placed.where("outer_blocks > 0")
-        .selectExpr(
-            "*",
-            "if(core, outer_blocks + pmod(hash(node), core_blocks),"
-            " pmod(hash(node), outer_blocks)) AS block",
-            "explode(sequence(0, outer_blocks + if(core, 0, core_blocks) - 1)) AS other",
-        )
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("hood", "low", "high", "block", "node", "copies", "text")
-        .repartition("hood", "low", "high")
-        .sortWithinPartitions("hood", "low", "high", "node")
-    )
-    compare = partial(_compare_tiles, words, threshold)
-    return stack(within_core, tiled.mapInArrow(compare, "node bigint, links bigint, parent bigint"))
-
-
-def _compare_tiles(words: int, threshold: float, batches: Batches) -> Batches:
-    for batch in whole_groups(batches, ["hood", "low", "high"]):
-        hood, low, high, block, nodes, copies = (c.to_numpy() for c in batch.columns[:-1])
-        all_sets = shingle_sets(batch["text"], words)
-        links, parents = np.empty_like(copies), np.empty_like(nodes)
-        for start, end in pairwise(run_offsets(hood, low, high)):
-            tile, sets = slice(start, end), [next(all_sets) for _ in range(start, end)]
-            sizes = np.array([len(shingles) for shingles in sets])
-            shared = _overlaps(sets, sizes)
-            linked = shared >= threshold * (sizes[:, None] + sizes - shared) - _ROUNDING
-            sides = nodes[tile] if low[start] == high[start] else block[tile]
-            linked &= sides[:, None] != sides
-            links[tile] = linked @ copies[tile]
-            parents[tile] = nodes[tile][local_roots(len(sets), *np.nonzero(linked))]
-        yield pa.record_batch({"node": nodes, "links": links, "parent": parents}).filter(links > 0)
-
-
-def _overlaps(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """How many shingles any two different sets share, as a product of their incidence matrix."""
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    holders = np.diff(run_offsets(shingles[order]))
-    rows = owners_of(sizes)[order][np.repeat(holders > 1, holders)]
-    columns = owners_of(holders[holders > 1])
-
-    shared = np.zeros((len(sets), len(sets)))
-    for start, end in pairwise(run_offsets(columns // _COLUMNS_AT_ONCE)):
-        incidence = np.zeros((len(sets), columns[end - 1] - columns[start] + 1), np.float32)
-        incidence[rows[start:end], columns[start:end] - columns[start]] = 1
-        shared += incidence @ incidence.T
-    return shared
