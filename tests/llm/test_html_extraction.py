@@ -26,6 +26,8 @@ KEYWORDS = " ".join(f"keyword{n}" for n in range(40))
         '<div id="commentList"><p>{other}</p></div></div><form><p>{other}</p></form>',
         "<main><article>{story}</article><section><p>{other}</p></section></main>",
         '<article>{story}<section class="comments"><article><p>{other}</article></section>',
+        "<div>{menu}</div><div>{story}</div><div><a href=u>A reader</a><p>{other}</p></div>",
+        "<div><p>{other}</p></div><div>{menu}</div><div>{story}</div>",
         "<table><tr><td>{menu}<td>{story}<td>Offers</table>",
         "<form><div>{menu}</div><article>{story}</article></form>",
         "<div>{story}</div><div>{menu}</div><article><p>A teaser.</p></article>",

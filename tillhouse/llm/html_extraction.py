@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -73,8 +73,10 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     articles = _main_articles(blocks, labels, rules)
     if articles:
         inside = [i for i, b in enumerate(blocks) if b.article in articles and not b.furniture]
-        blocks, labels = [blocks[i] for i in inside], [labels[i] for i in inside]
-    elif not any(labels):
+    else:
+        inside = _around_headline(blocks, labels)
+    blocks, labels = [blocks[i] for i in inside], [labels[i] for i in inside]
+    if not (articles or any(labels)):
         paragraphs = [i for i, b in enumerate(blocks) if labels[i] is None and b.tag == "p"]
         if paragraphs:
             labels[max(paragraphs, key=lambda i: len(blocks[i].text))] = True
@@ -98,6 +100,24 @@ def _main_articles(
     return {article for article in main if article > 0} or main
 
 
+def _around_headline(blocks: Sequence[Block], labels: Sequence[bool | None]) -> range:
+    """The blocks worth a look on a page that marks no article.
+
+    If one element holds the headline and most of the content, text that boilerplate cuts off from
+    it is a notice or comment. Otherwise any block may count.
+    """
+    content = Counter()
+    for block in compress(blocks, labels):
+        content[block.container] += len(block.text)
+    for story in {block.container for block in blocks if block.tag == "h1"}:
+        if 2 * content[story] > content.total():
+            own = [index for index, block in enumerate(blocks) if block.container == story]
+            breaks = [index for index, label in enumerate(labels) if label is False]
+            start = max((index for index in breaks if index < own[0]), default=0)
+            return range(start, min((i for i in breaks if i > own[-1]), default=len(blocks)))
+    return range(len(blocks))
+
+
 def _inherit(
     blocks: Sequence[Block], labels: Sequence[bool | None], in_article: bool
 ) -> list[bool]:
