@@ -90,6 +90,14 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), list_lengths(lists)
 
 
+def places_in(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """Where each `distinct` value is in the longer `known` ones, or -1. Only the few are hashed."""
+    wanted = pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()
+    places = np.full(len(distinct), -1)
+    places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+    return places
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
     encoded = words.cast(pa.binary()).dictionary_encode()

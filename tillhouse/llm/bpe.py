@@ -3,14 +3,16 @@
 Encoding splits the texts into words, encodes each distinct word of the corpus once, and joins that
 table back to the words. The commonest words, a bounded set that includes every hot key, are joined
 by broadcast and stay with their document as compressed ranks. Only the rare words are shuffled to
-the table, and their ids fill the gaps by position. Decoding joins the ids to the vocabulary.
+the table, and their ids fill the gaps by position. Decoding joins the ids to the vocabulary, which
+is bounded too.
 
-A broadcast join keeps its rows in order, so the rows of a document are folded together again in
-the same task, without a shuffle.
+The two broadcast joins probe whole arrays inside the tasks. With one Spark row for each word or
+id, putting the documents together again would take several times as long as all the rest.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -19,20 +21,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import Batches, offsets_of, run_offsets, sliced, whole_groups
+from tillhouse.llm.batches import (
+    Batches,
+    list_lengths,
+    offsets_of,
+    places_in,
+    run_offsets,
+    sliced,
+    slices,
+    split_words,
+)
 from tillhouse.llm.corpus import by_batch, row_key, store, whole_text, words_of
 from tillhouse.llm.tokenization import encode_each, load_tokenizer
 
 MAX_COMMON_WORD_BYTES = 32
 
-_GAP = 0
+_GAP = -1
 _LEVELS_PER_DOUBLING = 8
-_FOLDED_TOGETHER_ROWS = 200_000
+_JOINED_TOGETHER_BYTES = 2**22
+_JOINED_TOGETHER_IDS = 2**20
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str, common_words: int = 600_000) -> DataFrame:
@@ -43,34 +54,23 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, common_words: int = 600_0
     which affects only the cost. A null, empty or blank text has no ids. Repeated rows and null ids
     are encoded like the rest, other columns are ignored, and no rows give no rows.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    if not _encodes_word_by_word(tokenizer):
-        raise ValueError(f"{tokenizer_path} encodes white space, so its words cannot be looked up")
-    context = docs.sparkSession.sparkContext
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    words = _unfold(texts, words_of(F.col("text")), "word").drop("text")
-
-    table = store(word_table(words, context.broadcast(tokenizer)))
+    table = store(word_table(texts, tokenizer_path))
     is_common = _common(table, common_words)
-    by_frequency = Window.orderBy(F.desc("count"), "word")
-    common = store(table.where(is_common).withColumn("rank", F.row_number().over(by_frequency)))
-    ranked = words.join(F.broadcast(common.select("word", "rank")), "word", "left")
-
-    rare = store(
-        ranked.where("rank IS NULL")
-        .join(table.where(~is_common), "word")
-        .select("key", "position", "ids")
-    )
-    gaps = rare.groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare")
-    )
-    outlines = ranked.select("row", _on_first_row(F.col("key")), "rank").mapInArrow(
-        _fold_ranks, StructType([texts.schema["key"]]).toNullable().add("ranks", BinaryType())
-    )
-    common_ids = common.select("rank", "ids").toArrow().sort_by("rank")["ids"].combine_chunks()
-    return outlines.join(gaps, "key", "left").mapInArrow(
-        partial(_fill_in_ids, context.broadcast(common_ids)), "doc_id bigint, ids array<int>"
+    common = table.where(is_common).toArrow().sort_by([("count", "descending")])
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    words, ids = (broadcast(common[column].combine_chunks()) for column in ("word", "ids"))
+
+    rare_words = by_batch(partial(_rare_words, words), "array<string>", "text")
+    rare = texts.select("key", F.posexplode(rare_words).alias("position", "word"))
+    gaps = (
+        store(rare.join(table.where(~is_common), "word").select("key", "position", "ids"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
     )
+    ranks = by_batch(partial(_packed_ranks, words), "binary", "text")
+    outlines = texts.select("key", ranks.alias("ranks")).join(gaps, "key", "left")
+    return outlines.mapInArrow(partial(_fill_in_ids, ids), "doc_id bigint, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -81,28 +81,22 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     tokenizer = load_tokenizer(tokenizer_path)
     pieces, ids = zip(*tokenizer.get_vocab().items())
-    vocabulary = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(ids, pa.int32()), "piece": pieces})
-    )
-    others = encoded.drop("ids", "text")
-    rows = encoded.select(F.struct(others["*"]).alias("others"), "ids")
-    return (
-        _unfold(rows, F.col("ids"), "id")
-        .join(F.broadcast(vocabulary), "id", "left")
-        .select("row", _on_first_row(F.col("others")), "piece")
-        .mapInArrow(
-            partial(_fold_pieces, tokenizer.decoder),
-            StructType().add("others", others.schema.toNullable()).add("text", StringType()),
-        )
-        .select("others.*", "text")
-    )
+    vocabulary = pa.record_batch({"id": pa.array(ids, pa.int32()), "piece": pieces})
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    join = partial(_join_pieces, shared, tokenizer.decoder)
+    text = by_batch(join, "string", F.col("ids").cast("array<int>"))
+    return encoded.withColumn("text", text).drop("ids")
 
 
-def word_table(words: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Each distinct `word` with its `count` and its `ids`."""
-    counted = words.groupBy("word").count().where(F.col("word").isNotNull())
-    ids = by_batch(lambda distinct: encode_each(tokenizer.value, distinct), "array<int>", "word")
-    return counted.withColumn("ids", ids)
+def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Each distinct `word` of the texts, with its `count` and its `ids`."""
+    tokenizer = load_tokenizer(tokenizer_path)
+    if not _encodes_word_by_word(tokenizer):
+        raise ValueError(f"{tokenizer_path} encodes white space, so its words cannot be looked up")
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    ids = by_batch(lambda distinct: encode_each(shared.value, distinct), "array<int>", "word")
+    words = docs.select(F.explode(words_of(F.col("text"))).alias("word"))
+    return words.groupBy("word").count().withColumn("ids", ids)
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
@@ -124,53 +118,60 @@ def _common(table: DataFrame, limit: int) -> Column:
     return short
 
 
-def _unfold(rows: DataFrame, array: Column, name: str) -> DataFrame:
-    """One row per element and `position`, or one of nulls, and a `row` number to fold them by."""
-    numbered = rows.withColumn("row", F.monotonically_increasing_id())
-    return numbered.select("*", F.posexplode_outer(array).alias("position", name))
+def _join_common(
+    common_words: Broadcast, texts: pa.Array
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Per slice of texts: the words, their ranks among the common ones, and the texts' offsets."""
+    for rows in slices(texts, _JOINED_TOGETHER_BYTES):
+        words, counts = split_words(texts[rows])
+        encoded = words.dictionary_encode()
+        ranks = places_in(common_words.value, encoded.dictionary).astype("<i4")
+        yield words, ranks[encoded.indices.to_numpy()], offsets_of(counts)
 
 
-def _on_first_row(value: Column) -> Column:
-    """Carries a document's value through the fold once, not on each of its rows."""
-    return F.when(F.coalesce("position", F.lit(0)) == 0, F.array(value)).alias("carried")
+def _rare_words(common_words: Broadcast, texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays(
+        pa.ListArray.from_arrays(offsets_of(ranks == _GAP)[offsets], words.filter(ranks == _GAP))
+        for words, ranks, offsets in _join_common(common_words, texts)
+    )
 
 
-def _fold_ranks(batches: Batches) -> Batches:
+def _packed_ranks(common_words: Broadcast, texts: pa.Array) -> pa.Array:
     """Ranks are mostly small, so they compress well once their bytes are sorted by significance."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in whole_groups(batches, ["row"], _FOLDED_TOGETHER_ROWS):
-        ranks = batch["rank"].fill_null(_GAP).to_numpy().astype("<u4").view(np.uint8).reshape(-1, 4)
-        ends = pairwise(run_offsets(batch["row"].to_numpy()))
-        packed = [compress(ranks[start:end].T.tobytes()) for start, end in ends]
-        yield pa.record_batch({"key": batch["carried"].flatten(), "ranks": packed})
+    packed = [
+        compress(ranks[start:end].view(np.uint8).reshape(-1, 4).T.tobytes())
+        for _, ranks, offsets in _join_common(common_words, texts)
+        for start, end in pairwise(offsets)
+    ]
+    return pa.array(packed, pa.binary())
 
 
 def _fill_in_ids(common_ids: Broadcast, batches: Batches) -> Batches:
-    decompress = zstandard.ZstdDecompressor().decompress
+    decompress, known = zstandard.ZstdDecompressor().decompress, common_ids.value
     for batch in sliced(batches, "ranks"):
         planes = [np.frombuffer(decompress(packed.as_py()), np.uint8) for packed in batch["ranks"]]
         ranks = np.concatenate([plane.reshape(4, -1) for plane in planes], axis=1)
-        ranks = np.ascontiguousarray(ranks.T).view("<u4").ravel()
+        ranks = ranks.T.ravel().view("<i4")
         offsets = offsets_of([len(plane) // 4 for plane in planes])
 
-        # The one gap of a text without words has no rare word, and keeps pointing at no ids.
-        known, rare = common_ids.value, batch["rare"].flatten()
-        has_rare = batch["rare"].is_valid().to_numpy(zero_copy_only=False)
-        gaps = (ranks == _GAP) & np.repeat(has_rare, np.diff(offsets))
-        ranks[gaps] = len(known) + 1 + np.arange(len(rare))
-        lookup = pa.concat_arrays([pa.array([[]], known.type), known, rare.cast(known.type)])
-        words = lookup.take(ranks)
+        rare = batch["rare"].flatten().cast(known.type)
+        ranks[ranks == _GAP] = len(known) + np.arange(len(rare))
+        words = pa.concat_arrays([known, rare]).take(ranks)
         ids = pa.ListArray.from_arrays(words.offsets.take(offsets), words.values)
         yield pa.record_batch({"doc_id": batch["key"].field("doc_id"), "ids": ids})
 
 
-def _fold_pieces(decoder: object | None, batches: Batches) -> Batches:
-    for batch in whole_groups(batches, ["row"], _FOLDED_TOGETHER_ROWS):
-        known = batch["piece"].is_valid().to_numpy(zero_copy_only=False)
-        offsets = offsets_of(known)[run_offsets(batch["row"].to_numpy())]
-        pieces = pa.ListArray.from_arrays(offsets, batch["piece"].drop_null())
+def _join_pieces(vocabulary: Broadcast, decoder: object | None, encoded: pa.Array) -> pa.Array:
+    texts, known = [], vocabulary.value
+    ids_before = offsets_of(list_lengths(encoded))
+    for start, end in pairwise(run_offsets(ids_before[:-1] // _JOINED_TOGETHER_IDS)):
+        matches = pc.index_in(encoded[start:end].flatten(), value_set=known["id"])
+        matched_before = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
+        offsets = matched_before[ids_before[start : end + 1] - ids_before[start]]
+        pieces = pa.ListArray.from_arrays(offsets, known["piece"].take(matches.drop_null()))
         if decoder is None:
-            texts = pc.binary_join(pieces, " ")
+            texts.append(pc.binary_join(pieces, " "))
         else:
-            texts = pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
-        yield pa.record_batch({"others": batch["carried"].flatten(), "text": texts})
+            texts.append(pa.array(map(decoder.decode, pieces.to_pylist()), pa.string()))
+    return pa.concat_arrays(texts)

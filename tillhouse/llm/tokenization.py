@@ -6,11 +6,10 @@ import os
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.batches import text_bytes
+from tillhouse.llm.batches import places_in, text_bytes
 
 _IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 5_000
@@ -81,10 +80,7 @@ class CachingEncoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._words, self._ids = self._words[:0], self._ids[:0]
-        # The hash table is built on the batch's words, which are fewer than the cached ones.
-        wanted = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        places = places_in(self._words, words)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
