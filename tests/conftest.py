@@ -33,14 +33,20 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+def given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"TEST_DATA_DIR has to name the folder that holds {scale}")
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

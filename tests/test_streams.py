@@ -135,7 +135,7 @@ def test_a_fold_leaves_no_scratch_data(spark, warehouse, small):
 def test_a_small_batch_rewrites_one_partition(
     spark, warehouse, empty, tmp_path, name, spec, table, earlier, later
 ):
-    inbox, files = Inbox(empty, tmp_path, [spec.name], 1), []
+    inbox, files = Inbox(empty, tmp_path, [spec.name], 1, in_order=True), []
     for number, rows in enumerate([earlier, [later]]):
         pq.write_table(arrow_table(spec, rows), tmp_path / f"{spec.name}.parquet/{number}.parquet")
         JOBS[name](spark, inbox.folder, warehouse)
@@ -144,7 +144,7 @@ def test_a_small_batch_rewrites_one_partition(
 
 
 def test_a_visit_may_last_for_days(spark, warehouse, empty, tmp_path):
-    inbox = Inbox(empty, tmp_path, [SALES.name], 1)
+    inbox = Inbox(empty, tmp_path, [SALES.name], 1, in_order=True)
     sales = [sale(n, NOON + timedelta(minutes=30 * n)) for n in range(300)]
     for number, rows in enumerate([sales[:40] + sales[41:299], [sales[299]], [sales[40]]]):
         pq.write_table(arrow_table(SALES, rows), tmp_path / f"shop_sales.parquet/{number}.parquet")
