@@ -10,12 +10,13 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import corpus, odd_rows, prose
 from tests.support import assert_rows
+from tests.support import settings as session_settings
 from tillhouse.llm.packing import Layout, assemble_sequences, cheapest_cuts, pack_documents
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.tokenization import CachingEncoder, load_tokenizer, tokenizer_file
 
 END = 1
-AWKWARD_PIECES = [*"aB1.'é \n\t\u00a0\u2003\u0085😀", " ", "'s", "<|endoftext|>"]
+AWKWARD_PIECES = [*"aB1.!'é× \n\t\u00a0\u2003\u0085😀", " ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -89,7 +90,6 @@ def test_prose_is_cut_after_sentences_with_little_padding(spark):
     path = tokenizer_file(BYTE_TOKENIZER)
     docs = corpus(spark, ((n, prose(n, 400)) for n in range(200)))
     pieces, decode = in_order(pack_documents(docs, path, END)), load_tokenizer(path).decode
-    assert pieces == in_order(pack_documents(docs.repartition(5), path, END))
 
     cut_short = [piece for piece in pieces if piece.start + piece.length < piece.doc_tokens]
     endings = [decode(np.frombuffer(piece.ids, "<u4")[-1:].tolist()) for piece in cut_short]
@@ -97,5 +97,12 @@ def test_prose_is_cut_after_sentences_with_little_padding(spark):
     assert sum(p.length for p in pieces) > 0.97 * 2048 * len({p.sequence_id for p in pieces})
 
 
+def test_partitions_and_batches_do_not_matter(spark):
+    path, docs = tokenizer_file(BYTE_TOKENIZER), corpus(spark, enumerate(["word " * 99] * 400))
+    pieces = in_order(pack_documents(docs, path, END, block_bytes=5_000))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert in_order(pack_documents(docs.repartition(5), path, END, block_bytes=5_000)) == pieces
+
+
 def test_no_rows(spark):
     assert pack_documents(corpus(spark, []), tokenizer_file(BYTE_TOKENIZER), END).isEmpty()

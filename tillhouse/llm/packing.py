@@ -16,6 +16,7 @@ from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import Batches, offsets_of, ranges, whole_groups
+from tillhouse.llm.batches import Batches, offsets_of, ranges, run_offsets, whole_groups
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.histogram_sort import MAX_RANGES, ByteHistogram, sort_key, with_range
 from tillhouse.llm.tokenization import CachingEncoder, load_tokenizer
@@ -147,7 +148,9 @@ def _blocks(batches: Batches, block_bytes: int) -> Batches:
             seen = offsets[-1]
             yield batch.append_column("block", pa.array(offsets[:-1] // block_bytes))
 
-    return whole_groups(numbered(), ["block"])
+    for batch in whole_groups(numbered(), ["block"]):
+        for start, end in pairwise(run_offsets(batch["block"].to_numpy())):
+            yield batch[start:end]
 
 
 def _pack_range(

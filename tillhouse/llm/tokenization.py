@@ -12,6 +12,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tillhouse.llm.batches import places_in, text_bytes
 
 _IDS = pa.list_(pa.int32())
+_MARKS = "!#$%&*,.:;?"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _WORDS_PER_CALL = 5_000
 _CACHE_BYTES = 2**26
 
@@ -44,31 +46,32 @@ def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
 class CachingEncoder:
     """Gives the same ids as its tokenizer, but encodes each word once while the cache lasts.
 
-    A byte-level tokenizer never merges a space with a visible character before it, so a text can
-    be cut there. Texts for any other kind of tokenizer are encoded whole.
+    A byte-level tokenizer never merges a space with a visible character before it, nor a mark with
+    a letter before it, so a text can be cut there. Texts for any other kind are encoded whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], _IDS)
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_spaces = (
+        self._cuts_texts = (
             tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content for token in added)
+            and not any(token.rstrip or {" ", *_MARKS} & {*token.content} for token in added)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts in them."""
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_spaces:
+        if self._cuts_texts:
             # Visible for certain: ASCII from "!" to "~", and two-byte characters from U+00C0 on.
             visible = (data > 0x20) & (data < 0x7F)
             visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            is_cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
+            letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+            is_cut[1:-1] = (visible[:-1] & (data[1:] == 0x20)) | (letter[:-1] & _IS_MARK[data[1:]])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(
