@@ -1,5 +1,6 @@
 """Encoding and decoding by joins give exactly what the tokenizer gives."""
 
+import hashlib
 import random
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests.llm.samples import corpus, junk, odd_rows, prose
 from tests.support import assert_rows, settings
 from tillhouse.llm.bpe import decode_ids, encode_texts
-from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_digests
 from tillhouse.llm.tokenization import load_tokenizer, tokenizer_file
 
 SMALL_BATCHES_AND_NO_BROADCASTS = {
@@ -52,3 +53,17 @@ def test_a_byte_level_tokenizer_decodes_but_is_refused_for_encoding(spark):
 def test_no_words(spark, rows):
     path = tokenizer_file(WORD_TOKENIZER)
     assert_rows(decode_ids(encode_texts(corpus(spark, rows), path), path), [(1, "")] * len(rows))
+
+
+def test_digests_are_taken_by_the_worker_that_fills_in_the_ids(spark, tmp_path, capsys):
+    def digests(text):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        texts = (" ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False))
+        return len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in texts)
+
+    tokenizer = load_tokenizer(tokenizer_file(WORD_TOKENIZER))
+    corpus(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
+    found = token_digests(spark, str(tmp_path))
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 2
+    assert_rows(found, [(doc_id, *digests(text)) for doc_id, text in odd_rows()])

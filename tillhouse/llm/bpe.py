@@ -21,17 +21,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import (
-    Batches,
     list_lengths,
     offsets_of,
     places_in,
     run_offsets,
-    sliced,
     slices,
     split_words,
 )
@@ -40,13 +38,13 @@ from tillhouse.llm.tokenization import encode_each, load_tokenizer
 
 MAX_COMMON_WORD_BYTES = 32
 
-_GAP = -1
+_GAP = 0
 _LEVELS_PER_DOUBLING = 8
 _JOINED_TOGETHER_BYTES = 2**22
-_JOINED_TOGETHER_IDS = 2**20
+_JOINED_TOGETHER_IDS = 2**18
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, common_words: int = 600_000) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, common_words: int = 1_000_000) -> DataFrame:
     """Per row of `docs`: `doc_id`, and the `ids` that the tokenizer gives its whole text.
 
     The tokenizer has to drop white space, so that it encodes each word on its own. No special
@@ -63,14 +61,14 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, common_words: int = 600_0
 
     rare_words = by_batch(partial(_rare_words, words), "array<string>", "text")
     rare = texts.select("key", F.posexplode(rare_words).alias("position", "word"))
-    gaps = (
-        store(rare.join(table.where(~is_common), "word").select("key", "position", "ids"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("rare"))
-    )
+    looked_up = store(rare.join(table.where(~is_common), "word").select("key", "position", "ids"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
+    gaps = store(looked_up.groupBy("key").agg(in_order["ids"].alias("rare")))
+
     ranks = by_batch(partial(_packed_ranks, words), "binary", "text")
     outlines = texts.select("key", ranks.alias("ranks")).join(gaps, "key", "left")
-    return outlines.mapInArrow(partial(_fill_in_ids, ids), "doc_id bigint, ids array<int>")
+    filled = by_batch(partial(_fill_in_ids, ids), "array<int>", "ranks", "rare")
+    return outlines.select("key.doc_id", filled.alias("ids"))
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -79,15 +77,43 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens are kept, and null or unknown ids are skipped. Null or no ids give an empty text.
     A column named `text` is replaced, and all others are kept.
     """
-    tokenizer = load_tokenizer(tokenizer_path)
-    pieces, ids = zip(*tokenizer.get_vocab().items())
-    vocabulary = pa.record_batch({"id": pa.array(ids, pa.int32()), "piece": pieces})
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-    join = partial(_join_pieces, shared, tokenizer.decoder)
-    text = by_batch(join, "string", F.col("ids").cast("array<int>"))
+    pieces = PieceTable(encoded.sparkSession, tokenizer_path)
+
+    def decode(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays(map(pieces.decode, id_slices(ids)))
+
+    text = by_batch(decode, "string", F.col("ids").cast("array<int>"))
     return encoded.withColumn("text", text).drop("ids")
 
 
+class PieceTable:
+    """A tokenizer's table of ids and pieces, broadcast for tasks to join their ids to."""
+
+    def __init__(self, spark: SparkSession, tokenizer_path: str):
+        tokenizer = load_tokenizer(tokenizer_path)
+        pieces, ids = zip(*tokenizer.get_vocab().items())
+        self._table = spark.sparkContext.broadcast((pa.array(ids, pa.int32()), pa.array(pieces)))
+        self._decoder = tokenizer.decoder
+
+    def decode(self, encoded: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        known_ids, known_pieces = self._table.value
+        matches = pc.index_in(encoded.flatten(), value_set=known_ids)
+        matched_before = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
+        offsets = matched_before[offsets_of(list_lengths(encoded))]
+        pieces = pa.ListArray.from_arrays(offsets, known_pieces.take(matches.drop_null()))
+        if self._decoder is None:
+            return pc.binary_join(pieces, " ")
+        return pa.array(map(self._decoder.decode, pieces.to_pylist()), pa.string())
+
+
+def id_slices(encoded: pa.Array) -> Iterator[pa.Array]:
+    """Lists of ids in runs that are small enough to decode at once."""
+    before = offsets_of(list_lengths(encoded))[:-1]
+    for start, end in pairwise(run_offsets(before // _JOINED_TOGETHER_IDS)):
+        yield encoded[start:end]
+
+
 def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each distinct `word` of the texts, with its `count` and its `ids`."""
     tokenizer = load_tokenizer(tokenizer_path)
@@ -121,11 +147,11 @@ def _common(table: DataFrame, limit: int) -> Column:
 def _join_common(
     common_words: Broadcast, texts: pa.Array
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Per slice of texts: the words, their ranks among the common ones, and the texts' offsets."""
+    """Per slice of texts: the words, their ranks from 1 if common, and the texts' offsets."""
     for rows in slices(texts, _JOINED_TOGETHER_BYTES):
         words, counts = split_words(texts[rows])
         encoded = words.dictionary_encode()
-        ranks = places_in(common_words.value, encoded.dictionary).astype("<i4")
+        ranks = (places_in(common_words.value, encoded.dictionary) + 1).astype("<i4")
         yield words, ranks[encoded.indices.to_numpy()], offsets_of(counts)
 
 
@@ -147,31 +173,16 @@ def _packed_ranks(common_words: Broadcast, texts: pa.Array) -> pa.Array:
     return pa.array(packed, pa.binary())
 
 
-def _fill_in_ids(common_ids: Broadcast, batches: Batches) -> Batches:
-    decompress, known = zstandard.ZstdDecompressor().decompress, common_ids.value
-    for batch in sliced(batches, "ranks"):
-        planes = [np.frombuffer(decompress(packed.as_py()), np.uint8) for packed in batch["ranks"]]
+def _fill_in_ids(common_ids: Broadcast, outlines: pa.Array, gaps: pa.Array) -> pa.Array:
+    decompress, known, filled = zstandard.ZstdDecompressor().decompress, common_ids.value, []
+    for rows in slices(outlines):
+        planes = [np.frombuffer(decompress(packed.as_py()), np.uint8) for packed in outlines[rows]]
         ranks = np.concatenate([plane.reshape(4, -1) for plane in planes], axis=1)
         ranks = ranks.T.ravel().view("<i4")
         offsets = offsets_of([len(plane) // 4 for plane in planes])
 
-        rare = batch["rare"].flatten().cast(known.type)
-        ranks[ranks == _GAP] = len(known) + np.arange(len(rare))
-        words = pa.concat_arrays([known, rare]).take(ranks)
-        ids = pa.ListArray.from_arrays(words.offsets.take(offsets), words.values)
-        yield pa.record_batch({"doc_id": batch["key"].field("doc_id"), "ids": ids})
-
-
-def _join_pieces(vocabulary: Broadcast, decoder: object | None, encoded: pa.Array) -> pa.Array:
-    texts, known = [], vocabulary.value
-    ids_before = offsets_of(list_lengths(encoded))
-    for start, end in pairwise(run_offsets(ids_before[:-1] // _JOINED_TOGETHER_IDS)):
-        matches = pc.index_in(encoded[start:end].flatten(), value_set=known["id"])
-        matched_before = offsets_of(matches.is_valid().to_numpy(zero_copy_only=False))
-        offsets = matched_before[ids_before[start : end + 1] - ids_before[start]]
-        pieces = pa.ListArray.from_arrays(offsets, known["piece"].take(matches.drop_null()))
-        if decoder is None:
-            texts.append(pc.binary_join(pieces, " "))
-        else:
-            texts.append(pa.array(map(decoder.decode, pieces.to_pylist()), pa.string()))
-    return pa.concat_arrays(texts)
+        rare = gaps[rows].flatten().cast(known.type)
+        ranks[ranks == _GAP] = len(known) + 1 + np.arange(len(rare))
+        words = pa.concat_arrays([known, rare]).take(ranks - 1)
+        filled.append(pa.ListArray.from_arrays(words.offsets.take(offsets), words.values))
+    return pa.concat_arrays(filled)

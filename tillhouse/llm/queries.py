@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.bpe import decode_ids, encode_texts
+from tillhouse.llm.bpe import PieceTable, encode_texts, id_slices
 from tillhouse.llm.compression_classifier import train_classifier, with_quality_score
-from tillhouse.llm.corpus import BLANK, read_table, whole_text
+from tillhouse.llm.corpus import BLANK, by_batch, read_table, whole_text
 from tillhouse.llm.exact_dedup import find_exact_duplicates
 from tillhouse.llm.html_extraction import extract_main_text
 from tillhouse.llm.jaccard_join import jaccard_join
@@ -89,14 +94,11 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizers)
-    encoded = encode_texts(read_table(spark, folder, "documents"), path).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("bigint"),
-            "ids_sha256": F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256),
-        }
-    )
-    decoded = decode_ids(encoded, path)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    encoded = encode_texts(read_table(spark, folder, "documents"), path)
+    # Taken in the task that makes the ids, the digests spare them the way to the JVM and back.
+    columns = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    digests = by_batch(partial(_digest_tokens, PieceTable(spark, path)), columns, "ids")
+    return encoded.select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,3 +132,19 @@ def shard_assignments(spark: SparkSession, folder: str, shards: int = 24) -> Dat
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _digest_tokens(pieces: PieceTable, encoded: pa.Array) -> pa.Array:
+    def sha256(texts: pa.Array) -> list[str]:
+        return [hashlib.sha256(text.as_buffer()).hexdigest() for text in texts]
+
+    of_ids, of_texts = [], []
+    for ids in id_slices(encoded):
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        decimals = pa.ListArray.from_arrays(offsets, ids.flatten().cast(pa.string()))
+        of_ids += sha256(pc.binary_join(decimals, " "))
+        of_texts += sha256(pieces.decode(ids))
+    return pa.StructArray.from_arrays(
+        [encoded.value_lengths().cast(pa.int64()), of_ids, of_texts],
+        ["n_tokens", "ids_sha256", "decoded_sha256"],
+    )
