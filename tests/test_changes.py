@@ -163,5 +163,6 @@ def test_a_published_view_follows_the_tables_in_other_sessions(spark, warehouse)
         assert_rows(publish_view(spark, warehouse).select("total_amount"), [(6.0,)])
     assert all(warehouse.table(spec).revision() == 1 for spec in STAR)
     restock_cycle(spark, source, warehouse)
-    view = spark.newSession().table(f"{warehouse.database}.vw_sales")
-    assert_rows(view.select("total_amount"), [(15,), (7,)])
+    for opened in (warehouse, reopened(warehouse)):
+        view = spark.newSession().table(f"{opened.database}.vw_sales")
+        assert_rows(view.select("total_amount"), [(15,), (7,)])

@@ -103,3 +103,8 @@ def test_repairs_go_by_the_warehouse_and_not_by_the_input(spark, warehouse):
     catalogue = add_missing_products(spark, outdated, warehouse)
     added = catalogue.where("product_name = 'Unknown'").select("product_code", "product_price")
     assert_rows(added, [("new", Decimal(0))])
+
+
+def test_models_still_run_in_a_session_that_has_restocked(spark, refused, small):
+    for name in ("customer_lapse_model", "customer_segments"):
+        assert rows_of(job(name)(spark, small))

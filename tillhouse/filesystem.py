@@ -1,9 +1,10 @@
-"""The few folder operations the library needs, on whatever file system Spark is set up for."""
+"""The few file operations the library needs, on whatever file system Spark is set up for."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,18 @@ class FileSystem:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def read_text(self, path: str) -> str:
+        """The contents of a small text file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small text file, which appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        with closing(self._system.create(self._path(draft), False)) as stream:
+            stream.write(bytearray(text.encode()))
+        self.rename(draft, path)
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, if absent."""
         self._system.mkdirs(self._path(path))
@@ -50,7 +63,7 @@ class FileSystem:
         self.make_folder(path)
 
     def rename(self, source: str, target: str) -> None:
-        """Give a folder a name that is not taken yet."""
+        """Give a file or folder a name that is not taken yet."""
         if self._system.exists(self._path(target)):
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):

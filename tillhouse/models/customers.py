@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,14 +69,16 @@ def customer_lapse_model(
     training = snapshots.where("periods_back > 0").select(
         features.alias("features"), F.col("lapsed").cast("double").alias("label"), "tenure"
     )
-    current = snapshots.where("periods_back = 0").withColumn("features", features)
+    current = snapshots.where("periods_back = 0")
 
     period = months * DAYS_PER_MONTH
     lapsed_share, history = training.agg(F.avg("label"), F.max("tenure")).first()
     if history and history >= 0.75 * period and 0 < lapsed_share < 1:
         model = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=30).fit(training)
-        current = model.transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
+        # The model itself holds the session, which after an Observation cannot be sent to tasks.
+        weights = model.coefficients.toArray().tolist()
+        terms = (F.col("features")[index] * weight for index, weight in enumerate(weights))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         logger.warning("Too little history to train on; using each customer's own pace of visits")
         probability = _chance_of_no_visit(current.agg(F.max("tenure")).first()[0] or 1, period)

@@ -50,20 +50,16 @@ def look_up_sales(spark: SparkSession, source: Source, sales: DataFrame) -> Data
 
 def publish_sales_view(warehouse: Warehouse) -> DataFrame:
     """Define `vw_sales` in the warehouse's database and read through it."""
-    name = f"`{warehouse.database}`.{VIEW_NAME}"
-    joins = (f"JOIN {warehouse.table(d).name} USING ({d.primary_key})" for d in _JOIN_ORDER)
-    warehouse.spark.sql(
-        f"CREATE OR REPLACE VIEW {name} AS "
-        f"SELECT {', '.join(_COLUMNS)} FROM {warehouse.table(SALES).name} {' '.join(joins)}"
-    )
-    return warehouse.spark.table(name)
+    joins = (f"JOIN {{database}}.{d.name} USING ({d.primary_key})" for d in _JOIN_ORDER)
+    query = f"SELECT {', '.join(_COLUMNS)} FROM {{database}}.{SALES.name} {' '.join(joins)}"
+    return warehouse.define_view(VIEW_NAME, query)
 
 
 def publish_view(spark: SparkSession, source: Source) -> DataFrame:
     """Publish `vw_sales` in the warehouse `source`, loading nothing, and return its rows.
 
-    The database keeps the definition, so other sessions read the view by name, and it always shows
-    the tables as they then stand.
+    The warehouse keeps the definition, so other sessions and later applications read the view by
+    name, and it always shows the tables as they then stand.
     """
     if not isinstance(source, Warehouse):
         raise ValueError("A lasting view needs a warehouse to live in")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tillhouse.filesystem import FileSystem
 from tillhouse.functions.dates import Period
 from tillhouse.operators import ingest, merge
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import is_broadcastable, stack
 from tillhouse.schema import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -70,13 +70,20 @@ class Table:
         self._largest_key: tuple[set[str], int | None] = set(), None
         self._files.make_folder(self._version(self._history))
         self._create(", ".join(field.definition for field in spec.fields))
-        self._update_catalog()
+        self.refresh()
 
     def read(self) -> DataFrame:
         """The current rows, including changes that other applications have made."""
-        self._update_catalog()
+        self.refresh()
         return self.spark.table(self.name)
 
+    def refresh(self) -> None:
+        """Point the catalog at the latest revision."""
+        with self._lock:
+            if (revision := self.revision()) != self._pointed_at:
+                self._point_catalog(self._history)
+                self._pointed_at = revision
+
     def is_empty(self) -> bool:
         """Whether the table has no rows. One without files needs no job to tell."""
         rows = self.read()
@@ -219,13 +226,7 @@ class Table:
             self._files.rename(pending, target)
         self._own_revisions.add(number)
         logger.info("Stored revision %d of %s in %s", number, self.name, target)
-        self._update_catalog()
-
-    def _update_catalog(self) -> None:
-        with self._lock:
-            if (revision := self.revision()) != self._pointed_at:
-                self._point_catalog(self._history)
-                self._pointed_at = revision
+        self.refresh()
 
     def _writes(self) -> list[_Write]:
         with self._lock:
@@ -382,9 +383,15 @@ class PartitionedTable(Table):
             suffix = F.when(is_whole, "").otherwise(f".{self.revision() + 1}")
             placed = placed.withColumn(self._column, F.concat(self._column, suffix))
         if not self.spec.split.in_order:
-            placed = placed.hint("rebalance", self._column)
+            placed = self._gathered(placed)
         placed.write.partitionBy(self._column).parquet(folder)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together. Even few rows are spread, since files are slow."""
+        if is_broadcastable(rows):
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, self._column)
+        return rows.hint("rebalance", self._column)
+
 
 def _partition(piece: str) -> str:
     return piece.partition(".")[0]

@@ -20,8 +20,8 @@ _STORED_SPECS = {spec.name: spec for spec in STAR}
 class Warehouse:
     """The database `database`, kept under `location`. Opening it creates it if absent.
 
-    The folders alone say what each table holds, so a warehouse can be reopened by a session whose
-    catalog has never seen it.
+    The folders alone say what each table holds and which views there are, so a warehouse can be
+    reopened by a session whose catalog has never seen it.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
@@ -34,6 +34,9 @@ class Warehouse:
         known_location = spark.catalog.getDatabase(f"`{database}`").locationUri
         if unquote(known_location) != unquote(self.location):
             raise ValueError(f"Database {database} already exists in {known_location}")
+        for name, query in self._views().items():
+            if not spark.catalog.tableExists(f"`{database}`.{name}"):
+                self._register_view(name, query)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -93,3 +96,23 @@ class Warehouse:
         """Create the five tables of the star and the staging table, where absent."""
         for spec in (*STAR, DELIVERIES):
             self.table(spec)
+
+    def define_view(self, name: str, query: str) -> DataFrame:
+        """Keep a view of the star and read through it; `query` calls the database `{database}`."""
+        if self._views().get(name) != query:
+            folder = f"{self.location}/_views/{name}"
+            number = len(self._files.glob(f"{folder}/*.sql"))
+            self._files.write_text(f"{folder}/{number:08d}.sql", query)
+        self._register_view(name, query)
+        return self.spark.table(f"`{self.database}`.{name}")
+
+    def _views(self) -> dict[str, str]:
+        latest = {p.split("/")[-2]: p for p in self._files.glob(f"{self.location}/_views/*/*.sql")}
+        return {name: self._files.read_text(path) for name, path in latest.items()}
+
+    def _register_view(self, name: str, query: str) -> None:
+        for spec in STAR:
+            self.table(spec).refresh()
+        database = f"`{self.database}`"
+        definition = query.replace("{database}", database)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {definition}")
