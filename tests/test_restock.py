@@ -121,3 +121,14 @@ def test_the_whole_run_equals_its_jobs_in_sequence(spark, warehouse, request, tm
     corrected = query(str(tmp_path), statement("update_description"))
     assert_rows(warehouse.table(CATALOGUE).read(), rows_of(corrected))
     assert spark.catalog.getTable(f"{warehouse.database}.vw_sales").tableType == "VIEW"
+
+
+def test_a_delivery_takes_few_spark_jobs(spark, small):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "restock")
+    try:
+        restock_cycle(spark, small)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    [(deliveries,)] = select(small, "SELECT count(DISTINCT batch_no) FROM new_products")
+    assert len(context.statusTracker().getJobIdsForGroup("restock")) <= 7 * deliveries

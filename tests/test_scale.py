@@ -4,6 +4,7 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import INPUTS, assert_rows, settings
@@ -64,6 +65,67 @@ def test_every_hot_join_is_split(spark, skewed, capsys, name, hot_joins):
     assert_rows(rows, JOBS[name](spark, skewed))
 
 
+def unsplit_hot_inputs(node, in_join=False):
+    """The shuffles in an executed plan that put a fifth of a large join input into one task."""
+    name = node.nodeName()
+    if name == "AQEShuffleRead" and node.hasSkewedPartition():
+        in_join = False
+    if name == "ShuffleQueryStage" and in_join and node.mapStats().isDefined():
+        sizes = list(node.mapStats().get().bytesByPartitionId())
+        if sum(sizes) > 100_000 and max(sizes) > sum(sizes) / 5:
+            yield node.plan().simpleString(5)
+    if name == "AdaptiveSparkPlan":
+        yield from unsplit_hot_inputs(node.executedPlan())
+    if name.endswith("QueryStage"):
+        yield from unsplit_hot_inputs(node.plan())
+    children = node.children()
+    for index in range(children.size()):
+        yield from unsplit_hot_inputs(children.apply(index), in_join or "Join" in name)
+
+
+def hot_joins_of(rows):
+    rows.toArrow()
+    return list(unsplit_hot_inputs(rows._jdf.queryExecution().executedPlan()))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "shop_monthly_growth",
+        "revenue_restatement",
+        "sales_at_historic_price",
+        "top_products_per_category",
+        "product_abc_classes",
+        "category_year_on_year",
+        "revenue_by_location",
+        "shop_payroll",
+        "staff_sales_ranking",
+        "customer_rfm",
+        "spend_by_age_band",
+        "cohort_retention",
+        "refund_audit",
+        "unusual_sales",
+        "approx_amount_quantiles",
+        "stock_ageing",
+    ],
+)
+def test_no_step_joins_a_hot_key_in_one_task(spark, skewed, monkeypatch, name):
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments):
+        assert not hot_joins_of(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        assert not hot_joins_of(JOBS[name](spark, skewed))
+
+
+def test_an_unsplit_hot_key_would_be_noticed(spark, skewed):
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        assert hot_joins_of(skewed["shop_sales"].join(skewed["products"], "product_code", "full"))
+
+
 @pytest.mark.parametrize(("keys", "order"), [([], ["shop_id"]), (["shop_id"], [])])
 def test_no_task_numbers_a_large_share_of_the_rows(spark, skewed, keys, order):
     with settings(spark, LIKE_A_LARGE_CLUSTER | {"spark.sql.shuffle.partitions": "200"}):
