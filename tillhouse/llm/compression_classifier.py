@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import by_batch, whole_text
+from tillhouse.llm.corpus import by_batch, once, whole_text
 
 DICTIONARY_BYTES = 2**14
 
@@ -79,7 +79,7 @@ def with_quality_score(
 
     Each row is scored by its whole text alone. Columns of these names are replaced.
     """
-    scored = docs.withColumn("score", classifier.score())
+    scored = docs.withColumn("score", once(classifier.score()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

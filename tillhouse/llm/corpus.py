@@ -60,6 +60,11 @@ def by_batch(function: Callable[..., pa.Array], returns: str, *columns: str | Co
     return F.arrow_udf(lambda *arrays: function(*arrays), returns)(*columns)
 
 
+def once(column: Column) -> Column:
+    """A costly column in a form that a later filter on it does not compute a second time."""
+    return F.explode(F.array(column))
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, and free the shuffle files that this took.
 

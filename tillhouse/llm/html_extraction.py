@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import by_batch, whole_text
+from tillhouse.llm.corpus import by_batch, once, whole_text
 from tillhouse.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, split_blocks
 from tillhouse.llm.stop_words import STOP_WORDS
 
@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), rules) for html in htmls], pa.string())
 
-    extracted = pages.withColumn("text", by_batch(extract, "string", whole_text("html")))
+    extracted = pages.withColumn("text", once(by_batch(extract, "string", whole_text("html"))))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint")).drop("html")
 
 

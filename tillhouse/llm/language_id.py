@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, owners_of, run_offsets, slices, text_bytes
-from tillhouse.llm.corpus import by_batch, spare_name, store, whole_text
+from tillhouse.llm.corpus import by_batch, once, spare_name, store, whole_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -117,7 +117,7 @@ def with_language(docs: DataFrame, language_filter: LanguageFilter) -> DataFrame
     most training text. Columns of these names are replaced.
     """
     guess = spare_name(docs, "guess")
-    guessed = docs.withColumn(guess, language_filter.predict())
+    guessed = docs.withColumn(guess, once(language_filter.predict()))
     return guessed.withColumns({c: F.col(guess)[c] for c in ("lang_pred", "score")}).drop(guess)
 
 
