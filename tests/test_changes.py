@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import customer, delivery, inputs, product, sale, seller, shop, till_line
-from tests.support import assert_rows, job, keep_restarting, reopened, rows_of, select
+from tests.support import assert_rows, frame, job, keep_restarting, reopened, rows_of, select
 from tillhouse.audits.accounts import similar_customers
 from tillhouse.maintenance.accounts import merge_duplicate_customers
-from tillhouse.maintenance.archive import archive_old_sales
+from tillhouse.maintenance.archive import SALES_ARCHIVE, archive_old_sales
 from tillhouse.maintenance.enforcement import enforce_star_keys
 from tillhouse.maintenance.restock import restock_cycle
 from tillhouse.maintenance.scripts import Insert, Update, run_change_script
@@ -62,9 +62,11 @@ def test_a_chain_of_similar_accounts_is_merged_despite_stops(spark, warehouse):
     assert_rows(merge_duplicate_customers(spark, source), merged + survivors)
 
     seeded(spark, source, warehouse, CUSTOMERS, SALES)
+    warehouse.table(SALES_ARCHIVE).append(frame(spark, SALES, [sale(-1, buyer=9)]))
     done = keep_restarting(warehouse, partial(merge_duplicate_customers, spark, source))
     buyers = done.table(SALES).read().select("sales_id", "customer_id")
     assert_rows(buyers, enumerate([3, 3, 3, 1, None, 404]))
+    assert_rows(done.table(SALES_ARCHIVE).read(), [sale(-1, buyer=3)])
     removed = spark.table(f"{done.database}.customers_removed").select("customer_id", "survivor_id")
     assert_rows(removed, [row[:2] for row in merged])
 

@@ -45,8 +45,8 @@ def merge_duplicate_customers(
 ) -> DataFrame:
     """Keep the lowest account of each set of similar customers, and give it the others' sales.
 
-    The others are set aside in `customers_removed` with their `survivor_id`. Returns one row for
-    each account that there was, with its number of sales before and after.
+    Archived sales move too. The other accounts are set aside in `customers_removed` with their
+    `survivor_id`. Returns each account that there was, with its sales in the fact before and after.
     """
     warehouse = seeded(spark, source, warehouse, CUSTOMERS, SALES)
     customers, fact = warehouse.table(CUSTOMERS), warehouse.table(SALES)
@@ -55,7 +55,8 @@ def merge_duplicate_customers(
     merged = sets.where("customer_id != survivor_id").drop("set_size")
     if not merged.isEmpty():
         set_aside(warehouse, customers, accounts.join(merged, "customer_id"))
-        _reassign(fact, merged)
+        for table in (fact, *warehouse.existing(SALES_ARCHIVE)):
+            _reassign(table, merged)
         customers.delete(merged)
 
     still_stored = customers.read().selectExpr("customer_id", "true AS kept")
