@@ -65,5 +65,10 @@ def test_the_rest_of_a_row_is_unchanged(spark):
     assert_rows(cleaned, [(text, "extra", "extra", "extra") for text in left])
 
 
+def test_a_filter_on_the_result_does_not_cut_twice(spark, capsys):
+    remove_repeats(corpus(spark, [(1, "a b")])).where("n_removed < n_words").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_no_rows(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()

@@ -38,7 +38,7 @@ from tillhouse.llm.batches import (
     text_bytes,
     whole_groups,
 )
-from tillhouse.llm.corpus import KEY_TYPE, by_batch, row_key, spare_name, store, whole_text
+from tillhouse.llm.corpus import KEY_TYPE, by_batch, once, row_key, spare_name, store, whole_text
 from tillhouse.llm.suffix_tree import maximal_repeats
 from tillhouse.operators.joins import per_key, stack
 
@@ -66,7 +66,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_words: int = 200_000
     return (
         docs.withColumn(key, row_key())
         .join(store(per_document), key, "left")
-        .withColumn(cut, by_batch(_cut_out, returns, whole_text(), spans))
+        .withColumn(cut, once(by_batch(_cut_out, returns, whole_text(), spans)))
         .withColumn("text", F.when(F.col("text").isNotNull(), F.col(cut)["text"]))
         .withColumns({count: F.col(cut)[count] for count in ("n_words", "n_removed")})
         .drop(key, spans, cut)
