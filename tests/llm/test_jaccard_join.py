@@ -8,9 +8,11 @@ import pytest
 
 from tests.llm.samples import corpus, edited, odd_rows, prose, words_in
 from tests.support import assert_rows, rows_of, settings
+from tillhouse.llm import neighbourhoods
 from tillhouse.llm.chosen_paths import PathSearch, candidate_edges
 from tillhouse.llm.components import find_roots
 from tillhouse.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from tillhouse.llm.neighbourhoods import Comparison, exact_links, fill_tiles, place_in_blocks
 from tillhouse.llm.shingles import shingle_sets, signature
 
 
@@ -69,6 +71,38 @@ def test_classes_and_links_equal_brute_force(spark, small_bucket, block_sets, co
         )
 
 
+def revisions(count):
+    """Texts that each lose their first two words and gain two; five steps apart is exactly 0.8."""
+    words = numbered_words("revised", 2 * count + 94).split()
+    return [" ".join(words[2 * step : 2 * step + 94]) for step in range(count)]
+
+
+def one_neighbourhood(spark, texts):
+    sizes = [len(shingles) for shingles in shingle_sets(pa.array(texts), 5)]
+    sets = pa.table({"node": range(len(texts)), "size": sizes, "text": texts})
+    return spark.createDataFrame(sets).selectExpr("*", "0L AS hood", "1L AS copies")
+
+
+@pytest.mark.parametrize("few_holders", [45, 1_024])
+def test_choosing_tiles_loses_no_link(spark, monkeypatch, few_holders):
+    monkeypatch.setattr(neighbourhoods, "FEW_HOLDERS", few_holders)
+    texts = revisions(200)
+    texts += [edited(texts[0], n, 1 + n % 2) for n in range(300)]
+    found = exact_links(one_neighbourhood(spark, texts), Comparison(5, 0.8), block_sets=8)
+    expected = joined_by_brute_force(list(enumerate(texts)))
+    assert_rows(
+        found.groupBy("node").sum("links"), [(n, links) for n, _, links, _ in expected if links]
+    )
+
+
+def test_copies_of_a_set_do_not_grow_with_its_chain(spark):
+    """The chain has 500 blocks, but a text shares shingles only with 44 others on either side."""
+    comparison = Comparison(5, 0.8)
+    placed = place_in_blocks(one_neighbourhood(spark, revisions(4_000)), comparison, block_sets=8)
+    copies = fill_tiles(placed, comparison).groupBy("node").count()
+    assert max(count for _, count in rows_of(copies)) <= 89
+
+
 @pytest.mark.parametrize("recall", [0.9, 0.99])
 def test_pairs_at_the_threshold_are_found_with_the_target_recall(spark, recall):
     texts = [numbered_words(pair, count) for pair in range(600) for count in (84, 104)]

@@ -2,7 +2,9 @@
 
 A large neighbourhood is spread over tasks in tiles, each of which returns counts and a forest
 instead of pairs. Its core, the sets that are known to belong together from their distance to its
-centre, are not compared with each other at all.
+centre, are not compared with each other at all. In one that sprawls, such as a long chain of
+revisions, a set goes only to the tiles where the prefix filter allows it a link (Bayardo, Ma and
+Srikant, "Scaling up all pairs similarity search"). Neither shortcut changes the result.
 """
 
 from __future__ import annotations
@@ -22,6 +24,11 @@ from tillhouse.llm.corpus import by_batch, store
 from tillhouse.llm.shingles import shingle_sets
 from tillhouse.operators.joins import per_key, stack
 
+# Up to this many blocks outside the core, filling all tiles is cheaper than choosing among them.
+FEW_BLOCKS = 16
+# The blocks of a shingle are listed if it is in at most this many prefixes; else it may be in any.
+FEW_HOLDERS = 1_024
+
 _SHINGLES_PER_BLOCK = 500_000
 _COLUMNS_AT_ONCE = 2_048
 _CENTRE_SAMPLES = 7
@@ -49,6 +56,14 @@ class Comparison:
             verdicts.append(self._is_core(shared, len(shingles), len(centre)))
         return pa.array(verdicts, pa.bool_())
 
+    def prefixes(self, texts: pa.Array) -> pa.Array:
+        """The least shingles of each text, of which two linked texts always share one."""
+        least = [
+            shingles[: int((1 - self.threshold) * len(shingles)) + 2].view(np.int64)
+            for shingles in shingle_sets(texts, self.words)
+        ]
+        return pa.array(least, pa.list_(pa.int64()))
+
     def compare_tiles(self, batches: Batches) -> Batches:
         """For each linked set of each tile, its `links` and its least connected `parent` there."""
         for batch in whole_groups(batches, ["hood", "low", "high"]):
@@ -103,6 +118,19 @@ def exact_links(members: DataFrame, comparison: Comparison, block_sets: int) ->
     `members` has one row per set: its neighbourhood `hood`, its `node`, the `copies` that a link to
     it counts for, its `size` and a `text`. A task compares two blocks of about `block_sets` sets.
     """
+    placed = place_in_blocks(members, comparison, block_sets)
+    within_core = placed.where("core").selectExpr("node", "core_copies - copies AS links", "parent")
+    compared = (
+        fill_tiles(placed, comparison)
+        .repartition("hood", "low", "high")
+        .sortWithinPartitions("hood", "low", "high", "node")
+        .mapInArrow(comparison.compare_tiles, "node bigint, links bigint, parent bigint")
+    )
+    return stack(within_core, compared)
+
+
+def place_in_blocks(members: DataFrame, comparison: Comparison, block_sets: int) -> DataFrame:
+    """Add `core`, a `block` and the figures of the neighbourhood. Outer blocks come first."""
 
     def blocks(part: Column) -> Column:
         load = F.greatest(F.lit(1 / block_sets), F.col("size") / _SHINGLES_PER_BLOCK)
@@ -117,23 +145,43 @@ def exact_links(members: DataFrame, comparison: Comparison, block_sets: int) ->
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(core, F.col("node"))).alias("parent"),
     )
-    placed = members.join(store(grids), "hood")
-    within_core = placed.where(core).selectExpr("node", "core_copies - copies AS links", "parent")
-    compared = (
+    block = "if(core, outer_blocks + pmod(hash(node), core_blocks), pmod(hash(node), outer_blocks))"
+    return members.join(store(grids), "hood").withColumn("block", F.expr(block))
+
+
+def fill_tiles(placed: DataFrame, comparison: Comparison) -> DataFrame:
+    """A copy of each set for every pair of blocks, `low` and `high`, where it may have a link."""
+    every_block = "sequence(0, outer_blocks + if(core, 0, core_blocks) - 1)"
+    sprawling = placed.where(F.col("outer_blocks") > FEW_BLOCKS)
+    return (
         placed.where("outer_blocks > 0")
-        .selectExpr(
-            "*",
-            "if(core, outer_blocks + pmod(hash(node), core_blocks),"
-            " pmod(hash(node), outer_blocks)) AS block",
-            "explode(sequence(0, outer_blocks + if(core, 0, core_blocks) - 1)) AS other",
-        )
+        .join(_partner_blocks(sprawling, comparison), "node", "left")
+        .selectExpr("*", f"explode(coalesce(partners, {every_block})) AS other")
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .where("low < outer_blocks")
         .select("hood", "low", "high", "block", "node", "copies", "text")
-        .repartition("hood", "low", "high")
-        .sortWithinPartitions("hood", "low", "high", "node")
-        .mapInArrow(comparison.compare_tiles, "node bigint, links bigint, parent bigint")
     )
-    return stack(within_core, compared)
+
+
+def _partner_blocks(placed: DataFrame, comparison: Comparison) -> DataFrame:
+    """Per `node` whose prefix has only rare shingles, the blocks that share one, as `partners`."""
+    prefix = by_batch(comparison.prefixes, "array<bigint>", "text")
+    held = store(
+        placed.select("hood", "node", "block", F.explode(prefix).alias("shingle")).select(
+            "node", "block", F.xxhash64("hood", "shingle").alias("shingle")
+        )
+    )
+    holders = per_key(held, "shingle", F.count("*").alias("holders"))
+    rare = held.join(holders.where(F.col("holders") <= FEW_HOLDERS), "shingle", "left_semi")
+    listed = per_key(rare, "shingle", F.collect_set("block").alias("blocks"))
+    return store(
+        held.join(listed, "shingle", "left")
+        .select("node", F.explode_outer("blocks").alias("other"))
+        .groupBy("node")
+        .agg(F.collect_set("other").alias("partners"), F.every(F.isnotnull("other")).alias("known"))
+        .where("known")
+        .drop("known")
+    )
 
 
 def _with_core(members: DataFrame, comparison: Comparison, block_sets: int) -> DataFrame:
