@@ -142,3 +142,147 @@ def test_a_value_has_to_comply_as_a_whole(spark):
         found.drop("column_name"),
         [("shop_sales", codes[1], 2), ("shop_sales", "", 1), ("shops", "brn001", 1)],
     )
+
+
+def test_each_faulty_value_is_reported_once(spark):
+    assert_rows(
+        run(spark, "feed_fault_report", **FEEDS),
+        [
+            ("product_feed", 2, "product_name", 2, "missing", None),
+            ("customer_feed", 4, "customer_name", 3, "missing", None),
+            ("shop_feed", 2, "shop_email", 2, "too_long", "X" * 19 + "@example.com"),
+            ("sales_feed", 2, "shop_id", 2, "too_long", "X" * 21),
+        ],
+    )
+
+
+def test_typed_ingest_blanks_only_the_faulty_values(spark):
+    lines = [
+        till_line(1, 1, at=" 2025-05-05 12:00:00 ", units="007"),
+        till_line(2, 1, at="2025-02-30 12:00:00", units=""),
+        till_line(3, 1, at=None, units="-2", shop_id="X" * 21),
+    ]
+    typed = run(spark, "typed_ingest", sales_feed=lines)
+    assert_rows(
+        typed.select("sales_date", "quantity", "shop_id", "faulty_columns"),
+        [
+            (NOON, 7, "BRN001", ""),
+            (None, None, "BRN001", "sales_date,quantity"),
+            (None, -2, None, "shop_id"),
+        ],
+    )
+
+
+def test_households_follow_chains_but_not_unknown_contacts(spark):
+    contacts = [("a@example.com", 1), ("b@example.com", 1), (" B@example.com", 0), ("", 0), ("", 0)]
+    accounts = [(*customer(n)[:3], *own, *customer(n)[5:]) for n, own in enumerate(contacts)]
+    assert_rows(
+        run(spark, "customer_households", customers=accounts),
+        [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 1), (4, 4, 1)],
+    )
+
+
+def test_basket_reports_ignore_refunds_and_repeated_sales(spark):
+    bought = [(buyer, code) for buyer in range(8) for code in ("ABC" if buyer < 5 else "AA")]
+    sales = [sale(n, code=code, buyer=buyer) for n, (buyer, code) in enumerate(bought)]
+    sales += [sale(-1, code="B", buyer=7, units=-1), sale(-2, code="B", buyer=None)]
+    assert_rows(
+        run(spark, "products_bought_together", shop_sales=sales),
+        [*(("A", code, 5, 8, 5, 5 / 8, 1.0) for code in "BC"), ("B", "C", 5, 5, 5, 1.0, 8 / 5)],
+    )
+    assert_rows(run(spark, "frequent_product_sets", shop_sales=sales), [("A|B|C", 3, 5, 5 / 8)])
+    assert_rows(run(spark, "product_centrality", shop_sales=sales), [(c, 2, 1 / 3) for c in "ABC"])
+
+
+def test_a_gap_of_billions_is_one_row(spark):
+    rows = {"customers": map(customer, (1, 2, 5)), "shop_sales": map(sale, (7, 10**10))}
+    assert_rows(
+        run(spark, "identity_gaps", **rows),
+        [("customers", 3, 4, 2), ("shop_sales", 8, 10**10 - 1, 10**10 - 8)],
+    )
+
+
+def test_time_order_and_lateness(spark):
+    times = [NOON, None, NOON - timedelta(hours=24), datetime(2025, 4, 30, 23), NOON]
+    sales = [sale(n, at) for n, at in enumerate(times)]
+    keys = run(spark, "identity_keys", shop_sales=sales)
+    assert_rows(keys.drop("sales_date"), enumerate([3, 5, 2, 1, 4]))
+    late = run(spark, "late_sales", shop_sales=sales)
+    assert_rows(late, [(3, "BRN001", times[3], NOON, 5, True)])
+
+
+def test_a_merge_preview_flags_only_repeats_within_a_delivery(spark):
+    lines = [delivery(1), delivery(2), delivery(3, 1, code="b"), delivery(4, 2, code="b")]
+    assert_rows(
+        run(spark, "merge_preview", products=map(product, "AAB"), new_products=lines),
+        [
+            ("A", "matched", 2, 2, 20, 10, True),
+            ("B", "target_only", 1, 0, 10, 0, False),
+            ("b", "source_only", 0, 2, 0, 10, False),
+        ],
+    )
+
+
+def test_a_return_to_an_old_price_starts_a_period(spark):
+    days = [NOON + timedelta(days=n) for n in range(4)]
+    staged = [(0, "2"), (1, "9"), (1, "2"), (2, "3"), (3, "2")]
+    lines = [delivery(n, at=days[day], price=price) for n, (day, price) in enumerate(staged)]
+    assert_rows(
+        run(spark, "price_history", new_products=lines),
+        [("A", 1, 2, days[0], days[2]), ("A", 2, 3, days[2], days[3]), ("A", 3, 2, days[3], None)],
+    )
+
+
+def test_shop_emails_are_compared_exactly(spark):
+    contacts = run(spark, "shop_contacts", shops=[shop("a"), shop("A")])
+    assert_rows(
+        contacts.select("derived_email", "email_matches"),
+        [("a@example.com", True), ("A@example.com", False)],
+    )
+
+
+def test_the_stock_ledger_starts_from_the_catalogue(spark):
+    later = NOON + timedelta(days=3)
+    sales = [sale(1, units=30), sale(2, later, units=-2), sale(3, None), sale(4, code="B")]
+    rows = {"products": map(product, "AA"), "new_products": [delivery(1)], "shop_sales": sales}
+    assert_rows(
+        run(spark, "stock_ledger", **rows),
+        [
+            ("A", NOON.date(), 5, 30, -5),
+            ("A", later.date(), 0, -2, -3),
+            ("B", NOON.date(), 0, 1, -1),
+        ],
+    )
+
+
+def test_a_rollup_counts_a_repeated_code_once_but_all_of_its_stock(spark):
+    catalogue = [product(), product(price="0.25", stock=-2, category="Toys")]
+    assert_rows(
+        run(spark, "stock_value_rollup", products=catalogue),
+        [
+            ("both", "Home", "white", 1, 10, 20.0),
+            ("both", "Toys", "white", 1, -2, -0.5),
+            ("category", "Home", None, 1, 10, 20.0),
+            ("category", "Toys", None, 1, -2, -0.5),
+            ("colour", None, "white", 1, 8, 19.5),
+            ("total", None, None, 1, 8, 19.5),
+        ],
+    )
+
+
+def test_trading_hours_keep_an_hour_that_daylight_saving_skips(spark):
+    skipped = sale(4, datetime(2025, 3, 30, 1, 30), units=None, by=None)
+    sales = [sale(1, units=3), sale(2, units=-1), sale(3, by=2), skipped, sale(5, None)]
+    assert_rows(
+        run(spark, "trading_hours", shop_sales=sales),
+        [("BRN001", 1, 12, 3, 3, 2, 0.75), ("BRN001", 7, 1, 1, 0, 0, 0.25)],
+    )
+
+
+def test_expected_pay_is_the_least_squares_line(spark):
+    staff = [
+        (*seller(days)[:6], date(2026, 2, 28) - timedelta(days), *seller(days, salary=salary)[7:])
+        for days, salary in enumerate([100, 400, 400])
+    ]
+    fitted = run(spark, "salary_model", staff=staff).select("service_days", "expected_salary")
+    assert_rows(fitted, enumerate([150.0, 300.0, 450.0]))
