@@ -17,7 +17,8 @@ from tillhouse.loading.feeds import (
 )
 from tillhouse.loading.resumable import load_new_sales
 from tillhouse.maintenance.accounts import erase_customers, merge_duplicate_customers
-from tillhouse.maintenance.archive import archive_old_sales
+from tillhouse.maintenance.archive import archive_old_sales, restore_archived_sales
+from tillhouse.maintenance.compaction import compact_fact
 from tillhouse.maintenance.corrections import (
     apply_product_edits,
     customer_upsert,
@@ -124,6 +125,8 @@ _ALL = (
     merge_duplicate_customers,
     erase_customers,
     archive_old_sales,
+    restore_archived_sales,
+    compact_fact,
     enforce_star_keys,
     star_sample,
     products_bought_together,

@@ -1,4 +1,4 @@
-"""Moving sales that are past their retention date out of the fact."""
+"""Moving sales that are past their retention date out of the fact, and back for an audit."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.retail import SALES
 from tillhouse.schema import TableSpec
 from tillhouse.sources import Source, Warehouse, seeded
+from tillhouse.sources.tables import PartitionedTable
 
 SALES_ARCHIVE = TableSpec("shop_sales_archive", SALES.fields, "sales_id", split=SALES.split)
 
@@ -25,18 +26,46 @@ def archive_old_sales(
 ) -> DataFrame:
     """Move the sales dated before `cutoff` to `shop_sales_archive`, and return both tables.
 
-    Only the months before the cutoff are opened. Sales are copied before they are removed, and
-    those that the archive has are not copied again, so a rerun finishes a move that was stopped.
+    Only the months before the cutoff are opened, and a rerun finishes a move that was stopped.
+    Later loads never give a new sale the id of an archived one.
     """
     warehouse = seeded(spark, source, warehouse, SALES)
-    fact, archive = warehouse.table(SALES), warehouse.table(SALES_ARCHIVE)
-    expired = Period(before=cutoff)
-    old = fact.read(expired)
-    missing = old.join(archive.before(None, near=old), ["sales_id", "sales_date"], "left_anti")
+    fact, expired = warehouse.table(SALES), Period(before=cutoff)
+    if (largest := fact.read(expired).agg(F.max("sales_id")).first()[0]) is not None:
+        fact.reserve_ids(largest)
+        _move(expired, fact, warehouse.table(SALES_ARCHIVE))
+    return _both_tables(warehouse)
+
+
+def restore_archived_sales(
+    spark: SparkSession,
+    source: Source,
+    warehouse: Warehouse | None = None,
+    *,
+    since: date | datetime | None = None,
+    before: date | datetime | None = None,
+) -> DataFrame:
+    """Move the archived sales of a period back into the fact, and return both tables.
+
+    The period runs from `since` up to, but not including, `before`, and either end may be open.
+    Sales keep their ids. Only their months are opened, and a rerun finishes a stopped move.
+    """
+    warehouse = seeded(spark, source, warehouse, SALES)
+    _move(Period(since, before), warehouse.table(SALES_ARCHIVE), warehouse.table(SALES))
+    return _both_tables(warehouse)
+
+
+def _move(period: Period, origin: PartitionedTable, target: PartitionedTable) -> None:
+    """Sales are copied before they are removed, unless `target` has them already."""
+    leaving = origin.read(period)
+    missing = leaving.join(target.read(period), ["sales_id", "sales_date"], "left_anti")
     if not missing.isEmpty():
-        archive.append(missing)
-    fact.rewrite(old, lambda sales: sales.where(~expired.holds("sales_date")))
+        target.append(missing)
+    origin.rewrite(leaving, lambda sales: sales.where(~period.holds("sales_date")))
+
+
+def _both_tables(warehouse: Warehouse) -> DataFrame:
     return stack(
-        fact.read().withColumn("stored_in", F.lit("fact")),
-        archive.read().withColumn("stored_in", F.lit("archive")),
+        warehouse.table(SALES).read().withColumn("stored_in", F.lit("fact")),
+        warehouse.table(SALES_ARCHIVE).read().withColumn("stored_in", F.lit("archive")),
     )

@@ -116,11 +116,12 @@ class Table:
         return self._scan([write.folder for write in self._writes() if write.label == label])
 
     def next_id(self, label: str | None = None) -> int:
-        """One above the largest stored key, or 1; with `label`, as it was before that change.
+        """One above the largest stored or reserved key, or 1; with `label`, before that change.
 
         The answer is remembered, so that after an append only the new folders are read.
         """
-        folders = set(self._live_folders(self._writes_before(label)))
+        writes = self._writes_before(label)
+        folders = set(self._live_folders(writes))
         seen, largest = self._largest_key
         if not seen <= folders:
             seen, largest = set(), None
@@ -131,7 +132,13 @@ class Table:
             top = rows.select(key).orderBy(key.desc()).first()
             largest = top[0] if top else largest
         self._largest_key = folders, largest
-        return 1 if largest is None else largest + 1
+        marks = (f.split("/")[-1].split("_") for f in self._files.glob(f"{self.folder}/_ids/*"))
+        taken = [int(top) for revision, top in marks if int(revision) <= len(writes)]
+        return max(taken if largest is None else [*taken, largest], default=0) + 1
+
+    def reserve_ids(self, largest: int) -> None:
+        """Never give out the keys up to `largest` again, even once their rows have left."""
+        self._files.make_folder(f"{self.folder}/_ids/{self.revision()}_{largest}")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add `rows`, matching columns by name."""
