@@ -33,7 +33,7 @@ def compact_fact(
         if 2 * (needed := math.ceil(size / file_bytes)) <= files
     }
     if wanted:
-        fact.replace_partitions(sorted(wanted), _dealt_into_files(fact, wanted))
+        fact.replace_partitions(sorted(wanted), dealt_into_files(_with_month(fact), wanted))
     rewritten = materialize(_layout(fact).where(F.col("month").isin(list(wanted))))
     return (
         before.alias("old")
@@ -48,6 +48,20 @@ def compact_fact(
     )
 
 
+def dealt_into_files(sales: DataFrame, files: Mapping[str, int]) -> DataFrame:
+    """The `sales` of each `month` in `files`, in as many tasks as the month is to have files.
+
+    A writing task sorts all that it holds, so it gets the rows of just one file.
+    """
+
+    def by_month(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(files)), F.lit(values))[F.col("month")]
+
+    *firsts, total = accumulate(files.values(), initial=0)
+    place = by_month(firsts) + F.pmod(F.hash("sales_id"), by_month(list(files.values())))
+    return sales.where(F.col("month").isin(list(files))).repartitionById(total, place)
+
+
 def _with_month(fact: PartitionedTable) -> DataFrame:
     """The month comes from the partition's name, so a filter on it opens no other month."""
     month = F.substring_index(SALES.split.column, ".", 1)
@@ -62,12 +76,3 @@ def _layout(fact: PartitionedTable) -> DataFrame:
         .agg(F.count("*"), F.sum("file_size"), F.sum("count"))
         .toDF("month", "files", "bytes", "sales")
     )
-
-
-def _dealt_into_files(fact: PartitionedTable, files: Mapping[str, int]) -> DataFrame:
-    def by_month(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(list(files)), F.lit(values))[F.col("month")]
-
-    *firsts, total = accumulate(files.values(), initial=0)
-    place = by_month(firsts) + F.pmod(F.hash("sales_id"), by_month(list(files.values())))
-    return _with_month(fact).where(F.col("month").isin(list(files))).repartitionById(total, place)
