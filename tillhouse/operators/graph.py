@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from tillhouse.session import materialize
 
 GIANT_BASKET = 1024
 
+# A task looks up the scores of about this many nodes at most.
+NODES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that an edge (`a`, `b`) links to another, a `component` shared by its kin.
@@ -52,30 +57,51 @@ def basket_pagerank(baskets: Baskets, iterations: int, damping: float) -> DataFr
     Two items are linked as many times as they share a basket. Narrow baskets become weighted
     edges. A wide basket stays a hub that adds up what its members send and hands each of them the
     total less their own part, which has the same effect as all of its pairs.
+
+    The edges are dealt out by sender once and stay where they are. An iteration moves only the
+    scores and each task's sum per receiver, so few tasks are better than many.
     """
-    weighted = baskets.narrow_pairs().groupBy("a", "b").agg(F.count("*").alias("weight"))
-    edges = materialize(_both_ways(weighted))
-    nodes = _degrees(edges, baskets.wide).withColumn("node", F.monotonically_increasing_id())
-    nodes = materialize(nodes)
+    pairs = materialize(baskets.narrow_pairs().groupBy("a", "b").agg(F.count("*").alias("weight")))
+    nodes = _degrees(_both_ways(pairs), baskets.wide)
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     node_count = max(nodes.count(), 1)
-    flows = materialize(
-        edges.join(nodes.withColumnRenamed("item", "a"), "a")
-        .join(nodes.selectExpr("item AS b", "node AS receiver"), "b")
-        .selectExpr("node", "receiver", "weight / strength AS part")
-    )
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(node_count / NODES_PER_TASK))
     spokes = None if baskets.wide is None else materialize(baskets.wide.join(nodes, "item"))
 
     scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        sent = flows.join(scores, "node")
-        received = sent.selectExpr("receiver AS node", "score * part AS amount")
-        if spokes is not None:
-            received = stack(received, _through_hubs(spokes, scores))
-        score = (1 - damping) / node_count + damping * F.sum("amount")
-        scores = materialize(received.groupBy("node").agg(score.alias("score")))
+    flows = _flows(pairs, nodes, tasks).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        flows.count()
+        for _ in range(iterations):
+            sent = flows.join(scores.repartition(tasks, "node").hint("shuffle_hash"), "node")
+            received = sent.selectExpr("receiver AS node", "score * part AS amount")
+            if spokes is not None:
+                received = stack(received, _through_hubs(spokes, scores))
+            score = (1 - damping) / node_count + damping * F.sum("amount")
+            scores = materialize(received.groupBy("node").agg(score.alias("score")))
+    finally:
+        flows.unpersist()
     return nodes.join(scores, "node").select("item", "neighbours", "score")
 
 
+def _flows(pairs: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
+    """The `part` of its score that each `node` sends to each `receiver`, in `tasks` by node."""
+    for end in "ab":
+        numbers = nodes.selectExpr(f"item AS {end}", "node")
+        pairs = pairs.join(numbers, end).drop(end).withColumnRenamed("node", end)
+    strengths = nodes.select("node", "strength").repartition(tasks, "node")
+    # Renaming comes second: a join of two bare shuffles gets the session's number of partitions.
+    return (
+        _both_ways(pairs)
+        .repartition(tasks, "a")
+        .selectExpr("a AS node", "b AS receiver", "weight")
+        .join(strengths.hint("shuffle_hash"), "node")
+        .selectExpr("node", "receiver", "weight / strength AS part")
+    )
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return edges.select(F.inline(ends), *(c for c in edges.columns if c not in ("a", "b")))
