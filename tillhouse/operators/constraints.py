@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import key_set, per_key
+from tillhouse.operators.joins import fits_broadcast, is_broadcastable, key_set, per_key
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.schema import TableSpec
 from tillhouse.session import materialize
@@ -27,13 +27,23 @@ def orphans(children: DataFrame, parents: DataFrame, parent: TableSpec) -> DataF
 
 
 def with_missing_parents(children: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Add `lacks_<parent>` for each parent: whether the row is one of its `orphans`."""
+    """Add `lacks_<parent>` for each parent: whether the row is one of its `orphans`.
+
+    A parent too large to broadcast meets only the distinct keys that the children name. They then
+    look up the unknown ones, which as a rule are few, and so are not shuffled once per parent.
+    """
+    marked = children
     for parent, rows in parents.items():
         key, lacks = parent.primary_key, f"lacks_{parent.name}"
-        known = rows.select(key) if parent.identity else per_key(rows, key)
-        children = children.join(known.withColumn(lacks, F.lit(False)), key, "left")
-        children = children.withColumn(lacks, F.coalesce(lacks, F.col(key).isNotNull()))
-    return children
+        if is_broadcastable(rows.select(key)):
+            known = rows.select(key) if parent.identity else per_key(rows, key)
+            verdicts, otherwise = known.withColumn(lacks, F.lit(False)), F.col(key).isNotNull()
+        else:
+            unknown = materialize(orphans(children.select(key).distinct(), rows, parent))
+            unknown = F.broadcast(unknown) if fits_broadcast(unknown) else unknown
+            verdicts, otherwise = unknown.withColumn(lacks, F.lit(True)), F.lit(False)
+        marked = marked.join(verdicts, key, "left").withColumn(lacks, F.coalesce(lacks, otherwise))
+    return marked
 
 
 def id_gaps(rows: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 TILE_ROWS = 256
 
+# Spark holds its broadcast threshold against compressed files, which unpack to up to about this
+# many times their size.
+UNPACKING_FACTOR = 12
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of `frames` by column name; a column that a frame lacks is null there."""
@@ -31,8 +35,27 @@ def per_key(rows: DataFrame, keys: str | Sequence[str], *aggregates: Column) ->
 
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark, going by its own size estimate, broadcasts `rows` in a join. Runs no job."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def broadcast_budget(rows: DataFrame) -> int:
+    """The bytes that `rows` may take, unpacked, as a broadcast; negative if those are off."""
+    return UNPACKING_FACTOR * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows of numbers and text are few enough to broadcast.
+
+    File sizes overrate a table that compresses badly, such as one of names. So where Spark's
+    estimate leaves doubt, one scan measures the rows.
+    """
+    if is_broadcastable(rows):
+        return True
+    if _estimated_bytes(rows) > broadcast_budget(rows):
+        return False
+    texts = (F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 2)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_budget(rows)
 
 
 def key_set(rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
@@ -73,3 +96,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     copies = tiled(right, "_column", "_row").hint("merge")
     joined = tiled(left, "_row", "_column").join(copies, [*keys, "_row", "_column"])
     return joined.drop("_row", "_column")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.constraints import with_missing_parents
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES, SHOPS, STAFF
 from tillhouse.session import materialize
 from tillhouse.sources import Source, Warehouse, read
@@ -41,11 +42,18 @@ def sales_view(spark: SparkSession, source: Source, sales: DataFrame | None = No
     return _joined(spark, source, sales, "inner").selectExpr(*_COLUMNS)
 
 
-def look_up_sales(spark: SparkSession, source: Source, sales: DataFrame) -> DataFrame:
-    """The view's rows for `sales`, and rows that hold each sale without any as `unmatched`."""
-    joined = _joined(spark, source, sales.withColumn("sale", F.struct(*SALES.columns)), "left")
-    found = "concat(customer_name, shop_name, staff_name, product_name) IS NOT NULL"
-    return joined.selectExpr(*_COLUMNS, f"if({found}, NULL, sale) AS unmatched")
+def look_up_sales(
+    spark: SparkSession, source: Source, sales: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The view's rows for `sales`, and the sales without any. A nameless row is no match."""
+    names = ("customer_name", "shop_name", "staff_name", "product_name")
+    named = {
+        spec.name: read(spark, source, spec).where(F.col(name).isNotNull())
+        for spec, name in zip(_JOIN_ORDER, names)
+    }
+    judged = with_missing_parents(sales, {spec: named[spec.name] for spec in _JOIN_ORDER})
+    unmatched = " OR ".join(f"{d.primary_key} IS NULL OR lacks_{d.name}" for d in _JOIN_ORDER)
+    return sales_view(spark, named, sales), judged.where(unmatched).select(sales.columns)
 
 
 def publish_sales_view(warehouse: Warehouse) -> DataFrame:

@@ -52,9 +52,8 @@ def sales_detail_writer(
     enriched, unmatched = warehouse.table(ENRICHED_SALES), warehouse.table(UNMATCHED_SALES)
 
     def fold(batch: DataFrame, label: str) -> None:
-        rows = materialize(look_up_sales(warehouse.spark, dimensions, batch))
-        enriched.append(rows.where("unmatched IS NULL"), label)
-        strays = rows.select("unmatched.*").where("sales_id IS NOT NULL")
+        rows, strays = look_up_sales(warehouse.spark, dimensions, batch)
+        enriched.append(rows, label)
         unmatched.append(strays.distinct(), label)
 
     return folding_writer(warehouse, "sales_detail", sales, fold)
