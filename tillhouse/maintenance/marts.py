@@ -58,15 +58,18 @@ def sales_mart_export(
 
     A rerun replaces the earlier export once the new one is complete. With `month` ('yyyy-MM' or
     'undated'), only that month is computed and replaced.
+
+    The tasks that join the rows also write them, each a file per month that it holds. Gathering
+    the months first would shuffle all the view's texts, which outweigh the export itself.
     """
-    view = sales_view(spark, source)
-    split = Split.by_month("sale_month", "sales_date")
+    sales = None if month is None else _sold_in(spark, source, month)
+    view = sales_view(spark, source, sales, hash_joins=True)
+    split = Split.by_month("sale_month", "sales_date", in_order=True)
     mart = (warehouse or Warehouse.scratch(spark)).table_for("sales_mart", view, split)
     if month is None:
         mart.replace(view)
     else:
-        sales = _sold_in(spark, source, month)
-        mart.replace_partitions([month], sales_view(spark, source, sales))
+        mart.replace_partitions([month], view)
     return (
         mart.read_with_partition()
         .groupBy("sale_month")

@@ -58,6 +58,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_budget(rows)
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """`lookup`, which has few rows per key, as the side of a join that is held in a hash table.
+
+    The other side then streams past it. A merge join would sort that side, and a hot key
+    compresses so well that its rows fill a task's memory before Spark sees reason to split it.
+    """
+    return lookup if is_broadcastable(lookup) else lookup.hint("shuffle_hash")
+
+
 def key_set(rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """The keys of `rows` for the right side of a semi or anti join, which Spark cannot split.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import with_missing_parents
+from tillhouse.operators.joins import hashed
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES, SHOPS, STAFF
 from tillhouse.session import materialize
 from tillhouse.sources import Source, Warehouse, read
@@ -32,14 +33,29 @@ _COLUMNS = (
 # long descriptions never travel with the fact in a shuffle.
 _JOIN_ORDER = (CUSTOMERS, SHOPS, STAFF, PRODUCTS)
 
+_LOOKED_UP = {
+    CUSTOMERS.name: ["customer_name"],
+    SHOPS.name: ["shop_name"],
+    STAFF.name: ["staff_name"],
+    PRODUCTS.name: ["product_description", "product_price"],
+}
+
 # How many of the earliest sales the preview tries first, for each row that it is to show.
 PROBED_SALES_PER_ROW = 100
 
 
-def sales_view(spark: SparkSession, source: Source, sales: DataFrame | None = None) -> DataFrame:
-    """The view's rows, with exact decimal amounts, for the source's fact or for other `sales`."""
+def sales_view(
+    spark: SparkSession, source: Source, sales: DataFrame | None = None, hash_joins: bool = False
+) -> DataFrame:
+    """The view's rows, with exact decimal amounts, for the source's fact or for other `sales`.
+
+    With `hash_joins`, dimensions are joined without a sort, which leaves memory for a later one.
+    """
     sales = read(spark, source, SALES) if sales is None else sales
-    return _joined(spark, source, sales, "inner").selectExpr(*_COLUMNS)
+    for spec in _JOIN_ORDER:
+        rows = read(spark, source, spec).select(spec.primary_key, *_LOOKED_UP[spec.name])
+        sales = sales.join(hashed(rows) if hash_joins else rows, spec.primary_key)
+    return sales.selectExpr(*_COLUMNS)
 
 
 def look_up_sales(
@@ -96,9 +112,3 @@ def sales_preview(spark: SparkSession, source: Source, rows: int = 10) -> DataFr
     found = materialize(sales_view(spark, source, earliest).orderBy(order).limit(rows))
     view = found if found.count() == rows else sales_view(spark, source)
     return for_output(view.orderBy(order).limit(rows))
-
-
-def _joined(spark: SparkSession, source: Source, sales: DataFrame, how: str) -> DataFrame:
-    for dimension in _JOIN_ORDER:
-        sales = sales.join(read(spark, source, dimension), dimension.primary_key, how)
-    return sales
