@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import Period
-from tillhouse.operators.joins import per_key, stack
+from tillhouse.operators.joins import hashed, per_key, spread, stack
 from tillhouse.operators.ranking import top_n
 from tillhouse.operators.running import with_sequence
 from tillhouse.reports.revenue import of_known_customers, product_categories
@@ -27,6 +27,7 @@ from tillhouse.sources import Source, read, read_sales
 PRIOR_PURCHASES = 5.0
 
 _ALL_PRODUCTS = "all"
+_VISIT = ["customer_id", "shelf"]
 
 # The positions of a shelf that fit into a bit mask.
 _TOP = 63
@@ -41,23 +42,30 @@ def product_recommendations(
     """
     purchases = materialize(_purchases(spark, source, cutoff))
     shelves = materialize(_shelves(purchases))
-    owned = purchases.join(shelves, "product_code").select("customer_id", "shelf", "position")
+    positions = hashed(shelves.select("product_code", "shelf", "position"))
+    owned = purchases.join(positions, "product_code").select(*_VISIT, "position")
+    tastes = materialize(_tastes(owned))
 
     own_taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("bought") / F.col("shelf_buyers"))
     common_taste = PRIOR_PURCHASES / max(purchases.count(), 1)
     weight = F.col("buyers") * (F.coalesce(own_taste, F.lit(0)) + common_taste)
     # A product can come from two shelves, so twice as many are kept until repeats are removed.
     best_first = [F.desc("weight"), F.asc("product_code")]
-    offers = _free_positions(owned, places).join(shelves, ["shelf", "position"])
+    offers = (
+        _free_positions(owned, tastes, places)
+        .join(hashed(shelves), ["shelf", "position"])
+        .select("customer_id", "product_code", weight.alias("weight"))
+    )
+    offers = spread(offers, ["customer_id"], places * tastes.count())
     weighted = (
-        top_n(offers.withColumn("weight", weight), ["customer_id"], best_first, 2 * places)
+        top_n(offers, ["customer_id"], best_first, 2 * places)
         .groupBy("customer_id", "product_code")
         .agg(F.max("weight").alias("weight"))
     )
     totals = per_key(purchases, "customer_id", (F.count("*") + PRIOR_PURCHASES).alias("total"))
     return (
         top_n(weighted, ["customer_id"], best_first, places)
-        .join(totals, "customer_id")
+        .join(hashed(totals), "customer_id")
         .selectExpr("customer_id", "place", "product_code", "weight / total AS score")
     )
 
@@ -71,7 +79,7 @@ def _purchases(spark: SparkSession, source: Source, cutoff: date) -> DataFrame:
         .distinct()
     )
     known = of_known_customers(bought, read(spark, source, CUSTOMERS))
-    return known.join(product_categories(read(spark, source, PRODUCTS)), "product_code")
+    return known.join(hashed(product_categories(read(spark, source, PRODUCTS))), "product_code")
 
 
 def _shelves(purchases: DataFrame) -> DataFrame:
@@ -85,18 +93,17 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     return placed.join(per_key(stocked, "shelf", F.sum("buyers").alias("shelf_buyers")), "shelf")
 
 
-def _free_positions(owned: DataFrame, places: int) -> DataFrame:
-    """At least the first `places` positions that each customer lacks on each of their shelves.
-
-    `bought` is the number of products that the customer has from that shelf.
-    """
-    visit, position = ["customer_id", "shelf"], F.col("position")
-    tastes = materialize(
-        owned.groupBy(visit).agg(
-            F.count("*").alias("bought"),
-            F.expr(f"bit_or(if(position <= {_TOP}, shiftleft(1L, int(position)), 0)) AS top_owned"),
-        )
+def _tastes(owned: DataFrame) -> DataFrame:
+    """How many products each customer has `bought` from a shelf, and which of its top ones."""
+    return owned.groupBy(_VISIT).agg(
+        F.count("*").alias("bought"),
+        F.expr(f"bit_or(if(position <= {_TOP}, shiftleft(1L, int(position)), 0)) AS top_owned"),
     )
+
+
+def _free_positions(owned: DataFrame, tastes: DataFrame, places: int) -> DataFrame:
+    """At least the first `places` positions that each customer lacks on each of their shelves."""
+    position = F.col("position")
     # Nearly always, a bit mask of the top of the shelf shows enough free positions.
     reach = F.bit_count("top_owned") + places
     from_the_top = (
@@ -105,14 +112,15 @@ def _free_positions(owned: DataFrame, places: int) -> DataFrame:
         .where(F.getbit("top_owned", position) == 0)
     )
     # Failing that, they follow the start of the shelf or a product that the customer owns.
-    well_stocked = tastes.where(reach > _TOP)
-    anchors = stack(well_stocked.withColumn("position", F.lit(0)), owned.join(well_stocked, visit))
+    well_stocked = materialize(tastes.where(reach > _TOP))
+    anchors = stack(well_stocked.withColumn("position", F.lit(0)), owned.join(well_stocked, _VISIT))
     further_down = (
         anchors.where(position < F.col("bought") + places)
         .withColumn("position", F.explode(F.sequence(position + 1, position + places)))
-        .join(anchors.select(*visit, position), [*visit, "position"], "left_anti")
+        .join(anchors.select(*_VISIT, position), [*_VISIT, "position"], "left_anti")
+        .distinct()
     )
-    return stack(from_the_top, further_down)
+    return stack(from_the_top, top_n(further_down, _VISIT, [position], places).drop("place"))
 
 
 def _each_shelf() -> Column:

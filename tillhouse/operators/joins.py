@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -14,6 +15,8 @@ TILE_ROWS = 256
 # many times their size.
 UNPACKING_FACTOR = 12
 
+SORTED_ROWS_PER_TASK = 1_000_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of `frames` by column name; a column that a frame lacks is null there."""
@@ -67,6 +70,15 @@ def hashed(lookup: DataFrame) -> DataFrame:
     return lookup if is_broadcastable(lookup) else lookup.hint("shuffle_hash")
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """About `row_count` rows, dealt by `keys` to enough tasks that each sorts its own with ease.
+
+    Adaptive execution goes by compressed bytes, which for narrow rows says little about memory.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(row_count / SORTED_ROWS_PER_TASK)), *keys)
+
+
 def key_set(rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """The keys of `rows` for the right side of a semi or anti join, which Spark cannot split.
 
