@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import with_missing_parents
-from tillhouse.operators.joins import hashed
+from tillhouse.operators.joins import fits_broadcast, hashed
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES, SHOPS, STAFF
 from tillhouse.session import materialize
 from tillhouse.sources import Source, Warehouse, read
@@ -49,12 +49,19 @@ def sales_view(
 ) -> DataFrame:
     """The view's rows, with exact decimal amounts, for the source's fact or for other `sales`.
 
-    With `hash_joins`, dimensions are joined without a sort, which leaves memory for a later one.
+    Dimensions that fit a broadcast are joined last, so that their texts are in no shuffle. With
+    `hash_joins`, the others are joined without a sort, which leaves memory for a later one.
     """
     sales = read(spark, source, SALES) if sales is None else sales
+    large, small = [], []
     for spec in _JOIN_ORDER:
         rows = read(spark, source, spec).select(spec.primary_key, *_LOOKED_UP[spec.name])
-        sales = sales.join(hashed(rows) if hash_joins else rows, spec.primary_key)
+        if fits_broadcast(rows):
+            small.append((F.broadcast(rows), spec.primary_key))
+        else:
+            large.append((hashed(rows) if hash_joins else rows, spec.primary_key))
+    for rows, key in large + small:
+        sales = sales.join(rows, key)
     return sales.selectExpr(*_COLUMNS)
 
 
