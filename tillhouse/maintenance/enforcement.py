@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import with_missing_parents
+from tillhouse.operators.id_sets import without_ids
 from tillhouse.operators.joins import per_key, stack
 from tillhouse.retail import CUSTOMERS, PRODUCTS, SALES, SHOPS, STAFF, STAR
 from tillhouse.schema import Field, TableSpec
@@ -71,7 +72,7 @@ def _without_orphans(
         *spec.columns, F.coalesce(*reasons, F.lit(None).cast("string")).alias("reason")
     )
     offending = materialize(judged.where("reason IS NOT NULL"))
-    return rows.join(offending, spec.primary_key, "left_anti"), offending
+    return without_ids(rows, offending, spec.primary_key), offending
 
 
 def _counts(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
