@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import hashed
 from tillhouse.reports.revenue import having
 from tillhouse.retail import PRODUCTS, SALES
 from tillhouse.sketches.distinct import merge_group
@@ -24,9 +25,11 @@ def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     Sketches are merged in two steps, so that no task receives all those of a large category.
     """
     amount = (F.col("quantity") * F.col("product_price")).cast("double").alias("amount")
+    products = read(spark, source, PRODUCTS)
+    prices = products.select("product_code", "product_category", "product_price")
     sketches = (
         having(read(spark, source, SALES), "quantity")
-        .join(read(spark, source, PRODUCTS), "product_code")
+        .join(hashed(prices), "product_code")
         .select("product_category", amount, merge_group())
         .groupBy("product_category", "merge_group")
         .agg(
