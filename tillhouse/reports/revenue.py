@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, year_and_month
 from tillhouse.functions.numbers import as_double, growth
+from tillhouse.operators.id_sets import among_ids
 from tillhouse.operators.joins import is_broadcastable, per_key
 
 
 def of_known_customers(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """The sales whose buyer has an account."""
-    return sales.join(customers, "customer_id", "left_semi")
+    return among_ids(sales, customers, "customer_id")
 
 
 def dated_lines(sales: DataFrame, *required: str) -> DataFrame:
