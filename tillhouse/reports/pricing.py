@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, year_and_month
-from tillhouse.operators.joins import per_key, stack
+from tillhouse.operators.joins import hashed, per_key, stack
 from tillhouse.operators.temporal import asof_join
 from tillhouse.reports.revenue import dated_lines, of_known_customers
 from tillhouse.retail import CUSTOMERS, DELIVERIES, PRODUCTS, SALES
@@ -77,12 +77,17 @@ def sales_at_historic_price(spark: SparkSession, source: Source) -> DataFrame:
         F.max(price).alias("latest"),
     )
     sales = read(spark, source, SALES).select("sales_id", "sales_date", "product_code", "quantity")
-    placed = sales.join(materialize(outermost), "product_code", "left")
+    outermost = materialize(outermost)
+    placed = sales.join(hashed(outermost), "product_code", "left")
     between = F.expr("sales_date >= first_staged AND sales_date < latest.staged_at")
     looked_up = placed.where(~between.eqNullSafe(True)).withColumn(
         "price", F.expr("if(sales_date >= first_staged, latest, listed)")
     )
-    inner = materialize(placed.where(between).select(sales.columns))
+    spans = outermost.where("first_staged < latest.staged_at").selectExpr(
+        "product_code", "first_staged", "struct(latest.staged_at AS staged_at) AS latest"
+    )
+    inner = sales.join(hashed(spans), "product_code").where(between)
+    inner = materialize(inner.select(sales.columns))
     return stack(
         looked_up.select(*sales.columns, "price.*"),
         asof_join(inner, prices, ["product_code"], "sales_date", "staged_at", "sales_id"),
