@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.operators.joins import per_key, stack
+from tillhouse.operators.joins import per_key, spread, stack
 from tillhouse.operators.running import (
     max_before,
     max_so_far,
@@ -110,15 +110,19 @@ def merge_spans(
     end: str,
     gap_minutes: int,
     measures: Sequence[str],
+    span_count: int | None = None,
 ) -> DataFrame:
     """Join each key's time spans that lie at most `gap_minutes` apart, summing `measures`.
 
     Spans that start within one slot of that length always belong together. Folding them first
-    leaves the window at most one row per slot, however busy the key is.
+    leaves the window at most one row per slot, however busy the key is. Given the `span_count`,
+    the window gets enough tasks that none of them grows with the input.
     """
     folded = [F.min(start).alias(start), F.max(end).alias(end)]
     folded += [F.sum(m).alias(m) for m in measures]
     slots = spans.groupBy(*keys, F.window(start, f"{gap_minutes} minutes")).agg(*folded)
+    if span_count is not None:
+        slots = spread(slots, keys, span_count)
 
     in_order = Window.partitionBy(*keys).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

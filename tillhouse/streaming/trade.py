@@ -130,7 +130,7 @@ def customer_visits_writer(warehouse: Warehouse, sales: DataFrame) -> DataStream
     def fold(batch: DataFrame, label: str) -> None:
         stored = table.before(label, near=_possible_visits(batch))
         nearby = stored.join(key_set(batch, _VISITOR), _VISITOR, "semi")
-        visits = materialize(_join_into_visits(nearby, batch))
+        visits = materialize(_join_into_visits(nearby, batch, stored.count() + batch.count()))
         absorbed = nearby.join(visits.where("new_sales IS NULL"), key, "anti")
         table.upsert(visits.where("new_sales > 0"), key, removed=absorbed, label=label)
 
@@ -174,7 +174,7 @@ def _possible_visits(sales: DataFrame) -> DataFrame:
     return starts.selectExpr("visit_start", ends)
 
 
-def _join_into_visits(visits: DataFrame, sales: DataFrame) -> DataFrame:
+def _join_into_visits(visits: DataFrame, sales: DataFrame, span_count: int) -> DataFrame:
     """Merge `sales` into `visits`; `new_sales` is null for a visit that none of them joined."""
     single_sales = sales.select(
         *_VISITOR,
@@ -185,4 +185,4 @@ def _join_into_visits(visits: DataFrame, sales: DataFrame) -> DataFrame:
     )
     totals = ["sale_count", "units", "new_sales"]
     spans = stack(visits, single_sales)
-    return merge_spans(spans, _VISITOR, *_VISIT_SPAN, VISIT_GAP_MINUTES, totals)
+    return merge_spans(spans, _VISITOR, *_VISIT_SPAN, VISIT_GAP_MINUTES, totals, span_count)
