@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ingest import convert
-from tillhouse.operators.joins import key_set, stack
+from tillhouse.operators.joins import is_broadcastable, key_set, stack
 from tillhouse.operators.running import with_sequence
 from tillhouse.schema import FeedSpec, Field, TableSpec
 from tillhouse.session import materialize
@@ -48,6 +48,9 @@ def split_batches(
     if refused_before is not None:
         spoiled = stack(spoiled, refused_before.select("batch_id"))
     spoiled = key_set(spoiled, "batch_id")
+    if not is_broadcastable(spoiled):
+        # Otherwise each use of either result searches all lines again and shuffles them by batch.
+        spoiled = materialize(spoiled)
     accepted = converted.join(spoiled, "batch_id", "left_anti")
     refused = converted.join(spoiled, "batch_id", "left_semi")
     return accepted.select("line_id", "batch_id", "copy", "typed.*"), with_reason(refused)
