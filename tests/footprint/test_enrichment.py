@@ -1,7 +1,13 @@
-"""Enriching a stream carries no second copy of the sales."""
+"""Enriching a stream carries no second copy of the sales, nor reads them once per dimension."""
+
+import pytest
 
 from tests.footprint.steps import BROADCAST_THRESHOLD, steps_of, trading_tables
-from tests.support import assert_rows, select, settings
+from tests.rows import customer, sale
+from tests.support import assert_rows, select, settings, write_tables
+from tillhouse.operators.constraints import with_missing_parents
+from tillhouse.retail import CUSTOMERS, SALES
+from tillhouse.sources import read
 from tillhouse.streaming.dimensions import UNMATCHED_SALES, stream_sales_detail
 
 
@@ -13,3 +19,33 @@ def test_unmatched_sales_do_not_travel_with_the_enriched_ones(spark, warehouse,
     assert enriched and not any(step.columns & {"sale", "unmatched"} for step in enriched)
     strays = select(folder, "SELECT * FROM shop_sales WHERE customer_id < 0")
     assert_rows(warehouse.table(UNMATCHED_SALES).read(), strays)
+
+
+def test_a_large_customer_table_costs_no_pass_over_the_batch(spark, warehouse, tmp_path):
+    folder = trading_tables(tmp_path)
+    with settings(spark, {BROADCAST_THRESHOLD: "1000"}):
+        steps = steps_of(lambda: stream_sales_detail(spark, folder, warehouse))
+    # One pass for the enriched rows and one for those set aside.
+    assert sum(s.name.startswith("Scan") and s.columns == {*SALES.columns} for s in steps) == 2
+    strays = select(folder, "SELECT * FROM shop_sales WHERE customer_id < 0")
+    assert_rows(warehouse.table(UNMATCHED_SALES).read(), strays)
+
+
+@pytest.mark.parametrize(
+    "accounts",
+    [[], [None, -(2**63), -1, 0, 0, 511, 512, 2**63 - 1], [n * 10**6 for n in range(50)]],
+    ids=["none", "odd", "scattered"],
+)
+def test_only_named_and_unknown_customers_are_missing(spark, tmp_path, accounts):
+    buyers = [None, -(2**63), -2, -1, 0, 0, 1, 64, 511, 512, 513, 10**6, 2**63 - 1]
+    folder = write_tables(
+        tmp_path,
+        shop_sales=[sale(1, buyer=buyer) for buyer in buyers],
+        customers=map(customer, accounts),
+    )
+    sales, customers = (read(spark, folder, spec) for spec in (SALES, CUSTOMERS))
+    with settings(spark, {BROADCAST_THRESHOLD: "80"}):
+        marked = with_missing_parents(sales, {CUSTOMERS: customers})
+        expected = [(buyer, buyer is not None and buyer not in accounts) for buyer in buyers]
+        assert_rows(marked.select("customer_id", "lacks_customers"), expected)
+    assert {*marked.columns} == {*SALES.columns, "lacks_customers"}

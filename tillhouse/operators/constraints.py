stream_sales_detail: check customer and staff ids in passing

Symptom: Each micro-batch was read in full once more for every dimension too large to broadcast.
Evidence: On 6M sales the batch was scanned four times. Two of the scans only listed the customer ids and product codes that it names.
Fix: Look generated ids up in the id sets that the revenue reports use, within the pass that sets unmatched sales aside. Text keys and ids too scattered for the broadcast budget keep their own pass. foreign_key_audit and enforce_star_keys share the lookup.
Effect: at 1 GB of input CPU 1291 -> 1264 s, shuffle 2.07 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 4.03 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 643 -> 643 MB; at 6 GB of input CPU 7552 -> 4815 s, shuffle 28.97 -> 28.48 GB, spill 0.19 -> 0.19 GB, read 34.72 -> 29.40 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 944 -> 944 MB; with hot keys, at 1 GB of input CPU 1349 -> 688 s, shuffle 2.06 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.00 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 582 -> 582 MB.

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.id_sets import id_masks, with_listed
 from tillhouse.operators.joins import fits_broadcast, is_broadcastable, key_set, per_key
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.schema import TableSpec
@@ -29,7 +30,8 @@ def orphans(children: DataFrame, parents: DataFrame, parent: TableSpec) -> DataF
 def with_missing_parents(children: DataFrame, parents: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """Add `lacks_<parent>` for each parent: whether the row is one of its `orphans`.
 
-    A parent too large to broadcast meets only the distinct keys that the children name. They then
+    Keys that fit a broadcast, as they are or as a set of generated ids, are looked up in passing.
+    Any other parent costs a pass over the children, for the distinct keys that they name. They then
     look up the unknown ones, which as a rule are few, and so are not shuffled once per parent.
     """
     marked = children
@@ -38,6 +40,10 @@ def with_missing_parents(children: DataFrame, parents: Mapping[TableSpec, DataFr
         if is_broadcastable(rows.select(key)):
             known = rows.select(key) if parent.identity else per_key(rows, key)
             verdicts, otherwise = known.withColumn(lacks, F.lit(False)), F.col(key).isNotNull()
+        elif parent.identity and (masks := id_masks(rows, key)) is not None:
+            marked = with_listed(marked, masks, key, "_known")
+            marked = marked.withColumn(lacks, F.isnotnull(key) & ~F.col("_known")).drop("_known")
+            continue
         else:
             unknown = materialize(orphans(children.select(key).distinct(), rows, parent))
             unknown = F.broadcast(unknown) if fits_broadcast(unknown) else unknown

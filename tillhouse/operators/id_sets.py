@@ -6,7 +6,7 @@ broadcast. Ids too many or too scattered for that are joined as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import broadcast_budget, is_broadcastable
@@ -26,20 +26,36 @@ def without_ids(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     return _filtered(rows, listed.select(key), key, keep_listed=False)
 
 
-def _filtered(rows: DataFrame, ids: DataFrame, key: str, keep_listed: bool) -> DataFrame:
-    joined = rows.join(ids, key, "left_semi" if keep_listed else "left_anti")
-    if is_broadcastable(ids) or broadcast_budget(ids) <= 0:
-        return joined
-    block = F.shiftright(key, 9).alias("_block")
-    word, bit = F.expr(f"int((`{key}` >> 6) & 7)"), F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+def id_masks(listed: DataFrame, key: str) -> DataFrame | None:
+    """The ids in `listed` as masks for `with_listed`, or None if those do not fit a broadcast."""
+    if (budget := broadcast_budget(listed)) <= 0:
+        return None
+    block, word, bit = _place(key)
     words = F.array(*(F.bit_or(F.when(word == n, bit).otherwise(0)) for n in range(8)))
-    masks = materialize(ids.groupBy(block).agg(words.alias("_words")))
-    if masks.count() * _BLOCK_BYTES > broadcast_budget(ids):
-        return joined
-    is_listed = F.coalesce(F.get("_words", word).bitwiseAND(bit) != 0, F.lit(False))
+    masks = materialize(listed.groupBy(block).agg(words.alias("_words")))
+    return masks if masks.count() * _BLOCK_BYTES <= budget else None
+
+
+def with_listed(rows: DataFrame, masks: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column `name`: whether the row's `key` is in `masks`, which a null never is."""
+    block, word, bit = _place(key)
     return (
         rows.select("*", block)
         .join(F.broadcast(masks), "_block", "left")
-        .where(is_listed if keep_listed else ~is_listed)
-        .select(joined.columns)
+        .withColumn(name, F.coalesce(F.get("_words", word).bitwiseAND(bit) != 0, F.lit(False)))
+        .drop("_block", "_words")
     )
+
+
+def _filtered(rows: DataFrame, ids: DataFrame, key: str, keep_listed: bool) -> DataFrame:
+    joined = rows.join(ids, key, "left_semi" if keep_listed else "left_anti")
+    if is_broadcastable(ids) or (masks := id_masks(ids, key)) is None:
+        return joined
+    marked = with_listed(rows, masks, key, "_listed")
+    return marked.where(F.col("_listed") == keep_listed).select(joined.columns)
+
+
+def _place(key: str) -> tuple[Column, Column, Column]:
+    """An id's block, its word in the block and its bit in the word."""
+    word, bit = F.expr(f"int((`{key}` >> 6) & 7)"), F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    return F.shiftright(key, 9).alias("_block"), word, bit
