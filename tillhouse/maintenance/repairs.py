@@ -70,13 +70,14 @@ def remove_repeated_sales(
         .agg(F.min("sales_id").alias("kept_sales_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    removed = (
-        suspects.join(repeated, content == F.col("content"))
-        .where("sales_id != kept_sales_id")
-        .drop("content", "copies")
-    )
     if not repeated.isEmpty():
-        set_aside(warehouse, fact, removed.select(*SALES.columns, "kept_sales_id"))
+        # Spark takes an unstored join for huge, and would shuffle the fact to delete its rows.
+        removed = materialize(
+            suspects.join(repeated, content == F.col("content"))
+            .where("sales_id != kept_sales_id")
+            .select(*SALES.columns, "kept_sales_id")
+        )
+        set_aside(warehouse, fact, removed)
         fact.delete(removed)
 
     copies = repeated.select(F.col("kept_sales_id").alias("sales_id"), "copies")
