@@ -22,6 +22,7 @@ class Step(NamedTuple):
     columns: set[str]
     shuffled_rows: int
     partitions: int
+    scanned_rows: int
 
 
 def steps_of(run: Callable[[], DataFrame]) -> list[Step]:
@@ -68,6 +69,7 @@ def _walk(node) -> Iterator[Step]:
         set(node.schema().fieldNames()),
         node.metrics().apply("shuffleRecordsWritten").value() if shuffles else 0,
         node.numPartitions() if shuffles else 0,
+        node.metrics().apply("numOutputRows").value() if name.startswith("Scan") else 0,
     )
     if name == "AdaptiveSparkPlan":
         yield from _walk(node.executedPlan())

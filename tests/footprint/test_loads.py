@@ -5,7 +5,8 @@ import pytest
 from tests.footprint.steps import BROADCAST_THRESHOLD, shuffled_rows, steps_of
 from tests.rows import till_line
 from tests.support import assert_rows, frame, settings, write_tables
-from tillhouse.loading.batches import split_batches
+from tillhouse.loading.batches import rejects_table, split_batches
+from tillhouse.loading.feeds import load_sales
 from tillhouse.retail import SALES_FEED
 from tillhouse.session import materialize
 from tillhouse.sources import read
@@ -41,3 +42,19 @@ def test_odd_lines_are_judged_alike_at_any_size(spark, threshold):
         assert_rows(accepted.select("line_id"), [(1,), (1,), (2,), (3,)])
         assert_rows(refused.select("line_id"), [(4,), (4,), (5,), (6,)])
         assert all(part.isEmpty() for part in split_batches(lines.limit(0), SALES_FEED))
+
+
+def test_each_part_of_an_instalment_is_read_without_the_other(spark, tmp_path):
+    folder = write_tables(tmp_path, sales_feed=LINES)
+    steps = steps_of(lambda: load_sales(spark, folder))
+    for part, lines in (("accepted", 1900), ("refused", 100)):
+        assert sum(step.scanned_rows for step in steps if step.columns == {part}) == lines
+
+
+def test_lines_without_any_value_leave_staging_too(spark, warehouse, tmp_path):
+    blank = (None,) * 6
+    # Made-up lines: two copies of a blank one, and another that goes down with its batch.
+    lines = [(1, 1, *blank), (1, 1, *blank), (2, 2, *blank), till_line(3, 2, units="?")]
+    fact = load_sales(spark, write_tables(tmp_path, sales_feed=lines), warehouse)
+    assert_rows(fact, [(1, *blank), (2, *blank)])
+    assert_rows(rejects_table(warehouse, SALES_FEED).read().select("line_id"), [(2,), (3,)])

@@ -79,7 +79,7 @@ class ResumableLoad:
     def store(self) -> None:
         """Append the staged instalment, if any, to the target."""
         if (label := self.staging.latest_label()) == self._next_label():
-            self.target.append(self._staged("accepted"), label)
+            self.target.append(self._staged("accepted", self._key), label)
 
     def finish(self) -> None:
         """Store and log the staged instalment, if any, and empty staging.
@@ -93,7 +93,7 @@ class ResumableLoad:
                 lines = self.staging.read().select("line_id", f"accepted.{self._key}")
                 concurrently(
                     self.target.spark,
-                    lambda: self.rejects.append(self._staged("refused"), label),
+                    lambda: self.rejects.append(self._staged("refused", "reason"), label),
                     lambda: self.log.append(self._log_entries(), label),
                     lambda: self.seen.append(lines, label),
                 )
@@ -143,8 +143,9 @@ class ResumableLoad:
             F.max(given_id).alias(self._last),
         )
 
-    def _staged(self, part: str) -> DataFrame:
-        return self.staging.read().where(F.col(part).isNotNull()).select(f"{part}.*")
+    def _staged(self, part: str, always_set: str) -> DataFrame:
+        # Parquet skips the other part's files by a member of the struct, but not by the struct.
+        return self.staging.read().where(F.col(part)[always_set].isNotNull()).select(f"{part}.*")
 
 
 def load_new_sales(
